@@ -1,0 +1,22 @@
+"""One winning row per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """For each key, the greatest row by the ``order`` columns (null lowest).
+
+    Returns the key, the ``order`` columns and any further ``aggregates`` over the key's rows.
+    Null keys form one group. This is an aggregate and not a window, so each task reduces its
+    copies of a key to one row before the shuffle.
+    """
+    # Spark sorts for this aggregate. Ids share long prefixes; a leading hash compares faster.
+    grouped = rows.groupBy(F.hash(*key).alias("_hash"), *key)
+    winners = grouped.agg(F.max(F.struct(*order)).alias("_winner"), *aggregates)
+    further = [name for name in winners.columns if name not in ("_hash", "_winner", *key)]
+    return winners.select(*key, "_winner.*", *further)

@@ -1,0 +1,44 @@
+"""The few file operations the library needs, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        self._files.mkdirs(self._location)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
+        self._files.create(self._hadoop_path(self._location, name), False).close()
+
+    def subfolders_with(self, name: str) -> list[str]:
+        """The names of the subfolders that hold a file called ``name``."""
+        found = self._files.globStatus(self._hadoop_path(self._location, f"*/{name}"))
+        return [status.getPath().getParent().getName() for status in found or []]
+
+
+class OwnFolder(Folder):
+    """A folder under a new random name. Only such folders are ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the Spark application ends."""
+        self.create()
+        self._files.deleteOnExit(self._location)

@@ -1,0 +1,52 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+They are written as Parquet rather than cached: they survive the loss of executors, later steps
+read only the columns they need, and Spark knows their size when it chooses a join.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyguard.sources.files import OwnFolder
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyguard-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that lasts until the Spark application ends."""
+    folder = OwnFolder(spark, scratch_root(spark), "tallyguard")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return the stored copy."""
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A stored copy of ``rows``, read through ``spark`` and removed when the block ends."""
+    folder = OwnFolder(spark, scratch_root(spark), "tallyguard")
+    try:
+        yield _stored(spark, rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
