@@ -76,17 +76,16 @@ def epoch_microsecond(timestamp: str) -> Column:
     return (_since_epoch(timestamp) * 1_000_000).cast("long")
 
 
-def from_epoch_second(second: Column) -> Column:
-    """The timestamp that lies so many seconds after the start of 1970."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '1' SECOND") * second
-
-
 def from_epoch_microsecond(microsecond: Column) -> Column:
     """The timestamp that lies so many microseconds after the start of 1970."""
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * microsecond
 
 
-def arrived_within(happened: str, arrived: str, seconds: int) -> Column:
-    """True if a row arrived 0 to ``seconds`` after it happened, both ends included."""
-    deadline = F.col(happened) + F.expr(f"INTERVAL '{seconds:d}' SECOND")
-    return F.col(arrived).between(F.col(happened), deadline)
+def seconds(count: int) -> Column:
+    """An interval literal, to add to or subtract from a timestamp."""
+    return F.expr(f"INTERVAL '{count:d}' SECOND")
+
+
+def arrived_within(happened: str, arrived: str, limit: int) -> Column:
+    """True if a row arrived 0 to ``limit`` seconds after it happened, both ends included."""
+    return F.col(arrived).between(F.col(happened), F.col(happened) + seconds(limit))

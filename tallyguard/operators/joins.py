@@ -1,4 +1,4 @@
-"""Joins of many rows to few, safe when one key holds a large share of the many."""
+"""The join of many rows to few, safe when one key holds a large share of the many."""
 
 from collections.abc import Sequence
 
@@ -6,55 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one or a few rows per key. Null keys match nothing.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    null_matches: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one or a few rows per key.
+
+    Null keys match nothing unless ``null_matches``; ``where`` is a further condition on a match.
 
     Spark broadcasts the table if its size allows, and otherwise cuts the partition of a hot key
     into many tasks. It only cuts joins whose partitioning no neighbouring aggregate or join relies
     on, which rules out the everyday "aggregate by account, join back". Joining on a hash of the
     key as well gives this join a partitioning of its own, so that it can always be cut.
     """
-    return _routed_join(rows, F.hash(*on), table, F.hash(*on), on, how)
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str, hot: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """`lookup` for stateful streams, where Spark does not adapt plans to skew.
-
-    Rows of the ``hot`` keys are spread over all shuffle partitions, and the table's rows for those
-    keys are copied to each. The result is the same whichever keys are named.
-    """
-    salts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.col(on).isin(list(hot)), salts).otherwise(1)
-    row_salt = F.pmod(F.hash(*rows.columns), copies)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    joined = _routed_join(rows, F.hash(on, row_salt), copied, F.hash(on, "_salt"), [on], how)
-    return joined.drop("_salt")
-
-
-def busiest_keys(table: DataFrame, key: str, volume: str, count: int = 100) -> list[str]:
-    """The ``count`` keys with the greatest ``volume``: those worth salting."""
-    return [row[key] for row in table.orderBy(F.desc(volume), key).select(key).take(count)]
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null is a key like any other. Key columns come from ``left``."""
-    renamed = {name: f"_right_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def _routed_join(
-    rows: DataFrame,
-    row_route: Column,
-    table: DataFrame,
-    table_route: Column,
-    on: Sequence[str],
-    how: str,
-) -> DataFrame:
-    joined = rows.withColumn("_route", row_route).join(
-        table.withColumn("_route", table_route), ["_route", *on], how
-    )
-    added = [name for name in joined.columns if name not in ("_route", *rows.columns)]
-    return joined.select(*rows.columns, *added)
+    route = F.hash(*on)
+    renamed = {name: f"_table_{name}" for name in on}
+    conditions = [F.col("_route") == F.col("_table_route")]
+    for name, other in renamed.items():
+        mine, theirs = F.col(name), F.col(other)
+        conditions.append(mine.eqNullSafe(theirs) if null_matches else mine == theirs)
+    if where is not None:
+        conditions.append(where)
+    routed_table = table.withColumn("_table_route", route).withColumnsRenamed(renamed)
+    joined = rows.withColumn("_route", route).join(routed_table, conditions, how)
+    return joined.drop("_route", "_table_route", *renamed.values())

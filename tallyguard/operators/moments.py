@@ -76,7 +76,8 @@ def with_statistics(moments: DataFrame, multiple: int | Column = STANDARD_MULTIP
         .withColumn("stddev", F.when(count > 1, F.sqrt(_variance())))
         .withColumn("_estimate", F.col("mean") + F.col("stddev") * multiple + margin)
         .withColumn("_nearest", units(F.col("_estimate")))
-        .withColumn("threshold", _settled_threshold(F.lit(multiple)))
+        # As the output of a generator, the long formula is not copied into later filters.
+        .withColumn("threshold", F.explode(F.array(_settled_threshold(F.lit(multiple)))))
         .drop("_spread", "_estimate", "_nearest")
     )
 

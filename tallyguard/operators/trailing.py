@@ -1,8 +1,8 @@
 """Trailing time windows ("the last hour") whose task size is bounded by the clock.
 
-The input is *ticks*: rows already aggregated to one per key and ``second``. Time is cut into
-blocks of a week, and each block also sees the end of the block before. However busy a key is, one
-task therefore handles at most about 700,000 of its ticks.
+Rows are first aggregated to *ticks*, one per key and ``second``. Time is cut into blocks of thirty
+days, and each block also sees the end of the block before. However busy a key is, one task
+therefore handles fewer than three million of its ticks.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,9 +10,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyguard.functions.dates import DAY
+from tallyguard.functions.dates import DAY, epoch_second
+from tallyguard.operators.joins import lookup
 
-BLOCK_SECONDS = 7 * DAY
+BLOCK_SECONDS = 30 * DAY
+_SLOT_SECONDS = 120
 
 Measure = Callable[[WindowSpec], Column]
 
@@ -33,29 +35,79 @@ def sum_of_last(column: str, seconds: int) -> Measure:
 
 
 def with_trailing(
-    ticks: DataFrame,
-    key: str,
-    reach: int,
-    measures: Mapping[str, Measure],
-    see_previous_tick: bool = False,
+    ticks: DataFrame, key: str, reach: int, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add ``measures`` that look back at most ``reach`` seconds over the key's ticks.
+    """Add ``measures`` over the key's ticks of the last ``reach`` seconds.
 
-    With ``see_previous_tick`` they also see the tick directly before, however old it is.
+    They also see the ``second`` of the tick directly before, however old it is.
     """
-    if reach > BLOCK_SECONDS:
-        raise ValueError(f"cannot look back more than {BLOCK_SECONDS} seconds")
-    own_block = F.floor(F.col("second") / BLOCK_SECONDS)
-    last_block_reached = F.floor((F.col("second") + reach) / BLOCK_SECONDS)
-    blocks = ticks.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
-    if see_previous_tick:
-        ends = ticks.groupBy(key, own_block.alias("_block")).agg(F.max("second").alias("second"))
-        next_block = F.lead("_block").over(Window.partitionBy(key).orderBy("_block"))
-        handed_on = ends.withColumn("_block", next_block).dropna(subset="_block")
-        blocks = blocks.unionByName(handed_on, allowMissingColumns=True)
-    by_time = Window.partitionBy(key, "_block").orderBy("second")
+    own_block = _block_of(F.col("second"))
+    blocks_reached = F.sequence(own_block, _block_of(F.col("second") + reach))
+    ends = ticks.groupBy(key, own_block.alias("_block")).agg(F.max("second").alias("second"))
+    next_block = F.lead("_block").over(Window.partitionBy(key).orderBy("_block"))
+    handed_on = ends.withColumn("_block", next_block).dropna(subset="_block")
+    by_time = Window.partitionBy(F.hash(key), key, "_block").orderBy("second")
     return (
-        blocks.withColumns({name: measure(by_time) for name, measure in measures.items()})
+        ticks.withColumn("_block", F.explode(blocks_reached))
+        .unionByName(handed_on, allowMissingColumns=True)
+        .withColumns({name: measure(by_time) for name, measure in measures.items()})
         .where(F.col("_block") == own_block)
         .drop("_block")
     )
+
+
+def after_recent_events(
+    rows: DataFrame, row_time: str, events: DataFrame, key: str, reach: int, at_least: int
+) -> DataFrame:
+    """The rows that follow ``at_least`` of their key's ``events`` within ``reach`` seconds.
+
+    An event counts if its ``event_time`` is before ``row_time``, a whole second, and at most
+    ``reach`` before it. Adds ``event_count`` and ``last_event_time``. Rows are not paired with
+    events: each looks up the one span of time, if any, during which the count had that value.
+    """
+    spans = _spans_of_equal_count(events, key, reach).where(F.col("event_count") >= at_least)
+    slots = F.sequence(_slot_of(F.col("_from")), _slot_of(F.col("_until") - 1))
+    second = F.col("_second")
+    return lookup(
+        rows.withColumn("_second", epoch_second(row_time)).withColumn("_slot", _slot_of(second)),
+        spans.withColumn("_slot", F.explode(slots)),
+        [key, "_slot"],
+        "inner",
+        where=(second >= F.col("_from")) & (second < F.col("_until")),
+    ).drop("_second", "_slot", "_from", "_until")
+
+
+def _spans_of_equal_count(events: DataFrame, key: str, reach: int) -> DataFrame:
+    """A key's count of recent events steps up after each event and down ``reach`` seconds later."""
+    begin = epoch_second("event_time") + 1
+    end = begin + reach
+    block_start = F.col("_block") * BLOCK_SECONDS
+    up = F.struct(F.greatest(begin, block_start).alias("_from"), F.lit(1).alias("step"))
+    down = F.struct(
+        F.least(end, block_start + BLOCK_SECONDS).alias("_from"), F.lit(-1).alias("step")
+    )
+    ticks = (
+        events.withColumn("_block", F.explode(F.sequence(_block_of(begin), _block_of(end - 1))))
+        .select(key, "_block", "event_time", F.inline(F.array(up, down)))
+        .groupBy(key, "_block", "_from")
+        .agg(
+            F.sum("step").alias("step"),
+            F.max(F.when(F.col("step") > 0, F.col("event_time"))).alias("event_time"),
+        )
+    )
+    by_time = Window.partitionBy(key, "_block").orderBy("_from")
+    return ticks.select(
+        key,
+        "_from",
+        F.lead("_from").over(by_time).alias("_until"),
+        F.sum("step").over(by_time).alias("event_count"),
+        F.max("event_time").over(by_time).alias("last_event_time"),
+    )
+
+
+def _block_of(second: Column) -> Column:
+    return F.floor(second / BLOCK_SECONDS)
+
+
+def _slot_of(second: Column) -> Column:
+    return F.floor(second / _SLOT_SECONDS)

@@ -1 +1 @@
-"""Batch jobs: the silver and gold layers, data quality, fraud signals, rules and back tests."""
+"""The layers: bronze, silver and gold, the job that builds them, and checks on them."""

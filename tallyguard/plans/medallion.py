@@ -1,0 +1,49 @@
+"""The whole job: ingest new files into bronze, rebuild silver, rebuild gold.
+
+Layers hand over only through their stored tables, so a failed run is resumed by running it again.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from tallyguard.operators.unions import union_all
+from tallyguard.plans.gold import rebuild_gold
+from tallyguard.plans.silver import rebuild_silver
+from tallyguard.sources.feeds import SOURCES, Source
+from tallyguard.sources.lakehouse import Lakehouse
+from tallyguard.streaming.ingest import CATCH_UP_FILES, ingest_sources
+
+
+class StageOutcome(NamedTuple):
+    """``status`` is succeeded, failed or skipped; only a succeeded stage has ``rows_written``."""
+
+    stage: str
+    status: str
+    rows_written: int | None = None
+
+
+class StageFailed(RuntimeError):
+    """A stage failed and those after it were skipped. ``outcomes`` tells how each one ended."""
+
+    def __init__(self, stage: str, outcomes: Sequence[StageOutcome]):
+        super().__init__(f"the {stage} stage failed")
+        self.outcomes = list(outcomes)
+
+
+def run_medallion(
+    lake: Lakehouse, sources: Sequence[Source] = SOURCES, files_per_batch: int = CATCH_UP_FILES
+) -> list[StageOutcome]:
+    """Run the three stages in order, each only if the one before succeeded for all ``sources``."""
+    stages: dict[str, Callable[[], int]] = {
+        "bronze": lambda: ingest_sources(lake, sources, files_per_batch),
+        "silver": lambda: union_all(rows.select() for rows in rebuild_silver(lake, sources)).count(),
+        "gold": lambda: rebuild_gold(lake).count(),
+    }
+    outcomes = {stage: StageOutcome(stage, "skipped") for stage in stages}
+    for stage, run in stages.items():
+        try:
+            outcomes[stage] = StageOutcome(stage, "succeeded", run())
+        except Exception as error:
+            outcomes[stage] = StageOutcome(stage, "failed")
+            raise StageFailed(stage, list(outcomes.values())) from error
+    return list(outcomes.values())

@@ -1,12 +1,13 @@
-"""Spark session set-up, and running independent Spark jobs side by side."""
+"""Spark session set-up, and small helpers that need nothing but a session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,3 +52,13 @@ def run_side_by_side(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
     return [future.result() for future in futures]
+
+
+def local_rows(
+    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
+) -> DataFrame:
+    """A few rows, such as a report's, as literals: unlike a list, they need no Python workers."""
+    fields = ",".join(f"`{name}`:{kind}" for name, kind in columns.items())
+    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{fields}>") for row in rows]
+    table = F.array(*structs).cast(f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))

@@ -20,6 +20,7 @@ class Source:
     Attributes:
         name: names the feed's landing folder and bronze table.
         columns: the delivered text columns; the first is the key.
+        raw_table: the name of the feed's table in an extract.
         silver_table: the name of the cleaned table.
         silver_columns: the columns of the cleaned table, before any that the feed gains later.
         cleaning: gives the expression for each silver column that is not kept as delivered.
@@ -30,6 +31,7 @@ class Source:
 
     name: str
     columns: tuple[str, ...]
+    raw_table: str
     silver_table: str
     silver_columns: tuple[str, ...]
     cleaning: Callable[[], dict[str, Column]]
@@ -46,6 +48,7 @@ class Source:
 ACCOUNTS = Source(
     name="account",
     columns=("account_id", "customer_id", "account_type", "status", "opened_at"),
+    raw_table="raw_accounts",
     silver_table="stg_accounts",
     silver_columns=("account_id", "customer_id", "account_type", "status", "opened_at"),
     cleaning=lambda: {
@@ -59,6 +62,7 @@ ACCOUNTS = Source(
 BANK_DETAILS = Source(
     name="bank_details",
     columns=("client_id", "joined_bank", "gender", "country"),
+    raw_table="raw_bank_details",
     silver_table="stg_clients",
     silver_columns=("client_id", "joined_bank", "gender", "country"),
     cleaning=lambda: {
@@ -77,6 +81,7 @@ BANK_DETAILS = Source(
 CUSTOMERS = Source(
     name="customer",
     columns=("customer_id", "full_name", "email", "dob", "risk_category", "updated_at"),
+    raw_table="raw_customers",
     silver_table="stg_customers",
     silver_columns=("customer_id", "full_name", "email", "dob", "risk_category", "updated_at"),
     cleaning=lambda: {
@@ -101,6 +106,7 @@ TRANSACTIONS = Source(
         "country",
         "description",
     ),
+    raw_table="raw_transactions",
     silver_table="stg_transactions",
     silver_columns=(
         "transaction_id",

@@ -9,8 +9,9 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,6 +40,5 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder when the Spark application ends."""
-        self.create()
+        """Remove the folder, which must exist, when the Spark application ends."""
         self._files.deleteOnExit(self._location)

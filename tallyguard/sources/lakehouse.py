@@ -1,31 +1,43 @@
 """The folders of one installation. Every job finds its paths here and nowhere else."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyguard.operators.unions import union_all
+from tallyguard.sources.extract import Extract
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.tables import KeyedTable, Table
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Landing folders and bronze, silver and gold tables under one root folder."""
+    """Landing folders and bronze, silver, gold and live tables under one root folder.
+
+    ``backlog`` holds the raw tables that were loaded before this installation took over. They
+    are the start of the bronze layer and are read where they lie.
+    """
 
     spark: SparkSession
     root: str
+    backlog: Extract | None = None
 
     def landing(self, source: Source) -> str:
         """The folder in which the source's CSV files arrive."""
         return f"{self.root}/landing/{source.name}"
 
     def bronze(self, source: Source) -> Table:
-        """Every delivered line of the source, as text."""
+        """Every line ingested from the source's landing folder, as text."""
         return Table(self.spark, f"{self.root}/bronze/{source.name}/data")
 
-    def ingest_checkpoint(self, source: Source) -> str:
-        """Where Spark remembers which of the source's files are loaded."""
-        return f"{self.root}/bronze/{source.name}/checkpoint"
+    def read_bronze(self, source: Source) -> DataFrame:
+        """All deliveries of the source: the backlog and what has been ingested since."""
+        ingested = self.bronze(source)
+        if not self.backlog:
+            return ingested.read()
+        backlog = self.backlog.table(source.raw_table)
+        return union_all([backlog, ingested.read()]) if ingested.exists() else backlog
 
     def ingest_history(self, source: Source) -> Table:
         """One row for each file written to the source's bronze table."""
@@ -58,3 +70,11 @@ class Lakehouse:
     def scores(self) -> Table:
         """The classifier's score for every transaction."""
         return Table(self.spark, f"{self.root}/gold/fraud_scores")
+
+    def live(self, name: str) -> Table:
+        """A table that a streaming job appends to or consults."""
+        return Table(self.spark, f"{self.root}/live/{name}")
+
+    def live_keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that a streaming job keeps up to date, one row per ``key``."""
+        return KeyedTable(self.spark, f"{self.root}/live/{name}", key)

@@ -17,14 +17,23 @@ LINES_PER_PART = 2_000_000
 _DELIVERY_FOLDER = r"/delivery=(-?\d+)_-?\d+_\d+_([^/]*)/[^/]+\z"
 
 
-def read_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the folder's files, headers included, as a stream. Large files are split."""
     Folder(spark, folder).create()
     # By default Spark silently skips files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema("value string").options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
     )
-    return reader.text(folder).select(
+    return _with_origin(reader.text(folder))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `stream_lines` for all files that are in the folder now."""
+    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("value").alias("line"),
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -32,11 +41,18 @@ def read_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFr
     )
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add a ``line_number`` that grows in reading order.
+
+    Two scans agree on it if they see the same splits, as those of one stream batch do.
+    """
+    return lines.withColumn("line_number", F.monotonically_increasing_id())
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """For each file in a batch of `read_lines`: its ``header``, ``file_name`` and ``landed_at``."""
+    """For each file among `numbered` lines: its ``header``, ``file_name`` and ``landed_at``."""
     first_lines = (
-        _numbered(lines)
-        .where(F.col("file_block_start") == 0)
+        lines.where(F.col("file_block_start") == 0)
         .groupBy("file_path", "file_modification_time")
         .agg(F.min(F.struct("line_number", "line")).alias("first"))
     )
@@ -55,15 +71,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def lines_below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The batch's lines after each file's first, with the columns of `file_headers`."""
-    # One header per file, and the stream's files_per_batch bounds the files.
-    attached = _numbered(lines).join(F.broadcast(headers), "file_path")
-    return attached.where(F.col("line_number") != F.col("header_number"))
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number lines in reading order. A batch's splits are fixed, so every scan agrees."""
-    return lines.withColumn("line_number", F.monotonically_increasing_id())
+    """The `numbered` lines after the first of each file in ``headers``, with that file's columns."""
+    not_the_header = F.col("line_number") != F.col("header_number")
+    return lookup(lines, headers, ["file_path"], "inner", where=not_the_header)
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

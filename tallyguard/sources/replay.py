@@ -1,37 +1,38 @@
-"""Stored history played back as a file stream, to backfill or rehearse a streaming job."""
+"""Stored history fed to a file stream in order of arrival, to backfill a streaming job."""
+
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.functions.dates import epoch_second, from_epoch_second
+from tallyguard.sources.extract import ARRIVAL_COLUMNS, Extract
 from tallyguard.sources.scratch import scratch_folder
 
-DEFAULT_WAVES = 2
-
 
 class Replay:
-    """Releases ``rows`` to `stream` in ``waves`` equal spans of their ``arrival`` time.
+    """Hands the rows of one table, or only some ``columns`` of them, to `stream` in waves.
 
-    A wave is written by all executors, as many files. ``arrival`` must not be null.
+    A wave is written by all executors, as many files.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, waves: int = DEFAULT_WAVES):
-        spark = rows.sparkSession
-        self.waves = waves
-        self._rows = rows
-        self._arrival = F.col(arrival)
-        self._inbox = scratch_folder(spark)
-        self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox)
-        span = rows.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-        first, last = span.select(epoch_second("first"), epoch_second("last")).first()
-        self._start, self._end = (0, 0) if first is None else (first, last + 1)
-
-    def start_of(self, wave: int) -> Column:
-        """The arrival time at which a wave begins; waves are counted from 0."""
-        offset = (self._end - self._start) * wave // self.waves
-        return from_epoch_second(F.lit(self._start + offset))
-
-    def release(self, wave: int) -> None:
-        """Let the rows of one wave arrive."""
-        due = (self._arrival >= self.start_of(wave)) & (self._arrival < self.start_of(wave + 1))
-        self._rows.where(due).write.mode("append").parquet(self._inbox)
+    def __init__(self, extract: Extract, table: str, columns: Sequence[str] = ("*",)):
+        self._pending = extract
+        self._table = table
+        self._columns = columns
+        self._inbox = scratch_folder(extract.spark)
+        schema = extract.table(table).select(*columns).schema
+        self.stream = extract.spark.readStream.schema(schema).parquet(self._inbox)
+
+    def pauses(self, waves: int) -> list[str]:
+        """The moments that cut the pending rows into ``waves`` equal spans of arrival time."""
+        arrival = ARRIVAL_COLUMNS[self._table]
+        first, last = self._pending.table(self._table).agg(F.min(arrival), F.max(arrival)).first()
+        if first is None:
+            return []
+        return [str(first + (last - first) / waves * wave) for wave in range(1, waves)]
+
+    def release(self, before: str | None = None) -> None:
+        """Let the pending rows arrive: those ``before`` a moment or, in the last call, all."""
+        due = self._pending.before(before) if before else self._pending
+        due.table(self._table).select(*self._columns).write.mode("append").parquet(self._inbox)
+        if before:
+            self._pending = self._pending.since(before)

@@ -7,11 +7,15 @@ read only the columns they need, and Spark knows their size when it chooses a jo
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.sources.files import OwnFolder
 
+_PREFIX = "tallyguard"
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -21,32 +25,39 @@ def scratch_root(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyguard-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts until the Spark application ends."""
-    folder = OwnFolder(spark, scratch_root(spark), "tallyguard")
-    folder.remove_at_exit()
+    """A new shared folder that lasts until the `scratch_scope`, or else the application, ends."""
+    scope = _scope.get()
+    folder = OwnFolder(spark, scope.path if scope else scratch_root(spark), _PREFIX)
+    folder.create()
+    if not scope:
+        folder.remove_at_exit()
     return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return the stored copy."""
-    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    """Compute ``rows`` once, now, and return the copy stored in a `scratch_folder`."""
+    scope = _scope.get()
+    spark = scope.spark if scope else rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """A stored copy of ``rows``, read through ``spark`` and removed when the block ends."""
-    folder = OwnFolder(spark, scratch_root(spark), "tallyguard")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within the block when it ends, as long-running jobs must.
+
+    Rows materialized within the block are read back through ``spark``.
+    """
+    folder = OwnFolder(spark, scratch_root(spark), _PREFIX)
+    outer = _scope.set(folder)
     try:
-        yield _stored(spark, rows, folder.path)
+        yield
     finally:
+        _scope.reset(outer)
         folder.remove()
-
-
-def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

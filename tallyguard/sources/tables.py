@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyguard.operators.joins import join_null_safe
-from tallyguard.operators.latest import latest_per_key
+from tallyguard.operators.joins import lookup
+from tallyguard.operators.ranking import latest_per_key
 from tallyguard.operators.unions import union_all
 from tallyguard.sources.files import Folder, OwnFolder
 
@@ -33,7 +33,7 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to. Writes return their rows as stored."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -41,6 +41,11 @@ class Table:
         self._folder = Folder(spark, self.path)
         self._known_schema: tuple[str, StructType] | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        """The checkpoint folder of the one stream that writes to the table."""
+        return f"{self.path}/_checkpoint"
+
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         commits = []
@@ -60,14 +65,30 @@ class Table:
 
     def expired(self) -> list[str]:
         """The subfolders that an overwrite has replaced, for a retention job to remove."""
-        live = self._live()
-        return [commit.folder for commit in self.commits() if commit.version < live[0].version]
+        commits = self.commits()
+        return [commit.folder for commit in commits[: _last_overwrite(commits)]]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self.scan(self._live())
+        return self._scan(self._live())
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the content, with whatever columns ``rows`` has."""
+        return self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add rows, unless the stream ``batch`` has been written before."""
+        return self._write(rows, "append", batch)
+
+    def compact(self) -> None:
+        """Rewrite the table as one write, which is cheaper to read than many."""
+        self.overwrite(self.read())
+
+    def _live(self) -> list[Commit]:
+        commits = self.commits()
+        return commits[_last_overwrite(commits) :]
 
-    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows written by ``commits``, under the columns of the last of them."""
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -77,86 +98,73 @@ class Table:
         reader = self.spark.read.schema(self._known_schema[1])
         return reader.parquet(*[commit.folder for commit in commits])
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the content, with whatever columns ``rows`` has, and return it as stored."""
-        self._write(rows, "overwrite")
-        return self.read()
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. Nothing happens if the stream ``batch`` has been written before."""
-        self._write(rows, "append", batch)
-
-    def _live(self) -> list[Commit]:
+    def _write(self, rows: DataFrame, operation: str, batch: int | None = None) -> DataFrame:
         commits = self.commits()
-        starts = [at for at, commit in enumerate(commits) if commit.operation == "overwrite"]
-        return commits[max(starts, default=0) :]
-
-    def _write(
-        self, rows: DataFrame, operation: str, batch: int | None = None, if_any: bool = False
-    ) -> None:
-        commits = self.commits()
-        if batch is not None and any(commit.batch == batch for commit in commits):
-            return
+        replayed = [commit for commit in commits if batch is not None and commit.batch == batch]
+        if replayed:
+            return self._scan(replayed)
         version = commits[-1].version + 1 if commits else 0
         name = f"{version:08d}-{operation}-{_NO_BATCH if batch is None else batch}"
         folder = OwnFolder(self.spark, self.path, name)
         rows.write.parquet(folder.path)
-        if if_any and self.spark.read.schema(rows.schema).parquet(folder.path).isEmpty():
-            folder.remove()
-            return
         folder.touch(_MARKER)
         self._known_schema = (folder.path, rows.schema)
+        return self._scan([Commit(version, operation, batch, folder.path)])
 
 
 class KeyedTable(Table):
     """A table with one row per key (null is a key), to which only changed rows are written.
 
-    An upsert costs in proportion to the change, not to the table. To keep reading cheap, the
-    upsert that follows ``rewrite_after`` writes folds everything into one again.
+    An upsert costs in proportion to the change, not to the table. To keep reading cheap, the table
+    is compacted once it consists of ``compact_after`` writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], rewrite_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
         super().__init__(spark, path)
         self.key = list(key)
-        self.rewrite_after = rewrite_after
+        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live()
-        base = self.scan(live[:1])
+        base = self._scan(live[:1])
         if len(live) == 1:
             return base
-        changes = self.scan(live[1:]) if len(live) == 2 else self._newest(self._versions(live[1:]))
-        return self._replace(base, changes)
+        changed_keys = self._scan(live[1:]).select(*self.key)
+        unchanged = lookup(base, changed_keys, self.key, "left_anti", null_matches=True)
+        return union_all([unchanged, self._newest(live[1:])])
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, which holds some key columns."""
-        live = self._live()
-        found = join_null_safe(self._versions(live), keys, keys.columns, "left_semi")
-        return self._newest(found) if len(live) > 1 else found.drop("_version")
+    def read_with_superseded(self) -> DataFrame:
+        """The current rows and those that upserts replaced: a plain scan, cheaper than `read`."""
+        return super().read()
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add or replace ``rows``, one per key. A repeated stream ``batch`` changes nothing."""
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` stacked on the current rows of their keys, ready to be aggregated by key."""
         live = self._live()
         if not live:
-            self._write(rows, "overwrite", batch)
-        elif len(live) >= self.rewrite_after:
-            self._write(self._replace(self.read(), rows), "overwrite", batch)
-        else:
-            self._write(rows, "upsert", batch, if_any=batch is None)
-
-    def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-        return union_all([unchanged, changes])
-
-    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.scan(commits).schema)
-        return union_all(
+            return rows
+        return union_all([rows, self._newest(live, rows.select(*self.key).distinct())])
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add or replace ``rows``, one per key, unless the stream ``batch`` has been written."""
+        if len(self._live()) >= self.compact_after:
+            self.compact()
+        return self._write(rows, "upsert", batch)
+
+    def _newest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
+        """The last row that ``commits`` wrote for each key, or for each of ``keys``."""
+        reader = self.spark.read.schema(self._scan(commits[-1:]).schema)
+        rows = union_all(
             reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version))
             for commit in commits
         )
+        if keys is not None:
+            rows = lookup(rows, keys, self.key, "left_semi", null_matches=True)
+        if len(commits) > 1:
+            rows = latest_per_key(rows, self.key, ["_version"])
+        return rows.drop("_version")
+
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = [name for name in versions.columns if name != "_version"]
-        values = [name for name in columns if name not in self.key]
-        return latest_per_key(versions, self.key, ["_version", *values]).select(*columns)
+def _last_overwrite(commits: Sequence[Commit]) -> int:
+    overwrites = [at for at, commit in enumerate(commits) if commit.operation == "overwrite"]
+    return max(overwrites, default=0)
