@@ -7,29 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.sampling import split_name
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.ranking import hash_name, with_hash
 
 FEATURES = ("amount", "txn_count", "avg_txn_amount", "stddev_txn_amount", "is_high_value")
-EXAMPLE_COLUMNS = ("transaction_id", *FEATURES, "fraud_label")
+LABEL = "fraud_label"
+EXAMPLE_COLUMNS = ("transaction_id", *FEATURES, LABEL)
 
 SEED = 42
 SAMPLE_FRACTION = 0.2
 SPLIT_SHARES = {"train": 0.8, "test": 0.2}
 
 
-def latest_verdicts(labels: DataFrame) -> DataFrame:
-    """Each transaction's latest decided ``fraud_label``. At the same instant, fraud wins."""
-    last_said_fraud = F.max(F.when(F.col("fraud_label") == 1, F.col("labelled_at")))
-    return (
-        labels.where(F.col("fraud_label").isin(0, 1))
-        .groupBy("transaction_id")
-        .agg(last_said_fraud.eqNullSafe(F.max("labelled_at")).cast("int").alias("fraud_label"))
-    )
-
-
 def with_verdict(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``fraud_label`` from the `latest_verdicts`; null for a transaction without one."""
-    return lookup(transactions, latest_verdicts(labels), ["transaction_id"])
+    """Add each transaction's latest decided label, or null. At the same instant, fraud wins.
+
+    Transactions that come straight from their deduplication, with the hash of their id, are already
+    partitioned and sorted for this join. Verdicts grow with them and are never broadcast.
+    """
+    key = ["transaction_id"]
+    last_said_fraud = F.max(F.when(F.col(LABEL) == 1, F.col("labelled_at")))
+    verdicts = (
+        with_hash(labels.where(F.col(LABEL).isin(0, 1)), key)
+        .groupBy(hash_name(key), *key)
+        .agg(last_said_fraud.eqNullSafe(F.max("labelled_at")).cast("int").alias(LABEL))
+    )
+    joined = with_hash(transactions, key).join(verdicts.hint("merge"), [hash_name(key), *key], "left")
+    return joined.drop(hash_name(key))
 
 
 def with_features(profiled: DataFrame) -> DataFrame:
@@ -38,10 +41,9 @@ def with_features(profiled: DataFrame) -> DataFrame:
     return profiled.withColumns(features).fillna(0.0, subset="stddev_txn_amount")
 
 
-def labelled_examples(profiled: DataFrame, labels: DataFrame) -> DataFrame:
-    """The transactions, given with their account's profile, that have all features and a verdict."""
-    labelled = with_verdict(profiled.dropna(subset=["amount", "avg_txn_amount"]), labels)
-    return with_features(labelled.dropna(subset="fraud_label"))
+def labelled_examples(transactions: DataFrame) -> DataFrame:
+    """Of transactions with their profile and verdict, those that have every feature and a label."""
+    return with_features(transactions.dropna(subset=["amount", "avg_txn_amount", LABEL]))
 
 
 def with_feature_vector(examples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

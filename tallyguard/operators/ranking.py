@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hash_name(key: Sequence[str]) -> str:
+    """The name of the column that `with_hash` adds."""
+    return "_".join(["", *key, "hash"])
+
+
+def with_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a hash of the key, unless the rows have it.
+
+    Ids share long prefixes, so a sort is faster if it compares their hash first. Rows that keep the
+    hash from one step to the next also keep their partitioning and order.
+    """
+    name = hash_name(key)
+    return rows if name in rows.columns else rows.withColumn(name, F.hash(*key))
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
@@ -14,9 +29,10 @@ def top_per_key(
     Null keys form one group. For a ``count`` of up to 1000 Spark applies the limit before the
     shuffle as well, so a hot key brings at most ``count`` rows from each task.
     """
-    # Ids share long prefixes; with a leading hash the sort compares whole numbers instead.
-    ranking = Window.partitionBy(F.hash(*key), *key).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= count)
+    ranking = Window.partitionBy(hash_name(key), *key).orderBy(*order)
+    ranked = with_hash(rows, key).withColumn(rank, F.row_number().over(ranking))
+    top = ranked.where(F.col(rank) <= count)
+    return top if hash_name(key) in rows.columns else top.drop(hash_name(key))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

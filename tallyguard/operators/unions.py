@@ -9,3 +9,9 @@ from pyspark.sql import DataFrame
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def with_same_columns(*parts: DataFrame) -> list[DataFrame]:
+    """Each part under the columns that their `union_all` would have."""
+    columns = union_all(parts).schema
+    return [part.to(columns) for part in parts]

@@ -1,6 +1,6 @@
 """The gold layer: each transaction with its account, its customer and its account's statistics."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,11 +73,13 @@ def with_profile(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiled.withColumn("is_high_value", exceeds("amount").cast("int"))
 
 
-def gold_rows(transactions: DataFrame, details: DataFrame) -> DataFrame:
-    """The `GOLD_COLUMNS` of silver ``transactions``, which must include their accounts' others."""
+def gold_rows(
+    transactions: DataFrame, details: DataFrame, further: Sequence[str] = ()
+) -> DataFrame:
+    """The `GOLD_COLUMNS`, and ``further`` ones, of all silver ``transactions`` of some accounts."""
     per_account = lookup(account_profiles(transactions), details, ["account_id"])
-    own_columns = transactions.select("transaction_id", *TRANSACTION_COLUMNS)
-    return with_profile(own_columns, per_account).select(*GOLD_COLUMNS)
+    own_columns = transactions.select("transaction_id", *TRANSACTION_COLUMNS, *further)
+    return with_profile(own_columns, per_account).select(*GOLD_COLUMNS, *further)
 
 
 def stored_account_details(lake: Lakehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 Layers hand over only through their stored tables, so a failed run is resumed by running it again.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ from tallyguard.sources.feeds import SOURCES, Source
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.streaming.ingest import CATCH_UP_FILES, ingest_sources
 
+_log = logging.getLogger(__name__)
+
 
 class StageOutcome(NamedTuple):
     """``status`` is succeeded, failed or skipped; only a succeeded stage has ``rows_written``."""
@@ -36,7 +39,7 @@ def run_medallion(
     """Run the three stages in order, each only if the one before succeeded for all ``sources``."""
     stages: dict[str, Callable[[], int]] = {
         "bronze": lambda: ingest_sources(lake, sources, files_per_batch),
-        "silver": lambda: union_all(rows.select() for rows in rebuild_silver(lake, sources)).count(),
+        "silver": lambda: union_all(rebuild_silver(lake, sources)).count(),
         "gold": lambda: rebuild_gold(lake).count(),
     }
     outcomes = {stage: StageOutcome(stage, "skipped") for stage in stages}
@@ -46,4 +49,5 @@ def run_medallion(
         except Exception as error:
             outcomes[stage] = StageOutcome(stage, "failed")
             raise StageFailed(stage, list(outcomes.values())) from error
+        _log.info("%s %s: %d rows written", *outcomes[stage])
     return list(outcomes.values())

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import lookup
-from tallyguard.operators.ranking import latest_per_key
-from tallyguard.operators.unions import union_all
+from tallyguard.operators.ranking import latest_per_key, with_hash
+from tallyguard.operators.unions import union_all, with_same_columns
 from tallyguard.plans.bronze import delivered_columns
 from tallyguard.session import run_side_by_side
 from tallyguard.sources.feeds import Source
@@ -45,9 +45,9 @@ def deciding_columns(source: Source, columns: Sequence[str]) -> tuple[str, ...]:
 
 
 def silver_rows(deliveries: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
-    """The key and the silver ``columns`` of each key's winning delivery."""
-    order = precedence(source, deciding_columns(source, columns))
-    return cleaned(latest_per_key(deliveries, [source.key], order), source, [source.key, *columns])
+    """The key and the silver ``columns``, or the key's hash, of each key's winning delivery."""
+    key, order = [source.key], precedence(source, deciding_columns(source, columns))
+    return cleaned(latest_per_key(with_hash(deliveries, key), key, order), source, [*key, *columns])
 
 
 def storable(winners: DataFrame, source: Source) -> DataFrame:
@@ -88,8 +88,7 @@ def merge_into_silver(lake: Lakehouse, source: Source, deliveries: DataFrame) ->
     if not table.exists():
         table.overwrite(candidates)
         return
-    rivals = union_all([table.read_with_superseded(), candidates.limit(0)])
-    candidates = union_all([rivals.limit(0), candidates])
+    rivals, candidates = with_same_columns(table.read_with_superseded(), candidates)
     if not source.version_date:
         # Rows that landed before the whole batch beat none of it, which spares most of the table.
         earliest = deliveries.agg(F.min("landed_at")).scalar()

@@ -1,11 +1,15 @@
 """The cleaned views of an extract that queries start from."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from tallyguard.ml.examples import EXAMPLE_COLUMNS, labelled_examples
+from tallyguard.ml.examples import EXAMPLE_COLUMNS, LABEL, labelled_examples, with_verdict
 from tallyguard.operators.joins import lookup
+from tallyguard.operators.ranking import hash_name
 from tallyguard.plans import gold
 from tallyguard.plans.silver import silver_rows
+from tallyguard.session import JOIN_SETTINGS, apply_defaults
 from tallyguard.signals.combined import SIGNAL_INPUTS
 from tallyguard.sources.extract import LABELS, Extract
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
@@ -16,8 +20,15 @@ from tallyguard.sources.scratch import materialize, scratch_folder
 CUTOFF = "2024-03-01"
 
 
+@dataclass(frozen=True)
 class Bank(Extract):
-    """Silver and gold rows computed on the fly, reading no more columns than are asked for."""
+    """Silver and gold rows computed on the fly, reading no more columns than are asked for.
+
+    Opening a bank gives the session those of the `JOIN_SETTINGS` that it has not chosen itself.
+    """
+
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark, JOIN_SETTINGS)
 
     def lakehouse(self) -> Lakehouse:
         """A new lakehouse in scratch space, whose bronze layer starts as the raw tables."""
@@ -32,8 +43,12 @@ class Bank(Extract):
         return silver_rows(self.bronze(source), source, columns)
 
     def transactions(self, *columns: str) -> DataFrame:
-        """Silver transactions with their id, their account and further ``columns``."""
-        return self.silver(TRANSACTIONS, *dict.fromkeys(["account_id", *columns]))
+        """Transactions with their id, their account and further silver ``columns`` or the `LABEL`."""
+        wanted = [name for name in columns if name not in ("account_id", LABEL)]
+        if LABEL not in columns:
+            return self.silver(TRANSACTIONS, "account_id", *wanted)
+        rows = self.silver(TRANSACTIONS, "account_id", *wanted, hash_name([TRANSACTIONS.key]))
+        return with_verdict(rows, self.table(LABELS))
 
     def owners(self, *columns: str) -> DataFrame:
         """Each account's ``customer_id``, null if unknown, and ``columns`` of that customer."""
@@ -44,24 +59,25 @@ class Bank(Extract):
         """`transactions` with the ``customer_id`` of their account."""
         return lookup(self.transactions(*columns), self.owners(), ["account_id"])
 
-    def signal_inputs(self) -> DataFrame:
+    def signal_inputs(self, *columns: str) -> DataFrame:
         """The `customer_transactions` that the signals read, stored because each scans them."""
-        return materialize(self.customer_transactions(*SIGNAL_INPUTS))
+        return materialize(self.customer_transactions(*SIGNAL_INPUTS, *columns))
 
     def account_details(self) -> DataFrame:
         """The account and customer columns of gold, per account."""
         accounts = self.silver(ACCOUNTS, *gold.ACCOUNT_COLUMNS)
         return gold.account_details(accounts, self.silver(CUSTOMERS, *gold.CUSTOMER_COLUMNS))
 
-    def gold(self) -> DataFrame:
-        """The rows of the gold table."""
-        return gold.gold_rows(self.transactions(*gold.TRANSACTION_COLUMNS), self.account_details())
+    def gold(self, *columns: str) -> DataFrame:
+        """The rows of the gold table, with further ``columns`` of the `transactions`."""
+        transactions = materialize(self.transactions(*gold.TRANSACTION_COLUMNS, *columns))
+        return gold.gold_rows(transactions, self.account_details(), columns)
 
-    def profiled(self) -> DataFrame:
-        """Each transaction's amount with its account's profile: gold without the other tables."""
-        transactions = self.transactions("amount")
+    def labelled_profiles(self) -> DataFrame:
+        """Each transaction's amount and label with its account's profile."""
+        transactions = materialize(self.transactions("amount", LABEL))
         return gold.with_profile(transactions, gold.account_profiles(transactions))
 
     def examples(self) -> DataFrame:
         """The labelled examples of the fraud classifier."""
-        return labelled_examples(self.profiled(), self.table(LABELS)).select(*EXAMPLE_COLUMNS)
+        return labelled_examples(self.labelled_profiles()).select(*EXAMPLE_COLUMNS)

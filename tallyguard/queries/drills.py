@@ -3,6 +3,7 @@
 They show on a given cluster and file system that a restart loses and repeats nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NoReturn
 
@@ -14,7 +15,7 @@ from tallyguard.plans.medallion import StageFailed, run_medallion
 from tallyguard.queries.bank import Bank
 from tallyguard.queries.ingest import deliver_files
 from tallyguard.session import local_rows
-from tallyguard.sources.feeds import SOURCES, TRANSACTIONS
+from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Source
 from tallyguard.streaming.ingest import ingest_job
 from tallyguard.streaming.jobs import StreamJob
 
@@ -57,10 +58,8 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     deliver_files(lake, bank, SOURCES)
-    working, *others = SOURCES
-    mostly_broken = [working, *[replace(source, cleaning=_fail) for source in others]]
     report = []
-    for attempt, sources in enumerate([mostly_broken, SOURCES], start=1):
+    for attempt, sources in enumerate([with_broken_cleaning(SOURCES), SOURCES], start=1):
         try:
             outcomes = run_medallion(lake, sources)
         except StageFailed as failure:
@@ -72,6 +71,12 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_rows(spark, columns, report)
 
 
+def with_broken_cleaning(sources: Sequence[Source]) -> list[Source]:
+    """The sources, of which only the first can still be written to silver."""
+    working, *others = sources
+    return [working, *[replace(source, cleaning=_fail) for source in others]]
+
+
 def interrupt(job: StreamJob) -> None:
     """Let a streaming job write its next batch, if any, and fail before Spark can record that."""
 

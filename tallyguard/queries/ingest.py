@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.unions import union_all
 from tallyguard.plans import bronze
+from tallyguard.queries.bank import Bank
 from tallyguard.session import run_side_by_side
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Source, source_named
@@ -35,7 +36,7 @@ def bronze_ingest_transactions(
     schema is also kept whole in ``rescued``, so that a changing feed never stops the load.
     """
     source = source_named(src)
-    lake = _ingested(Extract(spark, data_dir), [source], files_per_batch)
+    lake = _ingested(Bank(spark, data_dir), [source], files_per_batch)
     return lake.bronze(source).read().drop("landed_at")
 
 
@@ -43,7 +44,7 @@ def bronze_ingest_all_sources(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
     """Ingest all sources at once, and count rows, rescued rows and values per bronze column."""
-    lake = _ingested(Extract(spark, data_dir), sources)
+    lake = _ingested(Bank(spark, data_dir), sources)
     return union_all(
         bronze.column_summary(lake.read_bronze(source)).select(F.lit(source.name).alias("src"), "*")
         for source in sources
@@ -54,7 +55,7 @@ def ingest_history(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
     """Ingest all sources a file at a time, and list what each file added to its bronze table."""
-    lake = _ingested(Extract(spark, data_dir), sources)
+    lake = _ingested(Bank(spark, data_dir), sources)
     return ingest.loaded_files(lake, sources).drop("committed_at")
 
 
@@ -65,20 +66,20 @@ def overwrite_with_new_columns(
 
     Lines whose only fault was those columns are no longer rescued.
     """
-    lake = _ingested(Extract(spark, data_dir), [TRANSACTIONS], ingest.CATCH_UP_FILES)
+    lake = _ingested(Bank(spark, data_dir), [TRANSACTIONS], ingest.CATCH_UP_FILES)
     return ingest.add_columns(lake, TRANSACTIONS, new_columns).drop("landed_at")
 
 
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header name with the column name it turns into, marking names that turn into the same."""
-    return bronze.header_columns(Extract(spark, data_dir).table(LANDING_ARCHIVE))
+    return bronze.header_columns(Bank(spark, data_dir).table(LANDING_ARCHIVE))
 
 
 def rescued_fields(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
     """The single values that the load has no column for: surplus, unknown or repeated ones."""
-    archive = Extract(spark, data_dir).table(LANDING_ARCHIVE)
+    archive = Bank(spark, data_dir).table(LANDING_ARCHIVE)
     return bronze.unplaced_fields(archive, {source.name: source.columns for source in sources})
 
 
@@ -93,7 +94,7 @@ def schema_drift(
     remembered = run_side_by_side(
         spark, lambda source: (source.name, ingest.remembered_columns(lake, source)), sources
     )
-    return bronze.header_drift(Extract(spark, data_dir).table(LANDING_ARCHIVE), dict(remembered))
+    return bronze.header_drift(Bank(spark, data_dir).table(LANDING_ARCHIVE), dict(remembered))
 
 
 def _ingested(extract: Extract, sources: Sequence[Source], files_per_batch: int = 1) -> Lakehouse:

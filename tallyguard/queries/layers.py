@@ -21,6 +21,7 @@ from tallyguard.sources.feeds import (
     TRANSACTIONS,
     Source,
 )
+from tallyguard.sources.scratch import materialize
 
 
 def medallion_run(
@@ -149,6 +150,7 @@ def risk_at_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the risk category its customer had on that day, beside today's."""
     bank = Bank(spark, data_dir)
     owned = lookup(bank.transactions("txn_date"), bank.owners("risk_category"), ["account_id"])
-    rated = risk_history.with_risk_then(owned, risk_history.risk_periods(bank.bronze(CUSTOMERS)))
+    periods = risk_history.risk_periods(bank.bronze(CUSTOMERS))
+    rated = risk_history.with_risk_then(materialize(owned.drop("account_id")), periods)
     today = F.col("risk_category").alias("risk_now")
     return rated.select("transaction_id", "customer_id", "txn_date", "risk_then", "valid_from", today)

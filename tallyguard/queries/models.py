@@ -10,6 +10,7 @@ from tallyguard.ml.evaluation import CURVE_POINTS, areas_under_roc, condensed_ro
 from tallyguard.ml.examples import (
     EXAMPLE_COLUMNS,
     FEATURES,
+    LABEL,
     SAMPLE_FRACTION,
     SEED,
     SPLIT_SHARES,
@@ -43,9 +44,8 @@ def train_test_split(
     spark: SparkSession, data_dir: str, shares: Mapping[str, float] = SPLIT_SHARES, seed: int = SEED
 ) -> DataFrame:
     """Each example assigned to train or test by its id, so that it stays there as data grows."""
-    bank = Bank(spark, data_dir)
-    examples = with_verdict(bank.transactions("amount"), bank.table(LABELS)).dropna()
-    return with_split(examples.select("transaction_id", "fraud_label"), shares, seed)
+    examples = Bank(spark, data_dir).transactions("amount", LABEL).dropna()
+    return with_split(examples.select("transaction_id", LABEL), shares, seed)
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +55,14 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_curve(spark: SparkSession, data_dir: str, points: int = CURVE_POINTS) -> DataFrame:
     """The ROC curve of the amount as a fraud score, cut down to a size one can choose a limit from."""
-    bank = Bank(spark, data_dir)
-    examples = with_verdict(bank.transactions("amount"), bank.table(LABELS)).dropna()
+    examples = Bank(spark, data_dir).transactions("amount", LABEL).dropna()
     return condensed_roc_curve(examples, "amount", points)
 
 
 def fraud_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and coefficients of the classifier fitted on all examples."""
     examples = materialize(Bank(spark, data_dir).examples().drop("transaction_id"))
-    rows, frauds = examples.agg(F.count("*"), F.count_if(F.col("fraud_label") == 1)).first()
+    rows, frauds = examples.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     sizes = {"example_rows": F.lit(rows).cast("long"), "fraud_rows": F.lit(frauds).cast("long")}
     return FraudModel.fit(examples).terms(spark).withColumns(sizes)
 
@@ -76,10 +75,10 @@ def fraud_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """`fraud_model_evaluate` with the four fraud signals as further features."""
     bank = Bank(spark, data_dir)
-    transactions = bank.signal_inputs()
+    transactions = bank.signal_inputs(LABEL)
     flagged = with_signals(transactions, bank.table(LOGINS))
     profiled = with_profile(flagged, account_profiles(transactions))
-    return _evaluated(labelled_examples(profiled, bank.table(LABELS)), [*FEATURES, *SIGNAL_NAMES])
+    return _evaluated(labelled_examples(profiled), [*FEATURES, *SIGNAL_NAMES])
 
 
 def fraud_model_sample_predictions(
@@ -89,7 +88,7 @@ def fraud_model_sample_predictions(
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     sample = lake.gold().overwrite(bank.gold()).where(in_sample("transaction_id", fraction, seed))
-    examples = labelled_examples(sample, bank.table(LABELS)).select(*EXAMPLE_COLUMNS)
+    examples = labelled_examples(with_verdict(sample, bank.table(LABELS))).select(*EXAMPLE_COLUMNS)
     examples = materialize(with_split(examples, seed=seed))
     model = FraudModel.fit(_part(examples, "train"), max_iterations=_SAMPLE_ITERATIONS)
     predictions = lake.predictions().overwrite(model.score(_part(examples, "test")).drop("split"))
@@ -101,8 +100,7 @@ def fraud_model_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the classifier, then store its score for every transaction, judged or not."""
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    featured = with_features(with_verdict(bank.profiled(), bank.table(LABELS)))
-    rows = materialize(featured.select(*EXAMPLE_COLUMNS))
+    rows = materialize(with_features(bank.labelled_profiles()).select(*EXAMPLE_COLUMNS))
     FraudModel.fit(rows.dropna()).save(lake.model())
     scored = FraudModel.load(lake.model()).score(rows)
     return lake.scores().overwrite(scored.drop(*FEATURES))
@@ -116,8 +114,8 @@ def fraud_model_time_split(spark: SparkSession, data_dir: str, cutoff: str = CUT
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     profiles = train_and_store(bank.before(cutoff), lake)
-    later = bank.transactions("txn_date", "amount").where(F.col("txn_date") >= cutoff)
-    examples = labelled_examples(with_profile(later, profiles), bank.table(LABELS))
+    later = bank.transactions("txn_date", "amount", LABEL).where(F.col("txn_date") >= cutoff)
+    examples = labelled_examples(with_profile(later, profiles))
     scored = FraudModel.load(lake.model()).score(examples)
     predictions = lake.predictions().overwrite(scored.select(*EXAMPLE_COLUMNS, "probability"))
     report_auc(predictions, f"the transactions from {cutoff} on")
@@ -126,18 +124,18 @@ def fraud_model_time_split(spark: SparkSession, data_dir: str, cutoff: str = CUT
 
 def train_and_store(bank: Bank, lake: Lakehouse) -> DataFrame:
     """Store the bank's account profiles and a classifier fitted on them. Returns the profiles."""
-    transactions = materialize(bank.transactions("amount"))
+    transactions = materialize(bank.transactions("amount", LABEL))
     profiles = lake.live("account_profiles").overwrite(account_profiles(transactions))
-    examples = labelled_examples(with_profile(transactions, profiles), bank.table(LABELS))
-    FraudModel.fit(materialize(examples.select(*FEATURES, "fraud_label"))).save(lake.model())
+    examples = labelled_examples(with_profile(transactions, profiles))
+    FraudModel.fit(materialize(examples.select(*FEATURES, LABEL))).save(lake.model())
     return profiles
 
 
 def _evaluated(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    examples = materialize(with_split(examples.select("transaction_id", "fraud_label", *features)))
+    examples = materialize(with_split(examples.select("transaction_id", LABEL, *features)))
     scored = FraudModel.fit(_part(examples, "train"), features).score(examples)
     auc = F.lit(report_auc(_part(scored, "test"), "the test split")).cast("double")
-    return scored.select("transaction_id", "fraud_label", "split", "probability", auc.alias("test_auc"))
+    return scored.select("transaction_id", LABEL, "split", "probability", auc.alias("test_auc"))
 
 
 def _part(examples: DataFrame, split: str) -> DataFrame:

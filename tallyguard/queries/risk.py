@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyguard.ml.examples import with_verdict
+from tallyguard.ml.examples import LABEL
 from tallyguard.plans.gold import account_moments
 from tallyguard.queries.bank import Bank
 from tallyguard.signals import backtests, combined
 from tallyguard.signals.rules import enabled_rule_hits
-from tallyguard.sources.extract import LABELS, LOGINS, RULES
+from tallyguard.sources.extract import LOGINS, RULES
 from tallyguard.sources.feeds import CUSTOMERS
+from tallyguard.sources.scratch import materialize
 
 
 def transaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,26 +52,24 @@ def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule, live or draft, would have caught, and how many false alarms it would raise."""
     bank = Bank(spark, data_dir)
-    return backtests.rule_results(with_verdict(bank.gold(), bank.table(LABELS)), bank.table(RULES))
+    return backtests.rule_results(bank.gold(LABEL), bank.table(RULES))
 
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each combination of the four signals turned out to be fraud."""
-    labels = Bank(spark, data_dir).table(LABELS)
-    return backtests.signal_results(with_verdict(transaction_signals(spark, data_dir), labels))
+    bank = Bank(spark, data_dir)
+    flagged = combined.with_signals(bank.signal_inputs(LABEL), bank.table(LOGINS))
+    return backtests.signal_results(flagged)
 
 
 def high_value_threshold_sweep(
     spark: SparkSession, data_dir: str, multiples: Sequence[int] = backtests.SWEPT_MULTIPLES
 ) -> DataFrame:
     """Caught fraud and false alarms of the high-value flag at several multiples of the deviation."""
-    bank = Bank(spark, data_dir)
-    transactions = bank.transactions("amount")
-    labelled = with_verdict(transactions, bank.table(LABELS))
-    return backtests.threshold_results(labelled, account_moments(transactions), multiples)
+    labelled = materialize(Bank(spark, data_dir).transactions("amount", LABEL))
+    return backtests.threshold_results(labelled, account_moments(labelled), multiples)
 
 
 def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, flags and confirmed fraud by risk category, account type, status and type of payment."""
-    bank = Bank(spark, data_dir)
-    return backtests.segment_results(with_verdict(bank.gold(), bank.table(LABELS)))
+    return backtests.segment_results(Bank(spark, data_dir).gold(LABEL))

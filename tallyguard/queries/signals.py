@@ -1,4 +1,7 @@
-"""Single fraud signals and account features over an extract."""
+"""Single fraud signals and account features over an extract.
+
+Rows that a signal scans more than once are materialized, so they are cleaned only once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +9,12 @@ from tallyguard.queries.bank import Bank
 from tallyguard.signals import amounts, countries, frequency, logins, rings
 from tallyguard.sources.extract import LOGINS
 from tallyguard.sources.feeds import CUSTOMERS
+from tallyguard.sources.scratch import materialize
 
 
 def customer_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions over two deviations above the mean of all their customer's accounts."""
-    owned = Bank(spark, data_dir).customer_transactions("amount")
+    owned = materialize(Bank(spark, data_dir).customer_transactions("amount"))
     return amounts.high_for_customer(
         owned.select("transaction_id", "customer_id", "account_id", "amount")
     )
@@ -18,12 +22,13 @@ def customer_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_amounts_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far above their account's other amounts, a test that suits small accounts too."""
-    return amounts.high_among_others(Bank(spark, data_dir).transactions("amount"))
+    return amounts.high_among_others(materialize(Bank(spark, data_dir).transactions("amount")))
 
 
 def account_prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account statistics and a high-value flag from earlier days only, which leak no future."""
-    return amounts.with_prior_statistics(Bank(spark, data_dir).transactions("txn_date", "amount"))
+    transactions = materialize(Bank(spark, data_dir).transactions("txn_date", "amount"))
+    return amounts.with_prior_statistics(transactions)
 
 
 def clipped_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def frequency_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its account's counts and money of the last hour and day."""
-    return frequency.velocity(Bank(spark, data_dir).transactions("txn_ts", "amount"))
+    return frequency.velocity(materialize(Bank(spark, data_dir).transactions("txn_ts", "amount")))
 
 
 def unusual_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ Rows are fed in ``waves`` in order of arrival, and the job is stopped and resume
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyguard.ml.examples import LABEL
 from tallyguard.operators.joins import lookup
 from tallyguard.plans.gold import PROFILE_COLUMNS, TRANSACTION_COLUMNS, account_profiles
 from tallyguard.plans.silver import AS_DELIVERED
 from tallyguard.queries.bank import CUTOFF, Bank
 from tallyguard.queries.models import train_and_store
 from tallyguard.signals.countries import country_counts
-from tallyguard.sources.extract import LABELS, LOGINS, RULES
+from tallyguard.sources.extract import LOGINS, RULES
 from tallyguard.sources.feeds import CUSTOMERS, TRANSACTIONS
 from tallyguard.sources.replay import Replay
 from tallyguard.streaming import live_tables, profile_alerts, risk_feed, window_alerts
@@ -148,16 +149,14 @@ def stream_live_risk_alerts(
     """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    columns = ["transaction_id", *risk_feed.JUDGED_COLUMNS, "landed_at"]
-    feed, log = Replay(bank.since(cutoff), _DELIVERIES, columns), Replay(bank.since(cutoff), LOGINS)
+    feed = Replay(bank.since(cutoff), _DELIVERIES, risk_feed.FEED_INPUTS)
+    log = Replay(bank.since(cutoff), LOGINS)
     job = risk_feed.risk_feed_job(lake, feed.stream, log.stream)
     pauses = feed.pauses(waves)
     for start, pause in zip([cutoff, *pauses], [*pauses, None]):
         known = bank.before(start)
-        history = known.silver(TRANSACTIONS, *risk_feed.JUDGED_COLUMNS)
-        risk_feed.refresh_knowledge(
-            lake, history, known.account_details(), known.table(LABELS), known.table(RULES)
-        )
+        history = known.transactions(*risk_feed.JUDGED_COLUMNS, LABEL)
+        risk_feed.refresh_knowledge(lake, history, known.account_details(), known.table(RULES))
         feed.release(before=pause)
         log.release(before=pause)
         job.catch_up()

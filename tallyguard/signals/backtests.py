@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyguard.functions.money import total_amount
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds, with_statistics
+from tallyguard.operators.unions import union_all
 from tallyguard.session import local_rows
 from tallyguard.signals.combined import SIGNAL_NAMES
 from tallyguard.signals.rules import CATEGORY_CONDITIONS, matching_rules
@@ -21,18 +22,23 @@ SWEPT_MULTIPLES = (1, 2, 3, 4, 5)
 
 
 def rule_results(labelled_gold: DataFrame, rules: DataFrame) -> DataFrame:
-    """For every rule, live or draft: its hits, its precision and recall, and the frauds only it finds."""
-    judged = ("transaction_id", *CATEGORY_CONDITIONS, "amount", "txn_count", "is_high_value")
-    gold = materialize(labelled_gold.select(*judged, "fraud_label"))
-    frauds = gold.where(_labelled(1))
-    counts = matching_rules(gold, rules).groupBy("rule_id").agg(
+    """Per rule, live or draft: hits, precision, recall, and frauds that no other live rule finds."""
+    # A rule without id or conditions is hit by every fraud, which gives their total in this pass.
+    catch_all = local_rows(rules.sparkSession, {"rule_id": "long"}, [[None]])
+    is_real = F.col("rule_id").isNotNull()
+    hits = materialize(
+        matching_rules(labelled_gold, union_all([rules, catch_all]))
+        .where(is_real | _labelled(1))
+        .select("rule_id", "enabled", "transaction_id", "fraud_label")
+    )
+    counts = hits.groupBy("rule_id").agg(
         F.count("*").alias("hit_count"),
         F.count_if(_labelled(1)).alias("fraud_hits"),
         F.count_if(_labelled(0)).alias("normal_hits"),
     )
     live_finders = F.count_if("enabled").over(Window.partitionBy("transaction_id"))
     unique = (
-        matching_rules(frauds, rules)
+        hits.where(_labelled(1))
         .withColumn("alone", live_finders == F.col("enabled").cast("long"))
         .groupBy("rule_id")
         .agg(F.count_if("alone").alias("unique_fraud_hits"))
@@ -43,7 +49,7 @@ def rule_results(labelled_gold: DataFrame, rules: DataFrame) -> DataFrame:
         .join(unique, "rule_id", "left")
         .fillna(0)
         .withColumn("precision", _share("fraud_hits", "normal_hits"))
-        .withColumn("recall", F.try_divide("fraud_hits", frauds.agg(F.count("*")).scalar()))
+        .withColumn("recall", F.try_divide("fraud_hits", hits.agg(F.count_if(~is_real)).scalar()))
     )
 
 

@@ -1,14 +1,16 @@
-"""What all streaming jobs share: how they run, and how they recognise repeats."""
+"""What all streaming jobs share: how they run, and how they remember earlier batches."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyguard.functions.dates import instant, seconds
 from tallyguard.operators.joins import lookup
-from tallyguard.session import default_settings
+from tallyguard.session import temporary_defaults
 from tallyguard.sources.replay import Replay
 from tallyguard.sources.scratch import scratch_scope
 from tallyguard.sources.tables import Table
@@ -50,7 +52,7 @@ class StreamJob:
                 self.write_batch(rows, batch)
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-        with default_settings(spark, STREAM_SETTINGS):
+        with temporary_defaults(spark, STREAM_SETTINGS):
             return writer.start(checkpointLocation=self.output.checkpoint)
 
     def catch_up(self) -> None:
@@ -70,7 +72,8 @@ def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column)
     """Each ``key`` once, in the batch that first brings it, with ``aggregates`` over that batch.
 
     Unlike ``dropDuplicates`` this merges copies before the shuffle, and lets the caller say which
-    values of the copies to keep. Keys are remembered for good unless one has a watermark.
+    values of the copies to keep. Keys stay in the state store for good, since a repeat may come
+    at any time; a batch costs in proportion to its own size.
 
     Spark does not adapt the plans of a stateful stream to skew. Materialize each batch before
     joining it: that also runs the stateful step only once.
@@ -92,3 +95,23 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: int)
     if table.exists():
         rows = lookup(rows, table.read().select(*key), key, "left_anti", null_matches=True)
     table.append(rows, batch)
+
+
+class Stretch(NamedTuple):
+    """The part of a log that a batch touches, and the batch's own ``first`` and ``last`` time."""
+
+    rows: DataFrame
+    first: Column
+    last: Column
+
+
+def log_batch(log: Table, rows: DataFrame, batch: int, key: str, time: str, reach: int) -> Stretch:
+    """Append a batch, and return the logged rows of its keys within ``reach`` seconds of it.
+
+    Each write covers a short span of time, so Parquet statistics skip the rest of the log.
+    """
+    new = log.append(rows, batch)
+    span = new.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    first, last = map(instant, span)
+    recent = log.read().where(F.col(time).between(first - seconds(reach), last + seconds(reach)))
+    return Stretch(lookup(recent, new.select(key).distinct(), [key], "left_semi"), first, last)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.ml.examples import labelled_examples, with_features
+from tallyguard.ml.examples import FEATURES, LABEL, labelled_examples, with_features
 from tallyguard.ml.model import DECISION_THRESHOLD, FraudModel
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds
@@ -26,12 +26,13 @@ from tallyguard.signals.rules import enabled_rule_hits
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize, scratch_scope
-from tallyguard.sources.tables import KeyedTable, Table
-from tallyguard.streaming.jobs import StreamJob, append_unseen, first_sightings
+from tallyguard.sources.tables import Table
+from tallyguard.streaming.jobs import StreamJob, append_unseen, log_batch
 from tallyguard.streaming.profile_alerts import from_rare_country
 
 # The silver columns of a transaction that the feed judges, besides its id.
 JUDGED_COLUMNS = (*TRANSACTION_COLUMNS, "country")
+FEED_INPUTS = ("transaction_id", *JUDGED_COLUMNS, "landed_at")
 
 # An alert on a customer's whole day has no transaction_id; only a rule's alert has a rule_id.
 ALERT_KEY = ("signal", "rule_id", "customer_id", "event_date", "transaction_id")
@@ -56,13 +57,13 @@ def knowledge(lake: Lakehouse) -> Knowledge:
 
 
 def refresh_knowledge(
-    lake: Lakehouse, transactions: DataFrame, details: DataFrame, labels: DataFrame, rules: DataFrame
+    lake: Lakehouse, labelled: DataFrame, details: DataFrame, rules: DataFrame
 ) -> None:
-    """Rebuild the profiles and the model from silver ``transactions``, and publish the rules."""
+    """Rebuild profiles and model from ``labelled`` silver transactions, and publish the rules."""
     known = knowledge(lake)
     with scratch_scope(lake.spark):
         owners = known.accounts.overwrite(details).select("account_id", "customer_id")
-        judged = transactions.select("transaction_id", *JUDGED_COLUMNS)
+        judged = labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL)
         history = materialize(lookup(judged, owners, ["account_id"]))
         day_sizes = daily_counts(history).withColumn("amount", F.col("day_count").cast("double"))
         contents = {
@@ -73,70 +74,51 @@ def refresh_knowledge(
             known.rules: rules,
         }
         run_side_by_side(lake.spark, lambda table: table.overwrite(contents[table]), contents)
-        examples = labelled_examples(with_profile(history, known.account_profiles.read()), labels)
-        FraudModel.fit(materialize(examples)).save(known.model)
+        examples = labelled_examples(with_profile(history, known.account_profiles.read()))
+        FraudModel.fit(materialize(examples.select(*FEATURES, LABEL))).save(known.model)
 
 
 def risk_feed_job(lake: Lakehouse, deliveries: DataFrame, logins: DataFrame) -> StreamJob:
     """Append each alert once, with what was ``observed`` and the ``threshold`` that it crossed."""
     alerts = lake.live("risk_alerts")
-    day_counts = lake.live_keyed("risk_day_counts", ["signal", "customer_id", "event_date"])
+    occurrences = lake.live("risk_occurrences")
     known = knowledge(lake)
 
-    def write_batch(sightings: DataFrame, batch: int) -> None:
-        events = materialize(sightings)
-        found = union_all(
-            [*_transaction_alerts(events, known), _day_alerts(events, known, day_counts, batch)]
-        ).select(*ALERT_COLUMNS)
+    def write_batch(events: DataFrame, batch: int) -> None:
+        made = events.dropna(subset="transaction_id").drop("attempt_id", "customer_id")
+        owned = lookup(made, known.accounts.read(), ["account_id"])
+        gold = materialize(with_profile(owned, known.account_profiles.read()).drop("threshold"))
+        counted = _occurrences(gold, events.dropna(subset="attempt_id"))
+        touched_days = log_batch(occurrences, counted, batch, "customer_id", "day", reach=0).rows
+        found = union_all([*_transaction_alerts(gold, known), _day_alerts(touched_days, known)])
         order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
-        earliest = top_per_key(found, ALERT_KEY, order, 1, "rank").drop("rank")
-        append_unseen(alerts, earliest, ALERT_KEY, batch)
+        earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
+        append_unseen(alerts, earliest.drop("rank"), ALERT_KEY, batch)
 
-    events = _events(deliveries, logins)
-    key = events.drop("arrived_at").columns
-    sightings = first_sightings(events, key, F.min("arrived_at").alias("arrived_at"))
-    return StreamJob(sightings, alerts, write_batch)
-
-
-def _customer_limits(amounts: DataFrame, min_count: int = 2) -> DataFrame:
-    usual = amount_statistics(amounts.dropna(subset="customer_id"), "customer_id")
-    return usual.where(F.col("amount_count") >= min_count).select("customer_id", "threshold")
-
-
-def _events(deliveries: DataFrame, logins: DataFrame) -> DataFrame:
-    """Versions of transactions to judge, and occurrences that count towards a day's ``signal``.
-
-    An occurrence leaves out the amount, so that correcting it does not make the day busier.
-    """
-    transactions = (
-        cleaned(deliveries, TRANSACTIONS, ["transaction_id", *JUDGED_COLUMNS, "landed_at"])
-        .dropna(subset="transaction_id")
-        .withColumnsRenamed({"txn_date": "event_date", "landed_at": "arrived_at"})
-        .withColumn("signal", F.explode(F.array(F.lit(None), F.lit("frequency_spike"))))
+    transactions = cleaned(deliveries, TRANSACTIONS, FEED_INPUTS).withColumnsRenamed(
+        {"txn_date": "event_date", "landed_at": "arrived_at"}
     )
-    of_versions_only = {
-        name: F.when(F.col("signal").isNull(), F.col(name))
-        for name in ("amount", "txn_type", "country")
-    }
     failures = logins.where(is_failure()).select(
-        F.lit("failed_logins").alias("signal"),
         "attempt_id",
         "customer_id",
         F.to_date("attempted_at").alias("event_date"),
         F.col("received_at").alias("arrived_at"),
     )
-    return union_all([transactions.withColumns(of_versions_only), failures.dropna()])
+    return StreamJob(union_all([transactions, failures]), alerts, write_batch)
 
 
-def _transaction_alerts(events: DataFrame, known: Knowledge) -> list[DataFrame]:
+def _customer_limits(amounts: DataFrame, min_count: int = 2) -> DataFrame:
+    usual = amount_statistics(amounts.dropna(subset="customer_id"), "customer_id")
+    return usual.where(F.col("amount_count") >= min_count).select("customer_id", "threshold")
+
+
+def _transaction_alerts(gold: DataFrame, known: Knowledge) -> list[DataFrame]:
     def alert(rows: DataFrame, signal: str, observed: Column, threshold: Column) -> DataFrame:
         values = {"signal": F.lit(signal), "observed": observed, "threshold": threshold}
         return rows.withColumns(values)
 
-    versions = events.where(F.col("signal").isNull()).drop("signal", "attempt_id", "customer_id")
-    owned = lookup(versions, known.accounts.read(), ["account_id"])
-    gold = materialize(with_profile(owned, known.account_profiles.read()).drop("threshold"))
-    high = lookup(gold, known.amount_limits.read(), ["customer_id"], "inner", where=exceeds("amount"))
+    limits = known.amount_limits.read()
+    high = lookup(gold, limits, ["customer_id"], "inner", where=exceeds("amount"))
     rare = from_rare_country(gold, known.countries.read())
     share = F.col("country_count") / F.col("customer_count")
     likely = FraudModel.load(known.model).score(with_features(gold)).where("prediction = 1")
@@ -148,21 +130,27 @@ def _transaction_alerts(events: DataFrame, known: Knowledge) -> list[DataFrame]:
     ]
 
 
-def _day_alerts(events: DataFrame, known: Knowledge, counts: KeyedTable, batch: int) -> DataFrame:
-    """Add the batch's occurrences to their days' ``counts``; return the days over their limit."""
-    is_login = F.col("signal") == "failed_logins"
-    made = lookup(events.where(~is_login).drop("customer_id"), known.accounts.read(), ["account_id"])
-    occurrences = union_all([made, events.where(is_login)]).select(
-        *counts.key, F.lit(1).alias("observed"), "arrived_at"
+def _occurrences(transactions: DataFrame, failures: DataFrame) -> DataFrame:
+    """What counts towards a customer's day for a signal. Repeats and corrections share an ``id``."""
+    kinds = {
+        "frequency_spike": transactions.withColumn("id", F.col("transaction_id")),
+        "failed_logins": failures.withColumn("id", F.col("attempt_id").cast("string")),
+    }
+    day = F.col("event_date").cast("timestamp_ntz").alias("day")
+    return union_all(
+        rows.select(F.lit(signal).alias("signal"), "customer_id", day, "id", "arrived_at").dropna()
+        for signal, rows in kinds.items()
     )
-    totals = (
-        counts.with_stored(occurrences.dropna())
-        .groupBy(*counts.key)
-        .agg(F.sum("observed").alias("observed"), F.max("arrived_at").alias("arrived_at"))
+
+
+def _day_alerts(occurrences: DataFrame, known: Knowledge) -> DataFrame:
+    """The days on which a customer has more different ``occurrences`` than the signal allows."""
+    days = occurrences.groupBy("signal", "customer_id", F.to_date("day").alias("event_date")).agg(
+        F.count_distinct("id").alias("observed"), F.max("arrived_at").alias("arrived_at")
     )
-    limit = F.when(is_login, MIN_FAILURES - 1).otherwise(F.col("threshold"))
+    fixed_limit = F.when(F.col("signal") == "failed_logins", MIN_FAILURES - 1)
     return (
-        lookup(counts.upsert(totals, batch), known.day_limits.read(), ["customer_id"])
-        .withColumn("threshold", limit)
+        lookup(days.where(F.col("observed") > 1), known.day_limits.read(), ["customer_id"])
+        .withColumn("threshold", F.coalesce(fixed_limit, "threshold"))
         .where(exceeds("observed"))
     )

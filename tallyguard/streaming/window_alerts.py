@@ -4,10 +4,10 @@ Counts only grow, so an alert is written as soon as it fires and updated when la
 count. Nothing waits for a window to close.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.functions.dates import HOUR, arrived_within, epoch_microsecond, instant, seconds
+from tallyguard.functions.dates import HOUR, arrived_within, epoch_microsecond
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import cleaned
@@ -15,8 +15,7 @@ from tallyguard.signals.frequency import BURST_SECONDS, bursts
 from tallyguard.signals.logins import FAILURES_COUNT_FOR, MIN_FAILURES, after_failures, is_failure
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.tables import Table
-from tallyguard.streaming.jobs import StreamJob
+from tallyguard.streaming.jobs import StreamJob, log_batch
 
 LOGIN_LATENESS = HOUR
 FILE_LATENESS = 72 * HOUR
@@ -60,7 +59,7 @@ def burst_job(lake: Lakehouse, deliveries: DataFrame, lateness: int = FILE_LATEN
     windows = lake.live_keyed("frequency_bursts", ["account_id", "window_start"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        nearby, first, last = _log_batch(log, rows, batch, "account_id", "txn_ts", BURST_SECONDS)
+        nearby, first, last = log_batch(log, rows, batch, "account_id", "txn_ts", BURST_SECONDS)
         affected = (F.col("window_end") > first) & (F.col("window_start") <= last)
         windows.upsert(bursts(nearby).where(affected), batch)
 
@@ -84,7 +83,7 @@ def takeover_job(
     alerts = lake.live_keyed("takeover_alerts", ["transaction_id", "customer_id", "txn_ts"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        nearby, first, _ = _log_batch(log, rows, batch, "customer_id", "time", FAILURES_COUNT_FOR)
+        nearby, first, _ = log_batch(log, rows, batch, "customer_id", "time", FAILURES_COUNT_FOR)
         made = nearby.select("transaction_id", "customer_id", F.col("time").alias("txn_ts"))
         failed = nearby.select("attempt_id", "customer_id", F.col("time").alias("attempted_at"))
         affected = made.dropna().where(F.col("txn_ts") >= first)
@@ -111,18 +110,3 @@ def _timely_transactions(deliveries: DataFrame, lateness: int) -> DataFrame:
 def _timely_failures(logins: DataFrame, lateness: int) -> DataFrame:
     timely = logins.where(is_failure() & arrived_within("attempted_at", "received_at", lateness))
     return timely.select("attempt_id", "customer_id", "attempted_at").dropna()
-
-
-def _log_batch(
-    log: Table, rows: DataFrame, batch: int, key: str, time: str, reach: int
-) -> tuple[DataFrame, Column, Column]:
-    """Append a batch. Return the logged rows near it, and its first and last ``time``.
-
-    Near are the rows of the batch's keys within ``reach`` seconds of its span. The limit on
-    lateness keeps that span short, so Parquet statistics skip all but the last days of the log.
-    """
-    new = log.append(rows, batch)
-    span = new.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    first, last = map(instant, span)
-    recent = log.read().where(F.col(time).between(first - seconds(reach), last + seconds(reach)))
-    return lookup(recent, new.select(key).distinct(), [key], "left_semi"), first, last
