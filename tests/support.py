@@ -1,10 +1,37 @@
-"""Running plain SQL over an extract, and comparing results regardless of row order."""
+"""Building small DataFrames, running plain SQL, and comparing rows regardless of their order."""
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """The table as a DataFrame. Timestamps stay without a time zone."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def frame(spark: SparkSession, **columns: Sequence[object]) -> DataFrame:
+    """A DataFrame of the given columns, spread over several partitions."""
+    return from_arrow(spark, pa.table(columns)).repartition(3)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
