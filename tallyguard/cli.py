@@ -1,10 +1,14 @@
-"""Run the daily job on a lakehouse, or any query on an extract."""
+"""Run the daily job, the classifier or SQL on a lakehouse, or any query on an extract."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from tallyguard.ml.examples import with_verdict
+from tallyguard.ml.jobs import store_scores, train_on_gold
 from tallyguard.plans.medallion import run_medallion
 from tallyguard.queries.catalog import all_queries
 from tallyguard.session import create_session
@@ -23,42 +27,74 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    lakehouse = argparse.ArgumentParser(add_help=False)
+    lakehouse.add_argument("root", help="the lakehouse; files arrive in ROOT/landing/SOURCE")
+    lakehouse.add_argument("--backlog", help="an extract whose raw tables are the start of bronze")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for all rows, instead of showing a few")
+
     parser = argparse.ArgumentParser(prog="tallyguard", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="{run,query,list}")
-    names = [source.name for source in SOURCES]
+    add_command = parser.add_subparsers(required=True, metavar="command").add_parser
+    sources = [source.name for source in SOURCES]
 
-    run = commands.add_parser("run", help="ingest new files, then rebuild silver and gold")
-    run.add_argument("root", help="the lakehouse; files arrive in ROOT/landing/SOURCE")
-    run.add_argument("--backlog", help="an extract whose raw tables are the start of bronze")
-    run.add_argument("--sources", nargs="+", choices=names, default=names)
+    run = add_command("run", parents=[lakehouse], help="ingest new files, rebuild silver and gold")
+    run.add_argument("--sources", nargs="+", choices=sources, default=sources)
     run.add_argument("--files-per-batch", type=int, default=CATCH_UP_FILES)
     run.set_defaults(command=_run)
 
-    query = commands.add_parser("query", help="run one query and show or store its rows")
+    train = add_command("train", parents=[lakehouse], help="fit the classifier and score gold")
+    train.add_argument("labels", help="a Parquet table of verdicts")
+    train.add_argument("--fraction", type=float, default=1.0, help="the share of gold to fit on")
+    train.set_defaults(command=_train)
+
+    sql = add_command("sql", parents=[lakehouse, output], help="run SQL on the stored tables")
+    sql.add_argument("statement", help="SHOW VIEWS lists the tables")
+    sql.set_defaults(command=_sql)
+
+    query = add_command("query", parents=[output], help="run one query on an extract")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("extract", help="the folder of input tables")
-    query.add_argument("--output", help="a new folder to write the rows to, as Parquet")
     query.set_defaults(command=_query)
 
-    commands.add_parser("list", help="name and describe the queries").set_defaults(command=_list)
+    add_command("list", help="name and describe the queries").set_defaults(command=_list)
     return parser
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = create_session()
-    backlog = Extract(spark, options.backlog) if options.backlog else None
-    lake = Lakehouse(spark, options.root, backlog)
-    run_medallion(lake, [source_named(name) for name in options.sources], options.files_per_batch)
+    sources = [source_named(name) for name in options.sources]
+    run_medallion(_lakehouse(options), sources, options.files_per_batch)
+
+
+def _train(options: argparse.Namespace) -> None:
+    lake = _lakehouse(options)
+    labels = lake.spark.read.parquet(options.labels)
+    train_on_gold(lake, labels, options.fraction)
+    store_scores(lake, with_verdict(lake.gold().read(), labels))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    lake = _lakehouse(options)
+    lake.create_views()
+    _deliver(lake.spark.sql(options.statement), options)
 
 
 def _query(options: argparse.Namespace) -> None:
-    rows = all_queries()[options.name](create_session(), options.extract)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show()
+    _deliver(all_queries()[options.name](create_session(), options.extract), options)
 
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _lakehouse(options: argparse.Namespace) -> Lakehouse:
+    spark = create_session()
+    backlog = Extract(spark, options.backlog) if options.backlog else None
+    return Lakehouse(spark, options.root, backlog)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show()

@@ -71,7 +71,7 @@ def condensed_roc_curve(examples: DataFrame, score: str, points: int = CURVE_POI
 
 
 def _steps(examples: DataFrame, scores: Sequence[str]) -> DataFrame:
-    """Per ``feature`` and distinct ``score``: its rows of each class, and those scoring above it."""
+    """Per ``feature`` and distinct ``score``: its rows of each class, and those above it."""
     counts = (
         examples.unpivot(["fraud_label"], list(scores), "feature", "score")
         .dropna()

@@ -25,13 +25,14 @@ def with_verdict(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     partitioned and sorted for this join. Verdicts grow with them and are never broadcast.
     """
     key = ["transaction_id"]
+    hashed_key = [hash_name(key), *key]
     last_said_fraud = F.max(F.when(F.col(LABEL) == 1, F.col("labelled_at")))
     verdicts = (
         with_hash(labels.where(F.col(LABEL).isin(0, 1)), key)
-        .groupBy(hash_name(key), *key)
+        .groupBy(hashed_key)
         .agg(last_said_fraud.eqNullSafe(F.max("labelled_at")).cast("int").alias(LABEL))
     )
-    joined = with_hash(transactions, key).join(verdicts.hint("merge"), [hash_name(key), *key], "left")
+    joined = with_hash(transactions, key).join(verdicts.hint("merge"), hashed_key, "left")
     return joined.drop(hash_name(key))
 
 
@@ -56,3 +57,8 @@ def with_split(
 ) -> DataFrame:
     """Add ``split``, which depends on nothing but the transaction's id and the ``seed``."""
     return examples.withColumn("split", split_name("transaction_id", shares, seed))
+
+
+def part_of(examples: DataFrame, split: str) -> DataFrame:
+    """The examples that `with_split` assigned to one ``split``."""
+    return examples.where(F.col("split") == split).drop("split")

@@ -1,4 +1,4 @@
-"""A logistic regression that is fitted by Spark ML, stored as a table and applied as an expression."""
+"""A logistic regression: fitted by Spark ML, stored as a table, applied as an expression."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ class FraudModel:
         features: Sequence[str] = FEATURES,
         max_iterations: int = MAX_ITERATIONS,
     ) -> Self:
-        """The unpenalised maximum-likelihood fit. ``examples`` are scanned twice: store them first."""
+        """The unpenalised maximum-likelihood fit. It scans ``examples`` twice, so store them."""
         terms = [INTERCEPT, *features]
         if examples.isEmpty():
             return cls(dict.fromkeys(terms))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyguard.functions.money import UNITS_PER_WHOLE, rest, units
+from tallyguard.functions.once import computed_once
 
 STANDARD_MULTIPLE = 2
 
@@ -76,8 +77,7 @@ def with_statistics(moments: DataFrame, multiple: int | Column = STANDARD_MULTIP
         .withColumn("stddev", F.when(count > 1, F.sqrt(_variance())))
         .withColumn("_estimate", F.col("mean") + F.col("stddev") * multiple + margin)
         .withColumn("_nearest", units(F.col("_estimate")))
-        # As the output of a generator, the long formula is not copied into later filters.
-        .withColumn("threshold", F.explode(F.array(_settled_threshold(F.lit(multiple)))))
+        .withColumn("threshold", computed_once(_settled_threshold(F.lit(multiple))))
         .drop("_spread", "_estimate", "_nearest")
     )
 

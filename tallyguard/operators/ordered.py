@@ -8,7 +8,7 @@ carries see the same cuts even if tasks are retried.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyguard.sources.scratch import materialize
@@ -22,11 +22,7 @@ def with_sums_before(
     The key must not be null, and ``order`` must be unique within a key.
     """
     sliced = _slices(rows, key, order)
-    earlier = (
-        Window.partitionBy("_slice", key)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _within_slice(key, order).rowsBetween(Window.unboundedPreceding, -1)
     totals = {
         name: F.zeroifnull(F.sum(value).over(earlier)) + F.zeroifnull(F.col(name))
         for name, value in sums.items()
@@ -43,7 +39,7 @@ def with_previous(
     """
     sliced = _slices(rows, key, order)
     row = F.struct(*order, *columns)
-    in_slice = F.lag(row).over(Window.partitionBy("_slice", key).orderBy(*order))
+    in_slice = F.lag(row).over(_within_slice(key, order))
     carried = _with_carries(sliced, key, F.max, {"previous": row})
     return carried.withColumn("previous", F.coalesce(in_slice, "previous")).drop("_slice")
 
@@ -53,6 +49,10 @@ def _slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
+def _within_slice(key: str, order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(F.hash(key), key, "_slice").orderBy(*order)
+
+
 def _with_carries(
     sliced: DataFrame,
     key: str,
@@ -71,5 +71,7 @@ def _with_carries(
         .where("_continued")
         .drop("_continued")
     )
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_per_slice = sliced.repartitionById(slices, "_slice")
     # Only its first key can continue into a slice: at most one row per shuffle partition.
-    return sliced.join(F.broadcast(carries), ["_slice", key], "left")
+    return task_per_slice.join(F.broadcast(carries), ["_slice", key], "left")

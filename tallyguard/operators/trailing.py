@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import DAY, epoch_second
+from tallyguard.functions.once import computed_once
 from tallyguard.operators.joins import lookup
 
 BLOCK_SECONDS = 30 * DAY
@@ -68,8 +69,9 @@ def after_recent_events(
     spans = _spans_of_equal_count(events, key, reach).where(F.col("event_count") >= at_least)
     slots = F.sequence(_slot_of(F.col("_from")), _slot_of(F.col("_until") - 1))
     second = F.col("_second")
+    timed = rows.withColumn("_second", computed_once(epoch_second(row_time)))
     return lookup(
-        rows.withColumn("_second", epoch_second(row_time)).withColumn("_slot", _slot_of(second)),
+        timed.withColumn("_slot", _slot_of(second)),
         spans.withColumn("_slot", F.explode(slots)),
         [key, "_slot"],
         "inner",

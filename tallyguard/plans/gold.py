@@ -25,7 +25,7 @@ PROFILE_COLUMNS = ("account_id", "txn_count", "amount_count", "avg_txn_amount",
 
 
 def with_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Accounts with their customer's columns; ``customer_id`` is null if that customer is unknown."""
+    """Accounts with their customer's columns. An unknown customer's id becomes null."""
     known = customers.withColumn("_known", F.lit(True))
     return (
         lookup(accounts, known, ["customer_id"])

@@ -82,7 +82,7 @@ def date_readings(
 def missing_parents(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """The account and customer ids that silver rows name but silver lacks, and what hangs on them."""
+    """The account and customer ids that silver names but lacks, and what depends on them."""
     usage = transactions.groupBy("account_id").agg(
         F.count("*").alias("rows"), total_amount("amount").alias("amount")
     )
@@ -111,8 +111,8 @@ def reconcile_days(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Dat
     """Per transaction date: each layer's rows and money, and the gold rows without a customer."""
 
     def per_day(layer: str, rows: DataFrame, *further: Column) -> DataFrame:
-        figures = F.count("*").alias(f"{layer}_rows"), total_amount("amount").alias(f"{layer}_amount")
-        return rows.groupBy("txn_date").agg(*figures, *further)
+        money = total_amount("amount").alias(f"{layer}_amount")
+        return rows.groupBy("txn_date").agg(F.count("*").alias(f"{layer}_rows"), money, *further)
 
     ownerless = F.count_if(F.col("customer_id").isNull()).alias("rows_without_customer")
     days = union_all(

@@ -45,7 +45,7 @@ def with_risk_then(transactions: DataFrame, periods: DataFrame) -> DataFrame:
     dated = transactions.withColumn("month", F.trunc("txn_date", "month"))
     periods_by_month = lookup(
         dated.select("customer_id", "month").distinct(),
-        periods.select("customer_id", "valid_from", "valid_to", F.col("risk_category").alias("risk_then")),
+        periods.drop("is_current").withColumnRenamed("risk_category", "risk_then"),
         ["customer_id"],
         "inner",
         where=_valid_between(F.col("month"), F.last_day("month")),

@@ -107,7 +107,7 @@ def merge_into_silver(lake: Lakehouse, source: Source, deliveries: DataFrame) ->
 
 
 def silver_report(lake: Lakehouse, sources: Sequence[Source]) -> DataFrame:
-    """Per stored silver table: rows read, rows written, and rows with a value that was unreadable."""
+    """Per stored silver table: rows read, rows written, and rows with an unreadable value."""
     counts = []
     for source in sources:
         name = F.lit(source.silver_table).alias("table_name")

@@ -9,7 +9,7 @@ from tallyguard.operators.joins import lookup
 from tallyguard.operators.ranking import hash_name
 from tallyguard.plans import gold
 from tallyguard.plans.silver import silver_rows
-from tallyguard.session import JOIN_SETTINGS, apply_defaults
+from tallyguard.session import tune
 from tallyguard.signals.combined import SIGNAL_INPUTS
 from tallyguard.sources.extract import LABELS, Extract
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
@@ -24,11 +24,11 @@ CUTOFF = "2024-03-01"
 class Bank(Extract):
     """Silver and gold rows computed on the fly, reading no more columns than are asked for.
 
-    Opening a bank gives the session those of the `JOIN_SETTINGS` that it has not chosen itself.
+    Queries may be given any session, so opening a bank fills in the settings of `tune`.
     """
 
     def __post_init__(self) -> None:
-        apply_defaults(self.spark, JOIN_SETTINGS)
+        tune(self.spark)
 
     def lakehouse(self) -> Lakehouse:
         """A new lakehouse in scratch space, whose bronze layer starts as the raw tables."""
@@ -43,7 +43,7 @@ class Bank(Extract):
         return silver_rows(self.bronze(source), source, columns)
 
     def transactions(self, *columns: str) -> DataFrame:
-        """Transactions with their id, their account and further silver ``columns`` or the `LABEL`."""
+        """Transactions with their id, their account, and silver ``columns`` or the `LABEL`."""
         wanted = [name for name in columns if name not in ("account_id", LABEL)]
         if LABEL not in columns:
             return self.silver(TRANSACTIONS, "account_id", *wanted)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyguard.plans.medallion import StageFailed, run_medallion
 from tallyguard.queries.bank import Bank
-from tallyguard.queries.ingest import deliver_files
 from tallyguard.session import local_rows
+from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Source
 from tallyguard.streaming.ingest import ingest_job
 from tallyguard.streaming.jobs import StreamJob
@@ -54,7 +54,11 @@ def bronze_ingest_restart(
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job twice and report each stage; the first time, silver fails after one table."""
+    """Run the whole job twice over the same folders, and report how each stage ended.
+
+    In the first attempt silver fails with only one table written, so gold is skipped. The second
+    finds no new files and completes the layers.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     deliver_files(lake, bank, SOURCES)

@@ -9,24 +9,14 @@ from tallyguard.operators.unions import union_all
 from tallyguard.plans import bronze
 from tallyguard.queries.bank import Bank
 from tallyguard.session import run_side_by_side
+from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Source, source_named
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.landing import restore_files
 from tallyguard.sources.scratch import scratch_folder
 from tallyguard.streaming import ingest
 
 
-def deliver_files(lake: Lakehouse, extract: Extract, sources: Sequence[Source]) -> None:
-    """Lay the extract's archived lines out as CSV files in the landing folders of ``sources``."""
-    archive = extract.table(LANDING_ARCHIVE)
-
-    def deliver(source: Source) -> None:
-        restore_files(archive.where(F.col("src") == source.name), lake.landing(source))
-
-    run_side_by_side(lake.spark, deliver, sources)
-
-
 def bronze_ingest_transactions(
     spark: SparkSession, data_dir: str, src: str = TRANSACTIONS.name, files_per_batch: int = 1
 ) -> DataFrame:
@@ -43,7 +33,11 @@ def bronze_ingest_transactions(
 def bronze_ingest_all_sources(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """Ingest all sources at once, and count rows, rescued rows and values per bronze column."""
+    """Ingest all sources at once, each with its own table and checkpoint, and profile the result.
+
+    There is one row per source and column, with the table's rows and rescued rows and the column's
+    filled and distinct values. A column that a feed has stopped filling stands out here.
+    """
     lake = _ingested(Bank(spark, data_dir), sources)
     return union_all(
         bronze.column_summary(lake.read_bronze(source)).select(F.lit(source.name).alias("src"), "*")
@@ -54,7 +48,11 @@ def bronze_ingest_all_sources(
 def ingest_history(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """Ingest all sources a file at a time, and list what each file added to its bronze table."""
+    """Ingest all sources a file at a time, and list what each file added to its bronze table.
+
+    ``version`` counts a source's files from 0 in the order of loading, and ``total_rows`` is the
+    size of the table after that file. A file of blank lines is listed with zero rows.
+    """
     lake = _ingested(Bank(spark, data_dir), sources)
     return ingest.loaded_files(lake, sources).drop("committed_at")
 
@@ -71,14 +69,23 @@ def overwrite_with_new_columns(
 
 
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each header name with the column name it turns into, marking names that turn into the same."""
+    """Each name of each header beside the column name that it turns into.
+
+    Names are trimmed and lower-cased; spaces, hyphens and equals signs become underscores;
+    brackets, semicolons and commas go. ``collides`` warns of names in one header that end up equal,
+    of which only the first is loaded.
+    """
     return bronze.header_columns(Bank(spark, data_dir).table(LANDING_ARCHIVE))
 
 
 def rescued_fields(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """The single values that the load has no column for: surplus, unknown or repeated ones."""
+    """The single values that the load has no column for, so that they can be recovered.
+
+    ``reason`` tells whether the field lies beyond the header (``surplus``), under a name that the
+    source does not have (``unknown_column``), or under a name used before (``repeated_column``).
+    """
     archive = Bank(spark, data_dir).table(LANDING_ARCHIVE)
     return bronze.unplaced_fields(archive, {source.name: source.columns for source in sources})
 

@@ -12,7 +12,7 @@ from tallyguard.operators.joins import lookup
 from tallyguard.plans import gold, risk_history, silver
 from tallyguard.plans.medallion import run_medallion
 from tallyguard.queries.bank import CUTOFF, Bank
-from tallyguard.queries.ingest import deliver_files
+from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import (
     ACCOUNTS,
     BANK_DETAILS,
@@ -27,7 +27,11 @@ from tallyguard.sources.scratch import materialize
 def medallion_run(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """Run the whole job, from waiting files through bronze and silver, and return the gold table."""
+    """Run the whole job, from waiting files through bronze and silver, and return gold.
+
+    Bronze starts as the extract's raw tables and grows by its archived files, which may bring new
+    transactions, corrections, and accounts that were missing.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     deliver_files(lake, bank, sources)
@@ -36,29 +40,49 @@ def medallion_run(
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one typed row per transaction, from its latest delivery, as ``stg_transactions``."""
+    """Store one typed row per transaction as ``stg_transactions``.
+
+    The delivery that landed last wins. Dates must be ``yyyy-MM-dd`` and times ``HH:mm:ss``; amounts
+    may have thousands commas. What cannot be read becomes null, and the row stays.
+    """
     return silver.rebuild_table(Bank(spark, data_dir).lakehouse(), TRANSACTIONS)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each customer's most recently updated version, cleaned, as ``stg_customers``."""
+    """Store one cleaned row per customer as ``stg_customers``.
+
+    The version with the latest ``updated_at`` wins, even if an older one landed after it. Dates
+    must be ``dd-MM-yyyy``; email and risk category are trimmed and lower-cased.
+    """
     return silver.rebuild_table(Bank(spark, data_dir).lakehouse(), CUSTOMERS)
 
 
 def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one typed row per account, from its latest delivery, as ``stg_accounts``."""
+    """Store one typed row per account as ``stg_accounts``.
+
+    The delivery that landed last wins. ``opened_at`` must be ``yyyy-MM-dd``; type and status are
+    trimmed and lower-cased.
+    """
     return silver.rebuild_table(Bank(spark, data_dir).lakehouse(), ACCOUNTS)
 
 
 def silver_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per client as ``stg_clients``, reading join dates year, day or month first."""
+    """Store one cleaned row per client as ``stg_clients``.
+
+    The delivery that landed last wins. ``joined_bank`` is read year first, else day first, else
+    month first, with or without leading zeros.
+    """
     return silver.rebuild_table(Bank(spark, data_dir).lakehouse(), BANK_DETAILS)
 
 
 def silver_refresh(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
-    """Rebuild all silver tables, and report the rows read, written and partly unreadable."""
+    """Rebuild all silver tables, and report on each.
+
+    ``unreadable_rows`` counts the stored rows in which a delivered date or amount turned into null,
+    the first sign that a feed has changed its format.
+    """
     lake = Bank(spark, data_dir).lakehouse()
     silver.rebuild_silver(lake, sources)
     return silver.silver_report(lake, sources)
@@ -115,7 +139,11 @@ def gold_incremental_refresh(
 
 
 def gold_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction exactly once, with its account and customer where those are known."""
+    """Every transaction exactly once, with its account and customer where those are known.
+
+    Ids must match exactly. A transaction of an unknown account keeps its ``account_id``; one whose
+    account names an unknown customer has no ``customer_id``.
+    """
     bank = Bank(spark, data_dir)
     return gold.fact_rows(bank.transactions(*gold.TRANSACTION_COLUMNS), bank.account_details())
 
@@ -136,21 +164,35 @@ def gold_sample(
 
 
 def account_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's counts and the mean and sample deviation of its amounts."""
+    """Each account's counts and the mean and sample deviation of its amounts.
+
+    This is the baseline of the high-value flag. ``txn_count`` counts transactions with an id and
+    ``amount_count`` those with an amount; the deviation is null under two amounts.
+    """
     profiles = gold.account_profiles(Bank(spark, data_dir).transactions("amount"))
     return profiles.select(*gold.PROFILE_COLUMNS)
 
 
 def customer_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each customer had one risk category; the last is still open."""
+    """The periods during which each customer had one risk category.
+
+    A period begins on the day of an update that changed the category and ends where the next one
+    begins. The last has no ``valid_to`` and is marked ``is_current``.
+    """
     return risk_history.risk_periods(Bank(spark, data_dir).bronze(CUSTOMERS))
 
 
 def risk_at_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with the risk category its customer had on that day, beside today's."""
+    """Each transaction with the risk category its customer had on that day, beside today's.
+
+    Today's category often reflects a fraud that was found later, so back tests should use
+    ``risk_then``. It is null before the customer's first dated version.
+    """
     bank = Bank(spark, data_dir)
     owned = lookup(bank.transactions("txn_date"), bank.owners("risk_category"), ["account_id"])
     periods = risk_history.risk_periods(bank.bronze(CUSTOMERS))
     rated = risk_history.with_risk_then(materialize(owned.drop("account_id")), periods)
     today = F.col("risk_category").alias("risk_now")
-    return rated.select("transaction_id", "customer_id", "txn_date", "risk_then", "valid_from", today)
+    return rated.select(
+        "transaction_id", "customer_id", "txn_date", "risk_then", "valid_from", today
+    )

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.functions.sampling import in_sample
 from tallyguard.ml.evaluation import CURVE_POINTS, areas_under_roc, condensed_roc_curve, report_auc
 from tallyguard.ml.examples import (
     EXAMPLE_COLUMNS,
@@ -15,17 +14,16 @@ from tallyguard.ml.examples import (
     SEED,
     SPLIT_SHARES,
     labelled_examples,
+    part_of,
     with_feature_vector,
-    with_features,
     with_split,
-    with_verdict,
 )
+from tallyguard.ml.jobs import store_scores, train_for_streams, train_on_gold
 from tallyguard.ml.model import FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries.bank import CUTOFF, Bank
 from tallyguard.signals.combined import SIGNAL_NAMES, with_signals
 from tallyguard.sources.extract import LABELS, LOGINS
-from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize
 
 _SAMPLE_ITERATIONS = 50
@@ -34,10 +32,11 @@ _SAMPLE_ITERATIONS = 50
 def model_features(spark: SparkSession, data_dir: str, as_vector: bool = False) -> DataFrame:
     """The labelled examples: five gold features and the latest verdict.
 
-    With ``as_vector`` they also have the ``features`` vector on which the classifier is fitted.
+    A transaction is an example if it has an account, an amount and a verdict of 0 or 1. With
+    ``as_vector`` the rows also have the ``features`` vector on which the classifier is fitted.
     """
-    examples = with_feature_vector(Bank(spark, data_dir).examples())
-    return examples if as_vector else examples.drop("features")
+    examples = Bank(spark, data_dir).examples()
+    return with_feature_vector(examples) if as_vector else examples
 
 
 def train_test_split(
@@ -54,7 +53,7 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str, points: int = CURVE_POINTS) -> DataFrame:
-    """The ROC curve of the amount as a fraud score, cut down to a size one can choose a limit from."""
+    """The ROC curve of the amount as a fraud score, short enough to pick an alert limit from."""
     examples = Bank(spark, data_dir).transactions("amount", LABEL).dropna()
     return condensed_roc_curve(examples, "amount", points)
 
@@ -87,56 +86,40 @@ def fraud_model_sample_predictions(
     """A quick fit on a sample of the stored gold table; its held-out predictions are stored."""
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    sample = lake.gold().overwrite(bank.gold()).where(in_sample("transaction_id", fraction, seed))
-    examples = labelled_examples(with_verdict(sample, bank.table(LABELS))).select(*EXAMPLE_COLUMNS)
-    examples = materialize(with_split(examples, seed=seed))
-    model = FraudModel.fit(_part(examples, "train"), max_iterations=_SAMPLE_ITERATIONS)
-    predictions = lake.predictions().overwrite(model.score(_part(examples, "test")).drop("split"))
-    report_auc(predictions, "the held-out part of the sample")
-    return predictions
+    lake.gold().overwrite(bank.gold())
+    train_on_gold(lake, bank.table(LABELS), fraction, seed, _SAMPLE_ITERATIONS)
+    return lake.predictions().read()
 
 
 def fraud_model_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the classifier, then store its score for every transaction, judged or not."""
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    rows = materialize(with_features(bank.labelled_profiles()).select(*EXAMPLE_COLUMNS))
-    FraudModel.fit(rows.dropna()).save(lake.model())
-    scored = FraudModel.load(lake.model()).score(rows)
-    return lake.scores().overwrite(scored.drop(*FEATURES))
+    transactions = materialize(bank.labelled_profiles().select(*EXAMPLE_COLUMNS))
+    FraudModel.fit(labelled_examples(transactions)).save(lake.model())
+    return store_scores(lake, transactions)
 
 
 def fraud_model_time_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Score the examples from ``cutoff`` on with profiles and a model that know only the time before.
+    """Score the examples from ``cutoff`` on with profiles and a model from the time before.
 
-    This is the honest estimate of live performance: a random split lets the future into training.
+    This estimates live performance better than a random split, which lets the future into training.
     """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    profiles = train_and_store(bank.before(cutoff), lake)
+    train_for_streams(lake, materialize(bank.before(cutoff).transactions("amount", LABEL)))
     later = bank.transactions("txn_date", "amount", LABEL).where(F.col("txn_date") >= cutoff)
-    examples = labelled_examples(with_profile(later, profiles))
+    examples = labelled_examples(with_profile(later, lake.profiles().read()))
     scored = FraudModel.load(lake.model()).score(examples)
     predictions = lake.predictions().overwrite(scored.select(*EXAMPLE_COLUMNS, "probability"))
     report_auc(predictions, f"the transactions from {cutoff} on")
     return predictions
 
 
-def train_and_store(bank: Bank, lake: Lakehouse) -> DataFrame:
-    """Store the bank's account profiles and a classifier fitted on them. Returns the profiles."""
-    transactions = materialize(bank.transactions("amount", LABEL))
-    profiles = lake.live("account_profiles").overwrite(account_profiles(transactions))
-    examples = labelled_examples(with_profile(transactions, profiles))
-    FraudModel.fit(materialize(examples.select(*FEATURES, LABEL))).save(lake.model())
-    return profiles
-
-
 def _evaluated(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     examples = materialize(with_split(examples.select("transaction_id", LABEL, *features)))
-    scored = FraudModel.fit(_part(examples, "train"), features).score(examples)
-    auc = F.lit(report_auc(_part(scored, "test"), "the test split")).cast("double")
-    return scored.select("transaction_id", LABEL, "split", "probability", auc.alias("test_auc"))
-
-
-def _part(examples: DataFrame, split: str) -> DataFrame:
-    return examples.where(F.col("split") == split)
+    scored = FraudModel.fit(part_of(examples, "train"), features).score(examples)
+    auc = report_auc(part_of(scored, "test"), "the test split")
+    return scored.select(
+        "transaction_id", LABEL, "split", "probability", F.lit(auc).cast("double").alias("test_auc")
+    )

@@ -9,11 +9,19 @@ from tallyguard.plans.silver import rebuild_silver
 from tallyguard.queries.bank import Bank
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, SOURCES, TRANSACTIONS
 
-_DATE_COLUMNS = {CUSTOMERS: ["dob", "updated_at"], ACCOUNTS: ["opened_at"], TRANSACTIONS: ["txn_date"]}
+_DATE_COLUMNS = {
+    CUSTOMERS: ["dob", "updated_at"],
+    ACCOUNTS: ["opened_at"],
+    TRANSACTIONS: ["txn_date"],
+}
 
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store deliveries with an unusable id, date or amount apart, and list them with the reasons."""
+    """Store unusable deliveries apart from the others, and list them with the ``reasons``.
+
+    A delivery is unusable if its transaction or account id is blank, or if its date or amount is
+    missing or unreadable. Values are shown as delivered, and repeats stay repeated.
+    """
     lake = Bank(spark, data_dir).lakehouse()
     quality.validate_transactions(lake)
     shown = ("transaction_id", "account_id", "txn_date", "amount", "landed_at", "reasons")
@@ -21,13 +29,20 @@ def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a source sent more than once; one version means harmless repeats."""
+    """The keys that a source sent more than once, which explain the rows that silver drops.
+
+    A ``version_count`` of 1 means harmless repeats; more means that the deliveries disagree.
+    """
     bank = Bank(spark, data_dir)
     return union_all(quality.repeated_keys(bank.bronze(source), source) for source in SOURCES)
 
 
 def parse_dates_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered date read day first or else year first, to see what a fallback would save."""
+    """Every delivered date read as ``dd-MM-yyyy`` or else as ``yyyy-MM-dd``.
+
+    Silver accepts one layout per column. This shows, value by value, how many rows a second layout
+    would save and which are unreadable either way.
+    """
     bank = Bank(spark, data_dir)
     return union_all(
         quality.date_readings(bank.bronze(source), columns)
@@ -36,7 +51,10 @@ def parse_dates_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and customers that are named but missing, with the transactions they affect."""
+    """The accounts and customers that are named but missing, with the transactions they affect.
+
+    Together they account for every gold row that has no customer.
+    """
     bank = Bank(spark, data_dir)
     return quality.missing_parents(
         bank.transactions("amount"), bank.silver(ACCOUNTS, "customer_id"), bank.silver(CUSTOMERS)
@@ -44,7 +62,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and gold, then compare the three layers' rows and money day by day."""
+    """Store silver and gold, then compare the three layers' rows and money day by day.
+
+    Bronze is higher by its repeats and replaced versions. Gold must equal silver; a difference
+    means that a join lost or multiplied transactions.
+    """
     lake = Bank(spark, data_dir).lakehouse()
     rebuild_silver(lake, GOLD_SOURCES)
     return quality.reconcile_days(
@@ -53,12 +75,19 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days transactions take to land, which tells when a day's data is complete."""
+    """How many days transactions take to land, which tells when a day's data is complete.
+
+    The delay runs from a transaction's date to its first delivery. ``cumulative_share`` is the
+    share of transactions that had landed by then.
+    """
     return quality.delay_distribution(Bank(spark, data_dir).bronze(TRANSACTIONS))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and gold, then count the rows and keys of every table of every layer."""
+    """Store silver and gold, then count the rows and keys of every table of every layer.
+
+    A source must have the same number of distinct keys in each layer.
+    """
     lake = Bank(spark, data_dir).lakehouse()
     rebuild_silver(lake, SOURCES)
     return quality.key_counts(

@@ -15,7 +15,11 @@ from tallyguard.sources.scratch import materialize
 
 
 def transaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction flagged for high amount, frequency spike, unusual country, failed logins."""
+    """Every transaction with a 0/1 flag for each of the four fraud signals, and their sum.
+
+    It is flagged if its amount is high for the customer, if its day is a spike or had too many
+    failed logins, and if its country is rare for them. Without a customer, nothing is flagged.
+    """
     bank = Bank(spark, data_dir)
     flagged = combined.with_signals(bank.signal_inputs(), bank.table(LOGINS))
     shown = ("transaction_id", "customer_id", "txn_date", "amount")
@@ -25,7 +29,10 @@ def transaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_scorecard(
     spark: SparkSession, data_dir: str, signals: Sequence[combined.Signal] = combined.SIGNALS
 ) -> DataFrame:
-    """One row per customer who set off any of the ``signals``: which ones, and how often."""
+    """One row per customer who set off any of the ``signals``: which ones, and how often.
+
+    Customers known only from the login log are included, without a risk category.
+    """
     bank = Bank(spark, data_dir)
     customers = bank.silver(CUSTOMERS, "risk_category")
     return combined.scorecard(bank.signal_inputs(), bank.table(LOGINS), customers, signals)
@@ -34,7 +41,10 @@ def risk_scorecard(
 def review_queue(
     spark: SparkSession, data_dir: str, per_day: int = combined.QUEUE_LENGTH
 ) -> DataFrame:
-    """Each day's most suspicious transactions, in the order in which to look at them."""
+    """Each day's most suspicious transactions, in the order in which to look at them.
+
+    More signals come first, then larger amounts. Transactions without a signal are never queued.
+    """
     queue = combined.most_suspicious(transaction_signals(spark, data_dir), per_day)
     return queue.select(
         "txn_date", "queue_rank", "transaction_id", "customer_id", "amount", "signal_count"
@@ -42,7 +52,11 @@ def review_queue(
 
 
 def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of an enabled rule of the rule table and a transaction that meets it."""
+    """Each pair of an enabled rule of the rule table and a transaction that meets it.
+
+    A rule can ask for a transaction type, account type, status and risk category, a least amount, a
+    greatest number of transactions on the account, and the high-value flag.
+    """
     bank = Bank(spark, data_dir)
     return enabled_rule_hits(bank.gold(), bank.table(RULES)).select(
         "rule_id", "transaction_id", "rule_name", "account_id", "customer_id", "txn_date", "amount"
@@ -50,13 +64,21 @@ def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each rule, live or draft, would have caught, and how many false alarms it would raise."""
+    """What each rule, live or draft, would have caught, and at the cost of which false alarms.
+
+    ``unique_fraud_hits`` are the frauds that no other enabled rule finds: what switching the rule
+    on would add, or switching it off would lose.
+    """
     bank = Bank(spark, data_dir)
     return backtests.rule_results(bank.gold(LABEL), bank.table(RULES))
 
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each combination of the four signals turned out to be fraud."""
+    """How often each combination of the four signals turned out to be fraud.
+
+    ``fraud_rate`` is taken over the combination's judged transactions, ``fraud_share`` over all
+    frauds.
+    """
     bank = Bank(spark, data_dir)
     flagged = combined.with_signals(bank.signal_inputs(LABEL), bank.table(LOGINS))
     return backtests.signal_results(flagged)
@@ -65,11 +87,19 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_value_threshold_sweep(
     spark: SparkSession, data_dir: str, multiples: Sequence[int] = backtests.SWEPT_MULTIPLES
 ) -> DataFrame:
-    """Caught fraud and false alarms of the high-value flag at several multiples of the deviation."""
+    """Caught fraud and false alarms of the high-value flag at several ``multiples``.
+
+    Gold flags at two deviations above the mean; this shows what a stricter or looser limit would
+    do.
+    """
     labelled = materialize(Bank(spark, data_dir).transactions("amount", LABEL))
     return backtests.threshold_results(labelled, account_moments(labelled), multiples)
 
 
 def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, flags and confirmed fraud by risk category, account type, status and type of payment."""
+    """Volume, high-value flags and confirmed fraud, segment by segment.
+
+    Gold is broken down four times: by risk category, account type, account status and transaction
+    type. Missing and empty values are segments too.
+    """
     return backtests.segment_results(Bank(spark, data_dir).gold(LABEL))

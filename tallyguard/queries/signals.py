@@ -13,7 +13,11 @@ from tallyguard.sources.scratch import materialize
 
 
 def customer_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions over two deviations above the mean of all their customer's accounts."""
+    """Transactions over two deviations above the mean of all their customer's accounts.
+
+    ``z_score`` is the distance from that mean in deviations. The transaction counts in its own
+    baseline, so a customer needs six amounts before one can stand out.
+    """
     owned = materialize(Bank(spark, data_dir).customer_transactions("amount"))
     return amounts.high_for_customer(
         owned.select("transaction_id", "customer_id", "account_id", "amount")
@@ -21,69 +25,115 @@ def customer_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_amounts_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions far above their account's other amounts, a test that suits small accounts too."""
+    """Transactions over two deviations above the mean of their account's other amounts.
+
+    Leaving the amount out of its own baseline lets this test fire in accounts of only three
+    transactions.
+    """
     return amounts.high_among_others(materialize(Bank(spark, data_dir).transactions("amount")))
 
 
 def account_prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account statistics and a high-value flag from earlier days only, which leak no future."""
+    """Each dated transaction with its account's statistics from earlier days only.
+
+    Unlike the gold columns, these features and their high-value flag do not change when later
+    transactions arrive, so a model trained on them has not seen the future.
+    """
     transactions = materialize(Bank(spark, data_dir).transactions("txn_date", "amount"))
     return amounts.with_prior_statistics(transactions)
 
 
 def clipped_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account baselines with high amounts removed repeatedly, so big outliers hide no lesser ones."""
+    """Account baselines in which large outliers no longer hide smaller ones.
+
+    Amounts over two deviations above the mean are removed and the statistics redone, until nothing
+    more goes or five passes are over.
+    """
     return amounts.clipped_profiles(Bank(spark, data_dir).transactions("amount"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's estimated median, 95th and 99th percentile of amount."""
+    """Each account's estimated median, 95th and 99th percentile of amount.
+
+    They are real amounts of the account, and make limits that outliers move less than the mean.
+    """
     return amounts.amount_quantiles(Bank(spark, data_dir).transactions("amount"))
 
 
 def frequency_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a customer made far more transactions than on their earlier active days."""
+    """Days on which a customer made far more transactions than before.
+
+    The day's count must be over two deviations above the mean of at least five earlier days. Days
+    without a transaction do not count as zero.
+    """
     return frequency.spike_days(Bank(spark, data_dir).customer_transactions("txn_date"))
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its account's counts and money of the last hour and day."""
+    """Each timed transaction with its account's activity of the last hour and day.
+
+    The windows end at the transaction and include it and all others of the same second.
+    ``seconds_since_previous`` is the pause since the account's last earlier transaction.
+    """
     return frequency.velocity(materialize(Bank(spark, data_dir).transactions("txn_ts", "amount")))
 
 
 def unusual_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries that have under 5% of the transactions of a customer with twenty or more."""
+    """The countries from which a customer rarely transacts.
+
+    A country is rare if it has under 5% of the transactions of a customer who has twenty or more.
+    """
     return countries.rare_countries(Bank(spark, data_dir).customer_transactions("country"))
 
 
 def rapid_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions made in another country within an hour of the customer's previous one."""
+    """Transactions made in another country within an hour of the customer's previous one.
+
+    All of the customer's accounts count. Transactions of the same second are ordered by id.
+    """
     owned = Bank(spark, data_dir).customer_transactions("txn_ts", "country")
     return countries.quick_country_changes(owned)
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of accounts active in each country per day and trailing week."""
+    """The estimated number of accounts active in each country, per day and trailing week.
+
+    A surge from one country shows here before any single customer looks odd. The estimates have a
+    standard error under 1%.
+    """
     return countries.active_accounts(Bank(spark, data_dir).transactions("txn_date", "country"))
 
 
 def failed_login_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a customer failed to log in three times or more."""
+    """Days on which a customer failed to log in three times or more.
+
+    An attempt counts on the day it was made, however late it was logged. Timeouts are not failures,
+    and a success in between resets nothing.
+    """
     return logins.failure_days(Bank(spark, data_dir).table(LOGINS))
 
 
 def failed_logins_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices that failed as three or more customers in a day, which no customer's limit notices."""
+    """Devices that failed to log in as three or more customers in one day.
+
+    One try per customer stays under every per-customer limit, but not under this one.
+    """
     return logins.probing_devices(Bank(spark, data_dir).table(LOGINS))
 
 
 def success_after_failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logins that succeeded after three or more failures in a row, as a guessed password would."""
+    """Logins that succeeded after three or more failures in a row, as a guessed password would.
+
+    The run may take any time and use any devices. Timeouts neither count nor end it.
+    """
     return logins.successes_after_failures(Bank(spark, data_dir).table(LOGINS))
 
 
 def transactions_after_failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions whose customer failed to log in three times or more in the hour before."""
+    """Transactions whose customer failed to log in three times or more in the hour before.
+
+    The hour includes its first instant but not that of the transaction.
+    """
     bank = Bank(spark, data_dir)
     owned = bank.customer_transactions("txn_ts", "amount")
     return logins.after_failures(
@@ -93,6 +143,10 @@ def transactions_after_failed_logins(spark: SparkSession, data_dir: str) -> Data
 
 
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers grouped by chains of shared emails and login devices, to expose fraud rings."""
+    """Customers grouped by chains of shared emails and login devices, to expose fraud rings.
+
+    Placeholder emails without an ``@`` and failed logins link nobody. A group is named after its
+    least customer id.
+    """
     bank = Bank(spark, data_dir)
     return rings.customer_groups(bank.silver(CUSTOMERS, "email"), bank.table(LOGINS))

@@ -17,6 +17,6 @@ WITH compared AS (
 )
 SELECT
     transaction_id, account_id, txn_date, amount, n AS prior_count, prior_avg, threshold,
-    coalesce(gap > 0 AND gap * gap * (n - 1) > 4 * n * (n * squares - total * total), false)::INTEGER
+    if(gap > 0 AND gap * gap * (n - 1) > 4 * n * (n * squares - total * total), 1, 0)
         AS is_high_value
 FROM compared

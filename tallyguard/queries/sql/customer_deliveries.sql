@@ -8,7 +8,8 @@ SELECT
     day AS updated_at,
     landed_at,
     precedence,
-    (birthday IS NULL AND raw.dob IS NOT NULL) OR (day IS NULL AND raw.updated_at IS NOT NULL) AS unreadable
+    (birthday IS NULL AND raw.dob IS NOT NULL) OR (day IS NULL AND raw.updated_at IS NOT NULL)
+        AS unreadable
 FROM (
     SELECT
         *,

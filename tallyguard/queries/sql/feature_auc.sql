@@ -8,7 +8,9 @@ WITH features AS (
         fraud_label,
         (rank() OVER by_score + count(*) OVER by_score) / 2 AS mean_rank
     FROM model_features
-    UNPIVOT (score FOR feature IN (amount, txn_count, avg_txn_amount, stddev_txn_amount, is_high_value))
+    UNPIVOT (
+        score FOR feature IN (amount, txn_count, avg_txn_amount, stddev_txn_amount, is_high_value)
+    )
     WINDOW by_score AS (PARTITION BY feature ORDER BY score)
 )
 SELECT

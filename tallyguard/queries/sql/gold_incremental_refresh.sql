@@ -10,9 +10,9 @@ WITH old AS (
     SELECT
         transaction_id,
         n * units - total AS gap,
-        coalesce(gap > 0 AND gap * gap * (n - 1) > 4 * n * (n * squares - total * total), false) AS high
+        if(gap > 0 AND gap * gap * (n - 1) > 4 * n * (n * squares - total * total), 1, 0) AS high
     FROM old LEFT JOIN sums USING (account_id)
 )
-SELECT g.*, o.high::INTEGER AS was_high_value
+SELECT g.*, o.high AS was_high_value
 FROM gold_transactions g
 LEFT JOIN old_flags o ON g.transaction_id IS NOT DISTINCT FROM o.transaction_id

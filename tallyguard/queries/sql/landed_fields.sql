@@ -4,7 +4,8 @@ WITH lines AS (
     FROM landing_lines JOIN source_schemas USING (src)
     WHERE trim(line, ' ') <> ''
 ), fields AS (
-    SELECT *, generate_subscripts(fields, 1)::INTEGER AS position, unnest(fields) AS field FROM lines
+    SELECT *, generate_subscripts(fields, 1)::INTEGER AS position, unnest(fields) AS field
+    FROM lines
 )
 SELECT
     line_id,

@@ -14,4 +14,6 @@ WITH RECURSIVE traits AS (
     JOIN traits mine ON r.other = mine.customer_id
     JOIN traits theirs ON mine.kind = theirs.kind AND mine.trait = theirs.trait
 )
-SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY customer_id
+SELECT customer_id, min(other) AS group_id, count(*) AS group_size
+FROM reachable
+GROUP BY customer_id

@@ -15,7 +15,8 @@ SELECT DISTINCT
     CASE
         WHEN expected_at IS NULL THEN 'added'
         WHEN found_at IS NULL THEN 'missing'
-        WHEN rank() OVER (alike ORDER BY found_at) <> rank() OVER (alike ORDER BY expected_at) THEN 'moved'
+        WHEN rank() OVER (alike ORDER BY found_at) <> rank() OVER (alike ORDER BY expected_at)
+            THEN 'moved'
     END AS drift
 FROM places
 WINDOW alike AS (PARTITION BY src, file_name, header, found_at + expected_at IS NULL)

@@ -12,8 +12,16 @@ SELECT
     count(*) FILTER (s.joined_bank IS NULL AND w.joined_bank IS NOT NULL)
 FROM silver_clients s JOIN winning_clients w ON s.client_id IS NOT DISTINCT FROM w.client_id
 UNION ALL
-SELECT 'stg_customers', count(*), count(*) FILTER (precedence = 1), count(*) FILTER (precedence = 1 AND unreadable)
+SELECT
+    'stg_customers',
+    count(*),
+    count(*) FILTER (precedence = 1),
+    count(*) FILTER (precedence = 1 AND unreadable)
 FROM customer_deliveries
 UNION ALL
-SELECT 'stg_transactions', count(*), count(*) FILTER (precedence = 1), count(*) FILTER (precedence = 1 AND unreadable)
+SELECT
+    'stg_transactions',
+    count(*),
+    count(*) FILTER (precedence = 1),
+    count(*) FILTER (precedence = 1 AND unreadable)
 FROM transaction_deliveries

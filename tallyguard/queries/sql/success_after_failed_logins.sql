@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY attempted_at, attempt_id) AS place
+    SELECT
+        *, row_number() OVER (PARTITION BY customer_id ORDER BY attempted_at, attempt_id) AS place
     FROM distinct_logins
     WHERE outcome IN ('failed', 'success') AND customer_id IS NOT NULL AND attempted_at IS NOT NULL
 ), successes AS (

@@ -13,7 +13,8 @@ SELECT
     precedence,
     raw.txn_date AS date_text,
     raw.amount AS amount_text,
-    (day IS NULL AND date_text IS NOT NULL) OR (money IS NULL AND amount_text IS NOT NULL) AS unreadable
+    (day IS NULL AND date_text IS NOT NULL) OR (money IS NULL AND amount_text IS NOT NULL)
+        AS unreadable
 FROM (
     SELECT
         *,

@@ -7,7 +7,9 @@ SELECT
     sum(amount) OVER (account RANGE INTERVAL 86399 SECONDS PRECEDING) AS amount_24h,
     date_diff(
         'second',
-        max(txn_ts) OVER (account RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+        max(txn_ts) OVER (
+            account RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING
+        ),
         txn_ts
     ) AS seconds_since_previous
 FROM silver_transactions

@@ -6,17 +6,20 @@ Rows are fed in ``waves`` in order of arrival, and the job is stopped and resume
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.ml.examples import LABEL
+from tallyguard.ml.jobs import train_for_streams
 from tallyguard.operators.joins import lookup
 from tallyguard.plans.gold import PROFILE_COLUMNS, TRANSACTION_COLUMNS, account_profiles
 from tallyguard.plans.silver import AS_DELIVERED
 from tallyguard.queries.bank import CUTOFF, Bank
-from tallyguard.queries.models import train_and_store
-from tallyguard.signals.countries import country_counts
+from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LOGINS, RULES
 from tallyguard.sources.feeds import CUSTOMERS, TRANSACTIONS
 from tallyguard.sources.replay import Replay
-from tallyguard.streaming import live_tables, profile_alerts, risk_feed, window_alerts
+from tallyguard.sources.scratch import materialize
+from tallyguard.streaming import live_tables, profile_alerts, running_alerts, window_alerts
+from tallyguard.streaming.ingest import CATCH_UP_FILES, ingest_job
 from tallyguard.streaming.jobs import DEFAULT_WAVES
+from tallyguard.streaming.risk_feed import FEED_INPUTS, JUDGED_COLUMNS, RiskFeed
 
 _DELIVERIES = TRANSACTIONS.raw_table
 
@@ -24,7 +27,11 @@ _DELIVERIES = TRANSACTIONS.raw_table
 def stream_dedup_transactions(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """The transaction feed without redeliveries, however late those come. Corrections pass."""
+    """The transaction feed without redeliveries, however late those come.
+
+    A row is a redelivery if all of its text equals an earlier row's. Corrections differ, so they
+    pass.
+    """
     bank = Bank(spark, data_dir)
     feed = Replay(bank, _DELIVERIES)
     job = live_tables.deduplication_job(bank.lakehouse(), feed.stream, TRANSACTIONS)
@@ -34,7 +41,11 @@ def stream_dedup_transactions(
 def stream_enrich_transactions(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Every delivered transaction, cleaned as it arrives, with its account and customer."""
+    """Every delivered transaction, cleaned as it arrives, with its account and customer.
+
+    Repeats and corrections stay rows of their own. Accounts and customers are those stored before
+    the stream starts.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     details = lake.live("account_details").overwrite(bank.account_details())
@@ -45,7 +56,10 @@ def stream_enrich_transactions(
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Silver customers kept current from a stream, in which a stale version never wins."""
+    """Silver customers kept current from a stream, in which a stale version never wins.
+
+    The table ends as a rebuild would leave it. ``rows_seen`` counts each customer's deliveries.
+    """
     bank = Bank(spark, data_dir)
     feed = Replay(bank, CUSTOMERS.raw_table)
     job = live_tables.upsert_job(bank.lakehouse(), feed.stream, CUSTOMERS)
@@ -55,7 +69,11 @@ def stream_customer_upsert(
 def stream_account_profiles(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Account profiles kept current from the stream, with corrections taking back what they replace."""
+    """Account profiles kept current from the stream.
+
+    A correction takes back the version it replaces, also from another account, so the profiles
+    always equal those of a rebuild.
+    """
     bank = Bank(spark, data_dir)
     feed = Replay(bank, _DELIVERIES, [*live_tables.profile_inputs(), "landed_at"])
     sums = live_tables.profile_job(bank.lakehouse(), feed.stream).backfill(feed, waves=waves)
@@ -65,55 +83,86 @@ def stream_account_profiles(
 def stream_amount_anomalies(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Alerts on amounts, from ``cutoff`` on, that are high for the account's profile of that day."""
+    """Alerts on arriving amounts that are over two deviations above their account's mean.
+
+    The profiles are built from what landed before ``cutoff`` and stay fixed; the rest is streamed.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    history = bank.before(cutoff).transactions("amount")
-    profiles = lake.live("account_profiles").overwrite(account_profiles(history))
+    lake.profiles().overwrite(account_profiles(bank.before(cutoff).transactions("amount")))
     feed = Replay(bank.since(cutoff), _DELIVERIES, profile_alerts.AMOUNT_EVENT)
-    job = profile_alerts.amount_anomaly_job(lake, feed.stream, profiles)
-    return job.backfill(feed, waves=waves)
+    return profile_alerts.amount_anomaly_job(lake, feed.stream).backfill(feed, waves=waves)
+
+
+def stream_landed_file_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on high amounts in the CSV files that wait to be loaded, without waiting for gold.
+
+    This is the live path from end to end: one stream loads the files into bronze, and a second
+    follows the bronze table and judges its rows by the profiles of all that was loaded before.
+    """
+    bank = Bank(spark, data_dir)
+    lake = bank.lakehouse()
+    lake.profiles().overwrite(account_profiles(bank.transactions("amount")))
+    deliver_files(lake, bank, [TRANSACTIONS])
+    loading = ingest_job(lake, TRANSACTIONS, CATCH_UP_FILES)
+    alerting = profile_alerts.amount_anomaly_job(lake, loading.output.stream())
+    loading.catch_up()
+    alerting.catch_up()
+    return alerting.output.read()
 
 
 def stream_running_anomalies(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Alerts on amounts that are high for a baseline which learns from the stream as it goes."""
+    """Alerts on amounts that are high for a baseline which learns from the stream as it goes.
+
+    An amount is compared with all that landed earlier for its account, once there are five. A
+    redelivery does not count again; a corrected amount does.
+    """
     bank = Bank(spark, data_dir)
     feed = Replay(bank, _DELIVERIES, [*profile_alerts.AMOUNT_EVENT, "landed_at"])
-    job = profile_alerts.running_anomaly_job(bank.lakehouse(), feed.stream)
+    job = running_alerts.running_anomaly_job(bank.lakehouse(), feed.stream)
     return job.backfill(feed, waves=waves)
 
 
 def stream_unusual_countries(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Alerts, from ``cutoff`` on, on countries that the customer had rarely or never used before."""
+    """Alerts on arriving transactions from a country the customer has rarely or never used.
+
+    The customers' habits are those of what landed before ``cutoff``; the rest is streamed.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     owners = lake.live("owners").overwrite(bank.owners())
     history = lookup(bank.before(cutoff).transactions("country"), owners, ["account_id"])
-    countries = lake.live("customer_countries").overwrite(country_counts(history))
-    feed = Replay(bank.since(cutoff), _DELIVERIES, ["transaction_id", "account_id", "country"])
-    job = profile_alerts.unusual_country_job(lake, feed.stream, owners, countries)
-    return job.backfill(feed, waves=waves)
+    profile_alerts.country_profile(lake).store(history)
+    feed = Replay(bank.since(cutoff), _DELIVERIES, profile_alerts.COUNTRY_EVENT)
+    return profile_alerts.unusual_country_job(lake, feed.stream, owners).backfill(feed, waves=waves)
 
 
 def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Scores for the transactions from ``cutoff`` on, by a model trained on the time before."""
+    """Scores for the transactions from ``cutoff`` on, by a model trained on the time before.
+
+    An account without earlier amounts has no features, so ``has_profile`` is false and the score is
+    null.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
-    profiles = train_and_store(bank.before(cutoff), lake)
+    train_for_streams(lake, materialize(bank.before(cutoff).transactions("amount", LABEL)))
     feed = Replay(bank.since(cutoff), _DELIVERIES, profile_alerts.AMOUNT_EVENT)
-    return profile_alerts.scoring_job(lake, feed.stream, profiles).backfill(feed, waves=waves)
+    return profile_alerts.scoring_job(lake, feed.stream).backfill(feed, waves=waves)
 
 
 def stream_frequency_bursts(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """The hours, sliding by quarters, in which an account made five or more transactions."""
+    """The hours, sliding by quarters, in which an account made five or more transactions.
+
+    Only rows that landed within 72 hours count, and a transaction counts once in each window.
+    """
     bank = Bank(spark, data_dir)
     feed = Replay(bank, _DELIVERIES, window_alerts.TIMING_INPUTS)
     return window_alerts.burst_job(bank.lakehouse(), feed.stream).backfill(feed, waves=waves)
@@ -122,7 +171,10 @@ def stream_frequency_bursts(
 def stream_failed_logins(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Days with three or more failed logins of a customer, among those logged within the hour."""
+    """Days with three or more failed logins of a customer, from the live log.
+
+    Attempts logged over an hour late do not count, which lets the job forget past days.
+    """
     bank = Bank(spark, data_dir)
     log = Replay(bank, LOGINS)
     return window_alerts.failed_login_job(bank.lakehouse(), log.stream).backfill(log, waves=waves)
@@ -131,7 +183,10 @@ def stream_failed_logins(
 def stream_login_transaction_alerts(
     spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Alerts on transactions made within an hour of three failed logins, from two live streams."""
+    """Alerts on transactions made within an hour of three failed logins, from two live streams.
+
+    Rows of either stream count if they arrive within 72 hours, in whichever order the two come.
+    """
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     owners = lake.live("owners").overwrite(bank.owners())
@@ -148,15 +203,15 @@ def stream_live_risk_alerts(
     Before each wave, profiles, rules and model are refreshed from all that had arrived by then.
     """
     bank = Bank(spark, data_dir)
-    lake = bank.lakehouse()
-    feed = Replay(bank.since(cutoff), _DELIVERIES, risk_feed.FEED_INPUTS)
+    risk = RiskFeed(bank.lakehouse())
+    feed = Replay(bank.since(cutoff), _DELIVERIES, FEED_INPUTS)
     log = Replay(bank.since(cutoff), LOGINS)
-    job = risk_feed.risk_feed_job(lake, feed.stream, log.stream)
+    job = risk.job(feed.stream, log.stream)
     pauses = feed.pauses(waves)
     for start, pause in zip([cutoff, *pauses], [*pauses, None]):
         known = bank.before(start)
-        history = known.transactions(*risk_feed.JUDGED_COLUMNS, LABEL)
-        risk_feed.refresh_knowledge(lake, history, known.account_details(), known.table(RULES))
+        history = known.transactions(*JUDGED_COLUMNS, LABEL)
+        risk.refresh(history, known.account_details(), known.table(RULES))
         feed.release(before=pause)
         log.release(before=pause)
         job.catch_up()

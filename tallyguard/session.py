@@ -41,10 +41,23 @@ def create_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, JOIN_SETTINGS)
+    tune(spark)
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Fill in the `JOIN_SETTINGS` and, on a single machine, one shuffle partition per core."""
+    apply_defaults(spark, JOIN_SETTINGS)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of ``settings`` that the session has not chosen itself, and name them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -83,7 +83,10 @@ def with_prior_statistics(transactions: DataFrame) -> DataFrame:
         .withColumns(moments_over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
     )
     prior = with_statistics(history).select(
-        *day, F.col("amount_count").alias("prior_count"), F.col("mean").alias("prior_avg"), "threshold"
+        *day,
+        F.col("amount_count").alias("prior_count"),
+        F.col("mean").alias("prior_avg"),
+        "threshold",
     )
     return lookup(usable, prior, day).withColumn("is_high_value", exceeds("amount").cast("int"))
 

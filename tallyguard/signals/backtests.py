@@ -22,7 +22,7 @@ SWEPT_MULTIPLES = (1, 2, 3, 4, 5)
 
 
 def rule_results(labelled_gold: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule, live or draft: hits, precision, recall, and frauds that no other live rule finds."""
+    """Per rule, live or draft: hits, precision, recall, and frauds no other live rule finds."""
     # A rule without id or conditions is hit by every fraud, which gives their total in this pass.
     catch_all = local_rows(rules.sparkSession, {"rule_id": "long"}, [[None]])
     is_real = F.col("rule_id").isNotNull()
@@ -55,7 +55,7 @@ def rule_results(labelled_gold: DataFrame, rules: DataFrame) -> DataFrame:
 
 def signal_results(flagged: DataFrame, signals: Sequence[str] = SIGNAL_NAMES) -> DataFrame:
     """For each combination of flags that occurs: its fraud rate and its share of all fraud."""
-    combinations = flagged.groupBy(*signals).agg(F.count("*").alias("row_count"), *_verdict_counts())
+    combinations = flagged.groupBy(*signals).agg(*_row_counts())
     # The window holds one row per combination of flags.
     all_frauds = F.sum("fraud_rows").over(Window.partitionBy())
     return combinations.select(
@@ -68,11 +68,12 @@ def threshold_results(
 ) -> DataFrame:
     """The confusion matrix of "mean plus so many deviations", given the accounts' ``moments``."""
     per_multiple = moments.withColumn("multiple", F.explode(F.lit(list(multiples))))
-    limits = with_statistics(per_multiple, F.col("multiple"))
+    statistics = with_statistics(per_multiple, F.col("multiple"))
+    limits = statistics.select("account_id", "multiple", "threshold")
     examples = labelled.dropna(subset=["amount", "fraud_label"])
     flagged = exceeds("amount")
     matrices = (
-        lookup(examples, limits.select("account_id", "multiple", "threshold"), ["account_id"], "inner")
+        lookup(examples, limits, ["account_id"], "inner")
         .groupBy("multiple")
         .agg(
             F.count_if(flagged & _labelled(1)).alias("true_positives"),
@@ -95,10 +96,9 @@ def segment_results(
 ) -> DataFrame:
     """Volume, high-value flags and confirmed fraud for each value of each of the ``dimensions``."""
     per_account = labelled_gold.groupBy("account_id", *dimensions).agg(
-        F.count("*").alias("row_count"),
         F.sum("is_high_value").alias("high_value_rows"),
         total_amount("amount").alias("amount"),
-        *_verdict_counts(),
+        *_row_counts(),
     )
     figures = [name for name in per_account.columns if name not in dimensions]
     return (
@@ -120,8 +120,9 @@ def _labelled(label: int) -> Column:
     return F.col("fraud_label") == label
 
 
-def _verdict_counts() -> list[Column]:
+def _row_counts() -> list[Column]:
     return [
+        F.count("*").alias("row_count"),
         F.count("fraud_label").alias("labelled_rows"),
         F.count_if(_labelled(1)).alias("fraud_rows"),
     ]

@@ -100,7 +100,7 @@ def scorecard(
 
 
 def most_suspicious(flagged: DataFrame, per_day: int = QUEUE_LENGTH) -> DataFrame:
-    """Each day's transactions with the most signals, then the largest amounts, by ``queue_rank``."""
+    """Each day's transactions with the most signals, then largest amounts, by ``queue_rank``."""
     suspects = flagged.where(F.col("txn_date").isNotNull() & (F.col("signal_count") > 0))
-    order = [F.desc("signal_count"), F.desc_nulls_last("amount"), F.asc_nulls_last("transaction_id")]
+    order = [F.desc("signal_count"), F.desc("amount"), F.asc_nulls_last("transaction_id")]
     return top_per_key(suspects, ["txn_date"], order, per_day, "queue_rank")

@@ -22,7 +22,7 @@ def daily_counts(transactions: DataFrame) -> DataFrame:
 
 
 def spike_days(transactions: DataFrame, min_prior_days: int = MIN_PRIOR_DAYS) -> DataFrame:
-    """The days on which a customer's count is over two deviations above their earlier active days."""
+    """The days on which a customer's count is over two deviations above their earlier days'."""
     by_day = Window.partitionBy("customer_id").orderBy("txn_date")
     history = (
         daily_counts(transactions)
@@ -78,8 +78,9 @@ def bursts(transactions: DataFrame, size: int = BURST_SIZE) -> DataFrame:
     # rows near such hours spares the quiet majority from being copied into all their windows.
     hourly = transactions.withColumn("hour", F.floor(epoch_second("txn_ts") / BURST_SECONDS))
     busy = hourly.groupBy("account_id", "hour").count().where(F.col("count") >= size / 2)
-    nearby = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour")
-    candidates = lookup(hourly, busy.select("account_id", nearby), ["account_id", "hour"], "left_semi")
+    neighbours = F.sequence(F.col("hour") - 1, F.col("hour") + 1)
+    near_busy = busy.select("account_id", F.explode(neighbours).alias("hour"))
+    candidates = lookup(hourly, near_busy, ["account_id", "hour"], "left_semi")
     window = F.window("txn_ts", f"{BURST_SECONDS} seconds", f"{BURST_STEP_SECONDS} seconds")
     return (
         candidates.groupBy("account_id", window)

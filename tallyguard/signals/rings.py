@@ -10,7 +10,7 @@ from tallyguard.sources.scratch import materialize
 
 
 def customer_groups(customers: DataFrame, logins: DataFrame) -> DataFrame:
-    """Each customer with the least id and the size of their group; the unlinked are groups of one."""
+    """Each customer with the least id and the size of their group, which may be just them."""
     members = materialize(customers.dropna(subset="customer_id").select("customer_id", "email"))
     linked = materialize(connected_components(_links(members, logins)))
     groups = linked.groupBy("component").agg(
@@ -25,7 +25,7 @@ def customer_groups(customers: DataFrame, logins: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, logins: DataFrame) -> DataFrame:
-    """All who share a trait are linked to one of them, so n sharers make n - 1 links, not all pairs."""
+    """All who share a trait are linked to one of them: n - 1 links instead of all pairs."""
     emails = members.where(F.col("email").contains("@")).select(
         "customer_id", F.concat(F.lit("email "), "email").alias("trait")
     )

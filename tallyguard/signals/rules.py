@@ -13,6 +13,9 @@ from tallyguard.functions.text import category
 from tallyguard.operators.joins import lookup
 
 CATEGORY_CONDITIONS = ("txn_type", "account_type", "status", "risk_category")
+CONDITIONS = (*CATEGORY_CONDITIONS, "min_amount", "max_txn_count", "high_value_only")
+
+_FILES_PER_CATEGORY = 4096
 
 
 def matching_rules(gold: DataFrame, rules: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def matching_rules(gold: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_id",
         "rule_name",
         F.coalesce("enabled", F.lit(False)).alias("enabled"),
-        F.struct(*CATEGORY_CONDITIONS, "min_amount", "max_txn_count", "high_value_only").alias("_rule"),
+        F.struct(*CONDITIONS).alias("_rule"),
     )
     searches = gold.withColumn("_heading", F.explode(F.array(*_headings())))
     hits = lookup(searches, filed, ["_heading"], "inner", where=_meets(F.col("_rule")))
@@ -40,7 +43,12 @@ def enabled_rule_hits(gold: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _headings() -> list[Column]:
-    return [*[F.concat(F.lit(f"{name}="), name) for name in CATEGORY_CONDITIONS], F.lit("any")]
+    """A number for each category value that is set, then 0 for "any". No two of them are equal."""
+    kinds = len(CATEGORY_CONDITIONS) + 1
+    return [
+        F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _FILES_PER_CATEGORY) * kinds + kind)
+        for kind, name in enumerate(CATEGORY_CONDITIONS, start=1)
+    ] + [F.lit(0)]
 
 
 def _meets(rule: Column) -> Column:

@@ -1,5 +1,6 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,11 @@ class Folder:
     def subfolders_with(self, name: str) -> list[str]:
         """The names of the subfolders that hold a file called ``name``."""
         found = self._files.globStatus(self._hadoop_path(self._location, f"*/{name}"))
-        return [status.getPath().getParent().getName() for status in found or []]
+        # Fetched as one text: a call into the JVM per subfolder would slow a long-lived table down.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return re.findall(rf"([^/]+)/{re.escape(name)}[,}}]", listing)
 
 
 class OwnFolder(Folder):

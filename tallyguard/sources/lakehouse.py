@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators.unions import union_all
 from tallyguard.sources.extract import Extract
-from tallyguard.sources.feeds import Source
+from tallyguard.sources.feeds import SOURCES, Source
 from tallyguard.sources.tables import KeyedTable, Table
 
 
@@ -59,6 +59,10 @@ class Lakehouse:
         """Every transaction with its account, customer, statistics and high-value flag."""
         return KeyedTable(self.spark, f"{self.root}/gold/transactions", ["transaction_id"])
 
+    def profiles(self) -> Table:
+        """The account statistics against which arriving transactions are judged."""
+        return Table(self.spark, f"{self.root}/gold/account_profiles")
+
     def model(self) -> Table:
         """The coefficients of the fraud classifier."""
         return Table(self.spark, f"{self.root}/gold/fraud_model")
@@ -78,3 +82,20 @@ class Lakehouse:
     def live_keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
         """A table that a streaming job keeps up to date, one row per ``key``."""
         return KeyedTable(self.spark, f"{self.root}/live/{name}", key)
+
+    def create_views(self, sources: Sequence[Source] = SOURCES) -> None:
+        """Make the layers' tables, as they are now, available to SQL by name."""
+        tables = {
+            "gold_transactions": self.gold(),
+            "fraud_model": self.model(),
+            "fraud_predictions": self.predictions(),
+            "fraud_scores": self.scores(),
+        }
+        for source in sources:
+            tables[source.silver_table] = self.silver(source)
+            tables[f"history_{source.name}"] = self.ingest_history(source)
+            if self.backlog or self.bronze(source).exists():
+                self.read_bronze(source).createOrReplaceTempView(f"bronze_{source.name}")
+        for name, table in tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)

@@ -1,7 +1,7 @@
-"""A source's landing folder: reading its CSV files as a stream, and restoring archived files to it.
+"""Reading the CSV files of a source's landing folder line by line.
 
-A file dropped into the folder is known by its own name and lands at its modification time. A
-restored file lies in a ``delivery=`` subfolder, which records its original name and time.
+A file dropped into the folder is known by its own name and lands at its modification time. One
+restored from an archive lies in a ``delivery=`` subfolder, which records its first name and time.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,6 @@ from tallyguard.functions.dates import epoch_microsecond, from_epoch_microsecond
 from tallyguard.operators.joins import lookup
 from tallyguard.sources.files import Folder
 
-LINES_PER_PART = 2_000_000
-
 # delivery=<microsecond of landing>_<hash of the header>_<part>_<encoded file name>
 _DELIVERY_FOLDER = r"/delivery=(-?\d+)_-?\d+_\d+_([^/]*)/[^/]+\z"
 
@@ -71,40 +69,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def lines_below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The `numbered` lines after the first of each file in ``headers``, with that file's columns."""
+    """The `numbered` lines after the first of each file in ``headers``, with its columns."""
     not_the_header = F.col("line_number") != F.col("header_number")
     return lookup(lines, headers, ["file_path"], "inner", where=not_the_header)
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived lines to a landing folder as the CSV files they came from.
-
-    ``archive`` has ``file_name``, ``landed_at``, ``header``, ``line_id`` and ``line``. A file of
-    more than ``lines_per_part`` lines is written as several parts, each under the header, so that
-    no task writes a huge file alone. A record is one line, so line breaks in it become spaces.
-    """
-    file = ["file_name", "landed_at", "header"]
-    sizes = archive.groupBy(*file).agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))
-    headers = sizes.select(
-        *file,
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("header").alias("line"),
-    )
-    records = lookup(archive, sizes, file).select(
-        *file, F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line", "line_id"
-    )
-    delivery = F.concat_ws(
-        "_", epoch_microsecond("landed_at"), F.xxhash64("header"), "part", _encode_name("file_name")
-    )
-    (
-        records.unionByName(headers, allowMissingColumns=True)
-        .select(delivery.alias("delivery"), "line_id", "line")
-        .repartition("delivery")
-        .sortWithinPartitions("delivery", F.asc_nulls_first("line_id"))
-        .select("delivery", F.regexp_replace("line", r"[\r\n]", " ").alias("line"))
-        .write.mode("append")
-        .partitionBy("delivery")
-        .text(folder)
+def delivery_folder(part: Column) -> Column:
+    """The subfolder for one ``part`` of an archived file, named after the file's columns."""
+    return F.concat_ws(
+        "_", epoch_microsecond("landed_at"), F.xxhash64("header"), part, _encode_name("file_name")
     )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from tallyguard.sources.extract import ARRIVAL_COLUMNS, Extract
 from tallyguard.sources.scratch import scratch_folder
 
+# History is stored by time, so few tasks write a wave. Small row groups let many tasks read it.
+_WAVE_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024}
 
-class Replay:
-    """Hands the rows of one table, or only some ``columns`` of them, to `stream` in waves.
 
-    A wave is written by all executors, as many files.
-    """
+class Replay:
+    """Hands the rows of one table, or only some ``columns`` of them, to `stream` in waves."""
 
     def __init__(self, extract: Extract, table: str, columns: Sequence[str] = ("*",)):
         self._pending = extract
@@ -33,6 +33,7 @@ class Replay:
     def release(self, before: str | None = None) -> None:
         """Let the pending rows arrive: those ``before`` a moment or, in the last call, all."""
         due = self._pending.before(before) if before else self._pending
-        due.table(self._table).select(*self._columns).write.mode("append").parquet(self._inbox)
+        wave = due.table(self._table).select(*self._columns)
+        wave.write.mode("append").options(**_WAVE_OPTIONS).parquet(self._inbox)
         if before:
             self._pending = self._pending.since(before)

@@ -64,14 +64,27 @@ class Table:
         return any(commit.batch == batch for commit in self.commits())
 
     def expired(self) -> list[str]:
-        """The subfolders that an overwrite has replaced, for a retention job to remove."""
+        """The subfolders that an overwrite has replaced, for a retention job to remove.
+
+        That of the last stream batch is not among them: it proves that the batch was written.
+        """
         commits = self.commits()
-        return [commit.folder for commit in commits[: _last_overwrite(commits)]]
+        last_batch = [commit for commit in commits if commit.batch is not None][-1:]
+        replaced = commits[: _last_overwrite(commits)]
+        return [commit.folder for commit in replaced if commit not in last_batch]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._scan(self._live())
 
+    def stream(self) -> DataFrame:
+        """The appended rows, past and future, as a stream.
+
+        An append that failed at its very last step shows here as well as its repetition does, so
+        rows come at least once.
+        """
+        return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/*-append-*")
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the content, with whatever columns ``rows`` has."""
         return self._write(rows, "overwrite")

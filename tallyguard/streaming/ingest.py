@@ -37,7 +37,7 @@ def remembered_columns(lake: Lakehouse, source: Source) -> list[str]:
     bronze = lake.bronze(source)
     if not bronze.exists():
         columns = {**dict.fromkeys(source.columns, "string"), **LOAD_COLUMNS}
-        bronze.overwrite(local_rows(lake.spark, columns, []))
+        bronze.append(local_rows(lake.spark, columns, []))
     return delivered_columns(bronze.read())
 
 

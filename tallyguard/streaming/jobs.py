@@ -51,9 +51,9 @@ class StreamJob:
             with scratch_scope(spark):
                 self.write_batch(rows, batch)
 
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode("update").trigger(**trigger)
         with temporary_defaults(spark, STREAM_SETTINGS):
-            return writer.start(checkpointLocation=self.output.checkpoint)
+            return writer.foreachBatch(write).start(checkpointLocation=self.output.checkpoint)
 
     def catch_up(self) -> None:
         """Resume the job, process all that has arrived, and stop."""

@@ -72,8 +72,8 @@ def profile_job(lake: Lakehouse, deliveries: DataFrame) -> StreamJob:
         increments = _signed_moments(changes).groupBy("account_id").agg(*totals)
         sums.upsert(sums.with_stored(increments).groupBy("account_id").agg(*totals), batch)
 
-    version = F.struct(*precedence(TRANSACTIONS, profile_inputs()))
-    return StreamJob(deliveries.select("transaction_id", version.alias("version")), sums, write_batch)
+    version = F.struct(*precedence(TRANSACTIONS, profile_inputs())).alias("version")
+    return StreamJob(deliveries.select("transaction_id", version), sums, write_batch)
 
 
 def profile_inputs() -> Sequence[str]:

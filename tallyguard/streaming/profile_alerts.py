@@ -1,126 +1,88 @@
-"""Streaming jobs that judge each arriving transaction against what is usual for its owner.
+"""Streaming jobs that judge each arriving transaction against stored profiles.
 
 ``deliveries`` is a stream of bronze transactions. A redelivery adds nothing; a correction is
-judged on its own and withdraws no earlier result.
+judged on its own and withdraws no earlier result. Profiles and model are read anew for every
+batch, so they can be replaced while a job runs.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.ml.examples import with_features
 from tallyguard.ml.model import FraudModel
 from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import (
-    MOMENTS,
-    exceeds,
-    merge_moments,
-    moments_of,
-    with_statistics,
-)
-from tallyguard.operators.ordered import with_sums_before
-from tallyguard.operators.ranking import latest_per_key
+from tallyguard.operators.moments import exceeds
 from tallyguard.plans.gold import with_profile
 from tallyguard.plans.silver import cleaned
-from tallyguard.signals.countries import customer_counts, is_rare, located
+from tallyguard.signals.countries import country_counts, customer_counts, is_rare, located
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize
+from tallyguard.sources.tables import Table
 from tallyguard.streaming.jobs import StreamJob, append_unseen, first_sightings
 
 AMOUNT_EVENT = ("transaction_id", "account_id", "amount")
-MIN_PRIOR_EVENTS = 5
+COUNTRY_EVENT = ("transaction_id", "account_id", "country")
+
+
+class CountryProfile(NamedTuple):
+    """How often each customer has transacted: per country, and in all."""
+
+    counts: Table
+    totals: Table
+
+    def store(self, transactions: DataFrame) -> None:
+        """Replace the profile by that of silver transactions with their ``customer_id``."""
+        self.totals.overwrite(customer_counts(self.counts.overwrite(country_counts(transactions))))
+
+    def unusual(self, transactions: DataFrame) -> DataFrame:
+        """The transactions whose country is rare or new for the customer, with both counts."""
+        known = lookup(located(transactions), self.totals.read(), ["customer_id"], "inner")
+        counted = lookup(known, self.counts.read(), ["customer_id", "country"])
+        return counted.where(is_rare()).fillna(0, subset="country_count")
+
+
+def country_profile(lake: Lakehouse) -> CountryProfile:
+    """Where the lakehouse keeps its `CountryProfile`."""
+    return CountryProfile(lake.live("country_counts"), lake.live("customer_counts"))
 
 
-def amount_anomaly_job(lake: Lakehouse, deliveries: DataFrame, profiles: DataFrame) -> StreamJob:
-    """Alert on amounts above the threshold of their account's stored profile."""
+def amount_anomaly_job(lake: Lakehouse, deliveries: DataFrame) -> StreamJob:
+    """Alert on amounts above the threshold of their account's profile."""
     alerts = lake.live("amount_alerts")
-    events = cleaned(deliveries, TRANSACTIONS, AMOUNT_EVENT).dropna()
-    limits = profiles.select("account_id", "threshold")
-    high = lookup(events, limits, ["account_id"], "inner", where=exceeds("amount"))
-    return StreamJob(
-        high, alerts, lambda rows, batch: append_unseen(alerts, rows.distinct(), AMOUNT_EVENT, batch)
-    )
-
-
-def unusual_country_job(
-    lake: Lakehouse, deliveries: DataFrame, owners: DataFrame, countries: DataFrame
-) -> StreamJob:
-    """Alert on countries that are rare or new for the customer, by the stored ``countries`` counts."""
-    alerts = lake.live("country_alerts")
+
+    def write_batch(events: DataFrame, batch: int) -> None:
+        limits = lake.profiles().read().select("account_id", "threshold")
+        high = lookup(events, limits, ["account_id"], "inner", where=exceeds("amount"))
+        append_unseen(alerts, high.distinct(), AMOUNT_EVENT, batch)
+
+    return StreamJob(cleaned(deliveries, TRANSACTIONS, AMOUNT_EVENT).dropna(), alerts, write_batch)
+
+
+def unusual_country_job(lake: Lakehouse, deliveries: DataFrame, owners: DataFrame) -> StreamJob:
+    """Alert on countries that are rare in, or absent from, the customer's `country_profile`."""
+    alerts, profile = lake.live("country_alerts"), country_profile(lake)
     key = ["transaction_id", "customer_id", "country"]
-    events = cleaned(deliveries, TRANSACTIONS, ["transaction_id", "account_id", "country"]).dropna()
-    rare = from_rare_country(lookup(events, owners, ["account_id"], "inner"), countries)
-    return StreamJob(
-        rare.select(*key, "country_count", "customer_count"),
-        alerts,
-        lambda rows, batch: append_unseen(alerts, rows.distinct(), key, batch),
-    )
 
+    def write_batch(owned: DataFrame, batch: int) -> None:
+        rare = profile.unusual(owned).select(*key, "country_count", "customer_count")
+        append_unseen(alerts, rare.distinct(), key, batch)
 
-def from_rare_country(transactions: DataFrame, countries: DataFrame) -> DataFrame:
-    """The transactions whose country is rare in, or absent from, the customer's ``countries``."""
-    known = lookup(located(transactions), customer_counts(countries), ["customer_id"], "inner")
-    counted = lookup(known, countries, ["customer_id", "country"])
-    return counted.where(is_rare()).fillna(0, subset="country_count")
+    events = cleaned(deliveries, TRANSACTIONS, COUNTRY_EVENT).dropna()
+    return StreamJob(lookup(events, owners, ["account_id"], "inner"), alerts, write_batch)
 
 
-def scoring_job(lake: Lakehouse, deliveries: DataFrame, profiles: DataFrame) -> StreamJob:
-    """Score each transaction with the lakehouse's model, which is read anew for every batch."""
+def scoring_job(lake: Lakehouse, deliveries: DataFrame) -> StreamJob:
+    """Score each transaction with the stored model; null where its account has no profile."""
     scores = lake.live("fraud_scores")
     has_profile = F.col("avg_txn_amount").isNotNull().alias("has_profile")
 
     def write_batch(events: DataFrame, batch: int) -> None:
-        featured = with_features(with_profile(materialize(events), profiles))
+        featured = with_features(with_profile(materialize(events), lake.profiles().read()))
         scored = FraudModel.load(lake.model()).score(featured)
         scores.append(scored.select(*AMOUNT_EVENT, has_profile, "probability", "prediction"), batch)
 
     events = cleaned(deliveries, TRANSACTIONS, AMOUNT_EVENT).dropna()
     return StreamJob(first_sightings(events, AMOUNT_EVENT), scores, write_batch)
-
-
-def running_anomaly_job(
-    lake: Lakehouse, deliveries: DataFrame, min_prior: int = MIN_PRIOR_EVENTS
-) -> StreamJob:
-    """Alert on amounts over two deviations above all that landed earlier for their account.
-
-    ``deliveries`` must come in order of landing. An account's baseline keeps the moments of its
-    latest landing apart from the earlier ones, because the next batch may continue that landing.
-    """
-    alerts = lake.live("running_amount_alerts")
-    baselines = lake.live_keyed("running_baselines", ["account_id"])
-    landing = ["account_id", "landed_at"]
-
-    def write_batch(sightings: DataFrame, batch: int) -> None:
-        events = materialize(sightings)
-        landings = materialize(_with_earlier_moments(baselines.with_stored(_as_baselines(events))))
-        earlier = landings.select(*landing, "earlier.*").where(F.col("amount_count") >= min_prior)
-        limits = with_statistics(earlier).select(
-            *landing, F.col("amount_count").alias("prior_count"), "threshold"
-        )
-        alerts.append(lookup(events, limits, landing, "inner", where=exceeds("amount")), batch)
-        baselines.upsert(latest_per_key(landings, ["account_id"], ["landed_at"]), batch)
-
-    events = cleaned(deliveries, TRANSACTIONS, [*AMOUNT_EVENT, "landed_at"]).dropna()
-    sightings = first_sightings(events, AMOUNT_EVENT, F.min("landed_at").alias("landed_at"))
-    return StreamJob(sightings, alerts, write_batch)
-
-
-def _as_baselines(events: DataFrame) -> DataFrame:
-    """Each event in the shape of a baseline: its own moments, and none ``earlier``."""
-    own = [term.alias(name) for name, term in moments_of(F.col("amount")).items()]
-    nothing = F.struct(*[F.lit(None).cast(kind).alias(name) for name, kind in MOMENTS.items()])
-    return events.select("account_id", "landed_at", *own, nothing.alias("earlier"))
-
-
-def _with_earlier_moments(baselines: DataFrame) -> DataFrame:
-    """One baseline per account and landing, whose ``earlier`` covers all landings before it."""
-    carried = [F.zeroifnull(F.sum(f"earlier.{name}")).alias(f"carried_{name}") for name in MOMENTS]
-    landings = baselines.groupBy("account_id", "landed_at").agg(*merge_moments(), *carried)
-    handed_on = {f"before_{name}": F.col(name) + F.col(f"carried_{name}") for name in MOMENTS}
-    earlier = [
-        (F.col(f"before_{name}") + F.col(f"carried_{name}")).cast(kind).alias(name)
-        for name, kind in MOMENTS.items()
-    ]
-    return with_sums_before(landings, "account_id", ["landed_at"], handed_on).select(
-        "account_id", "landed_at", *MOMENTS, F.struct(*earlier).alias("earlier")
-    )

@@ -1,34 +1,28 @@
-"""One alert feed for all four signals, the rule table and the model.
-
-The feed reads its profiles, rules and model anew for every batch. `refresh_knowledge` replaces
-them, each in one step, so it can run on its own schedule while the feed keeps going.
-"""
-
-from typing import NamedTuple
+"""One alert feed for all four signals, the rule table and the model."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.ml.examples import FEATURES, LABEL, labelled_examples, with_features
+from tallyguard.ml.examples import LABEL, with_features
+from tallyguard.ml.jobs import train_for_streams
 from tallyguard.ml.model import DECISION_THRESHOLD, FraudModel
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds
 from tallyguard.operators.ranking import top_per_key
 from tallyguard.operators.unions import union_all
-from tallyguard.plans.gold import TRANSACTION_COLUMNS, account_profiles, with_profile
+from tallyguard.plans.gold import TRANSACTION_COLUMNS, with_profile
 from tallyguard.plans.silver import cleaned
 from tallyguard.session import run_side_by_side
 from tallyguard.signals.amounts import amount_statistics
-from tallyguard.signals.countries import RARE_PERCENT, country_counts
+from tallyguard.signals.countries import RARE_PERCENT
 from tallyguard.signals.frequency import MIN_PRIOR_DAYS, daily_counts
 from tallyguard.signals.logins import MIN_FAILURES, is_failure
 from tallyguard.signals.rules import enabled_rule_hits
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize, scratch_scope
-from tallyguard.sources.tables import Table
 from tallyguard.streaming.jobs import StreamJob, append_unseen, log_batch
-from tallyguard.streaming.profile_alerts import from_rare_country
+from tallyguard.streaming.profile_alerts import country_profile
 
 # The silver columns of a transaction that the feed judges, besides its id.
 JUDGED_COLUMNS = (*TRANSACTION_COLUMNS, "country")
@@ -39,72 +33,96 @@ ALERT_KEY = ("signal", "rule_id", "customer_id", "event_date", "transaction_id")
 ALERT_COLUMNS = (*ALERT_KEY, "account_id", "amount", "observed", "threshold", "arrived_at")
 
 
-class Knowledge(NamedTuple):
-    """The tables that the feed consults."""
-
-    accounts: Table
-    account_profiles: Table
-    amount_limits: Table
-    day_limits: Table
-    countries: Table
-    rules: Table
-    model: Table
-
+class RiskFeed:
+    """Alerts on live transactions and logins, and the stored knowledge that they are judged by.
 
-def knowledge(lake: Lakehouse) -> Knowledge:
-    """Where the lakehouse keeps the feed's `Knowledge`."""
-    return Knowledge(*[lake.live(f"knowledge/{name}") for name in Knowledge._fields])
+    The `job` reads that knowledge anew for every batch. `refresh` replaces each table in one step,
+    so it can run on its own schedule while the job keeps going.
+    """
 
+    def __init__(self, lake: Lakehouse):
+        self._lake = lake
+        self._accounts = lake.live("account_details")
+        self._amount_limits = lake.live("customer_amount_limits")
+        self._day_limits = lake.live("customer_day_limits")
+        self._countries = country_profile(lake)
+        self._rules = lake.live("fraud_rules")
 
-def refresh_knowledge(
-    lake: Lakehouse, labelled: DataFrame, details: DataFrame, rules: DataFrame
-) -> None:
-    """Rebuild profiles and model from ``labelled`` silver transactions, and publish the rules."""
-    known = knowledge(lake)
-    with scratch_scope(lake.spark):
-        owners = known.accounts.overwrite(details).select("account_id", "customer_id")
+    def refresh(self, labelled: DataFrame, details: DataFrame, rules: DataFrame) -> None:
+        """Learn from ``labelled`` silver transactions, and publish ``details`` and ``rules``."""
+        spark = self._lake.spark
+        owners = self._accounts.overwrite(details).select("account_id", "customer_id")
         judged = labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL)
-        history = materialize(lookup(judged, owners, ["account_id"]))
-        day_sizes = daily_counts(history).withColumn("amount", F.col("day_count").cast("double"))
-        contents = {
-            known.account_profiles: account_profiles(history),
-            known.amount_limits: _customer_limits(history),
-            known.day_limits: _customer_limits(day_sizes, MIN_PRIOR_DAYS),
-            known.countries: country_counts(history),
-            known.rules: rules,
-        }
-        run_side_by_side(lake.spark, lambda table: table.overwrite(contents[table]), contents)
-        examples = labelled_examples(with_profile(history, known.account_profiles.read()))
-        FraudModel.fit(materialize(examples.select(*FEATURES, LABEL))).save(known.model)
-
-
-def risk_feed_job(lake: Lakehouse, deliveries: DataFrame, logins: DataFrame) -> StreamJob:
-    """Append each alert once, with what was ``observed`` and the ``threshold`` that it crossed."""
-    alerts = lake.live("risk_alerts")
-    occurrences = lake.live("risk_occurrences")
-    known = knowledge(lake)
-
-    def write_batch(events: DataFrame, batch: int) -> None:
-        made = events.dropna(subset="transaction_id").drop("attempt_id", "customer_id")
-        owned = lookup(made, known.accounts.read(), ["account_id"])
-        gold = materialize(with_profile(owned, known.account_profiles.read()).drop("threshold"))
-        counted = _occurrences(gold, events.dropna(subset="attempt_id"))
-        touched_days = log_batch(occurrences, counted, batch, "customer_id", "day", reach=0).rows
-        found = union_all([*_transaction_alerts(gold, known), _day_alerts(touched_days, known)])
-        order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
-        earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
-        append_unseen(alerts, earliest.drop("rank"), ALERT_KEY, batch)
-
-    transactions = cleaned(deliveries, TRANSACTIONS, FEED_INPUTS).withColumnsRenamed(
-        {"txn_date": "event_date", "landed_at": "arrived_at"}
-    )
-    failures = logins.where(is_failure()).select(
-        "attempt_id",
-        "customer_id",
-        F.to_date("attempted_at").alias("event_date"),
-        F.col("received_at").alias("arrived_at"),
-    )
-    return StreamJob(union_all([transactions, failures]), alerts, write_batch)
+        with scratch_scope(spark):
+            history = materialize(lookup(judged, owners, ["account_id"]))
+            days = daily_counts(history).withColumn("amount", F.col("day_count").cast("double"))
+            steps = [
+                lambda: train_for_streams(self._lake, history),
+                lambda: self._amount_limits.overwrite(_customer_limits(history)),
+                lambda: self._day_limits.overwrite(_customer_limits(days, MIN_PRIOR_DAYS)),
+                lambda: self._countries.store(history),
+                lambda: self._rules.overwrite(rules),
+            ]
+            run_side_by_side(spark, lambda step: step(), steps)
+
+    def job(self, deliveries: DataFrame, logins: DataFrame) -> StreamJob:
+        """Append each alert once, with what was ``observed`` and the ``threshold`` it crossed."""
+        alerts, log = self._lake.live("risk_alerts"), self._lake.live("risk_occurrences")
+
+        def write_batch(events: DataFrame, batch: int) -> None:
+            gold = materialize(self._as_gold(events.dropna(subset="transaction_id")))
+            counted = _occurrences(gold, events.dropna(subset="attempt_id"))
+            touched_days = log_batch(log, counted, batch, "customer_id", "day", reach=0).rows
+            found = union_all([*self._transaction_alerts(gold), self._day_alerts(touched_days)])
+            order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
+            earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
+            append_unseen(alerts, earliest.drop("rank"), ALERT_KEY, batch)
+
+        transactions = cleaned(deliveries, TRANSACTIONS, FEED_INPUTS).withColumnsRenamed(
+            {"txn_date": "event_date", "landed_at": "arrived_at"}
+        )
+        failures = logins.where(is_failure()).select(
+            "attempt_id",
+            "customer_id",
+            F.to_date("attempted_at").alias("event_date"),
+            F.col("received_at").alias("arrived_at"),
+        )
+        return StreamJob(union_all([transactions, failures]), alerts, write_batch)
+
+    def _as_gold(self, transactions: DataFrame) -> DataFrame:
+        owned = lookup(transactions.drop("customer_id"), self._accounts.read(), ["account_id"])
+        return with_profile(owned, self._lake.profiles().read()).drop("threshold")
+
+    def _transaction_alerts(self, gold: DataFrame) -> list[DataFrame]:
+        def alert(rows: DataFrame, signal: str, observed: Column, threshold: Column) -> DataFrame:
+            values = {"signal": F.lit(signal), "observed": observed, "threshold": threshold}
+            return rows.withColumns(values)
+
+        limits, model = self._amount_limits.read(), FraudModel.load(self._lake.model())
+        high = lookup(gold, limits, ["customer_id"], "inner", where=exceeds("amount"))
+        rare = self._countries.unusual(gold)
+        share = F.col("country_count") / F.col("customer_count")
+        likely = model.score(with_features(gold)).where(F.col("prediction") == 1)
+        return [
+            alert(high, "high_amount", F.col("amount"), F.col("threshold")),
+            alert(rare, "unusual_country", share, F.lit(RARE_PERCENT / 100)),
+            alert(likely, "model", F.col("probability"), F.lit(DECISION_THRESHOLD)),
+            enabled_rule_hits(gold, self._rules.read()).withColumn("signal", F.lit("rule")),
+        ]
+
+    def _day_alerts(self, occurrences: DataFrame) -> DataFrame:
+        """The days on which a customer has more different occurrences than the signal allows."""
+        days = (
+            occurrences.groupBy("signal", "customer_id", F.to_date("day").alias("event_date"))
+            .agg(F.count_distinct("id").alias("observed"), F.max("arrived_at").alias("arrived_at"))
+            .where(F.col("observed") > 1)
+        )
+        fixed_limit = F.when(F.col("signal") == "failed_logins", MIN_FAILURES - 1)
+        return (
+            lookup(days, self._day_limits.read(), ["customer_id"])
+            .withColumn("threshold", F.coalesce(fixed_limit, "threshold"))
+            .where(exceeds("observed"))
+        )
 
 
 def _customer_limits(amounts: DataFrame, min_count: int = 2) -> DataFrame:
@@ -112,26 +130,8 @@ def _customer_limits(amounts: DataFrame, min_count: int = 2) -> DataFrame:
     return usual.where(F.col("amount_count") >= min_count).select("customer_id", "threshold")
 
 
-def _transaction_alerts(gold: DataFrame, known: Knowledge) -> list[DataFrame]:
-    def alert(rows: DataFrame, signal: str, observed: Column, threshold: Column) -> DataFrame:
-        values = {"signal": F.lit(signal), "observed": observed, "threshold": threshold}
-        return rows.withColumns(values)
-
-    limits = known.amount_limits.read()
-    high = lookup(gold, limits, ["customer_id"], "inner", where=exceeds("amount"))
-    rare = from_rare_country(gold, known.countries.read())
-    share = F.col("country_count") / F.col("customer_count")
-    likely = FraudModel.load(known.model).score(with_features(gold)).where("prediction = 1")
-    return [
-        alert(high, "high_amount", F.col("amount"), F.col("threshold")),
-        alert(rare, "unusual_country", share, F.lit(RARE_PERCENT / 100)),
-        alert(likely, "model", F.col("probability"), F.lit(DECISION_THRESHOLD)),
-        enabled_rule_hits(gold, known.rules.read()).withColumn("signal", F.lit("rule")),
-    ]
-
-
 def _occurrences(transactions: DataFrame, failures: DataFrame) -> DataFrame:
-    """What counts towards a customer's day for a signal. Repeats and corrections share an ``id``."""
+    """What counts towards a customer's day, by signal. Repeats and corrections share an ``id``."""
     kinds = {
         "frequency_spike": transactions.withColumn("id", F.col("transaction_id")),
         "failed_logins": failures.withColumn("id", F.col("attempt_id").cast("string")),
@@ -141,16 +141,3 @@ def _occurrences(transactions: DataFrame, failures: DataFrame) -> DataFrame:
         rows.select(F.lit(signal).alias("signal"), "customer_id", day, "id", "arrived_at").dropna()
         for signal, rows in kinds.items()
     )
-
-
-def _day_alerts(occurrences: DataFrame, known: Knowledge) -> DataFrame:
-    """The days on which a customer has more different ``occurrences`` than the signal allows."""
-    days = occurrences.groupBy("signal", "customer_id", F.to_date("day").alias("event_date")).agg(
-        F.count_distinct("id").alias("observed"), F.max("arrived_at").alias("arrived_at")
-    )
-    fixed_limit = F.when(F.col("signal") == "failed_logins", MIN_FAILURES - 1)
-    return (
-        lookup(days.where(F.col("observed") > 1), known.day_limits.read(), ["customer_id"])
-        .withColumn("threshold", F.coalesce(fixed_limit, "threshold"))
-        .where(exceeds("observed"))
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import HOUR, arrived_within, epoch_microsecond
+from tallyguard.functions.once import computed_once
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import cleaned
@@ -103,8 +104,13 @@ def takeover_job(
 
 
 def _timely_transactions(deliveries: DataFrame, lateness: int) -> DataFrame:
-    rows = cleaned(deliveries, TRANSACTIONS, ["transaction_id", "account_id", "txn_ts", "landed_at"])
-    return rows.dropna().where(arrived_within("txn_ts", "landed_at", lateness)).drop("landed_at")
+    return (
+        cleaned(deliveries, TRANSACTIONS, ["transaction_id", "account_id", "txn_ts", "landed_at"])
+        .withColumn("txn_ts", computed_once("txn_ts"))
+        .where(arrived_within("txn_ts", "landed_at", lateness))
+        .drop("landed_at")
+        .dropna()
+    )
 
 
 def _timely_failures(logins: DataFrame, lateness: int) -> DataFrame:

@@ -57,6 +57,8 @@ _ODD_AMOUNTS = [
     *("1e3", ".5", "+7", " 12\t", "1,2,3", "-40.25", "0", "9,999,999.99", "0.0001"),
 ]
 _ODD_DATES = [None, "", "2024-02-30", "30-02-2024", "2024-2-1", " 2024-02-01", "2024-02-01\n"]
+_OUTCOMES = ["failed", " FAILED ", "Failed", "failed\t", "success ", "timeout", None]
+_VERDICTS = [0, 0, 0, 1, 2, None]
 
 
 def write_extract(folder: Path, **tables: Sequence[tuple]) -> str:
@@ -189,7 +191,7 @@ def _logins(random: Random) -> list[tuple]:
                 attempt_id,
                 _mostly(random, _hot_or_any(random, "C", 45), _ODD_IDS),
                 made if random.random() < 0.95 else None,
-                random.choice(["failed", " FAILED ", "Failed", "failed\t", "success ", "timeout", None]),
+                random.choice(_OUTCOMES),
                 _mostly(random, f"D{random.randrange(900)}", [None, "", " ", *["SHARED"] * 9]),
                 made + timedelta(seconds=delay),
             )
@@ -199,13 +201,13 @@ def _logins(random: Random) -> list[tuple]:
 
 def _labels(random: Random) -> list[tuple]:
     return [
-        (f"T{random.randrange(2600)}", random.choice([0, 0, 0, 1, 2, None]), random.choice(_DAYS[8:12]))
+        (f"T{random.randrange(2600)}", random.choice(_VERDICTS), random.choice(_DAYS[8:12]))
         for _ in range(4000)
     ]
 
 
 def _landing_lines(random: Random, raw: dict[str, list[tuple]]) -> list[tuple]:
-    """For each source, files whose headers and lines are wrong in every way short of bad quoting."""
+    """For each source, files whose headers and lines are wrong in every way but bad quoting."""
     files = []
     for source in SOURCES:
         key, *others = source.columns

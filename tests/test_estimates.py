@@ -46,7 +46,8 @@ def test_active_accounts_are_close_to_the_true_counts(result, extract, silver):
     rows = result("approx_active_accounts", extract).to_pylist()
     assert sorted((row["country"], row["txn_date"]) for row in rows) == sorted(days)
     for row in rows:
-        week = [days.get((row["country"], row["txn_date"] - timedelta(back)), []) for back in range(7)]
+        country, day = row["country"], row["txn_date"]
+        week = [days.get((country, day - timedelta(back)), []) for back in range(7)]
         assert row["txn_count"] == len(week[0])
         assert row["accounts_1d"] == pytest.approx(len(set(week[0])), rel=0.05)
         assert row["accounts_7d"] == pytest.approx(len(set().union(*week)), rel=0.05)
@@ -86,13 +87,15 @@ def test_the_sample_is_an_even_fifth_of_gold_with_unchanged_rows(result, extract
     kept = pc.is_in(gold["transaction_id"], sample["transaction_id"])
     assert_same_rows(sample, gold.filter(kept))
     rows = gold.to_pandas()
-    assert_a_fifth(kept.to_pandas(), rows.txn_type, rows.txn_date.astype(str).str[:7], rows.account_id)
+    months = rows.txn_date.astype(str).str[:7]
+    assert_a_fifth(kept.to_pandas(), rows.txn_type, months, rows.account_id)
 
 
 def test_an_even_fifth_of_the_examples_is_held_out(result, extracts, extract, silver):
     examples = run_sql(extracts[extract], plain_sql("model_features"))
     split = result("train_test_split", extract)
-    assert_same_rows(split.drop_columns("split"), examples.select(["transaction_id", "fraud_label"]))
+    labels = examples.select(["transaction_id", "fraud_label"])
+    assert_same_rows(split.drop_columns("split"), labels)
     rows = split.to_pandas().merge(silver)
     assert set(rows.split) == {"train", "test"}
     assert_a_fifth(rows.split == "test", rows.fraud_label, rows.txn_date.astype(str).str[:7])

@@ -48,7 +48,7 @@ def test_join_dates_are_month_first_only_if_nothing_else_fits(spark):
 def test_clock_arithmetic_ignores_the_session_time_zone(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30)
     moments = [skipped_in_new_york, datetime(1969, 12, 31, 23, 59, 59, 1), datetime(9999, 12, 31)]
-    seconds = {moment: (moment - datetime(1970, 1, 1)) // timedelta(seconds=1) for moment in moments}
+    seconds = {at: (at - datetime(1970, 1, 1)) // timedelta(seconds=1) for at in moments}
     assert_gives(spark, dates.epoch_second("x"), seconds)
     there_and_back = dates.from_epoch_microsecond(dates.epoch_microsecond("x"))
     assert_gives(spark, there_and_back, dict(zip(moments, moments)))

@@ -11,8 +11,8 @@ import pytest
 from tallyguard.queries.catalog import plain_sql
 from tallyguard.queries.drills import interrupt
 from tallyguard.queries.ingest import schema_drift
+from tallyguard.sources.archive import restore_files
 from tallyguard.sources.feeds import ACCOUNTS, BANK_DETAILS
-from tallyguard.sources.landing import restore_files
 from tallyguard.streaming.ingest import add_columns, ingest_job, ingest_sources, loaded_files
 from tests.extracts import as_table, write_extract
 from tests.support import assert_same_rows, from_arrow, run_sql, settings
@@ -90,7 +90,8 @@ def test_added_columns_are_remembered_and_waiting_files_load_once(lake, tmp_path
     drop_file(lake, "b.csv", "tier,client_id\nbasic,K2")
     assert add_columns(lake, BANK_DETAILS, ["tier"]).count() == 1
     ingest_sources(lake, [BANK_DETAILS])
-    assert bronze(lake, "client_id", "tier", "rescued") == [("K1", "gold", None), ("K2", "basic", None)]
+    expected = [("K1", "gold", None), ("K2", "basic", None)]
+    assert bronze(lake, "client_id", "tier", "rescued") == expected
 
     line = (1, "bank_details", "c.csv", LANDED, ",".join(BANK_DETAILS.columns), "")
     extract = write_extract(tmp_path / "extract", landing_lines=[line])
@@ -122,7 +123,8 @@ def test_a_large_archived_file_is_restored_in_parts_and_loads_as_one(lake):
 def test_history_lists_every_file_with_its_rows(result, extracts, extract):
     history = result("ingest_history", extract)
     expected = f"""
-        SELECT l.src, l.file_name, count(fits) AS rows_added, count(*) FILTER (NOT fits) AS rescued_rows
+        SELECT l.src, l.file_name,
+            count(fits) AS rows_added, count(*) FILTER (NOT fits) AS rescued_rows
         FROM landing_lines l LEFT JOIN ({plain_sql("landed_records")}) USING (line_id)
         WHERE l.src <> 'Transactions' GROUP BY ALL"""
     counts = history.drop_columns(["version", "total_rows"])

@@ -13,8 +13,8 @@ from tallyguard.plans.silver import AS_DELIVERED, merge_into_silver, rebuild_sil
 from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import all_queries, plain_sql
 from tallyguard.queries.drills import with_broken_cleaning
-from tallyguard.queries.ingest import deliver_files
 from tallyguard.queries.layers import gold_preview, silver_clients
+from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import BANK_DETAILS, CUSTOMERS, SOURCES, TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
 from tests.extracts import write_extract
@@ -58,7 +58,8 @@ def test_a_failed_job_leaves_no_gold_and_is_resumed_by_running_it_again(spark, e
 
 
 def test_the_resume_drill_reports_each_stage(result, extracts, grown):
-    sizes = f"SELECT sum(rows_read)::INT, sum(rows_written)::INT FROM ({plain_sql('silver_refresh')})"
+    report = plain_sql("silver_refresh")
+    sizes = f"SELECT sum(rows_read)::INT, sum(rows_written)::INT FROM ({report})"
     backlog, _ = run_sql(extracts["odd"], sizes).to_pylist()[0].values()
     bronze, silver = run_sql(grown, sizes).to_pylist()[0].values()
     assert [tuple(row.values()) for row in result("medallion_resume", "odd").to_pylist()] == [
@@ -99,7 +100,8 @@ def test_a_merge_keeps_columns_that_only_some_batches_have(lake):
 
 def test_silver_cleans_column_names_and_keeps_new_columns(spark, tmp_path):
     raw = clients(spark, "K1", 1, **{"Service-Tier": ["gold"]})
-    raw.withColumnRenamed("client_id", "Client ID").write.parquet(f"{tmp_path}/raw_bank_details.parquet")
+    raw = raw.withColumnRenamed("client_id", "Client ID")
+    raw.write.parquet(f"{tmp_path}/raw_bank_details.parquet")
     stored = silver_clients(spark, str(tmp_path))
     assert stored.select("client_id", "service_tier").collect() == [("K1", "gold")]
 

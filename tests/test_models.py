@@ -5,11 +5,13 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from tallyguard.cli import main
 from tallyguard.ml.examples import FEATURES
 from tallyguard.ml.model import FraudModel
 from tallyguard.queries import models
 from tallyguard.queries.catalog import plain_sql
 from tallyguard.signals.combined import SIGNAL_NAMES
+from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
 from tests.extracts import odd_tables, write_extract
 from tests.support import frame, run_sql
 
@@ -58,7 +60,8 @@ def test_coefficients_reach_the_least_log_loss(result, extracts, extract):
     examples = table(extracts[extract], "model_features")
     terms = result("fraud_model_coefficients", extract).to_pandas()
     assert list(terms.term) == ["intercept", *FEATURES]
-    assert set(zip(terms.example_rows, terms.fraud_rows)) == {(len(examples), sum(examples.fraud_label))}
+    assert set(terms.example_rows) == {len(examples)}
+    assert set(terms.fraud_rows) == {sum(examples.fraud_label)}
     assert_nearly_best(examples, chances(examples, terms.coefficient))
 
 
@@ -118,7 +121,7 @@ def early_model(request, extracts, tmp_path_factory):
     """An extract's name, and a function that scores rows with what was known before March."""
     known = {
         name: run_sql(extracts[request.param], f"FROM {name} WHERE {arrival} < '2024-03-01'")
-        for name, arrival in {"raw_transactions": "landed_at", "fraud_labels": "labelled_at"}.items()
+        for name, arrival in [("raw_transactions", "landed_at"), ("fraud_labels", "labelled_at")]
     }
     rows = {name: [tuple(row.values()) for row in known[name].to_pylist()] for name in known}
     early = write_extract(tmp_path_factory.mktemp("early"), **rows)
@@ -126,7 +129,7 @@ def early_model(request, extracts, tmp_path_factory):
     weights = exact_fit(table(early, "model_features"))
 
     def score(transactions):
-        scored = transactions.merge(profiles).sort_values(["transaction_id", "account_id", "amount"])
+        scored = transactions.merge(profiles).sort_values(list(AMOUNT_EVENT))
         threshold = scored.avg_txn_amount + 2 * scored.stddev_txn_amount
         scored["is_high_value"] = scored.amount > threshold + 1e-9
         return scored.assign(probability=chances(scored, weights))
@@ -148,7 +151,7 @@ def test_later_transactions_are_scored_with_earlier_knowledge(result, extracts,
 
 def test_arriving_transactions_are_scored_once_each(result, extracts, early_model):
     extract, score = early_model
-    key = ["transaction_id", "account_id", "amount"]
+    key = list(AMOUNT_EVENT)
     deliveries = table(extracts[extract], "transaction_deliveries")
     events = deliveries[deliveries.landed_at >= "2024-03-01"][key].dropna().drop_duplicates()
     rows = result("stream_fraud_scoring", extract).to_pandas().sort_values(key)
@@ -198,3 +201,15 @@ def test_a_stored_model_copes_with_separable_and_constant_features(lake):
 def test_the_feature_vector_keeps_the_order_of_the_features(spark, extracts):
     for row in models.model_features(spark, extracts["odd"], as_vector=True).collect():
         assert list(row.features.toArray()) == [row[name] for name in FEATURES]
+
+
+def test_a_lakehouse_is_built_trained_on_and_queried_from_the_command_line(lake, extracts):
+    labels, counts = f"{extracts['odd']}/fraud_labels.parquet", f"{lake.root}/counts"
+    statement = """
+        SELECT count(*), count_if(probability + fraud_label IS NOT NULL)
+        FROM fraud_scores s JOIN gold_transactions g ON s.transaction_id <=> g.transaction_id"""
+    main(["run", lake.root, "--backlog", extracts["odd"]])
+    main(["train", lake.root, labels])
+    main(["sql", lake.root, statement, "--output", counts])
+    sizes = [len(table(extracts["odd"], name)) for name in ("gold_transactions", "model_features")]
+    assert list(lake.spark.read.parquet(counts).first()) == sizes

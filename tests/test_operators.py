@@ -32,9 +32,9 @@ def statistics_of(spark, groups):
 
 def test_an_amount_exactly_on_the_threshold_is_not_above_it(spark):
     """The amounts m - d, m, m + d have the threshold m + 2d, which doubles often just miss."""
-    random, unit = Random(2), Fraction(1, 10_000)
+    random, cent, unit = Random(2), Fraction(1, 100), Fraction(1, 10_000)
     cases = [
-        (Fraction(random.randrange(-(10**size), 10**size), 100), Fraction(random.randrange(999), 100))
+        (random.randrange(-(10**size), 10**size) * cent, random.randrange(999) * cent)
         for size in random.choices(range(1, 12), k=600)
     ]
     found = statistics_of(spark, [[mean - step, mean, mean + step] for mean, step in cases])
@@ -85,7 +85,7 @@ def near_block_ends(random, count):
 def test_trailing_sums_reach_across_blocks(spark):
     seconds = sorted(set(near_block_ends(Random(4), 300)))
     ticks = frame(spark, key=["k"] * len(seconds), second=seconds, one=[1] * len(seconds))
-    measures = {"recent": sum_of_last("one", 60), "last": lambda by_time: F.lag("second").over(by_time)}
+    measures = {"recent": sum_of_last("one", 60), "last": F.lag("second").over}
     found = with_trailing(ticks, "key", 60, measures).orderBy("second").collect()
     assert [row.last for row in found] == [None, *seconds[:-1]]
     for row in found:
@@ -103,7 +103,8 @@ def test_recent_events_are_counted_across_blocks(spark):
     events = frame(spark, key=["k"] * len(happened), event_time=happened)
     recent = [(time, [at for at in happened if time - minute <= at < time]) for time in times]
     expected = [("k", time, len(seen), max(seen)) for time, seen in recent if len(seen) >= 3]
-    assert sorted(after_recent_events(rows, "time", events, "key", 60, 3).collect()) == sorted(expected)
+    found = after_recent_events(rows, "time", events, "key", reach=60, at_least=3)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

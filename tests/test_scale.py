@@ -11,7 +11,10 @@ from tallyguard.queries import layers, risk, signals
 from tallyguard.session import JOIN_SETTINGS, apply_defaults
 from tests.support import settings
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+}
 ROWS = 3_000_000
 
 

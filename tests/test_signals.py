@@ -72,7 +72,7 @@ def test_a_burst_across_two_clock_hours_counts_each_id_once(spark):
     assert frequency.bursts(rows).collect() == [("A1", start, start + timedelta(hours=1), 5)]
 
 
-def test_a_new_signal_joins_flags_and_scorecard_without_changing_the_others(spark, extracts, result):
+def test_a_new_signal_is_added_without_changing_the_others(spark, extracts, result):
     refunds = Signal("a_refund", lambda rows, _: rows.dropna().where("amount < 0"), "amount")
     extended = [*reversed(SIGNALS), refunds]
     cards = risk_scorecard(spark, extracts["odd"], extended).select("customer_id", "signals")

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is cut, and whenever they are stopped."""
 
 from datetime import date, datetime
+from inspect import signature
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -15,7 +16,7 @@ from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import all_queries, has_sql, plain_sql
 from tallyguard.sources.files import OwnFolder
 from tallyguard.sources.replay import Replay
-from tallyguard.streaming import live_tables, profile_alerts, risk_feed, window_alerts
+from tallyguard.streaming import live_tables, risk_feed, running_alerts, window_alerts
 from tallyguard.streaming.jobs import StreamJob
 from tests.extracts import as_table, write_extract
 from tests.support import assert_same_rows, from_arrow, run_sql
@@ -57,8 +58,10 @@ def test_a_crash_after_every_single_write_changes_nothing(spark, extracts, name)
                 except StreamingQueryException as failure:
                     assert "power cut" in str(failure)
 
+    query = all_queries()[name]
+    in_three_waves = {"waves": 3} if "waves" in signature(query).parameters else {}
     with patch.object(StreamJob, "catch_up", restart_until_done):
-        rows = all_queries()[name](spark, extracts["odd"], waves=3).toArrow()
+        rows = query(spark, extracts["odd"], **in_three_waves).toArrow()
     assert len(crashes) >= 2
     assert_same_rows(rows, run_sql(extracts["odd"], plain_sql(name)))
 
@@ -66,7 +69,7 @@ def test_a_crash_after_every_single_write_changes_nothing(spark, extracts, name)
 def test_batches_may_end_in_the_middle_of_a_landing(lake, extracts, tmp_path):
     deliveries = run_sql(extracts["odd"], "FROM raw_transactions ORDER BY landed_at")
     inbox = Inbox(lake.spark, tmp_path, "raw_transactions")
-    anomalies = profile_alerts.running_anomaly_job(lake, inbox.stream)
+    anomalies = running_alerts.running_anomaly_job(lake, inbox.stream)
     profiles = live_tables.profile_job(lake, inbox.stream)
     times = deliveries["landed_at"].to_pylist()
     busiest = times.index(max(times, key=times.count))
@@ -74,9 +77,10 @@ def test_batches_may_end_in_the_middle_of_a_landing(lake, extracts, tmp_path):
         inbox.send(deliveries[start:end])
         anomalies.catch_up()
         profiles.catch_up()
+    current = live_tables.current_profiles(profiles.output.read())
     found = {
         "stream_running_anomalies": anomalies.output.read(),
-        "account_amount_profile": live_tables.current_profiles(profiles.output.read()).drop("threshold"),
+        "account_amount_profile": current.drop("threshold"),
     }
     for name, rows in found.items():
         assert_same_rows(rows.toArrow(), run_sql(extracts["odd"], plain_sql(name)))
@@ -105,7 +109,7 @@ def test_the_feed_raises_each_kind_of_alert_once_and_takes_up_new_rules(lake, tm
     def refresh(*rules):
         history = bank.transactions(*risk_feed.JUDGED_COLUMNS, LABEL)
         published = from_arrow(lake.spark, as_table("fraud_rules", rules))
-        risk_feed.refresh_knowledge(lake, history, bank.account_details(), published)
+        risk_feed.RiskFeed(lake).refresh(history, bank.account_details(), published)
 
     def alerts():
         query.processAllAvailable()
@@ -122,12 +126,13 @@ def test_the_feed_raises_each_kind_of_alert_once_and_takes_up_new_rules(lake, tm
         raw_customers=[("C1", None, None, None, "low", None, february[0])],
     )
     bank = Bank(lake.spark, folder)
-    feed, log = (Inbox(lake.spark, tmp_path, name) for name in ("raw_transactions", "login_attempts"))
+    feed = Inbox(lake.spark, tmp_path, "raw_transactions")
+    log = Inbox(lake.spark, tmp_path, "login_attempts")
     odd_day = [payment("large", march, "900"), payment("abroad", march, "10", "Dalnia")]
     failures = [(attempt, "C1", march, "failed", None, march) for attempt in range(4)]
 
     refresh(rule(1, 500.0))
-    job = risk_feed.risk_feed_job(lake, feed.stream, log.stream)
+    job = risk_feed.RiskFeed(lake).job(feed.stream, log.stream)
     query = job.start(processingTime="0 seconds")
     try:
         feed.send(as_table("raw_transactions", odd_day[:1] * 2))
@@ -162,7 +167,8 @@ def test_the_feed_agrees_with_the_single_signals_on_an_extract(spark, extracts):
     days = run_sql(extracts["medium"], plain_sql("failed_login_days")).to_pandas()
     days = days[days.login_date >= date(2024, 3, 1)]
     alerted = feed[(feed.signal == "failed_logins") & (feed.event_date >= date(2024, 3, 1))]
-    assert set(zip(alerted.customer_id, alerted.event_date)) == set(zip(days.customer_id, days.login_date))
+    expected = set(zip(days.customer_id, days.login_date))
+    assert set(zip(alerted.customer_id, alerted.event_date)) == expected
 
 
 def test_the_feed_copes_with_awkward_rows_and_with_none(result):
