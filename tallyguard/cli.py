@@ -13,9 +13,9 @@ from tallyguard.plans.medallion import run_medallion
 from tallyguard.queries.catalog import all_queries
 from tallyguard.session import create_session
 from tallyguard.sources.extract import Extract
-from tallyguard.sources.feeds import SOURCES, source_named
+from tallyguard.sources.feeds import SOURCES, feed_named
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.streaming.ingest import CATCH_UP_FILES
+from tallyguard.streaming.ingest import CATCH_UP_FILES, ingest_sources
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files-per-batch", type=int, default=CATCH_UP_FILES)
     run.set_defaults(command=_run)
 
+    ingest = add_command("ingest", parents=[lakehouse], help="only load new files into bronze")
+    ingest.add_argument("feeds", nargs="+", help="landing folders; new ones get inferred columns")
+    ingest.add_argument("--files-per-batch", type=int, default=1)
+    ingest.set_defaults(command=_ingest)
+
     train = add_command("train", parents=[lakehouse], help="fit the classifier and score gold")
     train.add_argument("labels", help="a Parquet table of verdicts")
     train.add_argument("--fraction", type=float, default=1.0, help="the share of gold to fit on")
@@ -61,10 +66,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    sources = [source_named(name) for name in options.sources]
+    sources = [source for source in SOURCES if source.name in options.sources]
     run_medallion(_lakehouse(options), sources, options.files_per_batch)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    feeds = [feed_named(name) for name in options.feeds]
+    print(f"{ingest_sources(_lakehouse(options), feeds, options.files_per_batch)} rows added")
+
+
 def _train(options: argparse.Namespace) -> None:
     lake = _lakehouse(options)
     labels = lake.spark.read.parquet(options.labels)
@@ -83,8 +93,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+    queries = all_queries().items()
+    print("\n".join(f"{name:34}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries))
 
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
@@ -97,4 +107,4 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show()
+        rows.show(truncate=60)

@@ -33,6 +33,11 @@ def clean_header_name(name: Column) -> Column:
     return F.translate(F.lower(stripped), _NAME_SEPARATORS + _NAME_PUNCTUATION, _UNDERSCORES)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, even if a feed put dots or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_clean_names(rows: DataFrame) -> DataFrame:
     """Rename every column by `clean_name`, refusing names that become equal."""
     names = [clean_name(name) for name in rows.columns]

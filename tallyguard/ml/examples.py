@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tallyguard.functions.sampling import split_name
 from tallyguard.operators.ranking import hash_name, with_hash
 
+# The gold columns that the classifier learns from, in the order of its feature vector.
 FEATURES = ("amount", "txn_count", "avg_txn_amount", "stddev_txn_amount", "is_high_value")
 LABEL = "fraud_label"
 EXAMPLE_COLUMNS = ("transaction_id", *FEATURES, LABEL)
 
+# The default seed of all draws, the size of a sample, and the shares of a split.
 SEED = 42
 SAMPLE_FRACTION = 0.2
 SPLIT_SHARES = {"train": 0.8, "test": 0.2}

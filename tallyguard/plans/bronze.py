@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.csv import header_names, split_fields, unquote
-from tallyguard.functions.text import clean_header_name, is_blank
+from tallyguard.functions.text import clean_header_name, column_named, is_blank
 from tallyguard.operators.joins import lookup
 from tallyguard.sources.landing import lines_below_headers
 
 # What the load adds to the columns of a source.
 LOAD_COLUMNS = {"rescued": "string", "file_name": "string", "landed_at": "timestamp_ntz"}
 
+SUMMARY_COLUMNS = {
+    "column_name": "string",
+    **dict.fromkeys(("row_count", "rescued_rows", "filled_rows", "distinct_values"), "long"),
+}
+
 Schemas = Mapping[str, Sequence[str]]
 
 
@@ -46,28 +51,37 @@ def bronze_rows(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) ->
         .withColumn("fields", split_fields(F.col("line")))
     )
     fits = F.col("header_fits") & (F.size("fields") == F.col("width"))
-    quoted = records.select(
-        *[F.get("fields", F.col("places")[at] - 1).alias(name) for at, name in enumerate(columns)],
+    quoted = {f"field_{at}": F.get("fields", F.col("places")[at] - 1) for at in range(len(columns))}
+    values = [F.nullif(unquote(F.col(field)), F.lit("")) for field in quoted]
+    return records.withColumns(quoted).select(
+        *[value.alias(name) for value, name in zip(values, columns)],
         F.when(~fits, F.col("line")).alias("rescued"),
         "file_name",
         "landed_at",
     )
-    return quoted.withColumns({name: F.nullif(unquote(F.col(name)), F.lit("")) for name in columns})
+
+
+def infer_columns(headers: DataFrame) -> list[str]:
+    """The names in the files' ``headers`` that can be columns, in order of first appearance."""
+    names = headers.select("*", F.posexplode(header_names(F.col("header"))).alias("index", "name"))
+    first_uses = (
+        names.where(~F.col("name").isin("", *LOAD_COLUMNS))
+        .groupBy("name")
+        .agg(F.min(F.struct("landed_at", "file_name", "index")).alias("first_use"))
+    )
+    return [row.name for row in first_uses.orderBy("first_use", "name").collect()]
 
 
 def column_summary(bronze: DataFrame) -> DataFrame:
     """Per delivered column: the table's rows and rescued rows, its filled and distinct values."""
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count("rescued").alias("rescued_rows"),
-            F.count(name).alias("filled_rows"),
-            F.count_distinct(name).alias("distinct_values"),
-        )
-        for name in delivered_columns(bronze)
+    sizes = F.count("*"), F.count("rescued")
+    columns = {name: column_named(name) for name in delivered_columns(bronze)}
+    summaries = [
+        F.struct(F.lit(name), *sizes, F.count(column), F.count_distinct(column))
+        for name, column in columns.items()
     ]
-    return bronze.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    one_row = bronze.agg(F.array(*summaries).alias("summaries"))
+    return one_row.select(F.inline("summaries")).toDF(*SUMMARY_COLUMNS)
 
 
 def header_columns(archive: DataFrame) -> DataFrame:

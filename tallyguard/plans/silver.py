@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.functions.text import column_named
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.ranking import latest_per_key, with_hash
 from tallyguard.operators.unions import union_all, with_same_columns
@@ -25,13 +26,15 @@ AS_DELIVERED = "as_delivered"
 def cleaned(deliveries: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
     """The silver ``columns`` of every delivery, repeats included. Works on streams too."""
     cleaning = source.cleaning()
-    return deliveries.select(*[cleaning.get(name, F.col(name)).alias(name) for name in columns])
+    values = [cleaning.get(name, column_named(name)).alias(name) for name in columns]
+    return deliveries.select(*values)
 
 
 def precedence(source: Source, delivered: Sequence[str]) -> list[Column]:
     """What orders a key's deliveries: version date, time of landing, then the delivered text."""
     dated = [source.cleaning()[source.version_date].alias("dated")] if source.version_date else []
-    return [*dated, *[F.col(name) for name in ("landed_at", *delivered) if name != source.key]]
+    text = [column_named(name) for name in delivered if name != source.key]
+    return [*dated, F.col("landed_at"), *text]
 
 
 def deciding_columns(source: Source, columns: Sequence[str]) -> tuple[str, ...]:
@@ -52,7 +55,7 @@ def silver_rows(deliveries: DataFrame, source: Source, columns: Sequence[str]) -
 
 def storable(winners: DataFrame, source: Source) -> DataFrame:
     """Winning deliveries as rows of a stored silver table. Columns the feed gained are kept."""
-    gained = [name for name in delivered_columns(winners) if name not in source.columns]
+    gained = _gained_columns(winners, source)
     with_text = winners.withColumn(AS_DELIVERED, F.struct(*_changed_by_cleaning(source)))
     return cleaned(with_text, source, [*source.silver_columns, "landed_at", *gained, AS_DELIVERED])
 
@@ -63,7 +66,7 @@ def stored_precedence(stored: DataFrame, source: Source) -> Column:
     dated = [F.col(source.version_date).alias("dated")] if source.version_date else []
     text = [f"{AS_DELIVERED}.{name}" if name in changed else name for name in source.columns[1:]]
     known = (*source.silver_columns, "landed_at", AS_DELIVERED)
-    gained = [name for name in stored.columns if name not in known]
+    gained = [column_named(name) for name in stored.columns if name not in known]
     return F.struct(*dated, "landed_at", *text, *gained)
 
 
@@ -121,11 +124,14 @@ def silver_report(lake: Lakehouse, sources: Sequence[Source]) -> DataFrame:
 
 
 def _storable_winners(deliveries: DataFrame, source: Source) -> DataFrame:
-    gained = [name for name in delivered_columns(deliveries) if name not in source.columns]
-    order = precedence(source, [*source.columns, *gained])
+    order = precedence(source, [*source.columns, *_gained_columns(deliveries, source)])
     return storable(latest_per_key(deliveries, [source.key], order), source)
 
 
+def _gained_columns(deliveries: DataFrame, source: Source) -> list[str]:
+    return [name for name in delivered_columns(deliveries) if name not in source.columns]
+
+
 def _changed_by_cleaning(source: Source) -> list[str]:
     kept = set(source.silver_columns) - set(source.cleaning())
     return [name for name in source.columns if name not in kept]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyguard.operators.unions import union_all
 from tallyguard.plans import bronze
 from tallyguard.queries.bank import Bank
-from tallyguard.session import run_side_by_side
+from tallyguard.session import local_rows, run_side_by_side
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
-from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Source, source_named
+from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Feed, feed_named
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import scratch_folder
 from tallyguard.streaming import ingest
@@ -25,13 +25,13 @@ def bronze_ingest_transactions(
     Each line that is not blank becomes one row of text. A line that does not fit the source's
     schema is also kept whole in ``rescued``, so that a changing feed never stops the load.
     """
-    source = source_named(src)
+    source = feed_named(src)
     lake = _ingested(Bank(spark, data_dir), [source], files_per_batch)
     return lake.bronze(source).read().drop("landed_at")
 
 
 def bronze_ingest_all_sources(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
+    spark: SparkSession, data_dir: str, sources: Sequence[Feed] = SOURCES
 ) -> DataFrame:
     """Ingest all sources at once, each with its own table and checkpoint, and profile the result.
 
@@ -39,14 +39,27 @@ def bronze_ingest_all_sources(
     filled and distinct values. A column that a feed has stopped filling stands out here.
     """
     lake = _ingested(Bank(spark, data_dir), sources)
-    return union_all(
-        bronze.column_summary(lake.read_bronze(source)).select(F.lit(source.name).alias("src"), "*")
-        for source in sources
-    )
+    summaries = {feed.name: bronze.column_summary(lake.bronze(feed).read()) for feed in sources}
+    return union_all(rows.select(F.lit(src).alias("src"), "*") for src, rows in summaries.items())
+
+
+def bronze_ingest_inferred(
+    spark: SparkSession, data_dir: str, src: str = TRANSACTIONS.name
+) -> DataFrame:
+    """Ingest a feed whose columns nobody has declared, and profile the result column by column.
+
+    The schema is taken from the headers of the files that are there at the first run, and is kept
+    from then on. This is the way to get to know a new feed. Without files it has no columns.
+    """
+    bank, feed = Bank(spark, data_dir), Feed(src)
+    if bank.table(LANDING_ARCHIVE).where(F.col("src") == src).isEmpty():
+        return local_rows(spark, bronze.SUMMARY_COLUMNS, [])
+    lake = _ingested(bank, [feed], ingest.CATCH_UP_FILES)
+    return bronze.column_summary(lake.bronze(feed).read())
 
 
 def ingest_history(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
+    spark: SparkSession, data_dir: str, sources: Sequence[Feed] = SOURCES
 ) -> DataFrame:
     """Ingest all sources a file at a time, and list what each file added to its bronze table.
 
@@ -79,7 +92,7 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescued_fields(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
+    spark: SparkSession, data_dir: str, sources: Sequence[Feed] = SOURCES
 ) -> DataFrame:
     """The single values that the load has no column for, so that they can be recovered.
 
@@ -91,7 +104,7 @@ def rescued_fields(
 
 
 def schema_drift(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES, root: str | None = None
+    spark: SparkSession, data_dir: str, sources: Sequence[Feed] = SOURCES, root: str | None = None
 ) -> DataFrame:
     """The columns that each file adds, lacks or moves, against its source's remembered schema.
 
@@ -104,7 +117,7 @@ def schema_drift(
     return bronze.header_drift(Bank(spark, data_dir).table(LANDING_ARCHIVE), dict(remembered))
 
 
-def _ingested(extract: Extract, sources: Sequence[Source], files_per_batch: int = 1) -> Lakehouse:
+def _ingested(extract: Extract, sources: Sequence[Feed], files_per_batch: int = 1) -> Lakehouse:
     lake = Lakehouse(extract.spark, scratch_folder(extract.spark))
     deliver_files(lake, extract, sources)
     ingest.ingest_sources(lake, sources, files_per_batch)

@@ -25,6 +25,9 @@ JOIN_SETTINGS = {
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # These two let the batches and restarts of a stream reuse its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -91,7 +94,7 @@ def local_rows(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
 ) -> DataFrame:
     """A few rows, such as a report's, as literals: unlike a list, they need no Python workers."""
-    fields = ",".join(f"`{name}`:{kind}" for name, kind in columns.items())
-    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{fields}>") for row in rows]
-    table = F.array(*structs).cast(f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(table))
+    row_type = ",".join(f"c{at}:{kind}" for at, kind in enumerate(columns.values()))
+    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{row_type}>") for row in rows]
+    table = F.array(*structs).cast(f"array<struct<{row_type}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table)).toDF(*columns)

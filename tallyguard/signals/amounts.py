@@ -114,7 +114,7 @@ def clipped_profiles(transactions: DataFrame, passes: int = CLIPPING_PASSES) ->
 
 
 def amount_quantiles(
-    transactions: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 10_000
+    transactions: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 4000
 ) -> DataFrame:
     """Per account, amounts whose rank is within 1/``accuracy`` of each of the ``quantiles``."""
     estimates = F.percentile_approx("amount", list(quantiles.values()), accuracy)

@@ -10,7 +10,7 @@ from tallyguard.session import run_side_by_side
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.landing import delivery_folder
+from tallyguard.sources.landing import delivery_label
 
 LINES_PER_PART = 2_000_000
 
@@ -33,18 +33,20 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     no task writes a huge file alone. A record is one line, so line breaks in it become spaces.
     """
     file = ["file_name", "landed_at", "header"]
-    sizes = archive.groupBy(*file).agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))
-    headers = sizes.select(
-        *file,
+    files = archive.groupBy(*file).agg(
+        delivery_label().alias("label"), F.ceil(F.count("*") / lines_per_part).alias("parts")
+    )
+    headers = files.select(
+        "label",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("header").alias("line"),
     )
-    records = lookup(archive, sizes, file).select(
-        *file, F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line", "line_id"
+    records = lookup(archive, files, file).select(
+        "label", F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line", "line_id"
     )
     (
         records.unionByName(headers, allowMissingColumns=True)
-        .select(delivery_folder(F.col("part")).alias("delivery"), "line_id", "line")
+        .select(F.concat_ws("_", "part", "label").alias("delivery"), "line_id", "line")
         .repartition("delivery")
         .sortWithinPartitions("delivery", F.asc_nulls_first("line_id"))
         .select("delivery", F.regexp_replace("line", r"[\r\n]", " ").alias("line"))

@@ -14,12 +14,23 @@ from tallyguard.functions.text import category
 
 
 @dataclass(frozen=True, eq=False)
-class Source:
-    """A feed of CSV files.
+class Feed:
+    """CSV files that are loaded into one bronze table.
 
     Attributes:
         name: names the feed's landing folder and bronze table.
-        columns: the delivered text columns; the first is the key.
+        columns: the delivered text columns. If there are none, the first files' headers decide.
+    """
+
+    name: str
+    columns: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Source(Feed):
+    """A feed that is also cleaned into a silver table. Its first column is its key.
+
+    Attributes:
         raw_table: the name of the feed's table in an extract.
         silver_table: the name of the cleaned table.
         silver_columns: the columns of the cleaned table, before any that the feed gains later.
@@ -29,8 +40,6 @@ class Source:
         built_from: for a silver column with a new name, the last delivered column it depends on.
     """
 
-    name: str
-    columns: tuple[str, ...]
     raw_table: str
     silver_table: str
     silver_columns: tuple[str, ...]
@@ -132,9 +141,6 @@ TRANSACTIONS = Source(
 SOURCES = (ACCOUNTS, BANK_DETAILS, CUSTOMERS, TRANSACTIONS)
 
 
-def source_named(name: str) -> Source:
-    """The feed of `SOURCES` with that name."""
-    for source in SOURCES:
-        if source.name == name:
-            return source
-    raise ValueError(f"unknown source {name!r}; known: {[source.name for source in SOURCES]}")
+def feed_named(name: str) -> Feed:
+    """The one of `SOURCES` with that name, or else a feed whose columns are yet to be seen."""
+    return next((source for source in SOURCES if source.name == name), Feed(name))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators.unions import union_all
 from tallyguard.sources.extract import Extract
-from tallyguard.sources.feeds import SOURCES, Source
+from tallyguard.sources.feeds import SOURCES, Feed, Source
 from tallyguard.sources.tables import KeyedTable, Table
 
 
@@ -23,11 +23,11 @@ class Lakehouse:
     root: str
     backlog: Extract | None = None
 
-    def landing(self, source: Source) -> str:
+    def landing(self, source: Feed) -> str:
         """The folder in which the source's CSV files arrive."""
         return f"{self.root}/landing/{source.name}"
 
-    def bronze(self, source: Source) -> Table:
+    def bronze(self, source: Feed) -> Table:
         """Every line ingested from the source's landing folder, as text."""
         return Table(self.spark, f"{self.root}/bronze/{source.name}/data")
 
@@ -39,7 +39,7 @@ class Lakehouse:
         backlog = self.backlog.table(source.raw_table)
         return union_all([backlog, ingested.read()]) if ingested.exists() else backlog
 
-    def ingest_history(self, source: Source) -> Table:
+    def ingest_history(self, source: Feed) -> Table:
         """One row for each file written to the source's bronze table."""
         return Table(self.spark, f"{self.root}/bronze/{source.name}/history")
 

@@ -11,8 +11,8 @@ from tallyguard.functions.dates import epoch_microsecond, from_epoch_microsecond
 from tallyguard.operators.joins import lookup
 from tallyguard.sources.files import Folder
 
-# delivery=<microsecond of landing>_<hash of the header>_<part>_<encoded file name>
-_DELIVERY_FOLDER = r"/delivery=(-?\d+)_-?\d+_\d+_([^/]*)/[^/]+\z"
+# delivery=<part>_<microsecond of landing>_<hash of the header>_<encoded file name>
+_DELIVERY_FOLDER = r"/delivery=\d+_(-?\d+)_-?\d+_([^/]*)/[^/]+\z"
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -27,6 +27,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of `stream_lines` for all files that are in the folder now."""
+    Folder(spark, folder).create()
     return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
@@ -74,11 +75,10 @@ def lines_below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(lines, headers, ["file_path"], "inner", where=not_the_header)
 
 
-def delivery_folder(part: Column) -> Column:
-    """The subfolder for one ``part`` of an archived file, named after the file's columns."""
-    return F.concat_ws(
-        "_", epoch_microsecond("landed_at"), F.xxhash64("header"), part, _encode_name("file_name")
-    )
+def delivery_label() -> Column:
+    """What a ``delivery=`` folder records of a ``file_name``, ``landed_at`` and ``header``."""
+    recorded = epoch_microsecond("landed_at"), F.xxhash64("header"), _encode_name("file_name")
+    return F.concat_ws("_", *recorded)
 
 
 def _encode_name(column: str) -> Column:

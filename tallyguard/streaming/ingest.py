@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
-from tallyguard.plans.bronze import LOAD_COLUMNS, bronze_rows, delivered_columns
+from tallyguard.plans.bronze import LOAD_COLUMNS, bronze_rows, delivered_columns, infer_columns
 from tallyguard.session import local_rows, run_side_by_side
 from tallyguard.sources import landing
-from tallyguard.sources.feeds import Source
+from tallyguard.sources.feeds import Feed
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize, scratch_scope
 from tallyguard.streaming.jobs import StreamJob
@@ -29,19 +29,20 @@ _HISTORY = {
 }
 
 
-def remembered_columns(lake: Lakehouse, source: Source) -> list[str]:
+def remembered_columns(lake: Lakehouse, source: Feed) -> list[str]:
     """The schema under which the source is loaded: that of its bronze table.
 
     The first call creates the table, empty. From then on only `add_columns` changes the schema.
     """
     bronze = lake.bronze(source)
     if not bronze.exists():
-        columns = {**dict.fromkeys(source.columns, "string"), **LOAD_COLUMNS}
+        names = source.columns or _columns_in_headers(lake, source)
+        columns = {**dict.fromkeys(names, "string"), **LOAD_COLUMNS}
         bronze.append(local_rows(lake.spark, columns, []))
     return delivered_columns(bronze.read())
 
 
-def ingest_job(lake: Lakehouse, source: Source, files_per_batch: int = 1) -> StreamJob:
+def ingest_job(lake: Lakehouse, source: Feed, files_per_batch: int = 1) -> StreamJob:
     """Append new files to the source's bronze table, and a row per file to its history."""
     columns = remembered_columns(lake, source)
     bronze, history = lake.bronze(source), lake.ingest_history(source)
@@ -56,13 +57,13 @@ def ingest_job(lake: Lakehouse, source: Source, files_per_batch: int = 1) -> Str
     return StreamJob(lines, bronze, write_batch)
 
 
-def ingest_sources(lake: Lakehouse, sources: Sequence[Source], files_per_batch: int = 1) -> int:
+def ingest_sources(lake: Lakehouse, sources: Sequence[Feed], files_per_batch: int = 1) -> int:
     """Load the new files of all ``sources`` at once and return the number of rows added.
 
     Waits for every source, and fails if one of them failed.
     """
 
-    def ingest(source: Source) -> int:
+    def ingest(source: Feed) -> int:
         before = _rows_loaded(lake, source)
         ingest_job(lake, source, files_per_batch).catch_up()
         return _rows_loaded(lake, source) - before
@@ -70,7 +71,7 @@ def ingest_sources(lake: Lakehouse, sources: Sequence[Source], files_per_batch:
     return sum(run_side_by_side(lake.spark, ingest, sources))
 
 
-def add_columns(lake: Lakehouse, source: Source, names: Sequence[str]) -> DataFrame:
+def add_columns(lake: Lakehouse, source: Feed, names: Sequence[str]) -> DataFrame:
     """Widen the source's schema and overwrite its bronze table from the files loaded so far.
 
     Values that were rescued for want of a column get one. The files must still be in the landing
@@ -87,7 +88,7 @@ def add_columns(lake: Lakehouse, source: Source, names: Sequence[str]) -> DataFr
         return lake.bronze(source).overwrite(bronze_rows(lines, headers, columns))
 
 
-def loaded_files(lake: Lakehouse, sources: Sequence[Source]) -> DataFrame:
+def loaded_files(lake: Lakehouse, sources: Sequence[Feed]) -> DataFrame:
     """The ingest history by source and file name, numbered in order of loading from 0."""
     entries = union_all(
         _history(lake, source).withColumn("src", F.lit(source.name)) for source in sources
@@ -110,12 +111,20 @@ def loaded_files(lake: Lakehouse, sources: Sequence[Source]) -> DataFrame:
     )
 
 
-def _history(lake: Lakehouse, source: Source) -> DataFrame:
+def _columns_in_headers(lake: Lakehouse, source: Feed) -> list[str]:
+    lines = landing.numbered(landing.read_lines(lake.spark, lake.landing(source)))
+    names = infer_columns(landing.file_headers(lines))
+    if not names:
+        raise FileNotFoundError(f"no file in {lake.landing(source)} names the feed's columns")
+    return names
+
+
+def _history(lake: Lakehouse, source: Feed) -> DataFrame:
     table = lake.ingest_history(source)
     return table.read() if table.exists() else local_rows(lake.spark, _HISTORY, [])
 
 
-def _rows_loaded(lake: Lakehouse, source: Source) -> int:
+def _rows_loaded(lake: Lakehouse, source: Feed) -> int:
     table = lake.ingest_history(source)
     return (table.read().agg(F.sum("rows_added")).first()[0] or 0) if table.exists() else 0
 

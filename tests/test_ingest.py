@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
+from tallyguard.cli import main
 from tallyguard.queries.catalog import plain_sql
 from tallyguard.queries.drills import interrupt
 from tallyguard.queries.ingest import schema_drift
 from tallyguard.sources.archive import restore_files
-from tallyguard.sources.feeds import ACCOUNTS, BANK_DETAILS
+from tallyguard.sources.feeds import ACCOUNTS, BANK_DETAILS, feed_named
 from tallyguard.streaming.ingest import add_columns, ingest_job, ingest_sources, loaded_files
 from tests.extracts import as_table, write_extract
 from tests.support import assert_same_rows, from_arrow, run_sql, settings
@@ -99,6 +100,21 @@ def test_added_columns_are_remembered_and_waiting_files_load_once(lake, tmp_path
     assert drift.collect() == [("bank_details", "c.csv", "tier", "missing")]
 
 
+def test_an_undeclared_feed_keeps_the_columns_of_its_first_files(lake):
+    cards = feed_named("cards")
+    with pytest.raises(FileNotFoundError):
+        ingest_sources(lake, [cards])
+    drop_file(lake, "a.csv", "Card No.,Line\n1,a", source=cards)
+    drop_file(lake, "b.csv", "`Limit`,Card No.\n500,2", source=cards)
+    main(["ingest", lake.root, "cards"])
+    drop_file(lake, "c.csv", "Card No.,Colour\n3,red", source=cards)
+    main(["ingest", lake.root, "cards"])
+    stored = lake.bronze(cards).read().drop("file_name", "landed_at")
+    assert stored.columns == ["card_no.", "line", "`limit`", "rescued"]
+    expected = [("1", "a", None, None), ("2", None, "500", None), ("3", None, None, "3,red")]
+    assert sorted(stored.collect()) == expected
+
+
 def test_columns_are_not_added_at_the_price_of_rows_whose_file_is_gone(lake):
     file = drop_file(lake, "a.csv", "client_id\nK1")
     ingest_sources(lake, [BANK_DETAILS])
