@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FEW_ROWS = 10_000
+
 
 def lookup(
     rows: DataFrame,
@@ -35,3 +37,8 @@ def lookup(
     routed_table = table.withColumn("_table_route", route).withColumnsRenamed(renamed)
     joined = rows.withColumn("_route", route).join(routed_table, conditions, how)
     return joined.drop("_route", "_table_route", *renamed.values())
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it has `FEW_ROWS` at most; else leave it to Spark."""
+    return F.broadcast(table) if len(table.select().take(FEW_ROWS + 1)) <= FEW_ROWS else table

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.csv import header_names, split_fields, unquote
 from tallyguard.functions.text import clean_header_name, column_named, is_blank
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import broadcast_if_few, lookup
 from tallyguard.sources.landing import lines_below_headers
+from tallyguard.sources.scratch import materialize
 
 # What the load adds to the columns of a source.
 LOAD_COLUMNS = {"rescued": "string", "file_name": "string", "landed_at": "timestamp_ntz"}
@@ -109,8 +110,9 @@ def unplaced_fields(archive: DataFrame, schemas: Schemas) -> DataFrame:
         taken = F.array_position("names", name) <= index
         return F.when(unknown, "unknown_column").when(taken, "repeated_column")
 
+    distinct_headers = broadcast_if_few(materialize(archive.select("src", "header").distinct()))
     headers = (
-        _with_schema(archive.select("src", "header").distinct(), schemas)
+        _with_schema(distinct_headers, schemas)
         .withColumn("names", header_names(F.col("header")))
         .select("src", "header", "names", F.transform("names", fault).alias("faults"))
     )

@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyguard.ml.examples import EXAMPLE_COLUMNS, LABEL, labelled_examples, with_verdict
-from tallyguard.operators.joins import lookup
 from tallyguard.operators.ranking import hash_name
 from tallyguard.plans import gold
 from tallyguard.plans.silver import silver_rows
-from tallyguard.session import tune
-from tallyguard.signals.combined import SIGNAL_INPUTS
-from tallyguard.sources.extract import LABELS, Extract
+from tallyguard.session import run_side_by_side, tune
+from tallyguard.signals.combined import SIGNAL_INPUTS, Activity
+from tallyguard.sources.extract import LABELS, LOGINS, Extract
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize, scratch_folder
@@ -55,13 +54,11 @@ class Bank(Extract):
         accounts = self.silver(ACCOUNTS, "customer_id")
         return gold.with_owners(accounts, self.silver(CUSTOMERS, *columns))
 
-    def customer_transactions(self, *columns: str) -> DataFrame:
-        """`transactions` with the ``customer_id`` of their account."""
-        return lookup(self.transactions(*columns), self.owners(), ["account_id"])
-
-    def signal_inputs(self, *columns: str) -> DataFrame:
-        """The `customer_transactions` that the signals read, stored because each scans them."""
-        return materialize(self.customer_transactions(*SIGNAL_INPUTS, *columns))
+    def activity(self, *columns: str) -> Activity:
+        """What the signals read, with further ``columns`` of the `transactions`."""
+        inputs = [self.owners(), self.transactions(*SIGNAL_INPUTS, *columns)]
+        owners, transactions = run_side_by_side(self.spark, materialize, inputs)
+        return Activity(transactions, owners, self.table(LOGINS))
 
     def account_details(self) -> DataFrame:
         """The account and customer columns of gold, per account."""

@@ -22,8 +22,8 @@ from tallyguard.ml.jobs import store_scores, train_for_streams, train_on_gold
 from tallyguard.ml.model import FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries.bank import CUTOFF, Bank
-from tallyguard.signals.combined import SIGNAL_NAMES, with_signals
-from tallyguard.sources.extract import LABELS, LOGINS
+from tallyguard.signals.combined import FLAGS, flagged_transactions
+from tallyguard.sources.extract import LABELS
 from tallyguard.sources.scratch import materialize
 
 _SAMPLE_ITERATIONS = 50
@@ -73,11 +73,9 @@ def fraud_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_model_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """`fraud_model_evaluate` with the four fraud signals as further features."""
-    bank = Bank(spark, data_dir)
-    transactions = bank.signal_inputs(LABEL)
-    flagged = with_signals(transactions, bank.table(LOGINS))
-    profiled = with_profile(flagged, account_profiles(transactions))
-    return _evaluated(labelled_examples(profiled), [*FEATURES, *SIGNAL_NAMES])
+    activity = Bank(spark, data_dir).activity(LABEL)
+    profiled = with_profile(flagged_transactions(activity), account_profiles(activity.transactions))
+    return _evaluated(labelled_examples(profiled), [*FEATURES, *FLAGS])
 
 
 def fraud_model_sample_predictions(

@@ -9,7 +9,7 @@ from tallyguard.plans.gold import account_moments
 from tallyguard.queries.bank import Bank
 from tallyguard.signals import backtests, combined
 from tallyguard.signals.rules import enabled_rule_hits
-from tallyguard.sources.extract import LOGINS, RULES
+from tallyguard.sources.extract import RULES
 from tallyguard.sources.feeds import CUSTOMERS
 from tallyguard.sources.scratch import materialize
 
@@ -20,14 +20,13 @@ def transaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     It is flagged if its amount is high for the customer, if its day is a spike or had too many
     failed logins, and if its country is rare for them. Without a customer, nothing is flagged.
     """
-    bank = Bank(spark, data_dir)
-    flagged = combined.with_signals(bank.signal_inputs(), bank.table(LOGINS))
+    flagged = combined.flagged_transactions(Bank(spark, data_dir).activity())
     shown = ("transaction_id", "customer_id", "txn_date", "amount")
-    return flagged.select(*shown, *combined.SIGNAL_NAMES, "signal_count")
+    return flagged.select(*shown, *combined.FLAGS, "signal_count")
 
 
 def risk_scorecard(
-    spark: SparkSession, data_dir: str, signals: Sequence[combined.Signal] = combined.SIGNALS
+    spark: SparkSession, data_dir: str, signals: combined.Signals = combined.SIGNALS
 ) -> DataFrame:
     """One row per customer who set off any of the ``signals``: which ones, and how often.
 
@@ -35,7 +34,7 @@ def risk_scorecard(
     """
     bank = Bank(spark, data_dir)
     customers = bank.silver(CUSTOMERS, "risk_category")
-    return combined.scorecard(bank.signal_inputs(), bank.table(LOGINS), customers, signals)
+    return combined.scorecard(bank.activity(), customers, signals)
 
 
 def review_queue(
@@ -79,8 +78,7 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     ``fraud_rate`` is taken over the combination's judged transactions, ``fraud_share`` over all
     frauds.
     """
-    bank = Bank(spark, data_dir)
-    flagged = combined.with_signals(bank.signal_inputs(LABEL), bank.table(LOGINS))
+    flagged = combined.flagged_transactions(Bank(spark, data_dir).activity(LABEL))
     return backtests.signal_results(flagged)
 
 

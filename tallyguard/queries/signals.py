@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.queries.bank import Bank
 from tallyguard.signals import amounts, countries, frequency, logins, rings
+from tallyguard.signals.customers import with_customer
 from tallyguard.sources.extract import LOGINS
 from tallyguard.sources.feeds import CUSTOMERS
 from tallyguard.sources.scratch import materialize
@@ -18,10 +19,8 @@ def customer_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``z_score`` is the distance from that mean in deviations. The transaction counts in its own
     baseline, so a customer needs six amounts before one can stand out.
     """
-    owned = materialize(Bank(spark, data_dir).customer_transactions("amount"))
-    return amounts.high_for_customer(
-        owned.select("transaction_id", "customer_id", "account_id", "amount")
-    )
+    bank = Bank(spark, data_dir)
+    return amounts.high_for_customer(materialize(bank.transactions("amount")), bank.owners())
 
 
 def high_amounts_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ def frequency_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     The day's count must be over two deviations above the mean of at least five earlier days. Days
     without a transaction do not count as zero.
     """
-    return frequency.spike_days(Bank(spark, data_dir).customer_transactions("txn_date"))
+    bank = Bank(spark, data_dir)
+    return frequency.spike_days(bank.transactions("txn_date"), bank.owners())
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def unusual_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A country is rare if it has under 5% of the transactions of a customer who has twenty or more.
     """
-    return countries.rare_countries(Bank(spark, data_dir).customer_transactions("country"))
+    bank = Bank(spark, data_dir)
+    return countries.rare_countries(bank.transactions("country"), bank.owners())
 
 
 def rapid_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def rapid_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All of the customer's accounts count. Transactions of the same second are ordered by id.
     """
-    owned = Bank(spark, data_dir).customer_transactions("txn_ts", "country")
-    return countries.quick_country_changes(owned)
+    bank = Bank(spark, data_dir)
+    return countries.quick_country_changes(bank.transactions("txn_ts", "country"), bank.owners())
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def transactions_after_failed_logins(spark: SparkSession, data_dir: str) -> Data
     The hour includes its first instant but not that of the transaction.
     """
     bank = Bank(spark, data_dir)
-    owned = bank.customer_transactions("txn_ts", "amount")
+    owned = with_customer(bank.transactions("txn_ts", "amount"), bank.owners())
     return logins.after_failures(
         owned.select("transaction_id", "customer_id", "txn_ts", "amount"),
         logins.failures(bank.table(LOGINS)),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.ml.examples import LABEL
 from tallyguard.ml.jobs import train_for_streams
-from tallyguard.operators.joins import lookup
 from tallyguard.plans.gold import PROFILE_COLUMNS, TRANSACTION_COLUMNS, account_profiles
 from tallyguard.plans.silver import AS_DELIVERED
 from tallyguard.queries.bank import CUTOFF, Bank
@@ -135,8 +134,7 @@ def stream_unusual_countries(
     bank = Bank(spark, data_dir)
     lake = bank.lakehouse()
     owners = lake.live("owners").overwrite(bank.owners())
-    history = lookup(bank.before(cutoff).transactions("country"), owners, ["account_id"])
-    profile_alerts.country_profile(lake).store(history)
+    profile_alerts.country_profile(lake).store(bank.before(cutoff).transactions("country"), owners)
     feed = Replay(bank.since(cutoff), _DELIVERIES, profile_alerts.COUNTRY_EVENT)
     return profile_alerts.unusual_country_job(lake, feed.stream, owners).backfill(feed, waves=waves)
 

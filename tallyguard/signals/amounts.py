@@ -16,6 +16,7 @@ from tallyguard.operators.moments import (
 )
 from tallyguard.operators.ranking import latest_per_key
 from tallyguard.operators.unions import union_all
+from tallyguard.signals.customers import amount_statistics
 from tallyguard.sources.scratch import materialize
 
 CLIPPING_PASSES = 5
@@ -25,19 +26,14 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _SUSPECT_DEVIATIONS = 0.9
 
 
-def amount_statistics(transactions: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: the moments of its amounts, their ``mean``, ``stddev`` and ``threshold``."""
-    return with_statistics(transactions.groupBy(key).agg(*aggregate_moments(F.col("amount"))))
-
-
-def high_for_customer(transactions: DataFrame) -> DataFrame:
+def high_for_customer(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """The transactions more than two deviations above their customer's mean over all accounts."""
-    usable = transactions.dropna(subset=["customer_id", "amount"])
-    usual = amount_statistics(usable, "customer_id").select(
-        "customer_id", "mean", "stddev", "threshold"
-    )
-    return lookup(usable, usual, ["customer_id"], "inner", where=exceeds("amount")).select(
-        *transactions.columns,
+    usual = lookup(owners, amount_statistics(transactions, owners), ["customer_id"], "inner")
+    return lookup(transactions, usual, ["account_id"], "inner", where=exceeds("amount")).select(
+        "transaction_id",
+        "customer_id",
+        "account_id",
+        "amount",
         F.col("mean").alias("avg_amount"),
         F.col("stddev").alias("stddev_amount"),
         F.try_divide(F.col("amount") - F.col("mean"), "stddev").alias("z_score"),
@@ -52,9 +48,8 @@ def high_among_others(transactions: DataFrame) -> DataFrame:
     """
     usable = transactions.dropna(subset=["account_id", "amount"])
     floor = F.col("mean") + _SUSPECT_DEVIATIONS * F.col("stddev")
-    accounts = amount_statistics(usable, "account_id").select(
-        "account_id", *MOMENTS, floor.alias("floor")
-    )
+    moments = usable.groupBy("account_id").agg(*aggregate_moments(F.col("amount")))
+    accounts = with_statistics(moments).select("account_id", *MOMENTS, floor.alias("floor"))
     suspects = lookup(usable, accounts, ["account_id"], "inner", where=exceeds("amount", "floor"))
     others = {name: F.col(name) - own for name, own in moments_of(F.col("amount")).items()}
     return (

@@ -14,7 +14,7 @@ from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds, with_statistics
 from tallyguard.operators.unions import union_all
 from tallyguard.session import local_rows
-from tallyguard.signals.combined import SIGNAL_NAMES
+from tallyguard.signals.combined import FLAGS
 from tallyguard.signals.rules import CATEGORY_CONDITIONS, matching_rules
 from tallyguard.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def rule_results(labelled_gold: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def signal_results(flagged: DataFrame, signals: Sequence[str] = SIGNAL_NAMES) -> DataFrame:
+def signal_results(flagged: DataFrame, signals: Sequence[str] = FLAGS) -> DataFrame:
     """For each combination of flags that occurs: its fraud rate and its share of all fraud."""
     combinations = flagged.groupBy(*signals).agg(*_row_counts())
     # The window holds one row per combination of flags.

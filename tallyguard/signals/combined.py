@@ -1,92 +1,73 @@
-"""The signals brought together: flags per transaction, a scorecard per customer, a review queue.
+"""The signals brought together: flags per transaction, a scorecard per customer, a review queue."""
 
-To add a signal, write a function that finds its hits and append a `Signal` to the list you pass.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import lookup
+from tallyguard.operators.moments import exceeds
 from tallyguard.operators.ranking import top_per_key
 from tallyguard.operators.unions import union_all
 from tallyguard.signals.amounts import high_for_customer
-from tallyguard.signals.countries import rare_countries
+from tallyguard.signals.countries import has_country, rare_countries, usual_countries
+from tallyguard.signals.customers import amount_statistics
 from tallyguard.signals.frequency import spike_days
 from tallyguard.signals.logins import failure_days
 
 QUEUE_LENGTH = 20
 
-# The silver columns that the signals read, besides the transaction's id and customer.
+# The silver columns that the signals read, besides the transaction's id and account.
 SIGNAL_INPUTS = ("txn_date", "amount", "country")
+FLAGS = ("high_amount", "frequency_spike", "unusual_country", "failed_logins")
 
 
-class Signal(NamedTuple):
-    """A sign of fraud.
-
-    Attributes:
-        name: names the flag column and the entry on the scorecard.
-        hits: from transactions and login attempts to one row per hit, with its ``customer_id``.
-        marks: a hit marks those of the customer's transactions that equal it in this column.
-    """
+class Activity(NamedTuple):
+    """What signals are found in. Every signal scans these anew, so they should be stored rows."""
 
-    name: str
-    hits: Callable[[DataFrame, DataFrame], DataFrame]
-    marks: str
+    transactions: DataFrame
+    owners: DataFrame
+    logins: DataFrame
 
 
-SIGNALS = (
-    Signal("high_amount", lambda transactions, _: high_for_customer(transactions), "amount"),
-    Signal("frequency_spike", lambda transactions, _: spike_days(transactions), "txn_date"),
-    Signal("unusual_country", lambda transactions, _: rare_countries(transactions), "country"),
-    Signal(
-        "failed_logins",
-        lambda _, logins: failure_days(logins).withColumnRenamed("login_date", "txn_date"),
-        "txn_date",
-    ),
-)
-SIGNAL_NAMES = tuple(signal.name for signal in SIGNALS)
+# A signal gives one row per hit, with its customer_id. A new entry needs no change to the others.
+Signals = Mapping[str, Callable[[Activity], DataFrame]]
+SIGNALS: Signals = {
+    "high_amount": lambda seen: high_for_customer(seen.transactions, seen.owners),
+    "frequency_spike": lambda seen: spike_days(seen.transactions, seen.owners),
+    "unusual_country": lambda seen: rare_countries(seen.transactions, seen.owners),
+    "failed_logins": lambda seen: failure_days(seen.logins),
+}
 
 
-def with_signals(
-    transactions: DataFrame, logins: DataFrame, signals: Sequence[Signal] = SIGNALS
-) -> DataFrame:
-    """Add a 0/1 flag for each signal and their sum, ``signal_count``.
+def flagged_transactions(activity: Activity) -> DataFrame:
+    """Every transaction with its ``customer_id``, the 0/1 `FLAGS` and their sum, ``signal_count``.
 
-    Every signal scans ``transactions``, so pass stored rows. Signals that mark by the same column
-    share one join.
+    All that the flags need is gathered in one row per account, so transactions are joined once.
     """
-    flagged = transactions
-    for column in dict.fromkeys(signal.marks for signal in signals):
-        key = ["customer_id", column]
-        alike = [signal for signal in signals if signal.marks == column]
-        hits = union_all(
-            signal.hits(transactions, logins).select(*key, F.lit(1).alias(signal.name))
-            for signal in alike
-        )
-        marks = hits.groupBy(*key).agg(*[F.max(signal.name).alias(signal.name) for signal in alike])
-        flagged = lookup(flagged, marks, key)
-    names = [signal.name for signal in signals]
-    return flagged.fillna(0, subset=names).select(
-        *transactions.columns, *names, sum(map(F.col, names), F.lit(0)).alias("signal_count")
+    per_account = lookup(activity.owners, _habits(activity), ["customer_id"], "inner")
+    conditions = {
+        "high_amount": exceeds("amount"),
+        "frequency_spike": F.array_contains("spike_days", F.col("txn_date")),
+        "unusual_country": has_country() & ~F.array_contains("usual_countries", F.col("country")),
+        "failed_logins": F.array_contains("failure_days", F.col("txn_date")),
+    }
+    flags = [F.when(conditions[name], 1).otherwise(0).alias(name) for name in FLAGS]
+    return (
+        lookup(activity.transactions, per_account, ["account_id"])
+        .select(*activity.transactions.columns, "customer_id", *flags)
+        .withColumn("signal_count", sum(map(F.col, FLAGS)))
     )
 
 
-def scorecard(
-    transactions: DataFrame,
-    logins: DataFrame,
-    customers: DataFrame,
-    signals: Sequence[Signal] = SIGNALS,
-) -> DataFrame:
+def scorecard(activity: Activity, customers: DataFrame, signals: Signals = SIGNALS) -> DataFrame:
     """One row per customer with a hit: which signals, how many hits, and the risk category."""
     hits = union_all(
-        signal.hits(transactions, logins).select("customer_id", F.lit(signal.name).alias("signal"))
-        for signal in signals
+        find_hits(activity).select("customer_id", F.lit(name).alias("signal"))
+        for name, find_hits in signals.items()
     )
-    names = sorted(signal.name for signal in signals)
-    hit = [F.when(F.bool_or(F.col("signal") == name), name) for name in names]
+    hit = [F.when(F.bool_or(F.col("signal") == name), name) for name in sorted(signals)]
     per_customer = hits.groupBy("customer_id").agg(
         F.count("*").alias("hit_count"), F.array_compact(F.array(*hit)).alias("names")
     )
@@ -104,3 +85,20 @@ def most_suspicious(flagged: DataFrame, per_day: int = QUEUE_LENGTH) -> DataFram
     suspects = flagged.where(F.col("txn_date").isNotNull() & (F.col("signal_count") > 0))
     order = [F.desc("signal_count"), F.desc("amount"), F.asc_nulls_last("transaction_id")]
     return top_per_key(suspects, ["txn_date"], order, per_day, "queue_rank")
+
+
+def _habits(activity: Activity) -> DataFrame:
+    """One row per customer with a transaction. Its lists of days hold each day once at most."""
+    transactions, owners, logins = activity
+
+    def listed(days: DataFrame, column: str, name: str) -> DataFrame:
+        return days.groupBy("customer_id").agg(F.collect_list(column).alias(name))
+
+    spikes = listed(spike_days(transactions, owners), "txn_date", "spike_days")
+    failures = listed(failure_days(logins), "login_date", "failure_days")
+    return (
+        amount_statistics(transactions, owners)
+        .join(usual_countries(transactions, owners), "customer_id", "left")
+        .join(spikes, "customer_id", "left")
+        .join(failures, "customer_id", "left")
+    )

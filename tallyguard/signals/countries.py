@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import HOUR
+from tallyguard.functions.once import computed_once
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.ordered import with_previous
+from tallyguard.signals.customers import with_customer
 
 MIN_CUSTOMER_COUNT = 20
 RARE_PERCENT = 5
@@ -14,15 +16,16 @@ RARE_PERCENT = 5
 _SKETCH_BITS = 14
 
 
-def located(transactions: DataFrame) -> DataFrame:
-    """The transactions that have both a customer and a country."""
-    return transactions.where(F.col("customer_id").isNotNull() & (F.col("country") != ""))
+def has_country() -> Column:
+    """True if the transaction's country is neither missing nor empty."""
+    return F.col("country") != ""
 
 
-def country_counts(transactions: DataFrame) -> DataFrame:
+def country_counts(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Per customer and country, the number of transactions as ``country_count``."""
-    by_country = located(transactions).groupBy("customer_id", "country")
-    return by_country.agg(F.count("*").alias("country_count"))
+    per_account = transactions.groupBy("account_id", "country").count().where(has_country())
+    by_country = with_customer(per_account, owners).groupBy("customer_id", "country")
+    return by_country.agg(F.sum("count").alias("country_count"))
 
 
 def customer_counts(counts: DataFrame) -> DataFrame:
@@ -30,23 +33,35 @@ def customer_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("customer_id").agg(F.sum("country_count").alias("customer_count"))
 
 
-def is_rare(min_count: int = MIN_CUSTOMER_COUNT, percent: int = RARE_PERCENT) -> Column:
-    """True if a customer with ``min_count`` transactions made under ``percent`` of them there."""
-    total = F.col("customer_count")
-    return (total >= min_count) & (F.zeroifnull("country_count") * 100 < total * percent)
+def is_rare() -> Column:
+    """True if a customer with enough transactions made under `RARE_PERCENT` of them there."""
+    small_share = F.zeroifnull("country_count") * 100 < F.col("customer_count") * RARE_PERCENT
+    return _enough_to_tell() & small_share
 
 
-def rare_countries(transactions: DataFrame) -> DataFrame:
+def rare_countries(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """The pairs of customer and country for which `is_rare` holds, with the country's ``share``."""
-    counts = country_counts(transactions)
-    rare = lookup(counts, customer_counts(counts), ["customer_id"], "inner", where=is_rare())
+    rare = _with_customer_count(country_counts(transactions, owners)).where(is_rare())
     return rare.withColumn("share", F.col("country_count") / F.col("customer_count"))
 
 
-def quick_country_changes(transactions: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+def usual_countries(transactions: DataFrame, owners: DataFrame) -> DataFrame:
+    """For customers with enough transactions to tell, the list of countries that are not rare.
+
+    Unlike the rare ones, these cannot be many: each takes at least `RARE_PERCENT` of the whole.
+    """
+    counts = _with_customer_count(country_counts(transactions, owners))
+    usual = F.collect_list(F.when(~is_rare(), F.col("country"))).alias("usual_countries")
+    return counts.where(_enough_to_tell()).groupBy("customer_id").agg(usual)
+
+
+def quick_country_changes(
+    transactions: DataFrame, owners: DataFrame, within_seconds: int = HOUR
+) -> DataFrame:
     """The transactions made in another country than the customer's previous one, and soon after."""
     order = ["txn_ts", "transaction_id"]
-    timed = located(transactions).dropna(subset="txn_ts").select("customer_id", *order, "country")
+    usable = transactions.withColumn("txn_ts", computed_once("txn_ts")).dropna(subset="txn_ts")
+    timed = with_customer(usable.where(has_country()), owners).drop("account_id")
     steps = with_previous(timed, "customer_id", order, ["country"]).select(
         "transaction_id",
         "customer_id",
@@ -86,3 +101,11 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
         )
         .dropna(subset="txn_count")
     )
+
+
+def _with_customer_count(counts: DataFrame) -> DataFrame:
+    return lookup(counts, customer_counts(counts), ["customer_id"], "inner")
+
+
+def _enough_to_tell() -> Column:
+    return F.col("customer_count") >= MIN_CUSTOMER_COUNT

@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from tallyguard.functions.dates import DAY, HOUR, epoch_second
 from tallyguard.functions.money import from_units, rest, units
 from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import exceeds, moments_of, moments_over, with_statistics
+from tallyguard.operators.moments import (
+    exceeds,
+    merge_moments,
+    moments_of,
+    moments_over,
+    with_statistics,
+)
 from tallyguard.operators.trailing import sum_of_last, with_trailing
+from tallyguard.signals.customers import with_customer
 
 MIN_PRIOR_DAYS = 5
 BURST_SIZE = 5
@@ -15,18 +22,27 @@ BURST_SECONDS = HOUR
 BURST_STEP_SECONDS = HOUR // 4
 
 
-def daily_counts(transactions: DataFrame) -> DataFrame:
-    """Per customer and active day, the number of transactions as ``day_count``."""
-    day = ["customer_id", "txn_date"]
-    return transactions.dropna(subset=day).groupBy(*day).agg(F.count("*").alias("day_count"))
+def daily_counts(transactions: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per customer and active day: its transactions as ``day_count``, and that number's moments."""
+    dated = with_customer(transactions.select("account_id", "txn_date").dropna(), owners)
+    days = dated.groupBy("customer_id", "txn_date").agg(F.count("*").alias("day_count"))
+    return days.withColumns(moments_of(F.col("day_count").cast("double")))
 
 
-def spike_days(transactions: DataFrame, min_prior_days: int = MIN_PRIOR_DAYS) -> DataFrame:
+def day_limits(transactions: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per customer with enough active days, the ``threshold`` above which a new day is a spike."""
+    history = daily_counts(transactions, owners).groupBy("customer_id").agg(*merge_moments())
+    long_enough = history.where(F.col("amount_count") >= MIN_PRIOR_DAYS)
+    return with_statistics(long_enough).select("customer_id", "threshold")
+
+
+def spike_days(
+    transactions: DataFrame, owners: DataFrame, min_prior_days: int = MIN_PRIOR_DAYS
+) -> DataFrame:
     """The days on which a customer's count is over two deviations above their earlier days'."""
     by_day = Window.partitionBy("customer_id").orderBy("txn_date")
     history = (
-        daily_counts(transactions)
-        .withColumns(moments_of(F.col("day_count").cast("double")))
+        daily_counts(transactions, owners)
         .withColumns(moments_over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
         # Most active days have one transaction, which cannot be above any mean.
         .where((F.col("amount_count") >= min_prior_days) & (F.col("day_count") > 1))

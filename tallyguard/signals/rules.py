@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.text import category
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import broadcast_if_few, lookup
 
 CATEGORY_CONDITIONS = ("txn_type", "account_type", "status", "risk_category")
 CONDITIONS = (*CATEGORY_CONDITIONS, "min_amount", "max_txn_count", "high_value_only")
@@ -33,7 +33,8 @@ def matching_rules(gold: DataFrame, rules: DataFrame) -> DataFrame:
         F.struct(*CONDITIONS).alias("_rule"),
     )
     searches = gold.withColumn("_heading", F.explode(F.array(*_headings())))
-    hits = lookup(searches, filed, ["_heading"], "inner", where=_meets(F.col("_rule")))
+    met = _meets(F.col("_rule"))
+    hits = lookup(searches, broadcast_if_few(filed), ["_heading"], "inner", where=met)
     return hits.drop("_heading", "_rule")
 
 

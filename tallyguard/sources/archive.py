@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import broadcast_if_few, lookup
 from tallyguard.session import run_side_by_side
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.landing import delivery_label
+from tallyguard.sources.scratch import materialize
 
 LINES_PER_PART = 2_000_000
 
@@ -33,15 +34,14 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     no task writes a huge file alone. A record is one line, so line breaks in it become spaces.
     """
     file = ["file_name", "landed_at", "header"]
-    files = archive.groupBy(*file).agg(
-        delivery_label().alias("label"), F.ceil(F.count("*") / lines_per_part).alias("parts")
-    )
+    parts = F.ceil(F.count("*") / lines_per_part).alias("parts")
+    files = materialize(archive.groupBy(*file).agg(delivery_label().alias("label"), parts))
     headers = files.select(
         "label",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("header").alias("line"),
     )
-    records = lookup(archive, files, file).select(
+    records = lookup(archive, broadcast_if_few(files), file).select(
         "label", F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line", "line_id"
     )
     (

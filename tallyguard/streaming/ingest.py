@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import broadcast_if_few, lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.bronze import LOAD_COLUMNS, bronze_rows, delivered_columns, infer_columns
 from tallyguard.session import local_rows, run_side_by_side
@@ -50,7 +50,7 @@ def ingest_job(lake: Lakehouse, source: Feed, files_per_batch: int = 1) -> Strea
     def write_batch(lines: DataFrame, batch: int) -> None:
         lines = landing.numbered(lines)
         headers = materialize(landing.file_headers(lines))
-        written = bronze.append(bronze_rows(lines, headers, columns), batch)
+        written = bronze.append(bronze_rows(lines, broadcast_if_few(headers), columns), batch)
         history.append(_history_entries(headers, written, batch), batch)
 
     lines = landing.stream_lines(lake.spark, lake.landing(source), files_per_batch)
@@ -85,7 +85,7 @@ def add_columns(lake: Lakehouse, source: Feed, names: Sequence[str]) -> DataFram
         gone = lookup(loaded, headers, _FILE, "left_anti").first()
         if gone:
             raise FileNotFoundError(f"{gone.file_name} is no longer in {lake.landing(source)}")
-        return lake.bronze(source).overwrite(bronze_rows(lines, headers, columns))
+        return lake.bronze(source).overwrite(bronze_rows(lines, broadcast_if_few(headers), columns))
 
 
 def loaded_files(lake: Lakehouse, sources: Sequence[Feed]) -> DataFrame:

@@ -16,7 +16,8 @@ from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds
 from tallyguard.plans.gold import with_profile
 from tallyguard.plans.silver import cleaned
-from tallyguard.signals.countries import country_counts, customer_counts, is_rare, located
+from tallyguard.signals.countries import country_counts, customer_counts, has_country, is_rare
+from tallyguard.signals.customers import with_customer
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.scratch import materialize
@@ -33,13 +34,15 @@ class CountryProfile(NamedTuple):
     counts: Table
     totals: Table
 
-    def store(self, transactions: DataFrame) -> None:
-        """Replace the profile by that of silver transactions with their ``customer_id``."""
-        self.totals.overwrite(customer_counts(self.counts.overwrite(country_counts(transactions))))
+    def store(self, transactions: DataFrame, owners: DataFrame) -> None:
+        """Replace the profile by that of silver ``transactions``."""
+        counts = self.counts.overwrite(country_counts(transactions, owners))
+        self.totals.overwrite(customer_counts(counts))
 
     def unusual(self, transactions: DataFrame) -> DataFrame:
         """The transactions whose country is rare or new for the customer, with both counts."""
-        known = lookup(located(transactions), self.totals.read(), ["customer_id"], "inner")
+        located = transactions.where(has_country())
+        known = lookup(located, self.totals.read(), ["customer_id"], "inner")
         counted = lookup(known, self.counts.read(), ["customer_id", "country"])
         return counted.where(is_rare()).fillna(0, subset="country_count")
 
@@ -71,7 +74,7 @@ def unusual_country_job(lake: Lakehouse, deliveries: DataFrame, owners: DataFram
         append_unseen(alerts, rare.distinct(), key, batch)
 
     events = cleaned(deliveries, TRANSACTIONS, COUNTRY_EVENT).dropna()
-    return StreamJob(lookup(events, owners, ["account_id"], "inner"), alerts, write_batch)
+    return StreamJob(with_customer(events, owners), alerts, write_batch)
 
 
 def scoring_job(lake: Lakehouse, deliveries: DataFrame) -> StreamJob:

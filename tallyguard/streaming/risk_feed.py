@@ -13,9 +13,9 @@ from tallyguard.operators.unions import union_all
 from tallyguard.plans.gold import TRANSACTION_COLUMNS, with_profile
 from tallyguard.plans.silver import cleaned
 from tallyguard.session import run_side_by_side
-from tallyguard.signals.amounts import amount_statistics
 from tallyguard.signals.countries import RARE_PERCENT
-from tallyguard.signals.frequency import MIN_PRIOR_DAYS, daily_counts
+from tallyguard.signals.customers import amount_statistics
+from tallyguard.signals.frequency import day_limits
 from tallyguard.signals.logins import MIN_FAILURES, is_failure
 from tallyguard.signals.rules import enabled_rule_hits
 from tallyguard.sources.feeds import TRANSACTIONS
@@ -51,16 +51,14 @@ class RiskFeed:
     def refresh(self, labelled: DataFrame, details: DataFrame, rules: DataFrame) -> None:
         """Learn from ``labelled`` silver transactions, and publish ``details`` and ``rules``."""
         spark = self._lake.spark
-        owners = self._accounts.overwrite(details).select("account_id", "customer_id")
-        judged = labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL)
+        owners = self._accounts.overwrite(details)
         with scratch_scope(spark):
-            history = materialize(lookup(judged, owners, ["account_id"]))
-            days = daily_counts(history).withColumn("amount", F.col("day_count").cast("double"))
+            history = materialize(labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL))
             steps = [
                 lambda: train_for_streams(self._lake, history),
-                lambda: self._amount_limits.overwrite(_customer_limits(history)),
-                lambda: self._day_limits.overwrite(_customer_limits(days, MIN_PRIOR_DAYS)),
-                lambda: self._countries.store(history),
+                lambda: self._amount_limits.overwrite(amount_statistics(history, owners)),
+                lambda: self._day_limits.overwrite(day_limits(history, owners)),
+                lambda: self._countries.store(history, owners),
                 lambda: self._rules.overwrite(rules),
             ]
             run_side_by_side(spark, lambda step: step(), steps)
@@ -125,11 +123,6 @@ class RiskFeed:
         )
 
 
-def _customer_limits(amounts: DataFrame, min_count: int = 2) -> DataFrame:
-    usual = amount_statistics(amounts.dropna(subset="customer_id"), "customer_id")
-    return usual.where(F.col("amount_count") >= min_count).select("customer_id", "threshold")
-
-
 def _occurrences(transactions: DataFrame, failures: DataFrame) -> DataFrame:
     """What counts towards a customer's day, by signal. Repeats and corrections share an ``id``."""
     kinds = {

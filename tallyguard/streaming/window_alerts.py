@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import HOUR, arrived_within, epoch_microsecond
 from tallyguard.functions.once import computed_once
-from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import cleaned
+from tallyguard.signals.customers import with_customer
 from tallyguard.signals.frequency import BURST_SECONDS, bursts
 from tallyguard.signals.logins import FAILURES_COUNT_FOR, MIN_FAILURES, after_failures, is_failure
 from tallyguard.sources.feeds import TRANSACTIONS
@@ -91,9 +91,7 @@ def takeover_job(
         found = after_failures(affected, failed.dropna().distinct())
         alerts.upsert(found.drop("last_failed_at").distinct(), batch)
 
-    transactions = lookup(
-        _timely_transactions(deliveries, lateness), owners.dropna(), ["account_id"], "inner"
-    )
+    transactions = with_customer(_timely_transactions(deliveries, lateness), owners)
     events = union_all(
         [
             transactions.select("customer_id", F.col("txn_ts").alias("time"), "transaction_id"),

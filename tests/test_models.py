@@ -10,7 +10,7 @@ from tallyguard.ml.examples import FEATURES
 from tallyguard.ml.model import FraudModel
 from tallyguard.queries import models
 from tallyguard.queries.catalog import plain_sql
-from tallyguard.signals.combined import SIGNAL_NAMES
+from tallyguard.signals.combined import FLAGS
 from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
 from tests.extracts import odd_tables, write_extract
 from tests.support import frame, run_sql
@@ -68,7 +68,7 @@ def test_coefficients_reach_the_least_log_loss(result, extracts, extract):
 @pytest.mark.parametrize("extract", EXTRACTS)
 @pytest.mark.parametrize(
     ("name", "features"),
-    [("fraud_model_evaluate", FEATURES), ("fraud_model_with_signals", FEATURES + SIGNAL_NAMES)],
+    [("fraud_model_evaluate", FEATURES), ("fraud_model_with_signals", FEATURES + FLAGS)],
 )
 def test_the_fit_is_on_train_and_the_area_on_test(result, extracts, extract, name, features):
     signals = table(extracts[extract], "transaction_signals").drop(columns="amount")

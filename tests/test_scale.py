@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs balanced on large and skewed data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def test_long_text_is_not_read_unless_it_is_wanted(spark, extracts):
     ],
 )
 def test_rules_and_time_ranges_are_matched_by_key(spark, extracts, query):
-    with settings(spark, NOTHING_IS_SMALL):
+    with settings(spark, NOTHING_IS_SMALL), patch("tallyguard.operators.joins.FEW_ROWS", 0):
         plan = plan_of(query(spark, extracts["small"]))
     assert not re.search("Cartesian|Broadcast|Python", plan)
 

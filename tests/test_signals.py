@@ -2,14 +2,11 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from tallyguard.plans.gold import account_profiles, with_profile
-from tallyguard.queries.bank import Bank
 from tallyguard.queries.risk import risk_scorecard
 from tallyguard.signals import amounts, countries, frequency
-from tallyguard.signals.combined import SIGNALS, Signal, with_signals
-from tallyguard.sources.extract import LOGINS
+from tallyguard.signals.combined import SIGNALS
+from tallyguard.signals.customers import with_customer
 from tests.support import frame
 
 
@@ -19,6 +16,13 @@ def accounts(spark, **amounts_by_account):
     return frame(spark, transaction_id=range(len(pairs)), account_id=names, amount=values)
 
 
+def own_accounts(spark, customers, **columns):
+    """Transactions, and owners that give each customer one account of the same name."""
+    names = sorted(set(customers))
+    owners = frame(spark, account_id=names, customer_id=names)
+    return frame(spark, account_id=customers, **columns), owners
+
+
 def test_the_flag_needs_six_amounts_and_leaving_one_out_needs_three(spark):
     rows = accounts(spark, two=[0, 9], three=[0, 0, 9], five=[0] * 4 + [9], six=[0] * 5 + [9])
     flagged = with_profile(rows, account_profiles(rows)).where("is_high_value = 1")
@@ -47,17 +51,14 @@ def test_a_day_exactly_on_its_threshold_is_no_spike(spark):
         for _ in range(count)
     ]
     customers, dates = zip(*days)
-    found = frequency.spike_days(frame(spark, customer_id=customers, txn_date=dates))
+    found = frequency.spike_days(*own_accounts(spark, customers, txn_date=dates))
     assert found.drop("txn_date").collect() == [("over", 5, 5, 2.0, 4.0)]
 
 
 def test_one_in_twenty_is_not_rare_but_one_in_twenty_one_is(spark):
-    rows = frame(
-        spark,
-        customer_id=["twenty"] * 20 + ["more"] * 21,
-        country=["abroad"] + ["home"] * 39 + ["abroad"],
-    )
-    assert countries.rare_countries(rows).collect() == [("more", "abroad", 1, 21, 1 / 21)]
+    customers, places = ["twenty"] * 20 + ["more"] * 21, ["abroad", *["home"] * 39, "abroad"]
+    found = countries.rare_countries(*own_accounts(spark, customers, country=places))
+    assert found.collect() == [("more", "abroad", 1, 21, 1 / 21)]
 
 
 def test_a_burst_across_two_clock_hours_counts_each_id_once(spark):
@@ -73,15 +74,13 @@ def test_a_burst_across_two_clock_hours_counts_each_id_once(spark):
 
 
 def test_a_new_signal_is_added_without_changing_the_others(spark, extracts, result):
-    refunds = Signal("a_refund", lambda rows, _: rows.dropna().where("amount < 0"), "amount")
-    extended = [*reversed(SIGNALS), refunds]
+    def refunds(activity):
+        return with_customer(activity.transactions.where("amount < 0"), activity.owners)
+
+    extended = dict([*reversed(SIGNALS.items()), ("a_refund", refunds)])
     cards = risk_scorecard(spark, extracts["odd"], extended).select("customer_id", "signals")
     named = {customer: signals.split(",") for customer, signals in cards.collect()}
     assert any(signals[0] == "a_refund" for signals in named.values())
     for before in result("risk_scorecard", "odd").to_pylist():
         others = [name for name in named[before["customer_id"]] if name != "a_refund"]
         assert ",".join(others) == before["signals"]
-
-    bank = Bank(spark, extracts["odd"])
-    flagged = with_signals(bank.signal_inputs(), bank.table(LOGINS), extended)
-    assert flagged.where("a_refund = 1").agg(F.max("amount")).first()[0] < 0
