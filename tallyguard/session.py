@@ -14,13 +14,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Out of the box, Spark cuts a join's partition only at five times the median and 256 MB, which
-# lets a settlement account hold up a stage. These settings cut it at twice the median. The last
-# one spares the sort where every partition of the smaller side is measured to fit in memory.
-JOIN_SETTINGS = {
+# lets a settlement account hold up a stage. These settings cut it at twice the median.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
 SESSION_SETTINGS = {
@@ -49,8 +47,15 @@ def create_session(
 
 
 def tune(spark: SparkSession) -> None:
-    """Fill in the `JOIN_SETTINGS` and, on a single machine, one shuffle partition per core."""
-    apply_defaults(spark, JOIN_SETTINGS)
+    """Fill in the join and shuffle settings that the session has not chosen itself."""
+    apply_defaults(spark, SKEW_SETTINGS)
+    # Spark estimates sizes from compressed files, which may be fifty times smaller than their rows.
+    # So only tiny tables are broadcast on an estimate, and others once their size is measured.
+    if apply_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        apply_defaults(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "16m"})
+    # A join needs no sort if each partition of its smaller side is measured to fit well in memory.
+    fits = str(_heap_per_core(spark) // 64)
+    apply_defaults(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": fits})
     if is_local(spark):
         cores = spark.sparkContext.defaultParallelism
         apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
@@ -98,3 +103,12 @@ def local_rows(
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{row_type}>") for row in rows]
     table = F.array(*structs).cast(f"array<struct<{row_type}>>")
     return spark.range(1, numPartitions=1).select(F.inline(table)).toDF(*columns)
+
+
+def _heap_per_core(spark: SparkSession) -> int:
+    """In bytes; zero where the session does not say how many cores share an executor."""
+    context = spark.sparkContext
+    if is_local(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    cores = int(spark.conf.get("spark.executor.cores", "0"))
+    return context._jsc.sc().executorMemory() * 2**20 // cores if cores else 0

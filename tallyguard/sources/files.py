@@ -25,7 +25,7 @@ class Folder:
         self._files.create(self._hadoop_path(self._location, name), False).close()
 
     def subfolders_with(self, name: str) -> list[str]:
-        """The names of the subfolders that hold a file called ``name``."""
+        """The names of the subfolders that hold something called ``name``."""
         found = self._files.globStatus(self._hadoop_path(self._location, f"*/{name}"))
         # Fetched as one text: a call into the JVM per subfolder would slow a long-lived table down.
         apache = self.spark._jvm.org.apache

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyguard.operators.unions import union_all
 from tallyguard.sources.extract import Extract
 from tallyguard.sources.feeds import SOURCES, Feed, Source
+from tallyguard.sources.files import Folder
 from tallyguard.sources.tables import KeyedTable, Table
 
 
@@ -91,11 +92,12 @@ class Lakehouse:
             "fraud_predictions": self.predictions(),
             "fraud_scores": self.scores(),
         }
-        for source in sources:
-            tables[source.silver_table] = self.silver(source)
-            tables[f"history_{source.name}"] = self.ingest_history(source)
-            if self.backlog or self.bronze(source).exists():
-                self.read_bronze(source).createOrReplaceTempView(f"bronze_{source.name}")
-        for name, table in tables.items():
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+        tables |= {source.silver_table: self.silver(source) for source in sources}
+        for name in Folder(self.spark, f"{self.root}/bronze").subfolders_with("data"):
+            tables[f"bronze_{name}"] = self.bronze(Feed(name))
+            tables[f"history_{name}"] = self.ingest_history(Feed(name))
+        views = {name: table.read() for name, table in tables.items() if table.exists()}
+        if self.backlog:
+            views |= {f"bronze_{source.name}": self.read_bronze(source) for source in sources}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(f"`{name}`")

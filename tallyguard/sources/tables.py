@@ -69,9 +69,8 @@ class Table:
         That of the last stream batch is not among them: it proves that the batch was written.
         """
         commits = self.commits()
-        last_batch = [commit for commit in commits if commit.batch is not None][-1:]
-        replaced = commits[: _last_overwrite(commits)]
-        return [commit.folder for commit in replaced if commit not in last_batch]
+        replaced, proof = commits[: _last_overwrite(commits)], _last_batch(commits)
+        return [commit.folder for commit in replaced if commit != proof]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -113,9 +112,11 @@ class Table:
 
     def _write(self, rows: DataFrame, operation: str, batch: int | None = None) -> DataFrame:
         commits = self.commits()
-        replayed = [commit for commit in commits if batch is not None and commit.batch == batch]
-        if replayed:
-            return self._scan(replayed)
+        last = _last_batch(commits)
+        if batch is not None and last and batch <= last.batch:
+            if batch < last.batch:
+                raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint reset?")
+            return self._scan([last])
         version = commits[-1].version + 1 if commits else 0
         name = f"{version:08d}-{operation}-{_NO_BATCH if batch is None else batch}"
         folder = OwnFolder(self.spark, self.path, name)
@@ -181,3 +182,7 @@ class KeyedTable(Table):
 def _last_overwrite(commits: Sequence[Commit]) -> int:
     overwrites = [at for at, commit in enumerate(commits) if commit.operation == "overwrite"]
     return max(overwrites, default=0)
+
+
+def _last_batch(commits: Sequence[Commit]) -> Commit | None:
+    return next((commit for commit in reversed(commits) if commit.batch is not None), None)

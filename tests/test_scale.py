@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyguard.operators.ordered import with_previous
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries import layers, risk, signals
-from tallyguard.session import JOIN_SETTINGS, apply_defaults
+from tallyguard.session import SKEW_SETTINGS, tune
 from tests.support import settings
 
 NOTHING_IS_SMALL = {
@@ -74,7 +74,17 @@ def test_rules_and_time_ranges_are_matched_by_key(spark, extracts, query):
 
 def test_settings_that_a_session_has_chosen_are_left_alone(spark):
     session = spark.newSession()
-    chosen, *others = JOIN_SETTINGS
+    chosen, *others = SKEW_SETTINGS
     session.conf.set(chosen, "7")
-    assert apply_defaults(session, JOIN_SETTINGS) == others
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tune(session)
     assert session.conf.get(chosen) == "7"
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert all(session.conf.get(name) == SKEW_SETTINGS[name] for name in others)
+
+
+def test_joins_keep_sorting_on_a_cluster_whose_memory_per_core_is_unknown(spark):
+    session = spark.newSession()
+    with patch("tallyguard.session.is_local", return_value=False):
+        tune(session)
+    assert session.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold") == "0"

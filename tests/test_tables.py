@@ -49,6 +49,14 @@ def test_upserts_replace_by_key_through_replays_and_compaction(spark, tmp_path):
     assert sorted(row.value for row in stacked.collect()) == [-4, -3, 7, 8, 9]
 
 
+def test_a_stream_that_starts_over_is_stopped_instead_of_being_skipped(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for batch in (0, 1):
+        table.append(spark.range(1), batch)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(spark.range(1), batch=0)
+
+
 def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
     outside = materialize(spark.range(5))
     with scratch_scope(spark):
