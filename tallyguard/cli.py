@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyguard.medallion import run_medallion
 from tallyguard.ml.examples import with_verdict
 from tallyguard.ml.jobs import store_scores, train_on_gold
-from tallyguard.plans.medallion import run_medallion
 from tallyguard.queries.catalog import all_queries
-from tallyguard.session import create_session
+from tallyguard.runtime.session import create_session
 from tallyguard.sources.extract import Extract
 from tallyguard.sources.feeds import SOURCES, feed_named
 from tallyguard.sources.lakehouse import Lakehouse

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.ordered import with_sums_before
 from tallyguard.operators.unions import union_all
-from tallyguard.session import local_rows
-from tallyguard.sources.scratch import materialize
+from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.session import local_rows
 
 CURVE_POINTS = 1000
 

@@ -17,8 +17,8 @@ from tallyguard.ml.examples import (
 )
 from tallyguard.ml.model import MAX_ITERATIONS, FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
+from tallyguard.runtime.scratch import materialize, scratch_scope
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize, scratch_scope
 
 
 def train_on_gold(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.ml.examples import FEATURES, with_feature_vector
-from tallyguard.session import local_rows
+from tallyguard.runtime.session import local_rows
 from tallyguard.sources.tables import Table
 
 MAX_ITERATIONS = 100

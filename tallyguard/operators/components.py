@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import lookup
-from tallyguard.sources.scratch import materialize
+from tallyguard.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

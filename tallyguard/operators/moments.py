@@ -62,7 +62,7 @@ def with_statistics(moments: DataFrame, multiple: int | Column = STANDARD_MULTIP
     """Add ``mean``, sample ``stddev`` and ``threshold`` = mean + ``multiple`` deviations.
 
     The mean is null without amounts, the other two under two amounts. Comparing an amount with
-    the threshold (`exceeds`) gives the verdict of exact decimal arithmetic.
+    the threshold (`exceeds`) gives the answer of exact decimal arithmetic.
     """
     count, unit_sum = F.col("amount_count"), F.col("unit_sum")
     unit_mean = unit_sum.cast("double") / (count * UNITS_PER_WHOLE)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyguard.sources.scratch import materialize
+from tallyguard.runtime.scratch import materialize
 
 
 def with_sums_before(

@@ -1 +1 @@
-"""The layers: bronze, silver and gold, the job that builds them, and checks on them."""
+"""The layers: bronze, silver and gold, and checks on them."""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyguard.functions.csv import header_names, split_fields, unquote
 from tallyguard.functions.text import clean_header_name, column_named, is_blank
 from tallyguard.operators.joins import broadcast_if_few, lookup
+from tallyguard.runtime.scratch import materialize
 from tallyguard.sources.landing import lines_below_headers
-from tallyguard.sources.scratch import materialize
 
 # What the load adds to the columns of a source.
 LOAD_COLUMNS = {"rescued": "string", "file_name": "string", "landed_at": "timestamp_ntz"}

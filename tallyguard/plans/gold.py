@@ -9,10 +9,10 @@ from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import aggregate_moments, exceeds, with_statistics
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import merge_into_silver
-from tallyguard.session import run_side_by_side
+from tallyguard.runtime.scratch import materialize, scratch_scope
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize, scratch_scope
 
 GOLD_SOURCES = (TRANSACTIONS, ACCOUNTS, CUSTOMERS)
 

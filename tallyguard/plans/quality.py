@@ -11,7 +11,7 @@ from tallyguard.functions.text import is_blank
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import cleaned, deciding_columns, precedence
-from tallyguard.session import run_side_by_side
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.feeds import TRANSACTIONS, Source
 from tallyguard.sources.lakehouse import Lakehouse
 

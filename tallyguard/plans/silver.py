@@ -14,7 +14,7 @@ from tallyguard.operators.joins import lookup
 from tallyguard.operators.ranking import latest_per_key, with_hash
 from tallyguard.operators.unions import union_all, with_same_columns
 from tallyguard.plans.bronze import delivered_columns
-from tallyguard.session import run_side_by_side
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
 

@@ -8,12 +8,12 @@ from tallyguard.ml.examples import EXAMPLE_COLUMNS, LABEL, labelled_examples, wi
 from tallyguard.operators.ranking import hash_name
 from tallyguard.plans import gold
 from tallyguard.plans.silver import silver_rows
-from tallyguard.session import run_side_by_side, tune
+from tallyguard.runtime.scratch import materialize, scratch_folder
+from tallyguard.runtime.session import run_side_by_side, tune
 from tallyguard.signals.combined import SIGNAL_INPUTS, Activity
 from tallyguard.sources.extract import LABELS, LOGINS, Extract
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize, scratch_folder
 
 # By default, what arrived before this day is history to learn from, and the rest is new.
 CUTOFF = "2024-03-01"

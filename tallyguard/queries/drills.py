@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.plans.medallion import StageFailed, run_medallion
+from tallyguard.medallion import StageFailed, run_medallion
 from tallyguard.queries.bank import Bank
-from tallyguard.session import local_rows
+from tallyguard.runtime.session import local_rows
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Source
 from tallyguard.streaming.ingest import ingest_job

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallyguard.operators.unions import union_all
 from tallyguard.plans import bronze
 from tallyguard.queries.bank import Bank
-from tallyguard.session import local_rows, run_side_by_side
+from tallyguard.runtime.scratch import scratch_folder
+from tallyguard.runtime.session import local_rows, run_side_by_side
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Feed, feed_named
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import scratch_folder
 from tallyguard.streaming import ingest
 
 

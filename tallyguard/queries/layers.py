@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import instant
 from tallyguard.functions.sampling import in_sample
+from tallyguard.medallion import run_medallion
 from tallyguard.ml.examples import SAMPLE_FRACTION, SEED
 from tallyguard.operators.joins import lookup
 from tallyguard.plans import gold, risk_history, silver
-from tallyguard.plans.medallion import run_medallion
 from tallyguard.queries.bank import CUTOFF, Bank
+from tallyguard.runtime.scratch import materialize
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import (
     ACCOUNTS,
@@ -21,7 +22,6 @@ from tallyguard.sources.feeds import (
     TRANSACTIONS,
     Source,
 )
-from tallyguard.sources.scratch import materialize
 
 
 def medallion_run(

@@ -22,9 +22,9 @@ from tallyguard.ml.jobs import store_scores, train_for_streams, train_on_gold
 from tallyguard.ml.model import FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries.bank import CUTOFF, Bank
+from tallyguard.runtime.scratch import materialize
 from tallyguard.signals.combined import FLAGS, flagged_transactions
 from tallyguard.sources.extract import LABELS
-from tallyguard.sources.scratch import materialize
 
 _SAMPLE_ITERATIONS = 50
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyguard.ml.examples import LABEL
 from tallyguard.plans.gold import account_moments
 from tallyguard.queries.bank import Bank
+from tallyguard.runtime.scratch import materialize
 from tallyguard.signals import backtests, combined
 from tallyguard.signals.rules import enabled_rule_hits
 from tallyguard.sources.extract import RULES
 from tallyguard.sources.feeds import CUSTOMERS
-from tallyguard.sources.scratch import materialize
 
 
 def transaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:

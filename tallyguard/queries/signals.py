@@ -6,11 +6,11 @@ Rows that a signal scans more than once are materialized, so they are cleaned on
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.queries.bank import Bank
+from tallyguard.runtime.scratch import materialize
 from tallyguard.signals import amounts, countries, frequency, logins, rings
 from tallyguard.signals.customers import with_customer
 from tallyguard.sources.extract import LOGINS
 from tallyguard.sources.feeds import CUSTOMERS
-from tallyguard.sources.scratch import materialize
 
 
 def customer_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

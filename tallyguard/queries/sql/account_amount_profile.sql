@@ -1,8 +1,9 @@
+-- The mean comes from whole numbers, so that accounts with equal means really tie.
 SELECT
     account_id,
     count(transaction_id) AS txn_count,
     count(amount) AS amount_count,
-    avg(amount) AS avg_txn_amount,
+    sum(round(amount * 10000)::HUGEINT) / (10000 * amount_count) AS avg_txn_amount,
     stddev_samp(amount) AS stddev_txn_amount
 FROM silver_transactions
 WHERE account_id IS NOT NULL

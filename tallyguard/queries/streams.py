@@ -10,11 +10,11 @@ from tallyguard.ml.jobs import train_for_streams
 from tallyguard.plans.gold import PROFILE_COLUMNS, TRANSACTION_COLUMNS, account_profiles
 from tallyguard.plans.silver import AS_DELIVERED
 from tallyguard.queries.bank import CUTOFF, Bank
+from tallyguard.runtime.scratch import materialize
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LOGINS, RULES
 from tallyguard.sources.feeds import CUSTOMERS, TRANSACTIONS
 from tallyguard.sources.replay import Replay
-from tallyguard.sources.scratch import materialize
 from tallyguard.streaming import live_tables, profile_alerts, running_alerts, window_alerts
 from tallyguard.streaming.ingest import CATCH_UP_FILES, ingest_job
 from tallyguard.streaming.jobs import DEFAULT_WAVES

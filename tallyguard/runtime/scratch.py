@@ -11,8 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyguard.session import is_local
-from tallyguard.sources.files import OwnFolder
+from tallyguard.runtime.files import OwnFolder
+from tallyguard.runtime.session import is_local
 
 _PREFIX = "tallyguard"
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)

@@ -16,8 +16,8 @@ from tallyguard.operators.moments import (
 )
 from tallyguard.operators.ranking import latest_per_key
 from tallyguard.operators.unions import union_all
+from tallyguard.runtime.scratch import materialize
 from tallyguard.signals.customers import amount_statistics
-from tallyguard.sources.scratch import materialize
 
 CLIPPING_PASSES = 5
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}

@@ -13,10 +13,10 @@ from tallyguard.functions.money import total_amount
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds, with_statistics
 from tallyguard.operators.unions import union_all
-from tallyguard.session import local_rows
+from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.session import local_rows
 from tallyguard.signals.combined import FLAGS
 from tallyguard.signals.rules import CATEGORY_CONDITIONS, matching_rules
-from tallyguard.sources.scratch import materialize
 
 SWEPT_MULTIPLES = (1, 2, 3, 4, 5)
 

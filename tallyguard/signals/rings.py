@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.components import connected_components
 from tallyguard.operators.joins import lookup
+from tallyguard.runtime.scratch import materialize
 from tallyguard.signals.logins import is_success
-from tallyguard.sources.scratch import materialize
 
 
 def customer_groups(customers: DataFrame, logins: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Where data comes from and goes to: feeds, landed files, stored tables and scratch space."""
+"""Where data comes from and goes to: feeds, landed files, extracts and stored tables."""

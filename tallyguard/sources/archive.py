@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import broadcast_if_few, lookup
-from tallyguard.session import run_side_by_side
+from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.landing import delivery_label
-from tallyguard.sources.scratch import materialize
 
 LINES_PER_PART = 2_000_000
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators.unions import union_all
+from tallyguard.runtime.files import Folder
 from tallyguard.sources.extract import Extract
 from tallyguard.sources.feeds import SOURCES, Feed, Source
-from tallyguard.sources.files import Folder
 from tallyguard.sources.tables import KeyedTable, Table
 
 

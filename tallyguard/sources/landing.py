@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import epoch_microsecond, from_epoch_microsecond
 from tallyguard.operators.joins import lookup
-from tallyguard.sources.files import Folder
+from tallyguard.runtime.files import Folder
 
 # delivery=<part>_<microsecond of landing>_<hash of the header>_<encoded file name>
 _DELIVERY_FOLDER = r"/delivery=\d+_(-?\d+)_-?\d+_([^/]*)/[^/]+\z"

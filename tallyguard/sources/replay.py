@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
+from tallyguard.runtime.scratch import scratch_folder
 from tallyguard.sources.extract import ARRIVAL_COLUMNS, Extract
-from tallyguard.sources.scratch import scratch_folder
 
 # History is stored by time, so few tasks write a wave. Small row groups let many tasks read it.
 _WAVE_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024}

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.ranking import latest_per_key
 from tallyguard.operators.unions import union_all
-from tallyguard.sources.files import Folder, OwnFolder
+from tallyguard.runtime.files import Folder, OwnFolder
 
 _MARKER = "_COMMITTED"
 _NO_BATCH = "none"

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyguard.operators.joins import broadcast_if_few, lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.bronze import LOAD_COLUMNS, bronze_rows, delivered_columns, infer_columns
-from tallyguard.session import local_rows, run_side_by_side
+from tallyguard.runtime.scratch import materialize, scratch_scope
+from tallyguard.runtime.session import local_rows, run_side_by_side
 from tallyguard.sources import landing
 from tallyguard.sources.feeds import Feed
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize, scratch_scope
 from tallyguard.streaming.jobs import StreamJob
 
 # Files per batch for jobs that want throughput more than one commit per file.

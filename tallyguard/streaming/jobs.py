@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.functions.dates import instant, seconds
 from tallyguard.operators.joins import lookup
-from tallyguard.session import temporary_defaults
+from tallyguard.runtime.scratch import scratch_scope
+from tallyguard.runtime.session import temporary_defaults
 from tallyguard.sources.replay import Replay
-from tallyguard.sources.scratch import scratch_scope
 from tallyguard.sources.tables import Table
 
 DEFAULT_WAVES = 2

@@ -16,11 +16,11 @@ from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import exceeds
 from tallyguard.plans.gold import with_profile
 from tallyguard.plans.silver import cleaned
+from tallyguard.runtime.scratch import materialize
 from tallyguard.signals.countries import country_counts, customer_counts, has_country, is_rare
 from tallyguard.signals.customers import with_customer
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize
 from tallyguard.sources.tables import Table
 from tallyguard.streaming.jobs import StreamJob, append_unseen, first_sightings
 

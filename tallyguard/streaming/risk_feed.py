@@ -12,7 +12,8 @@ from tallyguard.operators.ranking import top_per_key
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.gold import TRANSACTION_COLUMNS, with_profile
 from tallyguard.plans.silver import cleaned
-from tallyguard.session import run_side_by_side
+from tallyguard.runtime.scratch import materialize, scratch_scope
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.signals.countries import RARE_PERCENT
 from tallyguard.signals.customers import amount_statistics
 from tallyguard.signals.frequency import day_limits
@@ -20,7 +21,6 @@ from tallyguard.signals.logins import MIN_FAILURES, is_failure
 from tallyguard.signals.rules import enabled_rule_hits
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize, scratch_scope
 from tallyguard.streaming.jobs import StreamJob, append_unseen, log_batch
 from tallyguard.streaming.profile_alerts import country_profile
 

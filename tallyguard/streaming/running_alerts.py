@@ -14,9 +14,9 @@ from tallyguard.operators.moments import (
 from tallyguard.operators.ordered import with_sums_before
 from tallyguard.operators.ranking import latest_per_key
 from tallyguard.plans.silver import cleaned
+from tallyguard.runtime.scratch import materialize
 from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.scratch import materialize
 from tallyguard.streaming.jobs import StreamJob, first_sightings
 from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyguard.queries.catalog import all_queries
-from tallyguard.session import create_session
+from tallyguard.runtime.session import create_session
 from tallyguard.sources.lakehouse import Lakehouse
 from tests.extracts import odd_tables, write_extract
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyguard.cli import main
+from tallyguard.medallion import StageFailed, run_medallion
 from tallyguard.plans.gold import GOLD_SOURCES, rebuild_gold, refresh_gold
-from tallyguard.plans.medallion import StageFailed, run_medallion
 from tallyguard.plans.silver import AS_DELIVERED, merge_into_silver, rebuild_silver
 from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import all_queries, plain_sql

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyguard.operators.ordered import with_previous
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries import layers, risk, signals
-from tallyguard.session import SKEW_SETTINGS, tune
+from tallyguard.runtime.session import SKEW_SETTINGS, tune
 from tests.support import settings
 
 NOTHING_IS_SMALL = {
@@ -85,6 +85,6 @@ def test_settings_that_a_session_has_chosen_are_left_alone(spark):
 
 def test_joins_keep_sorting_on_a_cluster_whose_memory_per_core_is_unknown(spark):
     session = spark.newSession()
-    with patch("tallyguard.session.is_local", return_value=False):
+    with patch("tallyguard.runtime.session.is_local", return_value=False):
         tune(session)
     assert session.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold") == "0"

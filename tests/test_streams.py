@@ -14,7 +14,7 @@ from tallyguard.ml.examples import LABEL
 from tallyguard.queries import streams
 from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import all_queries, has_sql, plain_sql
-from tallyguard.sources.files import OwnFolder
+from tallyguard.runtime.files import OwnFolder
 from tallyguard.sources.replay import Replay
 from tallyguard.streaming import live_tables, risk_feed, running_alerts, window_alerts
 from tallyguard.streaming.jobs import StreamJob

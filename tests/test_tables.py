@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyguard.sources.scratch import materialize, scratch_folder, scratch_root, scratch_scope
+from tallyguard.runtime.scratch import materialize, scratch_folder, scratch_root, scratch_scope
 from tallyguard.sources.tables import KeyedTable, Table
 from tests.support import frame
 
