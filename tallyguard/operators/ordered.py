@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.tuning import shuffle_partitions
 
 
 def with_sums_before(
@@ -71,7 +72,6 @@ def _with_carries(
         .where("_continued")
         .drop("_continued")
     )
-    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_per_slice = sliced.repartitionById(slices, "_slice")
+    task_per_slice = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
     # Only its first key can continue into a slice: at most one row per shuffle partition.
     return task_per_slice.join(F.broadcast(carries), ["_slice", key], "left")

@@ -11,6 +11,7 @@ from tallyguard.functions.text import is_blank
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import cleaned, deciding_columns, precedence
+from tallyguard.runtime.scratch import materialize
 from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.feeds import TRANSACTIONS, Source
 from tallyguard.sources.lakehouse import Lakehouse
@@ -83,9 +84,8 @@ def missing_parents(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """The account and customer ids that silver names but lacks, and what depends on them."""
-    usage = transactions.groupBy("account_id").agg(
-        F.count("*").alias("rows"), total_amount("amount").alias("amount")
-    )
+    totals = F.count("*").alias("rows"), total_amount("amount").alias("amount")
+    usage = materialize(transactions.groupBy("account_id").agg(*totals))
     unknown_accounts = lookup(usage, accounts, ["account_id"], "left_anti").select(
         F.lit("transaction_account").alias("relation"),
         F.col("account_id").alias("missing_id"),

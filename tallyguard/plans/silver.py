@@ -18,8 +18,8 @@ from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
 
-# Stored silver tables keep the text that cleaning changed in this struct. A later merge needs it
-# to settle ties as a rebuild would, and it shows why a value is null.
+# In this struct, stored silver tables keep the text that cleaning changed and the day it landed.
+# A later merge needs the text to settle ties as a rebuild would, and it shows why a value is null.
 AS_DELIVERED = "as_delivered"
 
 
@@ -56,7 +56,8 @@ def silver_rows(deliveries: DataFrame, source: Source, columns: Sequence[str]) -
 def storable(winners: DataFrame, source: Source) -> DataFrame:
     """Winning deliveries as rows of a stored silver table. Columns the feed gained are kept."""
     gained = _gained_columns(winners, source)
-    with_text = winners.withColumn(AS_DELIVERED, F.struct(*_changed_by_cleaning(source)))
+    delivery = F.struct(*_changed_by_cleaning(source), F.to_date("landed_at").alias("landed_on"))
+    with_text = winners.withColumn(AS_DELIVERED, delivery)
     return cleaned(with_text, source, [*source.silver_columns, "landed_at", *gained, AS_DELIVERED])
 
 
@@ -91,11 +92,13 @@ def merge_into_silver(lake: Lakehouse, source: Source, deliveries: DataFrame) ->
     if not table.exists():
         table.overwrite(candidates)
         return
-    rivals, candidates = with_same_columns(table.read_with_superseded(), candidates)
+    rivals = table.read_with_superseded()
     if not source.version_date:
-        # Rows that landed before the whole batch beat none of it, which spares most of the table.
-        earliest = deliveries.agg(F.min("landed_at")).scalar()
-        rivals = rivals.where(F.col("landed_at") >= earliest)
+        # Rows that landed before the whole batch beat none of it, so their files are skipped.
+        # Spark can do that by a date, but not by a timestamp without a zone.
+        first_day = deliveries.agg(F.to_date(F.min("landed_at"))).first()[0]
+        rivals = rivals.where(F.col(AS_DELIVERED)["landed_on"] >= first_day)
+    rivals, candidates = with_same_columns(rivals, candidates)
     rank = stored_precedence(candidates, source)
     table.upsert(
         lookup(

@@ -9,7 +9,8 @@ from tallyguard.operators.ranking import hash_name
 from tallyguard.plans import gold
 from tallyguard.plans.silver import silver_rows
 from tallyguard.runtime.scratch import materialize, scratch_folder
-from tallyguard.runtime.session import run_side_by_side, tune
+from tallyguard.runtime.session import run_side_by_side
+from tallyguard.runtime.tuning import tune
 from tallyguard.signals.combined import SIGNAL_INPUTS, Activity
 from tallyguard.sources.extract import LABELS, LOGINS, Extract
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source

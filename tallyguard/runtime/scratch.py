@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.runtime.files import OwnFolder
-from tallyguard.runtime.session import is_local
+from tallyguard.runtime.tuning import is_local
 
 _PREFIX = "tallyguard"
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)

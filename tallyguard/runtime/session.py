@@ -1,38 +1,28 @@
 """Spark session set-up, and small helpers that need nothing but a session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.runtime.tuning import tune
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Out of the box, Spark cuts a join's partition only at five times the median and 256 MB, which
-# lets a settlement account hold up a stage. These settings cut it at twice the median.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-}
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # These two let the batches and restarts of a stream reuse its compiled code.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # These two let the batches and restarts of a stream reuse its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_settings_lock = Lock()
-
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,46 +36,6 @@ def create_session(
     return spark
 
 
-def tune(spark: SparkSession) -> None:
-    """Fill in the join and shuffle settings that the session has not chosen itself."""
-    apply_defaults(spark, SKEW_SETTINGS)
-    # Spark estimates sizes from compressed files, which may be fifty times smaller than their rows.
-    # So only tiny tables are broadcast on an estimate, and others once their size is measured.
-    if apply_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
-        apply_defaults(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "16m"})
-    # A join needs no sort if each partition of its smaller side is measured to fit well in memory.
-    fits = str(_heap_per_core(spark) // 64)
-    apply_defaults(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": fits})
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs in one process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of ``settings`` that the session has not chosen itself, and name them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
-
-
-@contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """`apply_defaults` for the length of a short block, which one thread enters at a time."""
-    with _settings_lock:
-        applied = apply_defaults(spark, settings)
-        try:
-            yield
-        finally:
-            for name in applied:
-                spark.conf.unset(name)
-
-
 def run_side_by_side(
     spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -103,12 +53,3 @@ def local_rows(
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{row_type}>") for row in rows]
     table = F.array(*structs).cast(f"array<struct<{row_type}>>")
     return spark.range(1, numPartitions=1).select(F.inline(table)).toDF(*columns)
-
-
-def _heap_per_core(spark: SparkSession) -> int:
-    """In bytes; zero where the session does not say how many cores share an executor."""
-    context = spark.sparkContext
-    if is_local(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // context.defaultParallelism
-    cores = int(spark.conf.get("spark.executor.cores", "0"))
-    return context._jsc.sc().executorMemory() * 2**20 // cores if cores else 0

@@ -15,27 +15,27 @@ from tallyguard.operators.joins import broadcast_if_few, lookup
 CATEGORY_CONDITIONS = ("txn_type", "account_type", "status", "risk_category")
 CONDITIONS = (*CATEGORY_CONDITIONS, "min_amount", "max_txn_count", "high_value_only")
 
-_FILES_PER_CATEGORY = 4096
+_KEYS_PER_CATEGORY = 4096
 
 
 def matching_rules(gold: DataFrame, rules: DataFrame) -> DataFrame:
     """Each gold row once per rule it meets, with ``rule_id``, ``rule_name`` and ``enabled``.
 
-    A rule is filed under the first category value it asks for. A transaction looks up its own four
-    values and the file of rules that ask for none, instead of being tried against every rule.
+    Rules are indexed by the first category value they ask for. A transaction is only tried against
+    the rules under its own four values, and against those that ask for none.
     """
     wanted = rules.withColumns({name: category(name) for name in CATEGORY_CONDITIONS})
-    filed = wanted.select(
-        F.coalesce(*_headings()).alias("_heading"),
+    index = wanted.select(
+        F.coalesce(*_index_keys()).alias("_index_key"),
         "rule_id",
         "rule_name",
         F.coalesce("enabled", F.lit(False)).alias("enabled"),
         F.struct(*CONDITIONS).alias("_rule"),
     )
-    searches = gold.withColumn("_heading", F.explode(F.array(*_headings())))
+    searches = gold.withColumn("_index_key", F.explode(F.array(*_index_keys())))
     met = _meets(F.col("_rule"))
-    hits = lookup(searches, broadcast_if_few(filed), ["_heading"], "inner", where=met)
-    return hits.drop("_heading", "_rule")
+    hits = lookup(searches, broadcast_if_few(index), ["_index_key"], "inner", where=met)
+    return hits.drop("_index_key", "_rule")
 
 
 def enabled_rule_hits(gold: DataFrame, rules: DataFrame) -> DataFrame:
@@ -43,11 +43,11 @@ def enabled_rule_hits(gold: DataFrame, rules: DataFrame) -> DataFrame:
     return matching_rules(gold, rules.where("enabled")).drop("enabled")
 
 
-def _headings() -> list[Column]:
-    """A number for each category value that is set, then 0 for "any". No two of them are equal."""
+def _index_keys() -> list[Column]:
+    """A number for each category value that is set, then 0 for none. Those of a row all differ."""
     kinds = len(CATEGORY_CONDITIONS) + 1
     return [
-        F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _FILES_PER_CATEGORY) * kinds + kind)
+        F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _KEYS_PER_CATEGORY) * kinds + kind)
         for kind, name in enumerate(CATEGORY_CONDITIONS, start=1)
     ] + [F.lit(0)]
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyguard.functions.dates import instant, seconds
 from tallyguard.operators.joins import lookup
 from tallyguard.runtime.scratch import scratch_scope
-from tallyguard.runtime.session import temporary_defaults
+from tallyguard.runtime.tuning import temporary_defaults
 from tallyguard.sources.replay import Replay
 from tallyguard.sources.tables import Table
 
@@ -98,20 +98,27 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: int)
 
 
 class Stretch(NamedTuple):
-    """The part of a log that a batch touches, and the batch's own ``first`` and ``last`` time."""
+    """The ``rows`` of a log that lie near a batch in time, and that batch's keys and time span."""
 
     rows: DataFrame
+    keys: DataFrame
     first: Column
     last: Column
 
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key occurs in the batch."""
+        return lookup(rows, self.keys, self.keys.columns, "left_semi")
+
 
 def log_batch(log: Table, rows: DataFrame, batch: int, key: str, time: str, reach: int) -> Stretch:
-    """Append a batch, and return the logged rows of its keys within ``reach`` seconds of it.
+    """Append a batch, and return the part of the log within ``reach`` seconds of it.
 
-    Each write covers a short span of time, so Parquet statistics skip the rest of the log.
+    Each write covers a few days, so Parquet statistics skip the rest of the log. Spark does not use
+    them for timestamps without a zone, which is why the log also has each row's date.
     """
-    new = log.append(rows, batch)
+    new = log.append(rows.withColumn("_day", F.to_date(time)), batch)
     span = new.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     first, last = map(instant, span)
-    recent = log.read().where(F.col(time).between(first - seconds(reach), last + seconds(reach)))
-    return Stretch(lookup(recent, new.select(key).distinct(), [key], "left_semi"), first, last)
+    ends = first - seconds(reach), last + seconds(reach)
+    near = F.col("_day").between(*map(F.to_date, ends)) & F.col(time).between(*ends)
+    return Stretch(log.read().where(near).drop("_day"), new.select(key).distinct(), first, last)

@@ -70,8 +70,9 @@ class RiskFeed:
         def write_batch(events: DataFrame, batch: int) -> None:
             gold = materialize(self._as_gold(events.dropna(subset="transaction_id")))
             counted = _occurrences(gold, events.dropna(subset="attempt_id"))
-            touched_days = log_batch(log, counted, batch, "customer_id", "day", reach=0).rows
-            found = union_all([*self._transaction_alerts(gold), self._day_alerts(touched_days)])
+            days = log_batch(log, counted, batch, "customer_id", "day", reach=0)
+            of_days = self._day_alerts(days.touched(days.rows))
+            found = union_all([*self._transaction_alerts(gold), of_days])
             order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
             earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
             append_unseen(alerts, earliest.drop("rank"), ALERT_KEY, batch)

@@ -60,9 +60,9 @@ def burst_job(lake: Lakehouse, deliveries: DataFrame, lateness: int = FILE_LATEN
     windows = lake.live_keyed("frequency_bursts", ["account_id", "window_start"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        nearby, first, last = log_batch(log, rows, batch, "account_id", "txn_ts", BURST_SECONDS)
-        affected = (F.col("window_end") > first) & (F.col("window_start") <= last)
-        windows.upsert(bursts(nearby).where(affected), batch)
+        near = log_batch(log, rows, batch, "account_id", "txn_ts", BURST_SECONDS)
+        affected = (F.col("window_end") > near.first) & (F.col("window_start") <= near.last)
+        windows.upsert(bursts(near.touched(near.rows)).where(affected), batch)
 
     return StreamJob(_timely_transactions(deliveries, lateness), windows, write_batch)
 
@@ -84,11 +84,11 @@ def takeover_job(
     alerts = lake.live_keyed("takeover_alerts", ["transaction_id", "customer_id", "txn_ts"])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        nearby, first, _ = log_batch(log, rows, batch, "customer_id", "time", FAILURES_COUNT_FOR)
-        made = nearby.select("transaction_id", "customer_id", F.col("time").alias("txn_ts"))
-        failed = nearby.select("attempt_id", "customer_id", F.col("time").alias("attempted_at"))
-        affected = made.dropna().where(F.col("txn_ts") >= first)
-        found = after_failures(affected, failed.dropna().distinct())
+        near = log_batch(log, rows, batch, "customer_id", "time", FAILURES_COUNT_FOR)
+        made = near.rows.select("transaction_id", "customer_id", F.col("time").alias("txn_ts"))
+        failed = near.rows.select("attempt_id", "customer_id", F.col("time").alias("attempted_at"))
+        affected = made.dropna().where(F.col("txn_ts") >= near.first)
+        found = after_failures(affected, near.touched(failed.dropna().distinct()))
         alerts.upsert(found.drop("last_failed_at").distinct(), batch)
 
     transactions = with_customer(_timely_transactions(deliveries, lateness), owners)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs balanced on large and skewed data."""
 
 import re
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.ordered import with_previous
 from tallyguard.plans.gold import account_profiles, with_profile
+from tallyguard.plans.silver import merge_into_silver
 from tallyguard.queries import layers, risk, signals
-from tallyguard.runtime.session import SKEW_SETTINGS, tune
-from tests.support import settings
+from tallyguard.runtime.tuning import tune
+from tallyguard.sources.feeds import BANK_DETAILS
+from tallyguard.sources.tables import KeyedTable
+from tallyguard.streaming.jobs import log_batch
+from tests.support import frame, settings
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,6 +34,16 @@ def largest_share(rows):
     return max(size for _, size, _ in sizes) / ROWS
 
 
+def rows_scanned(rows):
+    """How many rows Spark reads from Parquet files to compute ``rows``."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    of_files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_files)
+
+
 @pytest.fixture
 def skewed(spark):
     """Transactions of which one account has a third."""
@@ -57,6 +72,25 @@ def test_long_text_is_not_read_unless_it_is_wanted(spark, extracts):
     assert "description" not in plan_of(layers.gold_fact(spark, extracts["small"]))
 
 
+def test_a_batch_reads_only_the_recent_part_of_a_log(lake):
+    for batch, month in enumerate([1, 2, 3]):
+        rows = frame(lake.spark, key=["k"] * 100, time=[datetime(2024, month, 1)] * 100)
+        near = log_batch(lake.live("log"), rows, batch, "key", "time", reach=3600)
+    assert rows_scanned(near.rows) == 100
+
+
+def test_merging_new_deliveries_reads_none_of_the_older_rows(lake):
+    def clients(day):
+        columns = dict.fromkeys(BANK_DETAILS.columns, ["K1", "K2"])
+        return frame(lake.spark, **columns, landed_at=[datetime(2024, 1, day)] * 2)
+
+    merge_into_silver(lake, BANK_DETAILS, clients(day=1))
+    with patch.object(KeyedTable, "upsert") as upsert:
+        for day in (1, 2):
+            merge_into_silver(lake, BANK_DETAILS, clients(day))
+    assert [rows_scanned(call.args[0]) for call in upsert.call_args_list] == [2, 0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -74,17 +108,17 @@ def test_rules_and_time_ranges_are_matched_by_key(spark, extracts, query):
 
 def test_settings_that_a_session_has_chosen_are_left_alone(spark):
     session = spark.newSession()
-    chosen, *others = SKEW_SETTINGS
+    chosen = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     session.conf.set(chosen, "7")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     tune(session)
     assert session.conf.get(chosen) == "7"
     assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
-    assert all(session.conf.get(name) == SKEW_SETTINGS[name] for name in others)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
 
 
 def test_joins_keep_sorting_on_a_cluster_whose_memory_per_core_is_unknown(spark):
     session = spark.newSession()
-    with patch("tallyguard.runtime.session.is_local", return_value=False):
+    with patch("tallyguard.runtime.tuning.is_local", return_value=False):
         tune(session)
     assert session.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold") == "0"
