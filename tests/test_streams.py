@@ -38,7 +38,9 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(str(self._folder))
 
     def send(self, rows):
-        pq.write_table(rows, self._folder / f"{next(self._numbers)}.parquet")
+        hidden_while_written = self._folder / "_incoming"
+        pq.write_table(rows, hidden_while_written)
+        hidden_while_written.rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
