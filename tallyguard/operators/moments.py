@@ -92,11 +92,11 @@ def _variance() -> Column:
     count, unit_sum = F.col("amount_count").cast("double"), F.col("unit_sum").cast("double")
     rest_sum, rest_squares = F.col("rest_sum"), F.col("rest_squares")
     beyond_38_digits = count * F.col("unit_squares").cast("double") - unit_sum * unit_sum
-    of_units = F.coalesce(F.col("_spread").cast("double"), beyond_38_digits) / UNITS_PER_WHOLE**2
+    of_units = F.coalesce(F.col("_spread").cast("double"), beyond_38_digits)
     of_rests = count * rest_squares - rest_sum * (2 * unit_sum / UNITS_PER_WHOLE + rest_sum)
     only_noise = F.abs(of_rests) < _NOISE * count * F.abs(rest_squares)
-    spread = of_units + F.when(only_noise, 0.0).otherwise(of_rests)
-    return F.greatest(spread, F.lit(0.0)) / (count * (count - 1))
+    spread = of_units + F.when(only_noise, 0.0).otherwise(of_rests) * UNITS_PER_WHOLE**2
+    return F.greatest(spread, F.lit(0.0)) / (count * (count - 1) * UNITS_PER_WHOLE**2)
 
 
 def _settled_threshold(multiple: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,7 +42,10 @@ def run_side_by_side(
 ) -> list[Result]:
     """Run ``task`` for all items at once, wait for every one, then raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

@@ -82,7 +82,7 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
     """
     days = (
         transactions.dropna(subset=["account_id", "txn_date"])
-        .where(F.col("country") != "")
+        .where(has_country())
         .groupBy("country", F.col("txn_date").alias("day"))
         .agg(
             F.count("*").alias("rows"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators.unions import union_all
 from tallyguard.runtime.files import Folder
+from tallyguard.runtime.tuning import tune
 from tallyguard.sources.extract import Extract
 from tallyguard.sources.feeds import SOURCES, Feed, Source
 from tallyguard.sources.tables import KeyedTable, Table
@@ -17,13 +18,17 @@ class Lakehouse:
     """Landing folders and bronze, silver, gold and live tables under one root folder.
 
     ``backlog`` holds the raw tables that were loaded before this installation took over. They
-    are the start of the bronze layer and are read where they lie.
+    are the start of the bronze layer and are read where they lie. Opening a lakehouse fills in the
+    session settings of `tune`.
     """
 
     spark: SparkSession
     root: str
     backlog: Extract | None = None
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def landing(self, source: Feed) -> str:
         """The folder in which the source's CSV files arrive."""
         return f"{self.root}/landing/{source.name}"

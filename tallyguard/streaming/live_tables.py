@@ -99,6 +99,7 @@ def _replacements(ledger: KeyedTable, versions: DataFrame) -> DataFrame:
 
 
 def _signed_moments(changes: DataFrame) -> DataFrame:
+    """What each new version adds to its account's sums, and each replaced one takes away."""
     signs = {"version": 1, "replaced": -1}
     entries = [
         F.struct(F.lit(sign).alias("sign"), f"{side}.account_id", f"{side}.amount")

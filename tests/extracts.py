@@ -10,6 +10,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyguard.sources.extract import ARRIVAL_COLUMNS
 from tallyguard.sources.feeds import SOURCES
 
 _TEXT, _TIME = pa.string(), pa.timestamp("us")
@@ -69,6 +70,16 @@ def write_extract(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def write_known_before(extract: str, day: str, folder: Path) -> str:
+    """Copy an extract without the rows that arrived on ``day`` or later."""
+    for name in SCHEMAS:
+        arrival = ARRIVAL_COLUMNS.get(name)
+        earlier = [(arrival, "<", datetime.fromisoformat(day))] if arrival else None
+        rows = pq.read_table(f"{extract}/{name}.parquet", filters=earlier)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def as_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     """Rows under the columns of the named input table."""
     records = [dict(zip(SCHEMAS[name], row, strict=True)) for row in rows]

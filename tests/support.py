@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyguard.queries.catalog import plain_sql
+
 
 def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
     """The table as a DataFrame. Timestamps stay without a time zone."""
@@ -42,6 +45,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def table(folder: str, name: str) -> pd.DataFrame:
+    """The rows of one of the library's SQL files on an extract, for brute force in pandas."""
+    return run_sql(folder, plain_sql(name)).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, repeats included. Doubles may differ in their last digits."""
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))

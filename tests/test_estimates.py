@@ -9,7 +9,7 @@ import pytest
 from tallyguard.queries.catalog import plain_sql
 from tallyguard.signals.amounts import QUANTILES, amount_quantiles
 from tallyguard.signals.countries import active_accounts
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, table
 
 
 @pytest.fixture(params=["medium", "odd"])
@@ -19,7 +19,7 @@ def extract(request):
 
 @pytest.fixture
 def silver(extracts, extract):
-    return run_sql(extracts[extract], plain_sql("silver_transactions")).to_pandas()
+    return table(extracts[extract], "silver_transactions")
 
 
 def assert_a_fifth(chosen, *groupings):
@@ -68,7 +68,7 @@ def test_sketches_hold_their_bounds_on_groups_too_large_to_keep_whole(spark):
 
 
 def test_the_condensed_curve_has_exact_points_and_nearly_the_exact_area(result, extracts, extract):
-    examples = run_sql(extracts[extract], plain_sql("model_features")).to_pandas()
+    examples = table(extracts[extract], "model_features")
     curve = result("approx_roc_curve", extract).sort_by([("threshold", "descending")]).to_pandas()
     assert len(curve) <= 1002 and curve.threshold.is_unique
     assert set(curve.threshold) <= set(examples.amount)
@@ -76,7 +76,7 @@ def test_the_condensed_curve_has_exact_points_and_nearly_the_exact_area(result,
     for rate, label in {"true_positive_rate": 1, "false_positive_rate": 0}.items():
         scores = examples.amount[examples.fraud_label == label]
         np.testing.assert_allclose(curve[rate], [(scores >= at).mean() for at in curve.threshold])
-    areas = run_sql(extracts[extract], plain_sql("feature_auc")).to_pandas().set_index("feature")
+    areas = table(extracts[extract], "feature_auc").set_index("feature")
     area = np.trapezoid([0, *curve.true_positive_rate], [0, *curve.false_positive_rate])
     assert area == pytest.approx(areas.auc["amount"], abs=0.001)
 

@@ -6,22 +6,18 @@ import numpy as np
 import pytest
 
 from tallyguard.cli import main
-from tallyguard.ml.examples import FEATURES
+from tallyguard.ml.examples import FEATURES, SPLIT_SHARES
 from tallyguard.ml.model import FraudModel
 from tallyguard.queries import models
-from tallyguard.queries.catalog import plain_sql
+from tallyguard.queries.bank import CUTOFF
 from tallyguard.signals.combined import FLAGS
 from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
-from tests.extracts import odd_tables, write_extract
-from tests.support import frame, run_sql
+from tests.extracts import odd_tables, write_extract, write_known_before
+from tests.support import frame, table
 
 EXTRACTS = ["medium", "odd"]
 
 
-def table(folder, name):
-    return run_sql(folder, plain_sql(name)).to_pandas()
-
-
 def design(rows, features=FEATURES):
     return np.column_stack([np.ones(len(rows)), rows[list(features)].astype(float).fillna(0)])
 
@@ -103,28 +99,36 @@ def test_every_transaction_with_features_is_scored(result, extracts, extract):
     assert_nearly_best(examples, examples.probability)
 
 
-def test_sample_predictions_are_the_held_out_part_of_the_sample(result, extracts):
-    examples = table(extracts["medium"], "model_features")
-    sampled = result("gold_sample", "medium").select(["transaction_id"]).to_pandas()
-    sample = examples.merge(sampled).merge(result("train_test_split", "medium").to_pandas())
-    held_out = sample[sample.split == "test"].sort_values("transaction_id")
-    rows = result("fraud_model_sample_predictions", "medium").sort_by("transaction_id").to_pandas()
+def sample_parts(result, extracts, extract):
+    """The examples that the sample keeps: those to train on, and those held out."""
+    sampled = result("gold_sample", extract).select(["transaction_id"]).to_pandas()
+    split = result("train_test_split", extract).to_pandas()
+    sample = table(extracts[extract], "model_features").merge(sampled).merge(split)
+    return [sample[sample.split == part].sort_values("transaction_id") for part in SPLIT_SHARES]
+
+
+@pytest.mark.parametrize("extract", EXTRACTS)
+def test_sample_predictions_are_the_held_out_part_of_the_sample(result, extracts, extract):
+    _, held_out = sample_parts(result, extracts, extract)
+    examples = result("train_test_split", extract).num_rows
+    rows = result("fraud_model_sample_predictions", extract).sort_by("transaction_id").to_pandas()
     assert list(rows.transaction_id) == list(held_out.transaction_id)
-    assert abs(len(rows) - 0.04 * len(examples)) <= len(examples) ** 0.5
+    assert abs(len(rows) - 0.04 * examples) <= examples**0.5
     np.testing.assert_allclose(design(rows), design(held_out), atol=1e-9)
-    expected = chances(held_out, exact_fit(sample[sample.split == "train"]))
-    assert np.abs(rows.probability - expected).mean() < 1e-3
+    assert all(rows.probability.between(0, 1) & (rows.prediction == (rows.probability > 0.5)))
+
+
+def test_the_quick_fit_converges_on_ordinary_data(result, extracts):
+    """Its 50 iterations can fall short on a tiny sample with extreme amounts, like the odd one."""
+    train, held_out = sample_parts(result, extracts, "medium")
+    rows = result("fraud_model_sample_predictions", "medium").sort_by("transaction_id").to_pandas()
+    assert np.abs(rows.probability - chances(held_out, exact_fit(train))).mean() < 1e-3
 
 
 @pytest.fixture(scope="module", params=EXTRACTS)
 def early_model(request, extracts, tmp_path_factory):
     """An extract's name, and a function that scores rows with what was known before March."""
-    known = {
-        name: run_sql(extracts[request.param], f"FROM {name} WHERE {arrival} < '2024-03-01'")
-        for name, arrival in [("raw_transactions", "landed_at"), ("fraud_labels", "labelled_at")]
-    }
-    rows = {name: [tuple(row.values()) for row in known[name].to_pylist()] for name in known}
-    early = write_extract(tmp_path_factory.mktemp("early"), **rows)
+    early = write_known_before(extracts[request.param], CUTOFF, tmp_path_factory.mktemp("early"))
     profiles = table(early, "account_amount_profile").dropna(subset="avg_txn_amount")
     weights = exact_fit(table(early, "model_features"))
 

@@ -12,14 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from tallyguard.ml.examples import LABEL
 from tallyguard.queries import streams
-from tallyguard.queries.bank import Bank
+from tallyguard.queries.bank import CUTOFF, Bank
 from tallyguard.queries.catalog import all_queries, has_sql, plain_sql
 from tallyguard.runtime.files import OwnFolder
 from tallyguard.sources.replay import Replay
 from tallyguard.streaming import live_tables, risk_feed, running_alerts, window_alerts
 from tallyguard.streaming.jobs import StreamJob
-from tests.extracts import as_table, write_extract
-from tests.support import assert_same_rows, from_arrow, run_sql
+from tests.extracts import as_table, write_extract, write_known_before
+from tests.support import assert_same_rows, from_arrow, run_sql, table
 
 STREAMS = [
     name
@@ -166,13 +166,45 @@ def test_the_feed_agrees_with_the_single_signals_on_an_extract(spark, extracts):
     assert feed.signal.nunique() == 6
     crossed = feed[~feed.signal.isin(["rule", "unusual_country"])]
     assert all(crossed.observed > crossed.threshold)
-    days = run_sql(extracts["medium"], plain_sql("failed_login_days")).to_pandas()
+    days = table(extracts["medium"], "failed_login_days")
     days = days[days.login_date >= date(2024, 3, 1)]
     alerted = feed[(feed.signal == "failed_logins") & (feed.event_date >= date(2024, 3, 1))]
     expected = set(zip(days.customer_id, days.login_date))
     assert set(zip(alerted.customer_id, alerted.event_date)) == expected
 
 
-def test_the_feed_copes_with_awkward_rows_and_with_none(result):
-    assert result("stream_live_risk_alerts", "odd").num_rows > 0
+def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(spark, extracts, tmp_path):
+    def limits(by_customer, min_count):
+        usual = by_customer.agg(["mean", "std", "count"]).query(f"count >= {min_count}")
+        return usual["mean"] + 2 * usual["std"] + 1e-9
+
+    early = write_known_before(extracts["odd"], CUTOFF, tmp_path)
+    history = table(early, "owned_transactions")
+    owners = table(early, "account_owners")[["account_id", "customer_id"]].dropna()
+    deliveries = table(extracts["odd"], "transaction_deliveries").dropna(subset="transaction_id")
+    new = deliveries[deliveries.landed_at >= CUTOFF].merge(owners)
+    transaction, day = ["customer_id", "transaction_id"], ["customer_id", "txn_date"]
+
+    amount_limits = limits(history.groupby("customer_id").amount, 2)
+    day_limits = limits(history.groupby(day).size().groupby("customer_id"), 5)
+    days = new.groupby(day, as_index=False).transaction_id.nunique()
+    seen = history[history.country > ""].groupby("customer_id").country.apply(list)
+    rare = [
+        len(earlier := seen.get(customer, [])) >= 20 and earlier.count(country) * 20 < len(earlier)
+        for customer, country in zip(new.customer_id, new.country)
+    ]
+    expected = {
+        "high_amount": new[new.amount > new.customer_id.map(amount_limits)][transaction],
+        "frequency_spike": days[days.transaction_id > days.customer_id.map(day_limits)][day],
+        "unusual_country": new[rare].query("country > ''")[transaction],
+    }
+
+    feed = streams.stream_live_risk_alerts(spark, extracts["odd"], waves=1)
+    alerts = feed.withColumnRenamed("event_date", "txn_date").toArrow().to_pandas()
+    for signal, rows in expected.items():
+        found = alerts[alerts.signal == signal][rows.columns]
+        assert len(rows) and set(map(tuple, found.values)) == set(map(tuple, rows.values)), signal
+
+
+def test_the_feed_is_silent_without_rows(result):
     assert result("stream_live_risk_alerts", "empty").num_rows == 0

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyguard.runtime.scratch import materialize, scratch_folder, scratch_root, scratch_scope
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.tables import KeyedTable, Table
 from tests.support import frame
 
@@ -60,7 +61,7 @@ def test_a_stream_that_starts_over_is_stopped_instead_of_being_skipped(spark, tm
 def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
     outside = materialize(spark.range(5))
     with scratch_scope(spark):
-        inside = Path(scratch_folder(spark))
+        inside = Path(*run_side_by_side(spark, scratch_folder, [spark]))
         assert inside.is_dir() and inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not inside.exists()
     assert outside.count() == 5
