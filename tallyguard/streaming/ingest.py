@@ -49,9 +49,13 @@ def ingest_job(lake: Lakehouse, source: Feed, files_per_batch: int = 1) -> Strea
 
     def write_batch(lines: DataFrame, batch: int) -> None:
         lines = landing.numbered(lines)
-        headers = materialize(landing.file_headers(lines))
-        written = bronze.append(bronze_rows(lines, broadcast_if_few(headers), columns), batch)
-        history.append(_history_entries(headers, written, batch), batch)
+        # One row per file, so files_per_batch bounds what is cached and broadcast.
+        headers = landing.file_headers(lines).coalesce(1).cache()
+        try:
+            written = bronze.append(bronze_rows(lines, F.broadcast(headers), columns), batch)
+            history.append(_history_entries(headers, written, batch), batch)
+        finally:
+            headers.unpersist()
 
     lines = landing.stream_lines(lake.spark, lake.landing(source), files_per_batch)
     return StreamJob(lines, bronze, write_batch)
