@@ -66,7 +66,9 @@ def ingest_history(
     ``version`` counts a source's files from 0 in the order of loading, and ``total_rows`` is the
     size of the table after that file. A file of blank lines is listed with zero rows.
     """
-    lake = _ingested(Bank(spark, data_dir), sources)
+    archive = Bank(spark, data_dir).table(LANDING_ARCHIVE)
+    lake = Lakehouse(spark, scratch_folder(spark))
+    run_side_by_side(spark, lambda source: ingest.ingest_archive(lake, source, archive), sources)
     return ingest.loaded_files(lake, sources).drop("committed_at")
 
 

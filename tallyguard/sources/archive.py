@@ -15,6 +15,8 @@ from tallyguard.sources.landing import delivery_label
 
 LINES_PER_PART = 2_000_000
 
+_FILE = ("file_name", "landed_at", "header")
+
 
 def deliver_files(lake: Lakehouse, extract: Extract, sources: Sequence[Source]) -> None:
     """Lay the extract's archived lines out as CSV files in the landing folders of ``sources``."""
@@ -33,15 +35,13 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     more than ``lines_per_part`` lines is written as several parts, each under the header, so that
     no task writes a huge file alone. A record is one line, so line breaks in it become spaces.
     """
-    file = ["file_name", "landed_at", "header"]
-    parts = F.ceil(F.count("*") / lines_per_part).alias("parts")
-    files = materialize(archive.groupBy(*file).agg(delivery_label().alias("label"), parts))
+    files = materialize(_files(archive, lines_per_part).withColumn("label", delivery_label()))
     headers = files.select(
         "label",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("header").alias("line"),
     )
-    records = lookup(archive, broadcast_if_few(files), file).select(
+    records = lookup(archive, broadcast_if_few(files), _FILE).select(
         "label", F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line", "line_id"
     )
     (
@@ -54,3 +54,13 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .partitionBy("delivery")
         .text(folder)
     )
+
+
+def names_in_pieces(archive: DataFrame) -> dict[str, int]:
+    """The file names that `restore_files` writes as several files, with the number of those."""
+    names = _files(archive, LINES_PER_PART).groupBy("file_name").agg(F.sum("parts").alias("pieces"))
+    return dict(names.where(F.col("pieces") > 1).collect())
+
+
+def _files(archive: DataFrame, lines_per_part: int) -> DataFrame:
+    return archive.groupBy(*_FILE).agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))

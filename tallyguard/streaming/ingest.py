@@ -11,6 +11,7 @@ from tallyguard.plans.bronze import LOAD_COLUMNS, bronze_rows, delivered_columns
 from tallyguard.runtime.scratch import materialize, scratch_scope
 from tallyguard.runtime.session import local_rows, run_side_by_side
 from tallyguard.sources import landing
+from tallyguard.sources.archive import names_in_pieces, restore_files
 from tallyguard.sources.feeds import Feed
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.streaming.jobs import StreamJob
@@ -75,6 +76,19 @@ def ingest_sources(lake: Lakehouse, sources: Sequence[Feed], files_per_batch: in
     return sum(run_side_by_side(lake.spark, ingest, sources))
 
 
+def ingest_archive(lake: Lakehouse, source: Feed, archive: DataFrame) -> None:
+    """Restore and load the source's archived files, in exactly one commit per file name.
+
+    A name that is restored in pieces, being very large or having landed twice, gets its own run.
+    """
+    lines, name = archive.where(F.col("src") == source.name), F.col("file_name")
+    in_pieces = names_in_pieces(lines)
+    runs = [(~name.isin(*in_pieces), 1), *[(name == key, size) for key, size in in_pieces.items()]]
+    for due, files_per_batch in runs:
+        restore_files(lines.where(due), lake.landing(source))
+        ingest_job(lake, source, files_per_batch).catch_up()
+
+
 def add_columns(lake: Lakehouse, source: Feed, names: Sequence[str]) -> DataFrame:
     """Widen the source's schema and overwrite its bronze table from the files loaded so far.
 

@@ -14,7 +14,13 @@ from tallyguard.queries.drills import interrupt
 from tallyguard.queries.ingest import schema_drift
 from tallyguard.sources.archive import restore_files
 from tallyguard.sources.feeds import ACCOUNTS, BANK_DETAILS, feed_named
-from tallyguard.streaming.ingest import add_columns, ingest_job, ingest_sources, loaded_files
+from tallyguard.streaming.ingest import (
+    add_columns,
+    ingest_archive,
+    ingest_job,
+    ingest_sources,
+    loaded_files,
+)
 from tests.extracts import as_table, write_extract
 from tests.support import assert_same_rows, from_arrow, run_sql, settings
 
@@ -135,7 +141,16 @@ def test_a_large_archived_file_is_restored_in_parts_and_loads_as_one(lake):
     assert history.collect() == [("big.csv", 0, 50)]
 
 
-@pytest.mark.parametrize("extract", ["odd", "empty"])
+def test_a_name_that_landed_twice_is_committed_at_once_and_apart_from_others(lake):
+    files = [("a.csv", "client_id"), ("b.csv", "client_id"), ("a.csv", "Client ID"), ("c.csv", "x")]
+    lines = [(at, "bank_details", name, LANDED, top, "K1") for at, (name, top) in enumerate(files)]
+    ingest_archive(lake, BANK_DETAILS, from_arrow(lake.spark, as_table("landing_lines", lines)))
+    history = lake.ingest_history(BANK_DETAILS).read().orderBy("file_name").collect()
+    assert [row.rows_added for row in history] == [2, 1, 1]
+    assert sorted(row.batch for row in history) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("extract", ["small", "odd", "empty"])
 def test_history_lists_every_file_with_its_rows(result, extracts, extract):
     history = result("ingest_history", extract)
     expected = f"""
