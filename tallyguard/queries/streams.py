@@ -199,6 +199,9 @@ def stream_live_risk_alerts(
     """One feed of alerts from all four signals, the rules and the model, from ``cutoff`` on.
 
     Before each wave, profiles, rules and model are refreshed from all that had arrived by then.
+    ``signal`` is ``high_amount``, ``unusual_country``, ``rule`` or ``model`` for an alert on one
+    transaction, and ``frequency_spike`` or ``failed_logins`` for one on a customer's day. Each is
+    raised once, with the ``observed`` amount, share, probability or count and its ``threshold``.
     """
     bank = Bank(spark, data_dir)
     risk = RiskFeed(bank.lakehouse())

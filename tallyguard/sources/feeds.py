@@ -54,6 +54,7 @@ class Source(Feed):
         return self.columns[0]
 
 
+# The bank's four feeds, with the folder, column and table names and date layouts that it uses.
 ACCOUNTS = Source(
     name="account",
     columns=("account_id", "customer_id", "account_type", "status", "opened_at"),

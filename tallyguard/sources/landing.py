@@ -1,7 +1,7 @@
 """Reading the CSV files of a source's landing folder line by line.
 
 A file dropped into the folder is known by its own name and lands at its modification time. One
-restored from an archive lies in a ``delivery=`` subfolder, which records its first name and time.
+restored from an archive lies in a ``delivery=`` subfolder, which records both.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
