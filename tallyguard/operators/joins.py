@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEW_ROWS = 10_000
+# The bitmap of `sieve` has at most so many 64-bit words.
+SIEVE_WORDS = 2**20
 
 
 def lookup(
@@ -42,3 +44,19 @@ def lookup(
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it has `FEW_ROWS` at most; else leave it to Spark."""
     return F.broadcast(table) if len(table.select().take(FEW_ROWS + 1)) <= FEW_ROWS else table
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str], matching: bool = True) -> DataFrame:
+    """The ``rows`` that may have a match in ``keys``, or else those that surely have none.
+
+    It spares a join the shuffle of rows that cannot match. The keys are hashed into a bitmap of
+    bounded size, which is broadcast; the more keys, the more rows pass without having a match.
+    The columns ``on`` must be of the same types on both sides.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(SIEVE_WORDS))
+    bit = F.pmod(F.xxhash64(*on), F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    passes = F.coalesce(F.col("_bits").bitwiseAND(mask) != 0, F.lit(False))
+    return marked.where(passes == matching).drop("_word", "_bits")
