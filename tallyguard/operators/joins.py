@@ -60,3 +60,16 @@ def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str], matching: bool =
     marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
     passes = F.coalesce(F.col("_bits").bitwiseAND(mask) != 0, F.lit(False))
     return marked.where(passes == matching).drop("_word", "_bits")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key, null included, is among a few ``keys``. The rest is not shuffled."""
+    keys = keys.select(*on)
+    return lookup(sieve(rows, keys, on), keys, on, "left_semi", null_matches=True)
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that `having_keys` leaves. They are scanned twice, but few are shuffled."""
+    keys = keys.select(*on)
+    doubtful = lookup(sieve(rows, keys, on), keys, on, "left_anti", null_matches=True)
+    return sieve(rows, keys, on, matching=False).union(doubtful)
