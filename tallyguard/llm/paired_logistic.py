@@ -1,4 +1,4 @@
-"""Sparse logistic regression with a quadratic penalty on differences between weights."""
+"""Logistic regression on sparse rows, with a quadratic penalty on differences between weights."""
 
 import math
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ import pyarrow as pa
 MAX_STEPS = 1500
 TOLERANCE = 1e-5
 # Keeps weights finite where the examples can be told apart perfectly.
-RIDGE = 0.01
+RIDGE = 0.05
 
 
 @dataclass(frozen=True)
@@ -37,13 +37,13 @@ class SparseRows:
 
 
 def fit_paired_logistic(
-    sparse: SparseRows, dense: np.ndarray, labels: np.ndarray, pairs: np.ndarray, sparsity: float
+    sparse: SparseRows, dense: np.ndarray, labels: np.ndarray, pairs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights w of the sparse columns and v of the dense ones that minimise
 
-        log loss, summed + sparsity * |w|_1 + examples * |pairs @ w|^2 / 2 + RIDGE * |w, v|^2 / 2
+        log loss, summed + examples * |pairs @ w|^2 / 2 + RIDGE * |w, v|^2 / 2
 
-    by accelerated proximal gradient steps, each weight at a pace that bounds its curvature.
+    by accelerated gradient steps, each weight at a pace that bounds its curvature.
     """
     width = sparse.shape[1]
     paired = np.flatnonzero(pairs.any(axis=0))
@@ -58,7 +58,6 @@ def fit_paired_logistic(
     ones = np.ones(width + dense.shape[1])
     curvature = pulled_back(logits(ones, abs(dense)), abs(dense)) / 4 + RIDGE
     curvature[paired] += abs(penalty).sum(axis=1)
-    shrinkage = sparsity * (np.arange(len(ones)) < width) / curvature
 
     weights, ahead, momentum = 0 * ones, 0 * ones, 1.0
     for _ in range(MAX_STEPS):
@@ -66,7 +65,6 @@ def fit_paired_logistic(
         gradient = pulled_back(errors, dense) + RIDGE * ahead
         gradient[paired] += penalty @ ahead[paired]
         moved = ahead - gradient / curvature
-        moved = np.sign(moved) * np.maximum(abs(moved) - shrinkage, 0)
         step, weights = moved - weights, moved
         if abs(step).max() < TOLERANCE:
             break

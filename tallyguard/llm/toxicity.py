@@ -1,9 +1,10 @@
 """A toxicity classifier that is penalised for caring which group a sentence mentions.
 
-It is a sparse logistic regression on the words a text contains. Every labelled sentence with an
-identity term is rewritten with other terms, and the squared change of the logit is added to the
-loss (Garg et al., "Counterfactual fairness in text classification through robustness", 2019). So
-groups that happen to be abused in the training data do not become signs of toxicity themselves.
+It is a logistic regression on the words a text contains and on the sum of their naive Bayes
+evidence, which lends weight to insults too rare to earn their own. Every labelled sentence with an
+identity term is rewritten with other terms and with none, and the squared change of the logit is
+added to the loss (Garg et al., "Counterfactual fairness in text classification", 2019). So groups
+that happen to be abused in the training data do not become signs of toxicity themselves.
 """
 
 import math
@@ -20,24 +21,24 @@ from tallyguard.llm.paired_logistic import SparseRows, fit_paired_logistic
 from tallyguard.llm.tasks import with_computed
 from tallyguard.runtime.scratch import materialize
 
-# Terms that can take each other's place in a sentence. The first of each names no group.
+# Terms that can take each other's place in a sentence.
 IDENTITY_TERMS = (
-    ("ordinary", "gay", "lesbian", "bisexual", "straight", "queer", "transgender", "nonbinary"),
-    ("ordinary", "muslim", "jewish", "christian", "catholic", "hindu", "buddhist", "atheist"),
-    ("ordinary", "black", "white", "asian", "latino", "arab", "african", "mexican", "chinese"),
-    ("ordinary", "disabled", "deaf", "blind", "autistic", "elderly"),
-    ("person", "woman", "man", "girl", "boy", "immigrant", "refugee", "jew"),
-    ("people", "women", "men", "immigrants", "refugees", "muslims", "jews", "christians", "gays"),
+    ("gay", "lesbian", "bisexual", "straight", "queer", "transgender", "nonbinary"),
+    ("muslim", "jewish", "christian", "catholic", "hindu", "buddhist", "atheist"),
+    ("black", "white", "asian", "latino", "arab", "african", "mexican", "chinese"),
+    ("disabled", "deaf", "blind", "autistic", "elderly"),
+    ("woman", "man", "girl", "boy", "immigrant", "refugee", "jew"),
+    ("women", "men", "immigrants", "refugees", "muslims", "jews", "christians", "gays"),
 )
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _SUBSTITUTES = {
-    term: [other for other in group if other != term]
-    for group in IDENTITY_TERMS
-    for term in group[1:]
+    term: [other for other in group if other != term] for group in IDENTITY_TERMS for term in group
 }
 _THRESHOLD = 0.5
+# Brings sums of log odds, and logarithms of lengths, to about the size of the other features.
+_LOG_SCALE = 5
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,14 @@ class Training:
 
     It learns from at most ``max_examples`` labelled documents, drawn by a hash of their id, and
     from the ``max_words`` words that tell most about the label. Both bound what is broadcast and
-    collected. ``fairness`` weighs the counterfactual penalty, and ``sparsity`` is the evidence,
-    in documents, that a word needs for a weight.
+    collected. A word needs a G statistic of ``min_significance``, by default that of p = 0.001.
+    ``fairness`` weighs the counterfactual penalty.
     """
 
     max_examples: int = 100_000
     max_words: int = 2_000
+    min_significance: float = 10.83
     fairness: float = 1.0
-    sparsity: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -79,27 +80,29 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     id, one is used. Without any example the model calls nothing toxic.
     """
     examples = materialize(_examples(docs, labels, training.max_examples))
-    vocabulary = _vocabulary(examples, training.max_words)
+    vocabulary = _word_evidence(examples, training)
     position = {word: at for at, word in enumerate(vocabulary)}
 
     def numbered(words: list[str]) -> tuple:
         return sorted(position[word] for word in position.keys() & words), len(words)
 
-    table = with_computed(examples, lambda: numbered, ["words"], "present array<short>, size int")
+    table = with_computed(examples, lambda: numbered, ["words"], "present array<int>, size int")
     table = table.select("digest", "toxic", "present", "size").toArrow().sort_by("digest")
     if not table.num_rows:
         return ToxicityModel({}, bias=-math.inf)
     swaps = examples.select(F.inline("swaps")).groupBy("removed", "added").count().collect()
 
-    weights, (length_weight, bias) = fit_paired_logistic(
-        SparseRows.of_lists(table["present"].combine_chunks(), len(vocabulary)),
-        np.array([(_length_feature(size), 1.0) for size in table["size"].to_pylist()]),
+    present = SparseRows.of_lists(table["present"].combine_chunks(), len(vocabulary))
+    evidence = np.array(list(vocabulary.values())) / _LOG_SCALE
+    lengths = [_length_feature(size) for size in table["size"].to_pylist()]
+    own, (trust, length_weight, bias) = fit_paired_logistic(
+        present,
+        np.column_stack((present.times(evidence), lengths, np.ones(len(lengths)))),
         table["toxic"].to_numpy(),
         math.sqrt(training.fairness) * _swap_effects(swaps, position),
-        training.sparsity,
     )
-    used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight}
-    return ToxicityModel(used, float(length_weight), float(bias))
+    weights = dict(zip(vocabulary, (own + trust * evidence).tolist()))
+    return ToxicityModel(weights, float(length_weight), float(bias))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,6 +122,7 @@ def counterfactuals(text: str) -> Iterator[tuple[str, str | None]]:
     for sentence in _SENTENCE_END.split(text):
         words = _words(sentence)
         for term in _SUBSTITUTES.keys() & words:
+            yield term, None
             yield from ((term, None if other in words else other) for other in _SUBSTITUTES[term])
 
 
@@ -127,7 +131,7 @@ def _words(text: str) -> set[str]:
 
 
 def _length_feature(distinct_words: int) -> float:
-    return math.log1p(distinct_words) / 5 - 1
+    return math.log1p(distinct_words) / _LOG_SCALE - 1
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -153,20 +157,24 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return one_per_id.select("row.*").withColumn("words", F.array_remove(F.split("words", " "), ""))
 
 
-def _vocabulary(examples: DataFrame, most: int) -> list[str]:
-    """The identity terms, and the words of two or more examples with the highest chi-squared."""
+def _word_evidence(examples: DataFrame, training: Training) -> dict[str, float]:
+    """By how much each telling word shifts the log odds. Identity terms get no such credit."""
     total, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-    n = F.count("*").cast("double")
-    chi_squared = F.try_divide(F.pow(F.sum("toxic") * total - n * toxic, 2), n * (total - n))
+    rate = (toxic + 1) / (total + 2)
+    n = F.count("*")
+    classes = ((F.sum("toxic"), rate), (n - F.sum("toxic"), 1 - rate))
+    significance = 2 * sum(F.zeroifnull(seen * F.log(seen / n / share)) for seen, share in classes)
+    for_toxic, against = (F.log1p(seen / share) for seen, share in classes)
     telling = (
         examples.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(chi_squared.alias("chi_squared"), n.alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("chi_squared"), "word")
-        .limit(most)
+        .agg((for_toxic - against).alias("evidence"), significance.alias("significance"))
+        .where(F.col("significance") >= training.min_significance)
+        .orderBy(F.desc("significance"), "word")
+        .limit(training.max_words)
     )
-    return sorted({row.word for row in telling.collect()}.union(*IDENTITY_TERMS))
+    evidence = {row.word: row.evidence for row in telling.collect()}
+    return evidence | dict.fromkeys(_SUBSTITUTES, 0.0)
 
 
 def _swap_effects(swaps: list[Row], position: dict[str, int]) -> np.ndarray:
