@@ -35,6 +35,10 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# How much of a container's focus the container around it gets.
+_FADING = 0.6
+_NAMELESS = ("div", "table", "td")
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     r"((?:[^<]++|<(?![a-z/!?]))++)"
@@ -51,9 +55,10 @@ _PASSING_CLASS = re.compile(r"^(?:has|no|with|is|tag|category)[-_]|\d")
 
 
 class Element:
-    """An element, with the amount of article text at or below it."""
+    """An element. Its ``mass`` is the wanted text at or below it, of which ``linked`` is in links.
 
-    __slots__ = "tag parent step words unwanted suspect in_article in_link mass has_title".split()
+    Its ``focus`` is that text outside links, counting for less with each container in between.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent = tag, parent
@@ -67,7 +72,8 @@ class Element:
             or (is_header and CONTENT_WORDS.isdisjoint(self.words))
             or not FURNITURE_WORDS.isdisjoint(self.words)
         )
-        self.mass, self.has_title = 0, False
+        self.mass = self.linked = self.links = self.focus = 0
+        self.has_title = False
 
     def path(self) -> list[str]:
         """The generalised tag-class steps of the containers from the top down to this one."""
@@ -79,9 +85,14 @@ class Element:
         return steps[::-1]
 
     def score(self) -> float:
-        """Text outside links, with a bonus for being marked as an article and for its title."""
+        """The focus, with a bonus for being marked as an article and for holding a title."""
         named = 1.5 if self.tag == "main" or not CONTENT_WORDS.isdisjoint(self.words) else 1
-        return self.mass * (2.5 if self.tag == "article" else named) * (1 + 0.3 * self.has_title)
+        return self.focus * (3 if self.tag == "article" else named) * (1 + 0.3 * self.has_title)
+
+    def is_link_list(self) -> bool:
+        """Whether this is a menu that nothing in the markup names as one."""
+        is_box = self.tag not in INLINE and self.tag not in ("html", "body") and not self.in_article
+        return is_box and self.links >= 3 and self.linked > 0.8 * self.mass
 
 
 class Layout:
@@ -95,14 +106,18 @@ class Layout:
         self._weigh()
 
     def best_container(self) -> Element:
-        """The page's own guess: the innermost container that scores about as well as any."""
+        """The page's own guess: the top score, widened to its article or to a title close by."""
         containers = [self.elements[0], *(e for e in self.elements if e.tag in CONTAINERS)]
-        scores = [container.score() for container in containers]
-        enough = 0.95 * max(scores)
-        return next(c for c, score in zip(containers[::-1], scores[::-1]) if score >= enough)
+        best = outer = max(reversed(containers), key=lambda e: (e.score(), e.mass))
+        while outer:
+            adds_title = outer.has_title and not best.has_title and outer.mass < 1.25 * best.mass
+            if outer.tag == "article" or (outer.tag in CONTAINERS and adds_title):
+                return outer
+            outer = outer.parent
+        return best
 
     def at_path(self, path: Sequence[str]) -> list[Element]:
-        """The containers with article text that have this `Element.path`."""
+        """The containers with text at this `Element.path`; of nameless boxes, only the best."""
         root = self.elements[0]
         matched, found = {root: 0}, [] if path else [root]
         for element in self.elements[1:]:
@@ -113,7 +128,8 @@ class Layout:
                 matched[element] = steps + 1
                 if steps + 1 == len(path):
                     found.append(element)
-        return [element for element in found if element.mass]
+        found = [element for element in found if element.mass]
+        return [max(found, key=Element.score)] if found and found[0].step in _NAMELESS else found
 
     def text(self, containers: Iterable[Element]) -> str:
         """The wanted text in the containers, with single spaces within and between blocks."""
@@ -164,18 +180,27 @@ class Layout:
         for element in reversed(self.elements):
             if element in wrappers:
                 wrappers.add(element.parent)
-        for element in self.elements[1:]:
-            if element.parent.unwanted or (element.suspect and element not in wrappers):
+            elif element.suspect:
                 element.unwanted = True
 
     def _weigh(self) -> None:
         for element, piece in self._pieces:
-            if not element.unwanted:
-                element.mass += len(piece.strip()) * (0.1 if element.in_link else 1)
+            size = len(piece.strip())
+            element.mass += size
+            element.linked += size * element.in_link
+            element.focus += size * (not element.in_link)
         for element in self.elements[:0:-1]:
-            element.parent.mass += element.mass
-            if element.has_title or (element.tag == "h1" and element.mass):
-                element.parent.has_title = True
+            element.unwanted = element.unwanted or element.is_link_list()
+            if element.mass and not element.unwanted:
+                parent = element.parent
+                parent.mass += element.mass
+                parent.linked += element.linked
+                parent.links += element.links + (element.tag == "a")
+                parent.focus += element.focus * (_FADING if element.tag in CONTAINERS else 1)
+                parent.has_title |= element.has_title or element.tag == "h1"
+        for element in self.elements[1:]:
+            if element.unwanted or element.parent.unwanted:
+                element.unwanted, element.mass, element.focus = True, 0, 0
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
