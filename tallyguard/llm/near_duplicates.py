@@ -23,8 +23,7 @@ from tallyguard.llm.columns import or_empty
 from tallyguard.llm.minhash import MinHasher, Similarity
 from tallyguard.llm.tasks import map_rows, with_computed
 from tallyguard.operators.components import connected_components
-from tallyguard.operators.joins import lookup, sieve
-from tallyguard.operators.unions import union_all
+from tallyguard.operators.joins import having_keys, lacking_keys, lookup, sieve
 from tallyguard.runtime.scratch import materialize
 from tallyguard.runtime.tuning import shuffle_partitions
 
@@ -72,18 +71,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     affected = materialize(verdicts.where(~F.col("kept") | (F.col("n") > 1)))
 
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    keyed = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
-    untouched = sieve(keyed, affected, ["doc_id"], matching=False)
-    judged = lookup(sieve(keyed, affected, ["doc_id"]), affected, ["doc_id"])
-    repeated = affected.where("kept")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     chosen = (
-        lookup(sieve(keyed, repeated, ["doc_id"]), repeated, ["doc_id"], "left_semi")
+        having_keys(rows, affected.where("kept"), ["doc_id"])
         .groupBy("doc_id")
-        .agg(F.max_by("row", F.struct(or_empty("row.text"), F.to_json("row"))).alias("row"))
+        .agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
     )
-    kept = [untouched, judged.where(F.col("kept").isNull()), chosen]
-    return union_all([part.select("row") for part in kept]).select("row.*")
+    return lacking_keys(rows, affected, ["doc_id"]).union(chosen).select("row.*")
 
 
 def _copy_links(sketches: DataFrame) -> DataFrame:
