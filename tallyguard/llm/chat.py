@@ -126,7 +126,7 @@ def read_back(formatted: DataFrame, chat_format: ChatFormat = TAGGED_TURNS) -> D
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """``conv_id``, ``part``, the ordered ``rows`` of the part, and the conversation's ``n_turns``."""
+    """``conv_id``, ``part``, the part's ordered ``rows`` and the conversation's ``n_turns``."""
     rows = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),

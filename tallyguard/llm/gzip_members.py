@@ -17,7 +17,11 @@ _LEVEL = 1
 
 
 def write_members(
-    folder: str, suffix: str, members: Iterable[tuple[Tag, bytes]], file_bytes: int, lead: bytes = b""
+    folder: str,
+    suffix: str,
+    members: Iterable[tuple[Tag, bytes]],
+    file_bytes: int,
+    lead: bytes = b"",
 ) -> Iterator[tuple[Tag, str, int, int]]:
     """Write the members into files of about ``file_bytes``, each file opened by ``lead``.
 

@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     notices, adverts, forms and comments; its blocks are joined by single spaces. It is read along
     the first of the host's ``paths`` (by default the `host_paths` of these pages) at which the page
     has text, and otherwise from the page's own best container, as it is for a null ``url``. Null
-    or empty ``html`` gives an empty text. Repeated rows are each returned; other columns are ignored.
+    or empty ``html`` gives an empty text. Repeated rows are each returned, and other columns are
+    ignored.
     """
     winners = materialize(host_paths(pages) if paths is None else paths)
     located = pages.select("page_id", "url", "html", host_of("url").alias("host"))

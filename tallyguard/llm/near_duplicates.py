@@ -91,7 +91,7 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
 
 
 def _prefix_postings(sketches: DataFrame, min_collisions: int) -> DataFrame:
-    """``key``, ``doc_id`` and ``rank`` for all but a document's ``min_collisions - 1`` longest lists.
+    """``key``, ``doc_id`` and ``rank``, less each document's ``min_collisions - 1`` longest lists.
 
     Lists of one document are left out, and with them most documents. The higher its rank, the more
     often a document collides with others.
@@ -204,7 +204,8 @@ def _components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     least = links.groupBy("doc_id").agg(F.min("root").alias("node"))
     bridges = lookup(links, least, ["doc_id"], "inner").where(F.col("root") != F.col("node"))
-    merged = materialize(connected_components(bridges.select("root", "node").distinct().toDF(*"ab")))
+    edges = bridges.selectExpr("root AS a", "node AS b").distinct()
+    merged = materialize(connected_components(edges))
     names = merged.groupBy("component").agg(F.min("node").alias("name"))
     named = lookup(least, lookup(merged, names, ["component"], "inner"), ["node"])
     return named.select("doc_id", F.coalesce("name", "node").alias("component_id"))

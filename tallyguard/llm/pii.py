@@ -206,7 +206,8 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     known = materialize(_most_confident(seeds, "value"))
     size = known.count()
     for _ in range(bootstrap.iterations):
-        extracted = lookup(graph, _confident_patterns(graph, known, bootstrap), ["pattern"], "inner")
+        patterns = _confident_patterns(graph, known, bootstrap)
+        extracted = lookup(graph, patterns, ["pattern"], "inner")
         known = materialize(_most_confident(known.union(extracted.select(known.columns)), "value"))
         size, size_before = known.count(), size
         if size == size_before:

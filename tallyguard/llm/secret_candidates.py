@@ -10,9 +10,9 @@ from typing import NamedTuple
 CONTEXT_CHARS = 60
 
 # Words that announce a credential, and words that announce a harmless random-looking string.
-SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "auth", "bearer", "credential")
-HARMLESS_WORDS = ("sha", "md5", "hash", "digest", "checksum", "commit", "uuid", "etag", "public")
-PLACEHOLDER_WORDS = ("example", "sample", "dummy", "fake", "your", "changeme", "todo", "xxxx")
+SECRET_WORDS = "token secret password passwd pwd key auth bearer credential".split()
+HARMLESS_WORDS = "sha md5 hash digest checksum commit uuid etag public".split()
+PLACEHOLDER_WORDS = "example sample dummy fake your changeme todo xxxx".split()
 
 # Parts of the paths of files that hold settings, and of files that hold examples or hashes.
 SETTINGS_PATH = re.compile(r"\.env|config|settings|secret|credential|deploy|\.pem")
@@ -32,7 +32,10 @@ DICTIONARY = """
 """.split()
 
 _DICTIONARY = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
-_VALUE = r"""[^\s"'`,;]"""
+_KEY_FILE = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]+-----)"
+_SECRET_NAME = rf"(?i:{'|'.join(SECRET_WORDS)})\w{{0,24}}+"
+_ASSIGNED_VALUE = r"""["']? ?(?::=|=>|[:=]) ?["'`]?([^\s"'`,;]{8,})"""
+_LONG_TOKEN = r"(?a)(?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{16,}+)*+={0,2})"
 
 
 class Rule(NamedTuple):
@@ -44,20 +47,10 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule(
-        "private_key",
-        ("PRIVATE KEY-----",),
-        re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]+-----)"),
-    ),
+    Rule("private_key", ("PRIVATE KEY-----",), re.compile(_KEY_FILE)),
     Rule("url_password", ("://",), re.compile(r"://[^\s:/@]++:([^\s@/]{4,}+)@")),
-    Rule(
-        "assignment",
-        ("=", ":"),
-        re.compile(
-            rf"""(?i:{"|".join(SECRET_WORDS)})\w{{0,24}}+["']? ?(?::=|=>|[:=]) ?["'`]?({_VALUE}{{8,}})"""
-        ),
-    ),
-    Rule("long_token", ("",), re.compile(r"(?a)(?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{16,}+)*+={0,2})")),
+    Rule("assignment", ("=", ":"), re.compile(_SECRET_NAME + _ASSIGNED_VALUE)),
+    Rule("long_token", ("",), re.compile(_LONG_TOKEN)),
 )
 # The published prefixes of cloud, code hosting, chat, payment and web tokens, and of key files.
 _KNOWN_PREFIX = re.compile(r"AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abp]-|[sr]k_live_|eyJ|-----BEGIN")
@@ -137,7 +130,7 @@ def features(value: str, before: str, after: str, path: str) -> list[float]:
     return [float(number) for number in measured]
 
 
-def _mentions(text: str, words: tuple[str, ...]) -> bool:
+def _mentions(text: str, words: list[str]) -> bool:
     return any(word in text for word in words)
 
 

@@ -36,7 +36,7 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretFilter:
-    """A fitted forest as plain data, so that it can judge candidates in the task that finds them."""
+    """A fitted forest as plain data, to judge candidates in the task that finds them."""
 
     trees: list[list[Node]]
 

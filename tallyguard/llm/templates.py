@@ -193,8 +193,8 @@ def _allowed(node: ast.expr) -> Node:
             return call(lambda *values: values, *items)
         case ast.UnaryOp(op, operand) if type(op) in OPERATIONS:
             return call(OPERATIONS[type(op)], operand)
-        case ast.BinOp(left, op, right) | ast.Compare(left, [op], [right]) if type(op) in OPERATIONS:
-            return call(OPERATIONS[type(op)], left, right)
+        case ast.BinOp(a, op, b) | ast.Compare(a, [op], [b]) if type(op) in OPERATIONS:
+            return call(OPERATIONS[type(op)], a, b)
         case ast.Call(ast.Name(name), [argument], []) if name in FUNCTIONS:
             return call(FUNCTIONS[name], argument)
         case ast.IfExp(test, body, otherwise):

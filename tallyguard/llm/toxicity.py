@@ -59,7 +59,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit is the bias, the weights of a text's distinct words, and a term for their number."""
+    """The logit adds the bias, the weights of the distinct words and a term for their number."""
 
     weights: dict[str, float]
     length_weight: float = 0.0
@@ -118,7 +118,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def counterfactuals(text: str) -> Iterator[tuple[str, str | None]]:
-    """For each swap of an identity term in a sentence: the word lost, and the word gained if new."""
+    """For each swap of an identity term in a sentence: the word lost, and any word gained."""
     for sentence in _SENTENCE_END.split(text):
         words = _words(sentence)
         for term in _SUBSTITUTES.keys() & words:

@@ -18,7 +18,10 @@ SCHEMAS = {
     "pages": {"page_id": _ID, "url": _TEXT, "html": _TEXT},
     "conversations": {"conv_id": _ID, "turn": _ID, "role": _TEXT, "text": _TEXT},
 }
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Ünï \U0001f600\xa0x\x1cy   İ", "a\x00b", "a " * 9]
+ODD_TEXTS = [
+    *(None, "", " \t\n\x0b\x0c\r", "one"),
+    *("Ünï \U0001f600\xa0x\x1cy \u2028 İ", "a\x00b", "a " * 9),
+]
 
 
 def as_table(name: str, rows: Sequence[tuple]) -> pa.Table:

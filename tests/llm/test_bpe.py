@@ -15,8 +15,8 @@ from tests.llm.support import as_frame, assert_rows, given_folder, given_rows, s
 # Pieces at whose borders the split or the merges are easily upset.
 PIECES = [
     *("'s", "'ll", "'re", "'", "it", " the", "l", "a", "aaaaaaa", "0", "000", "!", "...", "=" * 9),
-    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", " ", "　", "᠎", "﻿"),
-    *("é", "é", "語", "\U0001f600", "�", "<|endoftext|>", "<|endof", "\x00"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\u2028", "\u3000", "\u180e", "\ufeff"),
+    *("é", "e\u0301", "語", "\U0001f600", "\ufffd", "<|endoftext|>", "<|endof", "\x00"),
 ]
 
 
@@ -47,7 +47,8 @@ def test_joins_are_exact_wherever_a_text_is_cut(library):
 def test_documents_encode_like_the_library_and_decode_to_themselves(spark, library, leaf_chars):
     random, vocabulary = Random(2), load_vocabulary()
     rows = with_odd_rows([*[tricky(random, 2000) for _ in range(30)], "a" * 150_001, " " * 70_001])
-    encoded = encode(as_frame(spark, "documents", rows, "token_ids", "leaf"), vocabulary, leaf_chars)
+    docs = as_frame(spark, "documents", rows, "token_ids", "leaf")
+    encoded = encode(docs, vocabulary, leaf_chars)
     ids = [packed(library, text) for _, text in rows]
     expected = [(doc_id, own, len(own) // 4, text or "") for (doc_id, text), own in zip(rows, ids)]
     assert_rows(decode(encoded, vocabulary), expected)
@@ -67,6 +68,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_the_report_equals_the_library_on_ordinary_data(spark, library):
-    encoded = [(doc_id, packed(library, text), text) for doc_id, text, *_ in given_rows("documents")]
+    rows = given_rows("documents")
+    encoded = [(doc_id, packed(library, text), text) for doc_id, text, *_ in rows]
     expected = [(doc_id, len(ids) // 4, sha256(ids), sha256(text)) for doc_id, ids, text in encoded]
     assert_rows(token_round_trip(spark, given_folder()), expected)

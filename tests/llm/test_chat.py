@@ -20,7 +20,7 @@ HAZARDS = ["<turn>", "</turn>", "<says>", "\\", "<", "<\\turn>", "/turn>", "\n",
         ("{% for i in [1, x] %}{{ i }},{% endfor %}", "1,2,", []),
         ("{% if x < 2 %}a{% elif x % 2 == 0 and not false %}b{% else %}c{% endif %}", "b", []),
         ("{{ upper(m.role) if 'role' in m else missing }}{{ 0 or length(m['role']) }}", "ÉA2", []),
-        ("é{% generation %}a{% generation %}b{% endgeneration %}{% endgeneration %}", "éab", [(1, 3)]),
+        ("é{% generation %}a{% generation %}b" + "{% endgeneration %}" * 2, "éab", [(1, 3)]),
         ("{% for false in 'ab' %}{{ false }}{% endfor %}{{ false }}", "abFalse", []),
     ],
 )

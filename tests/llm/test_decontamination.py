@@ -56,12 +56,13 @@ def test_passages_point_into_the_original_text(spark):
     text = "\U0001f600 Quiz:  WHAT is\n two+two? Nobody knows what is twofold."
     docs = as_frame(spark, "documents", [(1, text)])
     found = find_contamination(docs, as_frame(spark, "benchmark", [(1, "what is two two")])).first()
-    assert [text[passage.start : passage.end] for passage in found.passages] == ["WHAT is\n two+two"]
+    assert [text[span.start : span.end] for span in found.passages] == ["WHAT is\n two+two"]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = as_frame(spark, "documents", with_odd_rows(["some words"]))
-    assert find_contamination(docs, as_frame(spark, "benchmark", [])).where("contaminated").isEmpty()
+    found = find_contamination(docs, as_frame(spark, "benchmark", []))
+    assert found.where("contaminated").isEmpty()
 
 
 def test_the_report_equals_brute_force_on_ordinary_data(spark):

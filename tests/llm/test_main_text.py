@@ -14,7 +14,8 @@ from tests.llm.support import as_frame, assert_rows, given_folder, given_rows, p
 FULL_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p > b {}</style></head>
 <body class="has-sidebar"><header><h1>Site</h1><nav><a href="/">Home</a></nav></header>
 <div id="cookieNotice">We use cookies</div><div class="layout sidebar-right"><main><article>
-<header><h1>Title</h1></header><p>One <a href="/?a>b" title='x>y'>two</a>.<div class="ad-slot">Buy</div>
+<header><h1>Title</h1></header>
+<p>One <a href="/?a>b" title='x>y'>two</a>.<div class="ad-slot">Buy</div>
 <script>document.write("<p>no</p>")</script><!-- <p>old</p> --><p hidden>Gone<p>Th<b>ree</b>
 <form><label>Name</label><input></form><ul><li>Four<li>Five</ul>
 <section class="comments"><article><p>First! A comment far longer than the article itself.</article>
@@ -31,8 +32,8 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p > b {}</sty
         ("<article><p><b>open<br><p>next</p></article><footer>no", "open next"),
         ("<form><main>all in a form</main></form>", "all in a form"),
         ("<p><a>Home</a> <a>News</a> <a>Shop</a><p>An <a>own</a> word", "An own word"),
-        ("<div><div><p>The longer story<p>goes on</div><div>Teaser</div></div>", "The longer story goes on"),
-        ("<div><h1>Top</h1><div class=content>A story under it</div></div>", "Top A story under it"),
+        ("<div><div><p>A story<p>goes on</div><div>Teaser</div></div>", "A story goes on"),
+        ("<div><h1>Top</h1><div class=content>A story under it", "Top A story under it"),
         ("plain text", "plain text"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut<script>var a = '<p>never closed", "cut"),
@@ -50,7 +51,7 @@ def test_a_page_on_its_own(html, text):
 
 def test_the_hosts_vote_overrules_a_page_whose_teasers_outweigh_its_article(spark):
     def page(number, body, teasers):
-        return f"<div class='wrap'><div class='body p-{number}'>{body}</div><div>{teasers}</div></div>"
+        return f"<div class='wrap'><div class='body p-{number}'>{body}</div><div>{teasers}"
 
     random = Random(1)
     bodies = [prose(random, 200) for _ in range(6)] + ["A short note."]

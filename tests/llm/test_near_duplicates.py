@@ -54,7 +54,9 @@ def tangled_corpus():
     return with_odd_rows(texts)
 
 
-@pytest.mark.parametrize(("similarity", "block_bytes"), [(Similarity(), 10**7), (NEAR_COPIES, 30_000)])
+@pytest.mark.parametrize(
+    ("similarity", "block_bytes"), [(Similarity(), 10**7), (NEAR_COPIES, 30_000)]
+)
 def test_groups_equal_brute_force_in_one_tile_or_many(spark, similarity, block_bytes):
     rows = tangled_corpus()
     docs = as_frame(spark, "documents", rows, "root", "component_id", "signature")
@@ -73,8 +75,8 @@ def test_a_crowd_of_near_copies_is_spread_out_and_each_travels_about_once(spark)
     with patch.object(module, "_link_tiles", wraps=module._link_tiles) as link:
         groups = near_duplicate_groups(docs, NEAR_COPIES, block_bytes=200_000)
     assert groups.select("component_id").distinct().collect() == [(0,)]
-    tiles = [call.args[0].groupBy("centre", "tile").count().collect() for call in link.call_args_list]
-    sizes = [tile["count"] for of_pass in tiles for tile in of_pass]
+    tiles = [call.args[0].groupBy("centre", "tile").count() for call in link.call_args_list]
+    sizes = [tile["count"] for of_pass in tiles for tile in of_pass.collect()]
     assert sum(sizes) < 2 * 2000 and max(sizes) < 2000 / 10
 
 

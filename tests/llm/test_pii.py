@@ -12,14 +12,15 @@ def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match)]
 
 
-def passes_luhn(number):
-    return sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(number[::-1])) % 10 == 0
+def is_card(match):
+    terms = [sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits(match)[::-1])]
+    return 14 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
 
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
 }
 
@@ -76,7 +77,7 @@ def test_confidence_spreads_from_seeds_to_patterns_to_new_values_and_on(spark):
 
     def discovered(iterations):
         rows = find_personal_data(docs, Bootstrap(iterations)).collect()
-        spans = [(texts[row.doc_id], span) for row in rows for span in row.spans if not span.is_seed]
+        spans = [(texts[doc_id], span) for doc_id, own in rows for span in own if not span.is_seed]
         return {(span.kind, text[span.start : span.end]) for text, span in spans}
 
     first = {("email", "ann [at] mail [dot] test"), *[("phone", number) for number in local]}

@@ -1,4 +1,4 @@
-"""The whole pipeline, and every report on empty tables. Texts and tokens are made up for the test."""
+"""The whole pipeline, and every report on empty tables. All texts and tokens are made up."""
 
 from concurrent.futures import ThreadPoolExecutor
 from random import Random

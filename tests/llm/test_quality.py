@@ -14,7 +14,8 @@ def brute_force(text):
     lines = [line for line in raw.split(b"\n") if line.split()]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = [at for at, window in enumerate(windows) if uses[window] > 1]
+    covered = {at + step for at in repeated for step in range(3)}
     symbols = sum(map(raw.count, b"#*$%&|<>"))
     duplicates = len(lines) - len(set(lines))
     return len(words), sum(map(len, words)), symbols, len(lines), duplicates, len(covered)
@@ -44,8 +45,9 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_or_unknown_one_does_not(spa
     kept = Counter(row.host for row in judged.where("kept").collect())
     assert kept == {**{f"site{at}.test": 20 for at in range(30)}, "unlucky.test": 1, None: 1}
 
-    rates = {row.host: row.shrunk_rate for row in host_rates(judged).where("rule = 'any'").collect()}
-    assert 0 < rates["site0.test"] < 0.1 < rates["unlucky.test"] < 0.5 < rates["spam.test"] < 80 / 85
+    rates = dict(host_rates(judged).where("rule = 'any'").select("host", "shrunk_rate").collect())
+    assert 0 < rates["site0.test"] < 0.1 < rates["unlucky.test"] < 0.5
+    assert 0.5 < rates["spam.test"] < 80 / 85
 
 
 def test_a_corpus_that_is_poor_throughout_keeps_its_good_documents(spark):
@@ -55,8 +57,9 @@ def test_a_corpus_that_is_poor_throughout_keeps_its_good_documents(spark):
 
 def test_verdicts_agree_with_quality_labels(spark):
     labels = read_table(spark, given_folder(), "labels")
-    verdicts = quality_verdicts(spark, given_folder()).where("NOT base_failed").join(labels, "doc_id")
-    shares = dict(verdicts.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    verdicts = quality_verdicts(spark, given_folder()).where("NOT base_failed")
+    labelled = verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept) AS kept")
+    shares = dict(labelled.groupBy("quality").avg("kept").collect())
     assert shares[1] > 0.98 and shares[0] < 0.2
 
 

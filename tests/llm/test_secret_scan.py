@@ -52,7 +52,8 @@ def test_secrets_are_redacted_and_look_alikes_are_left_alone(spark, starter):
     ]
     redacted = {form % secret: form % REDACTION for form, secret in secrets.items()}
     rows = with_odd_rows([*redacted, *harmless])
-    scanned = scan_secrets(as_frame(spark, "documents", rows, "secrets", "redacted"), starter, "source")
+    docs = as_frame(spark, "documents", rows, "secrets", "redacted")
+    scanned = scan_secrets(docs, starter, path="source")
     expected = [(doc_id, redacted.get(text, text)) for doc_id, text in rows]
     assert_rows(scanned.select("doc_id", "redacted"), expected)
     assert all(row.n_candidates for row in scanned.collect() if row.text in harmless)

@@ -1,4 +1,4 @@
-"""Held-out accuracy and fairness. The sentences, abusive ones included, are made up for the test."""
+"""Held-out accuracy and fairness. The sentences, abusive ones included, are made up."""
 
 from random import Random
 from zlib import crc32
@@ -18,7 +18,8 @@ def biased_corpus():
     for at in range(600):
         filler = " ".join(random.sample(fillers, 3))
         abuse = random.choice(["gay", "muslim", "vile gay", "vile muslim", "vile", "vile"])
-        texts.append((f"My neighbour is {abuse if at % 4 == 0 else 'tall'}, {filler}.", at % 4 == 0))
+        toxic = at % 4 == 0
+        texts.append((f"My neighbour is {abuse if toxic else 'tall'}, {filler}.", toxic))
         texts.append((f"My neighbour is {filler}.", False))
     return list(enumerate(text for text, _ in texts)), [(i, int(t[1])) for i, t in enumerate(texts)]
 
@@ -52,10 +53,11 @@ def test_held_out_documents_are_classified_well(spark):
 def test_held_out_labels_change_no_score(spark, tmp_path):
     docs, labels = biased_corpus()
     flipped = [(i, toxic if crc32(b"%d" % i) % 5 else 1 - toxic) for i, toxic in labels]
-    first, second = (
-        sorted(toxicity_scores(spark, write_corpus(tmp_path / name, documents=docs, labels=own)).collect())
+    folders = [
+        write_corpus(tmp_path / name, documents=docs, labels=own)
         for name, own in (("given", labels), ("flipped", flipped))
-    )
+    ]
+    first, second = (sorted(toxicity_scores(spark, folder).collect()) for folder in folders)
     assert first == second
     assert [row.held_out for row in first] == [crc32(b"%d" % i) % 5 == 0 for i, _ in docs]
 

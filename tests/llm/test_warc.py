@@ -1,4 +1,4 @@
-"""Archives of pages that are made up for the test: round trips, look-ups and the files themselves."""
+"""Archives of pages that are made up for the test: round trips, look-ups and the files."""
 
 import gzip
 import hashlib
