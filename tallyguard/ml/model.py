@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import isfinite
+from math import frexp, isfinite, ldexp
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -36,18 +36,23 @@ class FraudModel:
         features: Sequence[str] = FEATURES,
         max_iterations: int = MAX_ITERATIONS,
     ) -> Self:
-        """The unpenalised maximum-likelihood fit. It scans ``examples`` twice, so store them."""
+        """The unpenalised maximum-likelihood fit. It scans ``examples`` thrice, so store them."""
         terms = [INTERCEPT, *features]
-        if examples.isEmpty():
+        largest = examples.agg(*[F.max(F.abs(name)) for name in features]).first()
+        if None in largest:
             return cls(dict.fromkeys(terms))
+        # Spark ML squares the features. Powers of two keep that finite without changing a digit.
+        factors = [ldexp(1, -max(0, frexp(size)[1])) for size in largest]
+        scaled = examples.withColumns({n: F.col(n) * by for n, by in zip(features, factors)})
         regression = LogisticRegression(
             labelCol="fraud_label", family="binomial", maxIter=max_iterations, tol=_TOLERANCE
         )
-        fitted = regression.fit(with_feature_vector(examples, features))
+        fitted = regression.fit(with_feature_vector(scaled, features))
         # With only one class, Spark ML answers with an infinite intercept.
         if not isfinite(fitted.intercept):
             return cls(dict.fromkeys(terms))
-        return cls(dict(zip(terms, [fitted.intercept, *fitted.coefficients.toArray().tolist()])))
+        weights = fitted.coefficients.toArray() * factors
+        return cls(dict(zip(terms, [fitted.intercept, *weights.tolist()])))
 
     @classmethod
     def load(cls, table: Table) -> Self:
@@ -55,7 +60,7 @@ class FraudModel:
         return cls({row.term: row.coefficient for row in table.read().collect()})
 
     def save(self, table: Table) -> None:
-        """Replace the table's model. A reader gets either the old or the new one, whole."""
+        """Replace the table's model."""
         table.overwrite(self.terms(table.spark))
 
     def terms(self, spark: SparkSession) -> DataFrame:

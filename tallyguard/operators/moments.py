@@ -1,85 +1,115 @@
-"""Mean, deviation and "mean plus k deviations" from sums that can be added and taken away.
+"""Mean, deviation and "mean plus k deviations" from exact sums that can be added and taken away.
 
-A group of amounts is summarised by the five `MOMENTS` columns. They add up across partitions,
-days and stream batches, and a row is withdrawn by subtracting it. The sums are whole numbers (see
-`tallyguard.functions.money`), so an amount that lies exactly on its threshold is never flagged by
-a floating-point accident.
+Every finite amount is, in decimal, exactly ``(high * 10^15 + units) * 10^scale``. Amounts with the
+same ``scale`` and ``high`` form a *band*, which is summarised by the `MOMENTS` of its units. These
+are whole numbers, so they add up across partitions, days and stream batches without any rounding,
+and an amount of whatever size is withdrawn by subtracting it. Everyday money, below 100 billion
+with at most four decimals, all lies in one band, and the range of a double bounds the others.
+
+Rows go through `with_moments`, `merged` (as often as needed), `gathered` and `with_statistics`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyguard.functions.money import UNITS_PER_WHOLE, rest, units
-from tallyguard.functions.once import computed_once
+from tallyguard.functions.money import EXACT_BELOW, UNITS_PER_WHOLE
 
 STANDARD_MULTIPLE = 2
 
 _WHOLE = "decimal(38,0)"
-MOMENTS = {
-    "amount_count": "long",
-    "unit_sum": _WHOLE,
-    "unit_squares": _WHOLE,
-    "rest_sum": "double",
-    "rest_squares": "double",
-}
-
+BAND = ("scale", "high")
+MOMENTS = {"amount_count": "long", "unit_sum": _WHOLE, "unit_squares": _WHOLE}
+
+_MONEY_SCALE = -4
+_PER_WHOLE = f"{UNITS_PER_WHOLE}D"
+_PER_HIGH = 10**15
+# Bands are compared on a common scale with so many digits.
+_COMMON_DIGITS = 34
 # Relative error that a few floating-point operations stay well within.
-_NOISE = 1e-13
+_ROUNDING = "1e-14"
+
+
+def with_moments(rows: DataFrame, amount: str = "amount") -> DataFrame:
+    """Add the `BAND` and the `MOMENTS` of each row's amount; the moments of null are zero."""
+    money = f"rint({amount} * {_PER_WHOLE})"
+    is_other = f"abs({amount}) >= {EXACT_BELOW}D OR {money} / {_PER_WHOLE} != {amount}"
+    mantissa, exponent = (f"split_part(string(double({amount})), 'E', {at})" for at in (1, 2))
+    last_place = f"zeroifnull(try_cast({exponent} AS int)) - length(split_part({mantissa}, '.', 2))"
+    digits = f"if({is_other}, bigint(replace({mantissa}, '.')), zeroifnull(bigint({money})))"
+    units = f"cast(_digits % {_PER_HIGH} AS decimal(18,0))"
+    scale = f"if({is_other}, {last_place}, {_MONEY_SCALE})"
+    return rows.selectExpr("*", f"{scale} AS scale", f"{digits} AS _digits").selectExpr(
+        "* EXCEPT (_digits)",
+        f"_digits DIV {_PER_HIGH} AS high",
+        f"bigint({amount} IS NOT NULL) AS amount_count",
+        f"{units} AS unit_sum",
+        f"{units} * {units} AS unit_squares",
+    )
 
 
-def moments_of(amount: Column) -> dict[str, Column]:
-    """The moments of a single amount; all zero if it is null."""
-    whole, fraction = units(amount).cast("decimal(18,0)"), rest(amount)
-    return {
-        "amount_count": amount.isNotNull().cast("long"),
-        "unit_sum": whole,
-        "unit_squares": whole * whole,
-        "rest_sum": fraction,
-        "rest_squares": F.coalesce(fraction * (2 * amount - fraction), F.lit(0.0)),
-    }
+def merged(moments: DataFrame, key: Sequence[str], *counts: str) -> DataFrame:
+    """One row per ``key`` and band, with the moments and any further ``counts`` added up."""
+    kinds = {**MOMENTS, **dict.fromkeys(counts, "long")}
+    totals = [F.expr(f"cast(sum({name}) AS {kind}) AS {name}") for name, kind in kinds.items()]
+    return moments.groupBy(*key, *BAND).agg(*totals)
+
+
+def gathered(moments: DataFrame, key: Sequence[str], *counts: str) -> DataFrame:
+    """`merged` rows as one per ``key``: its ``bands``, ``amount_count`` and further ``counts``."""
+    bands = F.expr(f"sort_array(collect_list(if(amount_count > 0, {_as_band()}, NULL))) AS bands")
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("amount_count", *counts)]
+    return moments.groupBy(*key).agg(bands, *totals)
 
 
-def aggregate_moments(amount: Column) -> list[Column]:
-    """Aggregates: the moments of a group's amounts."""
-    return [_as_moment(F.sum(term), name) for name, term in moments_of(amount).items()]
+def as_only_band(moments: DataFrame) -> DataFrame:
+    """`gathered` without a shuffle, for values such as counts that all lie in one band."""
+    return moments.selectExpr("*", f"array({_as_band()}) AS bands")
 
 
-def merge_moments() -> list[Column]:
-    """Aggregates: the moments of a group whose rows hold moments themselves."""
-    return [_as_moment(F.sum(name), name) for name in MOMENTS]
+def band_set() -> Column:
+    """Aggregate: the bands that occur in a group."""
+    return F.collect_set(F.struct(*BAND))
+
+
+def in_all_bands(moments: DataFrame, key: Sequence[str], wanted: str) -> DataFrame:
+    """`merged` rows, with zeros for the bands in the column ``wanted`` that a key lacks."""
+    is_own = F.col("_band") == F.struct(*BAND)
+    own = [F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in MOMENTS]
+    return merged(moments.withColumn("_band", F.explode(wanted)).select(*key, "_band.*", *own), key)
 
 
 def moments_over(frame: WindowSpec) -> dict[str, Column]:
-    """The merged moments of a window frame; zeros if the frame is empty."""
-    return {name: _as_moment(F.sum(name).over(frame), name) for name in MOMENTS}
+    """The moments of a window frame within one band; zeros if the frame is empty."""
+    return {name: F.zeroifnull(F.sum(name).over(frame)) for name in MOMENTS}
 
 
-def _as_moment(total: Column, name: str) -> Column:
-    return F.coalesce(total, F.lit(0)).cast(MOMENTS[name]).alias(name)
+def without_own_amount(rows: DataFrame) -> DataFrame:
+    """Withdraw each row's ``amount`` from the ``bands`` of its group, which the row carries."""
+    is_own = " AND ".join(f"b.{name} = {name}" for name in BAND)
+    left = ", ".join(f"b.{name} - if({is_own}, {name}, 0) AS {name}" for name in MOMENTS)
+    bands = f"transform(bands, b -> struct(b.scale AS scale, b.high AS high, {left}))"
+    return (
+        with_moments(rows)
+        .withColumn("bands", F.expr(f"filter({bands}, b -> b.amount_count > 0)"))
+        .withColumn("amount_count", F.expr("aggregate(bands, 0L, (n, b) -> n + b.amount_count)"))
+    )
 
 
-def with_statistics(moments: DataFrame, multiple: int | Column = STANDARD_MULTIPLE) -> DataFrame:
+def with_statistics(groups: DataFrame, multiple: int | str = STANDARD_MULTIPLE) -> DataFrame:
     """Add ``mean``, sample ``stddev`` and ``threshold`` = mean + ``multiple`` deviations.
 
-    The mean is null without amounts, the other two under two amounts. Comparing an amount with
-    the threshold (`exceeds`) gives the answer of exact decimal arithmetic.
+    ``groups`` are `gathered`, and ``multiple`` may name a column. The mean is null without amounts,
+    the other two under two amounts. An amount at or below the true threshold never `exceeds` this
+    one. For everyday money the converse holds too, and otherwise up to the last digits of a double.
     """
-    count, unit_sum = F.col("amount_count"), F.col("unit_sum")
-    unit_mean = unit_sum.cast("double") / (count * UNITS_PER_WHOLE)
-    spread = F.try_subtract(
-        F.try_multiply(count, F.col("unit_squares")), F.try_multiply(unit_sum, unit_sum)
-    )
-    margin = F.try_divide(_NOISE * F.abs("rest_sum"), count)
-    return (
-        moments.withColumns(
-            {"mean": F.when(count > 0, unit_mean + F.col("rest_sum") / count), "_spread": spread}
-        )
-        .withColumn("stddev", F.when(count > 1, F.sqrt(_variance())))
-        .withColumn("_estimate", F.col("mean") + F.col("stddev") * multiple + margin)
-        .withColumn("_nearest", units(F.col("_estimate")))
-        .withColumn("threshold", computed_once(_settled_threshold(F.lit(multiple))))
-        .drop("_spread", "_estimate", "_nearest")
-    )
+    steps = {**_money_steps(multiple), **_common_scale_steps()}
+    result = f"if(_spread IS NULL, {_of_any_bands(multiple)}, {_of_money(multiple)})"
+    # The generator keeps later filters from repeating all of this.
+    return groups.selectExpr(
+        "*", *[f"{formula} AS {name}" for name, formula in steps.items()]
+    ).selectExpr(f"* EXCEPT ({', '.join(steps)})", f"inline(array({result}))")
 
 
 def exceeds(value: str, threshold: str = "threshold") -> Column:
@@ -87,34 +117,86 @@ def exceeds(value: str, threshold: str = "threshold") -> Column:
     return F.coalesce(F.col(value) > F.col(threshold), F.lit(False))
 
 
-def _variance() -> Column:
-    """(n Σx² - (Σx)²) / (n (n - 1)), taking the units' share from the exact ``_spread``."""
-    count, unit_sum = F.col("amount_count").cast("double"), F.col("unit_sum").cast("double")
-    rest_sum, rest_squares = F.col("rest_sum"), F.col("rest_squares")
-    beyond_38_digits = count * F.col("unit_squares").cast("double") - unit_sum * unit_sum
-    of_units = F.coalesce(F.col("_spread").cast("double"), beyond_38_digits)
-    of_rests = count * rest_squares - rest_sum * (2 * unit_sum / UNITS_PER_WHOLE + rest_sum)
-    only_noise = F.abs(of_rests) < _NOISE * count * F.abs(rest_squares)
-    spread = of_units + F.when(only_noise, 0.0).otherwise(of_rests) * UNITS_PER_WHOLE**2
-    return F.greatest(spread, F.lit(0.0)) / (count * (count - 1) * UNITS_PER_WHOLE**2)
+def _as_band() -> str:
+    sums = [f"cast({name} AS {kind}) AS {name}" for name, kind in MOMENTS.items()]
+    return f"struct({', '.join([*BAND, *sums])})"
 
 
-def _settled_threshold(multiple: Column) -> Column:
-    """The floating-point ``_estimate``, moved to the correct side of the amount nearest to it.
+def _money_steps(multiple: int | str) -> dict[str, str]:
+    """``_spread`` is n Σx² - (Σx)², if all amounts are everyday money and it fits 38 digits."""
+    only = "get(bands, 0)"
+    is_money = f"size(bands) = 1 AND {only}.scale = {_MONEY_SCALE} AND {only}.high = 0"
+    pairs = f"double(amount_count) * (amount_count - 1) * ({_PER_WHOLE} * {_PER_WHOLE})"
+    return {
+        "_sum": f"if({is_money}, {only}.unit_sum, NULL)",
+        "_spread": f"""try_subtract(
+            try_multiply(amount_count, {only}.unit_squares), try_multiply(_sum, _sum))""",
+        "_mean": f"try_divide(double(_sum), amount_count * {_PER_WHOLE})",
+        "_stddev": f"sqrt(try_divide(double(_spread), {pairs}))",
+        "_estimate": f"_mean + {multiple} * _stddev",
+    }
+
+
+def _of_money(multiple: int | str) -> str:
+    """The threshold is the ``_estimate``, moved to the correct side of the amount nearest to it.
 
     Only that one amount x can be misjudged. With gap = n x - Σx, it is above the true threshold
     exactly if gap > 0 and n (gap² - k² spread) > gap², which is decided in whole numbers.
     """
-    count, estimate = F.col("amount_count").cast(_WHOLE), F.col("_estimate")
-    nearest = F.col("_nearest") / UNITS_PER_WHOLE
-    clear_cut = F.abs(estimate - nearest) > _NOISE * (F.abs(estimate) + F.abs("mean"))
-    gap = count * F.col("_nearest") - F.col("unit_sum")
-    gap_squared = F.try_multiply(gap, gap)
-    lead = F.try_subtract(gap_squared, F.try_multiply(multiple * multiple, F.col("_spread")))
-    above = (gap > 0) & (F.try_multiply(count, lead) > gap_squared)
-    just_below = nearest - _NOISE * (F.abs(nearest) + F.abs("mean"))
-    return (
-        F.when(estimate.isNull() | clear_cut | (F.col("rest_squares") != 0), estimate)
-        .when(above, just_below)
-        .otherwise(nearest)
-    )
+    units = f"rint(_estimate * {_PER_WHOLE})"
+    nearest, doubt = f"{units} / {_PER_WHOLE}", f"{_ROUNDING} * (abs(_estimate) + abs(_mean))"
+    gap = f"(cast(amount_count AS {_WHOLE}) * bigint({units}) - _sum)"
+    gap_squared = f"try_multiply({gap}, {gap})"
+    lead = f"try_subtract({gap_squared}, try_multiply({multiple} * {multiple}, _spread))"
+    return f"""named_struct('mean', _mean, 'stddev', _stddev, 'threshold', CASE
+        WHEN _estimate IS NULL OR abs(_estimate - {nearest}) > {doubt} THEN _estimate
+        WHEN {gap} > 0 AND try_multiply(amount_count, {lead}) > {gap_squared}
+            THEN {nearest} - least({doubt}, 0.5D / {_PER_WHOLE})
+        ELSE {nearest} END)"""
+
+
+def _common_scale_steps() -> dict[str, str]:
+    """Merge the bands by their counts, means and centred squares, in units of 10^``_base``.
+
+    A band's mean is a whole ``level`` plus a ``fraction``. Levels are subtracted as decimals, so
+    amounts that differ only in their last digit keep their exact distance.
+    """
+    size = f"abs(b.high) * {_PER_HIGH} + ceil(sqrt(double(b.unit_squares) / b.amount_count))"
+    magnitude = f"b.scale + ceil(log10({size}))"
+    whole = "bigint(round(double(b.unit_sum) / b.amount_count))"
+    rest = f"(b.unit_sum - {whole} * cast(b.amount_count AS {_WHOLE}))"
+    digits, shift = f"b.high * {_PER_HIGH} + {whole}", f"least(b.scale - _base, {_COMMON_DIGITS})"
+    centred = f"b.unit_squares - {whole} * (b.unit_sum + {rest}) - pow({rest}, 2) / b.amount_count"
+    gap = "(double(p.level - _parts[0].level) + p.fraction * p.unit)"
+    squares = _total(f"p.squares * p.unit * p.unit + p.n * pow({gap} - _centre, 2)")
+    return {
+        "_bands": "if(_spread IS NULL AND amount_count > 0, bands, NULL)",
+        "_base": f"array_max(transform(_bands, b -> {magnitude})) - {_COMMON_DIGITS}",
+        "_parts": f"""transform(_bands, b -> named_struct(
+            'n', b.amount_count,
+            'level', cast(concat({digits}, 'E', {shift}) AS {_WHOLE}),
+            'fraction', double({rest}) / b.amount_count,
+            'squares', {centred},
+            'unit', pow(10, {shift}),
+            'value', double(concat({digits}, 'E', b.scale)),
+            'step', pow(10, b.scale)))""",
+        "_centre": _total(f"p.n / amount_count * {gap}"),
+        "_deviation": f"sqrt(try_divide({squares}, amount_count - 1))",
+    }
+
+
+def _of_any_bands(multiple: int | str) -> str:
+    """The threshold is rounded up by more than its error, and only once on the way to a double."""
+
+    def as_amount(whole: str) -> str:
+        return f"double(concat({whole}, 'E', _base))"
+
+    reach = f"_centre + {multiple} * _deviation + {_ROUNDING} * (abs(_centre) + _deviation)"
+    return f"""named_struct(
+        'mean', {_total("p.n / amount_count * (p.value + p.fraction * p.step)")},
+        'stddev', {as_amount(f"cast(_deviation AS {_WHOLE})")},
+        'threshold', {as_amount(f"_parts[0].level + cast({reach} AS {_WHOLE})")})"""
+
+
+def _total(term: str) -> str:
+    return f"aggregate(_parts, 0D, (total, p) -> total + {term})"

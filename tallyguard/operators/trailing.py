@@ -21,7 +21,7 @@ Measure = Callable[[WindowSpec], Column]
 
 
 def sum_of_last(column: str, seconds: int) -> Measure:
-    """The sum over the ticks after ``second - seconds`` and up to ``second``.
+    """The sum of whole numbers over the ticks after ``second - seconds`` and up to ``second``.
 
     It is the difference of two running sums, because Spark would add up a sliding frame anew for
     every row.
@@ -35,6 +35,24 @@ def sum_of_last(column: str, seconds: int) -> Measure:
     return measure
 
 
+def float_sum_of_last(column: str, seconds: int, key: str) -> Measure:
+    """`sum_of_last` for doubles, in which a huge value must leave no trace once it has expired.
+
+    Nothing is subtracted. Time is cut into periods of ``seconds``, and the frame is the start of
+    one period plus the end of the one before. Periods are paired in both possible ways.
+    """
+    period, within = F.floor(F.col("second") / seconds), F.pmod("second", F.lit(seconds))
+    start = F.sum(column).over(_in_block(key, period).orderBy("second"))
+
+    def end_of_previous(shift: int) -> Column:
+        is_earlier = F.pmod(period + shift, F.lit(2)) == 0
+        pair = _in_block(key, F.floor((period + shift) / 2)).orderBy(within.desc())
+        later_on = pair.rangeBetween(Window.unboundedPreceding, -1)
+        return F.when(~is_earlier, F.sum(F.when(is_earlier, F.col(column))).over(later_on))
+
+    return lambda _: start + F.coalesce(end_of_previous(0), end_of_previous(1), F.lit(0.0))
+
+
 def with_trailing(
     ticks: DataFrame, key: str, reach: int, measures: Mapping[str, Measure]
 ) -> DataFrame:
@@ -47,13 +65,14 @@ def with_trailing(
     ends = ticks.groupBy(key, own_block.alias("_block")).agg(F.max("second").alias("second"))
     next_block = F.lead("_block").over(Window.partitionBy(key).orderBy("_block"))
     handed_on = ends.withColumn("_block", next_block).dropna(subset="_block")
-    by_time = Window.partitionBy(F.hash(key), key, "_block").orderBy("second")
+    by_time = _in_block(key).orderBy("second")
     return (
         ticks.withColumn("_block", F.explode(blocks_reached))
         .unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("_key_hash", F.hash(key))
         .withColumns({name: measure(by_time) for name, measure in measures.items()})
         .where(F.col("_block") == own_block)
-        .drop("_block")
+        .drop("_block", "_key_hash")
     )
 
 
@@ -107,6 +126,10 @@ def _spans_of_equal_count(events: DataFrame, key: str, reach: int) -> DataFrame:
     )
 
 
+def _in_block(key: str, *further: Column) -> WindowSpec:
+    return Window.partitionBy("_key_hash", key, "_block", *further)
+
+
 def _block_of(second: Column) -> Column:
     return F.floor(second / BLOCK_SECONDS)
 

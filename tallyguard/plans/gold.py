@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import aggregate_moments, exceeds, with_statistics
+from tallyguard.operators.joins import having_keys, lookup, sieve
+from tallyguard.operators.moments import exceeds, gathered, merged, with_moments, with_statistics
 from tallyguard.operators.unions import union_all
-from tallyguard.plans.silver import merge_into_silver
+from tallyguard.plans.silver import merge_into_silver, silver_rows
 from tallyguard.runtime.scratch import materialize, scratch_scope
 from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
@@ -49,11 +49,11 @@ def fact_rows(transactions: DataFrame, details: DataFrame) -> DataFrame:
 
 def account_moments(transactions: DataFrame) -> DataFrame:
     """Per account: ``txn_count``, its transactions with an id, and the moments of its amounts."""
-    return (
-        transactions.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.count("transaction_id").alias("txn_count"), *aggregate_moments(F.col("amount")))
+    rows = transactions.where("account_id IS NOT NULL").selectExpr(
+        "account_id", "amount", "int(transaction_id IS NOT NULL) AS txn_count"
     )
+    key = ["account_id"]
+    return gathered(merged(with_moments(rows), key, "txn_count"), key, "txn_count")
 
 
 def profiles_of(moments: DataFrame) -> DataFrame:
@@ -82,6 +82,18 @@ def gold_rows(
     return with_profile(own_columns, per_account).select(*GOLD_COLUMNS, *further)
 
 
+def first_gold_rows(deliveries: DataFrame, details: DataFrame, count: int) -> DataFrame:
+    """The ``count`` gold rows with the least ids, null last, straight from bronze ``deliveries``.
+
+    Only the transactions that ever named one of their accounts are cleaned and added up.
+    """
+    key, by_id = [TRANSACTIONS.key], F.asc_nulls_last(TRANSACTIONS.key)
+    shown = sieve(deliveries, deliveries.select(key).distinct().orderBy(by_id).limit(count), key)
+    related = sieve(deliveries, sieve(deliveries, shown, ["account_id"]), key)
+    transactions = materialize(silver_rows(related, TRANSACTIONS, TRANSACTION_COLUMNS))
+    return gold_rows(transactions, details).orderBy(by_id).limit(count)
+
+
 def stored_account_details(lake: Lakehouse) -> DataFrame:
     """`account_details` from the stored silver tables."""
     return account_details(lake.silver(ACCOUNTS).read(), lake.silver(CUSTOMERS).read())
@@ -105,16 +117,15 @@ def refresh_gold(lake: Lakehouse, deliveries: Mapping[Source, DataFrame]) -> Non
     with scratch_scope(lake.spark):
         touched = materialize(_touched_accounts(lake, deliveries))
         silver = lake.silver(TRANSACTIONS).read().select("transaction_id", *TRANSACTION_COLUMNS)
-        redone = lookup(silver, touched, ["account_id"], "left_semi", null_matches=True)
+        redone = having_keys(silver, touched, ["account_id"])
         lake.gold().upsert(gold_rows(materialize(redone), stored_account_details(lake)))
 
 
 def _touched_accounts(lake: Lakehouse, deliveries: Mapping[Source, DataFrame]) -> DataFrame:
     def named_by(source: Source, rows: DataFrame) -> DataFrame:
-        keys = deliveries[source].select(source.key).distinct()
-        return lookup(rows, keys, [source.key], "left_semi", null_matches=True)
+        return having_keys(rows, deliveries[source], [source.key])
 
-    former_homes = named_by(TRANSACTIONS, lake.gold().read_with_superseded())
-    of_changed_owners = named_by(CUSTOMERS, lake.silver(ACCOUNTS).read_with_superseded())
+    former_homes = named_by(TRANSACTIONS, lake.gold().read())
+    of_changed_owners = named_by(CUSTOMERS, lake.silver(ACCOUNTS).read())
     parts = [deliveries[TRANSACTIONS], deliveries[ACCOUNTS], former_homes, of_changed_owners]
     return union_all(part.select("account_id") for part in parts).distinct()

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import (
-    MOMENTS,
-    aggregate_moments,
+    BAND,
+    band_set,
     exceeds,
-    moments_of,
+    gathered,
+    in_all_bands,
+    merged,
     moments_over,
+    with_moments,
     with_statistics,
+    without_own_amount,
 )
 from tallyguard.operators.ranking import latest_per_key
 from tallyguard.operators.unions import union_all
@@ -47,13 +51,12 @@ def high_among_others(transactions: DataFrame) -> DataFrame:
     this one needs three. The others' moments are the account's less the row's own.
     """
     usable = transactions.dropna(subset=["account_id", "amount"])
-    floor = F.col("mean") + _SUSPECT_DEVIATIONS * F.col("stddev")
-    moments = usable.groupBy("account_id").agg(*aggregate_moments(F.col("amount")))
-    accounts = with_statistics(moments).select("account_id", *MOMENTS, floor.alias("floor"))
-    suspects = lookup(usable, accounts, ["account_id"], "inner", where=exceeds("amount", "floor"))
-    others = {name: F.col(name) - own for name, own in moments_of(F.col("amount")).items()}
+    floor = (F.col("mean") + _SUSPECT_DEVIATIONS * F.col("stddev")).alias("floor")
+    accounts = _account_statistics(usable).select("account_id", "bands", floor)
+    stands_out = (F.col("amount") > F.col("floor")) | (F.size("bands") > 1)
+    suspects = lookup(usable, accounts, ["account_id"], "inner", where=stands_out)
     return (
-        with_statistics(suspects.withColumns(others))
+        with_statistics(without_own_amount(suspects))
         .where(exceeds("amount"))
         .select(
             *transactions.columns,
@@ -71,12 +74,13 @@ def with_prior_statistics(transactions: DataFrame) -> DataFrame:
     """
     day = ["account_id", "txn_date"]
     usable = transactions.dropna(subset=day)
-    by_day = Window.partitionBy("account_id").orderBy("txn_date")
-    history = (
-        usable.groupBy(*day)
-        .agg(*aggregate_moments(F.col("amount")))
-        .withColumns(moments_over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    # One shuffle by account serves all the steps that follow it.
+    days = merged(with_moments(usable), day).withColumn(
+        "all_bands", band_set().over(Window.partitionBy("account_id"))
     )
+    by_day = Window.partitionBy("account_id", *BAND).orderBy("txn_date")
+    earlier = moments_over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    history = gathered(in_all_bands(days, day, "all_bands").withColumns(earlier), day)
     prior = with_statistics(history).select(
         *day,
         F.col("amount_count").alias("prior_count"),
@@ -123,12 +127,15 @@ def amount_quantiles(
     )
 
 
+def _account_statistics(amounts: DataFrame) -> DataFrame:
+    key = ["account_id"]
+    return with_statistics(gathered(merged(with_moments(amounts), key), key))
+
+
 def _clipping_state(kept: DataFrame, passes_done: int) -> DataFrame:
-    moments = kept.groupBy("account_id").agg(
-        F.max("amount").alias("largest"), *aggregate_moments(F.col("amount"))
-    )
+    largest = kept.groupBy("account_id").agg(F.max("amount").alias("largest"))
     return materialize(
-        with_statistics(moments).select(
+        largest.join(_account_statistics(kept), "account_id").select(
             "account_id",
             F.col("amount_count").alias("kept_count"),
             F.lit(passes_done).alias("rounds"),

@@ -68,7 +68,7 @@ def threshold_results(
 ) -> DataFrame:
     """The confusion matrix of "mean plus so many deviations", given the accounts' ``moments``."""
     per_multiple = moments.withColumn("multiple", F.explode(F.lit(list(multiples))))
-    statistics = with_statistics(per_multiple, F.col("multiple"))
+    statistics = with_statistics(per_multiple, "multiple")
     limits = statistics.select("account_id", "multiple", "threshold")
     examples = labelled.dropna(subset=["amount", "fraud_label"])
     flagged = exceeds("amount")

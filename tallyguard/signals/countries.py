@@ -1,6 +1,6 @@
 """Where transactions come from: rare countries, impossible trips and surges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import HOUR
@@ -104,7 +104,9 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
 
 
 def _with_customer_count(counts: DataFrame) -> DataFrame:
-    return lookup(counts, customer_counts(counts), ["customer_id"], "inner")
+    """The window holds one row per country, however many transactions the customer has."""
+    total = F.sum("country_count").over(Window.partitionBy("customer_id"))
+    return counts.withColumn("customer_count", total)
 
 
 def _enough_to_tell() -> Column:

@@ -5,10 +5,9 @@ Where adding up per account shrinks the rows, only those totals are joined to it
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import aggregate_moments, merge_moments, with_statistics
+from tallyguard.operators.moments import gathered, merged, with_moments, with_statistics
 
 
 def with_customer(rows: DataFrame, owners: DataFrame) -> DataFrame:
@@ -19,6 +18,6 @@ def with_customer(rows: DataFrame, owners: DataFrame) -> DataFrame:
 
 def amount_statistics(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """For each customer with a transaction: ``mean``, ``stddev`` and ``threshold`` of amounts."""
-    per_account = transactions.groupBy("account_id").agg(*aggregate_moments(F.col("amount")))
-    moments = with_customer(per_account, owners).groupBy("customer_id").agg(*merge_moments())
+    per_account = with_customer(merged(with_moments(transactions), ["account_id"]), owners)
+    moments = gathered(merged(per_account, ["customer_id"]), ["customer_id"])
     return with_statistics(moments).select("customer_id", "mean", "stddev", "threshold")

@@ -7,13 +7,14 @@ from tallyguard.functions.dates import DAY, HOUR, epoch_second
 from tallyguard.functions.money import from_units, rest, units
 from tallyguard.operators.joins import lookup
 from tallyguard.operators.moments import (
+    as_only_band,
     exceeds,
-    merge_moments,
-    moments_of,
+    merged,
     moments_over,
+    with_moments,
     with_statistics,
 )
-from tallyguard.operators.trailing import sum_of_last, with_trailing
+from tallyguard.operators.trailing import float_sum_of_last, sum_of_last, with_trailing
 from tallyguard.signals.customers import with_customer
 
 MIN_PRIOR_DAYS = 5
@@ -26,12 +27,12 @@ def daily_counts(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Per customer and active day: its transactions as ``day_count``, and that number's moments."""
     dated = with_customer(transactions.select("account_id", "txn_date").dropna(), owners)
     days = dated.groupBy("customer_id", "txn_date").agg(F.count("*").alias("day_count"))
-    return days.withColumns(moments_of(F.col("day_count").cast("double")))
+    return with_moments(days, "day_count")
 
 
 def day_limits(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Per customer with enough active days, the ``threshold`` above which a new day is a spike."""
-    history = daily_counts(transactions, owners).groupBy("customer_id").agg(*merge_moments())
+    history = as_only_band(merged(daily_counts(transactions, owners), ["customer_id"]))
     long_enough = history.where(F.col("amount_count") >= MIN_PRIOR_DAYS)
     return with_statistics(long_enough).select("customer_id", "threshold")
 
@@ -48,7 +49,7 @@ def spike_days(
         .where((F.col("amount_count") >= min_prior_days) & (F.col("day_count") > 1))
     )
     return (
-        with_statistics(history)
+        with_statistics(as_only_band(history))
         .where(exceeds("day_count"))
         .select(
             "customer_id",
@@ -74,7 +75,8 @@ def velocity(transactions: DataFrame) -> DataFrame:
     measures = {
         "count_1h": sum_of_last("rows", HOUR),
         "count_24h": sum_of_last("rows", DAY),
-        **{f"{name}_24h": sum_of_last(name, DAY) for name in ("amounts", "units", "rest")},
+        **{f"{name}_24h": sum_of_last(name, DAY) for name in ("amounts", "units")},
+        "rest_24h": float_sum_of_last("rest", DAY, "account_id"),
         "previous": lambda by_time: F.lag("second").over(by_time),
     }
     money = from_units(F.col("units_24h"), F.col("rest_24h"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.money import parse_amount
-from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import merge_moments, moments_of
+from tallyguard.operators.joins import lookup, sieve
+from tallyguard.operators.moments import MOMENTS, gathered, merged, with_moments
+from tallyguard.operators.unions import union_all
 from tallyguard.plans.gold import FACT_COLUMNS, TRANSACTION_COLUMNS, profiles_of
 from tallyguard.plans.silver import (
     cleaned,
@@ -16,17 +17,32 @@ from tallyguard.plans.silver import (
     storable,
     stored_precedence,
 )
+from tallyguard.runtime.scratch import materialize
 from tallyguard.sources.feeds import TRANSACTIONS, Source
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.tables import KeyedTable
+from tallyguard.sources.tables import AppendTable
 from tallyguard.streaming.jobs import StreamJob, first_sightings
 
+_COUNTS = ("row_count", "txn_count")
+
 
 def deduplication_job(lake: Lakehouse, deliveries: DataFrame, source: Source) -> StreamJob:
-    """Append each distinct delivery once, with the time it first landed. Corrections pass."""
+    """Append each distinct delivery once, with the time it first landed. Corrections pass.
+
+    The state holds a SHA-256 digest per delivery. The rows themselves go around it and meet their
+    digest again in the batch, if it is new.
+    """
     output = lake.live(f"first_deliveries_{source.name}")
-    firsts = first_sightings(deliveries, source.columns, F.min("landed_at").alias("landed_at"))
-    return StreamJob(firsts, output, output.append)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*source.columns)), 256))
+    digested = deliveries.withColumn("_digest", digest)
+    new_digests = first_sightings(digested, ["_digest"]).withColumn("_is_new", F.lit(True))
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        values = [F.min(name).alias(name) for name in (*source.columns, "landed_at", "_is_new")]
+        firsts = rows.groupBy("_digest").agg(*values).where("_is_new")
+        output.append(firsts.drop("_digest", "_is_new"), batch)
+
+    return StreamJob(union_all([digested, new_digests]), output, write_batch)
 
 
 def enrichment_job(lake: Lakehouse, deliveries: DataFrame, details: DataFrame) -> StreamJob:
@@ -42,9 +58,9 @@ def upsert_job(lake: Lakehouse, deliveries: DataFrame, source: Source) -> Stream
     output = lake.live_keyed(source.silver_table, [source.key])
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        versions = storable(rows, source)
+        versions = materialize(storable(rows, source))
         values = F.struct(*versions.drop(source.key).columns)
-        merged = (
+        winners = (
             output.with_stored(versions.withColumn("rows_seen", F.lit(1)))
             .groupBy(source.key)
             .agg(
@@ -52,28 +68,25 @@ def upsert_job(lake: Lakehouse, deliveries: DataFrame, source: Source) -> Stream
                 F.sum("rows_seen").alias("rows_seen"),
             )
         )
-        output.upsert(merged.select(source.key, "winner.*", "rows_seen"), batch)
+        output.upsert(winners.select(source.key, "winner.*", "rows_seen"), batch)
 
     return StreamJob(deliveries, output, write_batch)
 
 
 def profile_job(lake: Lakehouse, deliveries: DataFrame) -> StreamJob:
-    """Keep each account's sums current; `current_profiles` turns them into profiles.
+    """Append what each batch changes in the accounts' sums; `current_profiles` adds that up.
 
-    A ledger holds the version of each transaction that counts. When a correction replaces it, the
-    old version is subtracted from its account and the new one is added to its own.
+    The state store holds the version of each transaction that counts. When a correction replaces
+    it, the old version is subtracted from its account and the new one is added to its own. The old
+    one is found in a ledger, of which only the days that the state points to are read.
     """
-    ledger = lake.live_keyed("counted_versions", ["transaction_id"])
-    sums = lake.live_keyed("account_sums", ["account_id"])
-    totals = [F.sum(name).alias(name) for name in ("row_count", "txn_count")] + merge_moments()
+    ledger, sums = lake.live("counted_versions"), lake.live("account_sums")
 
-    def write_batch(versions: DataFrame, batch: int) -> None:
-        changes = ledger.upsert(_replacements(ledger, versions), batch)
-        increments = _signed_moments(changes).groupBy("account_id").agg(*totals)
-        sums.upsert(sums.with_stored(increments).groupBy("account_id").agg(*totals), batch)
+    def write_batch(winners: DataFrame, batch: int) -> None:
+        changes = ledger.append(_replacements(ledger, materialize(winners)), batch)
+        sums.append(merged(_signed_moments(changes), ["account_id"], *_COUNTS), batch)
 
-    version = F.struct(*precedence(TRANSACTIONS, profile_inputs())).alias("version")
-    return StreamJob(deliveries.select("transaction_id", version), sums, write_batch)
+    return StreamJob(_winning_versions(deliveries), sums, write_batch)
 
 
 def profile_inputs() -> Sequence[str]:
@@ -83,18 +96,41 @@ def profile_inputs() -> Sequence[str]:
 
 def current_profiles(sums: DataFrame) -> DataFrame:
     """The profiles of the accounts that still have a transaction, from `profile_job`'s output."""
-    return profiles_of(sums.where(F.col("row_count") > 0))
+    totals = merged(sums, ["account_id"], *_COUNTS).where(F.col("row_count") > 0)
+    return profiles_of(gathered(totals, ["account_id"], "txn_count"))
 
 
-def _replacements(ledger: KeyedTable, versions: DataFrame) -> DataFrame:
+def _winning_versions(deliveries: DataFrame) -> DataFrame:
+    """Each delivered transaction's ``version`` so far, and the day on which that before landed."""
+    version = F.struct(*precedence(TRANSACTIONS, profile_inputs()))
+    sighting = F.struct(F.current_timestamp().alias("batch"), F.to_date("landed_at").alias("day"))
+    earlier = F.filter("sightings", lambda seen: seen["batch"] < F.col("batch"))
+    return (
+        deliveries.select("transaction_id", version.alias("version"), sighting.alias("sighting"))
+        .groupBy("transaction_id")
+        .agg(
+            F.max("version").alias("version"),
+            F.max("sighting.batch").alias("batch"),
+            F.collect_set("sighting").alias("sightings"),
+        )
+        .select("transaction_id", "version", F.array_max(earlier["day"]).alias("former_day"))
+    )
+
+
+def _replacements(ledger: AppendTable, winners: DataFrame) -> DataFrame:
     """The transactions whose counting ``version`` changes, with the one it ``replaced``, if any."""
-    stored = F.when(F.col("is_new").isNull(), F.col("version"))
+    days = [day for (day,) in winners.select("former_day").dropna().distinct().collect()]
+    counted = ledger.read().where(F.col("day").isin(days)) if days else winners.limit(0)
+    former = (
+        sieve(counted, winners.dropna(subset="former_day"), ["transaction_id"])
+        .groupBy("transaction_id")
+        .agg(F.max("version").alias("replaced"))
+    )
     return (
-        ledger.with_stored(versions.withColumn("is_new", F.lit(True)))
-        .groupBy(F.hash("transaction_id"), "transaction_id")
-        .agg(F.max("version").alias("version"), F.max(stored).alias("replaced"))
+        lookup(winners, former, ["transaction_id"], null_matches=True)
         .where(~F.col("version").eqNullSafe(F.col("replaced")))
         .select("transaction_id", "version", "replaced")
+        .withColumn("day", F.to_date("version.landed_at"))
     )
 
 
@@ -106,17 +142,15 @@ def _signed_moments(changes: DataFrame) -> DataFrame:
         for side, sign in signs.items()
     ]
     sign = F.col("sign")
-    return (
+    amounts = (
         changes.select("transaction_id", F.inline(F.array(*entries)))
         .dropna(subset="account_id")
         .withColumn("amount", parse_amount("amount"))
-        .select(
-            "account_id",
-            sign.alias("row_count"),
-            F.when(F.col("transaction_id").isNull(), 0).otherwise(sign).alias("txn_count"),
-            *[
-                F.when(sign > 0, term).otherwise(-term).alias(name)
-                for name, term in moments_of(F.col("amount")).items()
-            ],
-        )
+    )
+    return with_moments(amounts).withColumns(
+        {
+            "row_count": sign,
+            "txn_count": F.when(F.col("transaction_id").isNull(), 0).otherwise(sign),
+            **{name: F.when(sign > 0, F.col(name)).otherwise(-F.col(name)) for name in MOMENTS},
+        }
     )

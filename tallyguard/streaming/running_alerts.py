@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.operators import moments
 from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import (
-    MOMENTS,
-    exceeds,
-    merge_moments,
-    moments_of,
-    with_statistics,
-)
 from tallyguard.operators.ordered import with_sums_before
-from tallyguard.operators.ranking import latest_per_key
 from tallyguard.plans.silver import cleaned
 from tallyguard.runtime.scratch import materialize
 from tallyguard.sources.feeds import TRANSACTIONS
@@ -22,6 +15,8 @@ from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
 
 MIN_PRIOR_EVENTS = 5
 
+_LANDING = ("account_id", "landed_at")
+
 
 def running_anomaly_job(
     lake: Lakehouse, deliveries: DataFrame, min_prior: int = MIN_PRIOR_EVENTS
@@ -29,43 +24,46 @@ def running_anomaly_job(
     """Alert on amounts over two deviations above all that landed earlier for their account.
 
     ``deliveries`` must come in order of landing. An account's baseline keeps the moments of its
-    latest landing apart from the earlier ones, because the next batch may continue that landing.
+    latest landing apart, because the next batch may continue that landing. All earlier ones are
+    merged into one without a time.
     """
     alerts = lake.live("running_amount_alerts")
     baselines = lake.live_keyed("running_baselines", ["account_id"])
-    landing = ["account_id", "landed_at"]
 
     def write_batch(sightings: DataFrame, batch: int) -> None:
         events = materialize(sightings)
-        landings = materialize(_with_earlier_moments(baselines.with_stored(_as_baselines(events))))
-        earlier = landings.select(*landing, "earlier.*").where(F.col("amount_count") >= min_prior)
-        limits = with_statistics(earlier).select(
-            *landing, F.col("amount_count").alias("prior_count"), "threshold"
+        landings = _with_overview(baselines.with_stored(moments.with_moments(events)))
+        earlier = _moments_before(landings).where(F.col("amount_count") >= min_prior)
+        limits = moments.with_statistics(earlier).select(
+            *_LANDING, F.col("amount_count").alias("prior_count"), "threshold"
         )
-        alerts.append(lookup(events, limits, landing, "inner", where=exceeds("amount")), batch)
-        baselines.upsert(latest_per_key(landings, ["account_id"], ["landed_at"]), batch)
+        high = lookup(events, limits, _LANDING, "inner", where=moments.exceeds("amount"))
+        alerts.append(high, batch)
+        still_open = F.when(F.col("landed_at") == F.col("latest"), F.col("landed_at"))
+        condensed = moments.merged(landings.withColumn("landed_at", still_open), _LANDING)
+        baselines.upsert(condensed, batch)
 
     events = cleaned(deliveries, TRANSACTIONS, [*AMOUNT_EVENT, "landed_at"]).dropna()
     sightings = first_sightings(events, AMOUNT_EVENT, F.min("landed_at").alias("landed_at"))
     return StreamJob(sightings, alerts, write_batch)
 
 
-def _as_baselines(events: DataFrame) -> DataFrame:
-    """Each event in the shape of a baseline: its own moments, and none ``earlier``."""
-    own = [term.alias(name) for name, term in moments_of(F.col("amount")).items()]
-    nothing = F.struct(*[F.lit(None).cast(kind).alias(name) for name, kind in MOMENTS.items()])
-    return events.select("account_id", "landed_at", *own, nothing.alias("earlier"))
+def _with_overview(rows: DataFrame) -> DataFrame:
+    """The moments of each landing, with the account's ``latest`` landing and ``all_bands``."""
+    landings = materialize(moments.merged(rows, _LANDING))
+    accounts = landings.groupBy("account_id").agg(
+        F.max("landed_at").alias("latest"), moments.band_set().alias("all_bands")
+    )
+    return lookup(landings, accounts, ["account_id"], "inner")
 
 
-def _with_earlier_moments(baselines: DataFrame) -> DataFrame:
-    """One baseline per account and landing, whose ``earlier`` covers all landings before it."""
-    carried = [F.zeroifnull(F.sum(f"earlier.{name}")).alias(f"carried_{name}") for name in MOMENTS]
-    landings = baselines.groupBy("account_id", "landed_at").agg(*merge_moments(), *carried)
-    handed_on = {f"before_{name}": F.col(name) + F.col(f"carried_{name}") for name in MOMENTS}
-    earlier = [
-        (F.col(f"before_{name}") + F.col(f"carried_{name}")).cast(kind).alias(name)
-        for name, kind in MOMENTS.items()
-    ]
-    return with_sums_before(landings, "account_id", ["landed_at"], handed_on).select(
-        "account_id", "landed_at", *MOMENTS, F.struct(*earlier).alias("earlier")
+def _moments_before(landings: DataFrame) -> DataFrame:
+    """For each landing, the gathered moments of all the account's landings before it."""
+    series = moments.in_all_bands(landings, _LANDING, "all_bands").withColumn(
+        "series", F.struct("account_id", *moments.BAND)
+    )
+    sums = {f"before_{name}": F.col(name) for name in moments.MOMENTS}
+    before = with_sums_before(series, "series", ["landed_at"], sums).withColumns(
+        {name: F.col(f"before_{name}") for name in moments.MOMENTS}
     )
+    return moments.gathered(before, _LANDING)

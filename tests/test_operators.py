@@ -6,17 +6,19 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyguard.operators.components import connected_components
-from tallyguard.operators.joins import lookup
-from tallyguard.operators.moments import aggregate_moments, with_statistics
+from tallyguard.operators.joins import having_keys, lacking_keys, lookup
+from tallyguard.operators.moments import gathered, merged, with_moments, with_statistics
 from tallyguard.operators.ordered import with_previous, with_sums_before
 from tallyguard.operators.trailing import (
     BLOCK_SECONDS,
     after_recent_events,
+    float_sum_of_last,
     sum_of_last,
     with_trailing,
 )
@@ -26,7 +28,7 @@ from tests.support import frame, settings
 def statistics_of(spark, groups):
     keys = [key for key, amounts in enumerate(groups) for _ in amounts]
     rows = frame(spark, key=keys, amount=[float(x) for amounts in groups for x in amounts])
-    moments = rows.groupBy("key").agg(*aggregate_moments(F.col("amount")))
+    moments = gathered(merged(with_moments(rows), ["key"]), ["key"])
     return with_statistics(moments).orderBy("key").collect()
 
 
@@ -85,11 +87,16 @@ def near_block_ends(random, count):
 def test_trailing_sums_reach_across_blocks(spark):
     seconds = sorted(set(near_block_ends(Random(4), 300)))
     ticks = frame(spark, key=["k"] * len(seconds), second=seconds, one=[1] * len(seconds))
-    measures = {"recent": sum_of_last("one", 60), "last": F.lag("second").over}
+    measures = {
+        "recent": sum_of_last("one", 60),
+        "as_float": float_sum_of_last("one", 60, "key"),
+        "last": F.lag("second").over,
+    }
     found = with_trailing(ticks, "key", 60, measures).orderBy("second").collect()
     assert [row.last for row in found] == [None, *seconds[:-1]]
     for row in found:
         assert row.recent == sum(row.second - 60 < other <= row.second for other in seconds)
+        assert row.as_float == row.recent
 
 
 def test_recent_events_are_counted_across_blocks(spark):
@@ -123,3 +130,14 @@ def test_null_keys_match_only_on_request(spark, null_matches, for_null):
     rows, table = frame(spark, key=["a", None, ""]), frame(spark, key=["a", None], value=[1, 2])
     found = lookup(rows, table, ["key"], null_matches=null_matches).collect()
     assert dict(found) == {"a": 1, None: for_null, "": None}
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 2**20])
+def test_rows_are_divided_by_keys_exactly_even_if_the_bitmap_overflows(spark, bitmap_words):
+    wanted = {None, *range(0, 500, 7)}
+    rows, keys = frame(spark, key=[None, *range(500)]), frame(spark, key=[*wanted, *wanted, -1])
+    with patch("tallyguard.operators.joins.SIEVE_WORDS", bitmap_words):
+        having = having_keys(rows, keys, ["key"]).collect()
+        lacking = lacking_keys(rows, keys, ["key"]).collect()
+    assert {row.key for row in having} == wanted and len(having) + len(lacking) == 501
+    assert {row.key for row in lacking} == set(range(500)) - wanted
