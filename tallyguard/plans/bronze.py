@@ -19,6 +19,8 @@ from tallyguard.sources.landing import lines_below_headers
 # What the load adds to the columns of a source.
 LOAD_COLUMNS = {"rescued": "string", "file_name": "string", "landed_at": "timestamp_ntz"}
 
+MAX_INFERRED_COLUMNS = 2000
+
 SUMMARY_COLUMNS = {
     "column_name": "string",
     **dict.fromkeys(("row_count", "rescued_rows", "filled_rows", "distinct_values"), "long"),
@@ -70,7 +72,10 @@ def infer_columns(headers: DataFrame) -> list[str]:
         .groupBy("name")
         .agg(F.min(F.struct("landed_at", "file_name", "index")).alias("first_use"))
     )
-    return [row.name for row in first_uses.orderBy("first_use", "name").collect()]
+    found = first_uses.orderBy("first_use", "name").take(MAX_INFERRED_COLUMNS + 1)
+    if len(found) > MAX_INFERRED_COLUMNS:
+        raise ValueError(f"the files name over {MAX_INFERRED_COLUMNS} columns; have they headers?")
+    return [row.name for row in found]
 
 
 def column_summary(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.text import column_named
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import lookup, sieve
 from tallyguard.operators.ranking import latest_per_key, with_hash
 from tallyguard.operators.unions import union_all, with_same_columns
 from tallyguard.plans.bronze import delivered_columns
@@ -92,7 +92,7 @@ def merge_into_silver(lake: Lakehouse, source: Source, deliveries: DataFrame) ->
     if not table.exists():
         table.overwrite(candidates)
         return
-    rivals = table.read_with_superseded()
+    rivals = sieve(table.read(), deliveries, [source.key])
     if not source.version_date:
         # Rows that landed before the whole batch beat none of it, so their files are skipped.
         # Spark can do that by a date, but not by a timestamp without a zone.

@@ -10,7 +10,6 @@ from tallyguard.plans import gold
 from tallyguard.plans.silver import silver_rows
 from tallyguard.runtime.scratch import materialize, scratch_folder
 from tallyguard.runtime.session import run_side_by_side
-from tallyguard.runtime.tuning import tune
 from tallyguard.signals.combined import SIGNAL_INPUTS, Activity
 from tallyguard.sources.extract import LABELS, LOGINS, Extract
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Source
@@ -22,17 +21,11 @@ CUTOFF = "2024-03-01"
 
 @dataclass(frozen=True)
 class Bank(Extract):
-    """Silver and gold rows computed on the fly, reading no more columns than are asked for.
+    """Silver and gold rows computed on the fly, reading no more columns than are asked for."""
 
-    Queries may be given any session, so opening a bank fills in the settings of `tune`.
-    """
-
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
-    def lakehouse(self) -> Lakehouse:
-        """A new lakehouse in scratch space, whose bronze layer starts as the raw tables."""
-        return Lakehouse(self.spark, scratch_folder(self.spark), backlog=self)
+    def lakehouse(self, root: str | None = None) -> Lakehouse:
+        """A lakehouse whose bronze layer starts as the raw tables; by default in scratch space."""
+        return Lakehouse(self.spark, root or scratch_folder(self.spark), backlog=self)
 
     def bronze(self, source: Source) -> DataFrame:
         """The source's deliveries."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.operators.joins import lookup
 from tallyguard.operators.unions import union_all
 from tallyguard.plans import bronze
 from tallyguard.queries.bank import Bank
@@ -16,6 +17,9 @@ from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Feed, feed_named
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.streaming import ingest
 
+# The columns that the transaction feed has gained.
+NEW_COLUMNS = ("channel", "fee_local")
+
 
 def bronze_ingest_transactions(
     spark: SparkSession, data_dir: str, src: str = TRANSACTIONS.name, files_per_batch: int = 1
@@ -73,7 +77,7 @@ def ingest_history(
 
 
 def overwrite_with_new_columns(
-    spark: SparkSession, data_dir: str, new_columns: Sequence[str] = ("channel", "fee_local")
+    spark: SparkSession, data_dir: str, new_columns: Sequence[str] = NEW_COLUMNS
 ) -> DataFrame:
     """Ingest the transaction files, then rewrite their table with columns that the feed gained.
 
@@ -83,6 +87,26 @@ def overwrite_with_new_columns(
     return ingest.add_columns(lake, TRANSACTIONS, new_columns).drop("landed_at")
 
 
+def table_write_history(
+    spark: SparkSession,
+    data_dir: str,
+    widened_on: str = "2024-04-07",
+    new_columns: Sequence[str] = NEW_COLUMNS,
+) -> DataFrame:
+    """Every write to a bronze table that is loaded, rewritten with more columns and loaded further.
+
+    File names that first landed before ``widened_on`` are appended before the overwrite, the others
+    after it. The totals are the table's rows and rescued rows after each write.
+    """
+    bank, lake = Bank(spark, data_dir), Lakehouse(spark, scratch_folder(spark))
+    archive, name = bank.table(LANDING_ARCHIVE), ["src", "file_name"]
+    early = bank.before(widened_on).table(LANDING_ARCHIVE).select(name).distinct()
+    ingest.ingest_archive(lake, TRANSACTIONS, lookup(archive, early, name, "left_semi"))
+    ingest.add_columns(lake, TRANSACTIONS, new_columns)
+    ingest.ingest_archive(lake, TRANSACTIONS, lookup(archive, early, name, "left_anti"))
+    return ingest.write_history(lake, TRANSACTIONS).drop("committed_at")
+
+
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name of each header beside the column name that it turns into.
 

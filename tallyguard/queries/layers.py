@@ -12,7 +12,8 @@ from tallyguard.ml.examples import SAMPLE_FRACTION, SEED
 from tallyguard.operators.joins import lookup
 from tallyguard.plans import gold, risk_history, silver
 from tallyguard.queries.bank import CUTOFF, Bank
-from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.scratch import materialize, scratch_folder
+from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import (
     ACCOUNTS,
@@ -22,6 +23,21 @@ from tallyguard.sources.feeds import (
     TRANSACTIONS,
     Source,
 )
+from tallyguard.sources.lakehouse import Lakehouse
+from tallyguard.sources.tables import sql_name
+from tallyguard.streaming.ingest import adopt_table
+
+_DELIVERIES_OF_GOLD = """
+    SELECT g.transaction_id, account_id, amount, txn_count, is_high_value,
+        deliveries, first_landed_at, last_landed_at
+    FROM {gold} g
+    LEFT JOIN (
+        SELECT transaction_id, count(*) AS deliveries,
+            min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+        FROM {bronze}
+        GROUP BY transaction_id
+    ) b ON g.transaction_id <=> b.transaction_id
+"""
 
 
 def medallion_run(
@@ -39,6 +55,22 @@ def medallion_run(
     return lake.gold().read()
 
 
+def sql_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each gold transaction to its bronze deliveries, by SQL that names only paths.
+
+    Bronze and gold are first stored from the raw tables. The daily job then appends to the one and
+    overwrites the other, and plain SQL on the two folders sees just the current rows.
+    """
+    bank, lake = Bank(spark, data_dir), Lakehouse(spark, scratch_folder(spark))
+    run_side_by_side(spark, lambda source: adopt_table(lake, source, bank.bronze(source)), SOURCES)
+    silver.rebuild_silver(lake, gold.GOLD_SOURCES)
+    gold.rebuild_gold(lake)
+    deliver_files(lake, bank, SOURCES)
+    run_medallion(lake)
+    tables = {"gold": lake.gold(), "bronze": lake.bronze(TRANSACTIONS)}
+    return spark.sql(_DELIVERIES_OF_GOLD.format(**{k: sql_name(t.path) for k, t in tables.items()}))
+
+
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one typed row per transaction as ``stg_transactions``.
 
@@ -98,7 +130,7 @@ def silver_transactions_upsert(
     """
     bank = Bank(spark, data_dir)
     lake = bank.before(cutoff).lakehouse()
-    start = silver.rebuild_table(lake, TRANSACTIONS)
+    start = materialize(silver.rebuild_table(lake, TRANSACTIONS).select("transaction_id"))
     newest, held_up = bank.since(newest_from), bank.since(cutoff).before(newest_from)
     for batch in (newest, held_up, newest):
         silver.merge_into_silver(lake, TRANSACTIONS, batch.bronze(TRANSACTIONS))
@@ -131,10 +163,10 @@ def gold_incremental_refresh(
     bank = Bank(spark, data_dir)
     lake = bank.before(cutoff).lakehouse()
     silver.rebuild_silver(lake, gold.GOLD_SOURCES)
-    old = gold.rebuild_gold(lake)
+    old_flag = F.col("is_high_value").alias("was_high_value")
+    old_flags = materialize(gold.rebuild_gold(lake).select("transaction_id", old_flag))
     new = bank.since(cutoff)
     gold.refresh_gold(lake, {source: new.bronze(source) for source in gold.GOLD_SOURCES})
-    old_flags = old.select("transaction_id", F.col("is_high_value").alias("was_high_value"))
     return lookup(lake.gold().read(), old_flags, ["transaction_id"], null_matches=True)
 
 
@@ -152,8 +184,10 @@ def gold_preview(
     spark: SparkSession, data_dir: str, rows: int = 10, view: str = "gold_transactions"
 ) -> DataFrame:
     """Make gold available to SQL as ``view``, and return its first ``rows`` by transaction id."""
-    Bank(spark, data_dir).gold().createOrReplaceTempView(view)
-    return spark.table(view).orderBy(F.asc_nulls_last("transaction_id")).limit(rows)
+    bank = Bank(spark, data_dir)
+    transactions, details = bank.transactions(*gold.TRANSACTION_COLUMNS), bank.account_details()
+    gold.gold_rows(transactions, details).createOrReplaceTempView(view)
+    return gold.first_gold_rows(bank.bronze(TRANSACTIONS), details, rows)
 
 
 def gold_sample(

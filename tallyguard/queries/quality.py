@@ -8,6 +8,7 @@ from tallyguard.plans.gold import GOLD_SOURCES, rebuild_gold
 from tallyguard.plans.silver import rebuild_silver
 from tallyguard.queries.bank import Bank
 from tallyguard.sources.feeds import ACCOUNTS, CUSTOMERS, SOURCES, TRANSACTIONS
+from tallyguard.sources.tables import sql_name
 
 _DATE_COLUMNS = {
     CUSTOMERS: ["dob", "updated_at"],
@@ -86,14 +87,17 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold, then count the rows and keys of every table of every layer.
 
-    A source must have the same number of distinct keys in each layer.
+    SQL finds the tables by their paths. A source must have the same number of distinct keys in
+    each layer.
     """
     lake = Bank(spark, data_dir).lakehouse()
     rebuild_silver(lake, SOURCES)
+    rebuild_gold(lake)
+    paths = {
+        **{("bronze", source.name): lake.backlog.path(source.raw_table) for source in SOURCES},
+        **{("silver", source.name): lake.silver(source).path for source in SOURCES},
+        ("gold", TRANSACTIONS.name): lake.gold().path,
+    }
     return quality.key_counts(
-        {
-            **{("bronze", source.name): lake.read_bronze(source) for source in SOURCES},
-            **{("silver", source.name): lake.silver(source).read() for source in SOURCES},
-            ("gold", TRANSACTIONS.name): rebuild_gold(lake),
-        }
+        {name: spark.sql(f"SELECT * FROM {sql_name(path)}") for name, path in paths.items()}
     )

@@ -1,20 +1,39 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
-import re
+from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._hadoop_path(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        hadoop_path, settings = _hadoop(spark.sparkContext)
+        self._location = hadoop_path(path)
+        self._files = self._location.getFileSystem(settings)
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._files.exists(self._location)
+
+    def names(self) -> set[str]:
+        """What the folder holds; nothing if it does not exist."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        return {entry.getPath().getName() for entry in entries}
 
     def create(self) -> None:
         """Make the folder and its parents."""
@@ -22,16 +41,13 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder."""
-        self._files.create(self._hadoop_path(self._location, name), False).close()
-
-    def subfolders_with(self, name: str) -> list[str]:
-        """The names of the subfolders that hold something called ``name``."""
-        found = self._files.globStatus(self._hadoop_path(self._location, f"*/{name}"))
-        # Fetched as one text: a call into the JVM per subfolder would slow a long-lived table down.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
-        return re.findall(rf"([^/]+)/{re.escape(name)}[,}}]", listing)
+        self._files.create((self / name)._location, False).close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, which must not exist yet."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
 
 
 class OwnFolder(Folder):

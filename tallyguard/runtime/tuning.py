@@ -1,4 +1,4 @@
-"""Defaults for shuffles and joins. A setting that the session has chosen itself is left alone."""
+"""Defaults for shuffles and joins. No query applies them; `create_session` or its caller does."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -6,15 +6,17 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 _settings_lock = Lock()
 
 
 def tune(spark: SparkSession) -> None:
-    """Prepare a session for data in which one key may hold a third of all rows."""
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
-    apply_defaults(spark, _skew_settings(shuffle_partitions(spark)))
+    """Prepare a session for data in which one key may hold a third of all rows.
+
+    A setting that the session has chosen itself is left alone.
+    """
+    apply_defaults(spark, {PARTITIONS: str(shuffle_partitions(spark)), **_skew_settings(spark)})
 
     # Spark estimates sizes from compressed files, which may be fifty times smaller than their rows.
     # So only tiny tables are broadcast on an estimate, and others once their size is measured.
@@ -52,16 +54,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions with which a shuffle starts."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions; one per core if it is local and names none."""
+    if is_local(spark) and spark.conf.get(PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS))
 
 
-def _skew_settings(partitions: int) -> dict[str, str]:
-    """Cut a join's partition at twice the median, into pieces that suit the size of the job.
+def _skew_settings(spark: SparkSession) -> dict[str, str]:
+    """Cut a join's partition at twice the median, into pieces that suit one machine or a cluster.
 
     Spark's own limits, five times the median and 256 MB, let a settlement account hold up a stage.
     """
-    piece = f"{min(max(partitions // 32, 1), 64)}m"
+    piece = "1m" if is_local(spark) else "64m"
     return {
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece,

@@ -11,7 +11,7 @@ from tallyguard.runtime.session import run_side_by_side
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.landing import delivery_label
+from tallyguard.sources.landing import delivery_label, landing_label, read_receipts, receipts_folder
 
 LINES_PER_PART = 2_000_000
 
@@ -34,33 +34,31 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     ``archive`` has ``file_name``, ``landed_at``, ``header``, ``line_id`` and ``line``. A file of
     more than ``lines_per_part`` lines is written as several parts, each under the header, so that
     no task writes a huge file alone. A record is one line, so line breaks in it become spaces.
+
+    Each file gets a receipt once all are written, and one that has a receipt is not written again.
+    So restore files while the folder's ingest is stopped.
     """
-    files = materialize(_files(archive, lines_per_part).withColumn("label", delivery_label()))
-    headers = files.select(
-        "label",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("header").alias("line"),
-    )
-    records = lookup(archive, broadcast_if_few(files), _FILE).select(
-        "label", F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line", "line_id"
+    parts = F.ceil(F.count("*") / lines_per_part).alias("parts")
+    labels = {"delivery": delivery_label(), "landing": landing_label()}
+    archived = archive.groupBy(*_FILE).agg(parts).withColumns(labels)
+    restored = read_receipts(archive.sparkSession, folder)
+    files = materialize(lookup(archived, restored, restored.columns, "left_anti"))
+
+    piece = F.concat_ws("_", "landing", "part").alias("piece")
+    headers = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "delivery", piece, F.col("header").alias("line")
     )
     (
-        records.unionByName(headers, allowMissingColumns=True)
-        .select(F.concat_ws("_", "part", "label").alias("delivery"), "line_id", "line")
-        .repartition("delivery")
-        .sortWithinPartitions("delivery", F.asc_nulls_first("line_id"))
-        .select("delivery", F.regexp_replace("line", r"[\r\n]", " ").alias("line"))
+        lookup(archive, broadcast_if_few(files), _FILE, "inner")
+        .withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
+        .select("delivery", piece, "line", "line_id")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition("delivery", "piece")
+        .sortWithinPartitions("delivery", "piece", F.asc_nulls_first("line_id"))
+        .select("delivery", "piece", F.regexp_replace("line", r"[\r\n]", " ").alias("line"))
         .write.mode("append")
-        .partitionBy("delivery")
+        .partitionBy("delivery", "piece")
         .text(folder)
     )
-
-
-def names_in_pieces(archive: DataFrame) -> dict[str, int]:
-    """The file names that `restore_files` writes as several files, with the number of those."""
-    names = _files(archive, LINES_PER_PART).groupBy("file_name").agg(F.sum("parts").alias("pieces"))
-    return dict(names.where(F.col("pieces") > 1).collect())
-
-
-def _files(archive: DataFrame, lines_per_part: int) -> DataFrame:
-    return archive.groupBy(*_FILE).agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))
+    receipts = files.select("delivery", *restored.columns).repartition("delivery")
+    receipts.write.mode("append").partitionBy("delivery").json(receipts_folder(folder))

@@ -41,9 +41,13 @@ class Extract:
         """What arrived from ``moment`` on."""
         return replace(self, arrived_from=moment)
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A table, under clean column names."""
-        rows = with_clean_names(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+        rows = with_clean_names(self.spark.read.parquet(self.path(name)))
         arrival = ARRIVAL_COLUMNS.get(name)
         if arrival and self.arrived_from:
             rows = rows.where(F.col(arrival) >= instant(self.arrived_from))

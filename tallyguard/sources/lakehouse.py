@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators.unions import union_all
 from tallyguard.runtime.files import Folder
-from tallyguard.runtime.tuning import tune
 from tallyguard.sources.extract import Extract
-from tallyguard.sources.feeds import SOURCES, Feed, Source
-from tallyguard.sources.tables import KeyedTable, Table
+from tallyguard.sources.feeds import SOURCES, TRANSACTIONS, Feed, Source
+from tallyguard.sources.tables import AppendTable, KeyedTable, Partitioning, Table
+
+_BY_MONTH = Partitioning("txn_month", "date_format(txn_date, 'yyyy-MM')")
 
 
 @dataclass(frozen=True)
@@ -18,24 +19,22 @@ class Lakehouse:
     """Landing folders and bronze, silver, gold and live tables under one root folder.
 
     ``backlog`` holds the raw tables that were loaded before this installation took over. They
-    are the start of the bronze layer and are read where they lie. Opening a lakehouse fills in the
-    session settings of `tune`.
+    are the start of the bronze layer and are read where they lie. A live table that has no date to
+    be partitioned by is cut into ``buckets`` by its key; a batch rewrites those that it touches.
     """
 
     spark: SparkSession
     root: str
     backlog: Extract | None = None
-
-    def __post_init__(self) -> None:
-        tune(self.spark)
+    buckets: int = 8
 
     def landing(self, source: Feed) -> str:
         """The folder in which the source's CSV files arrive."""
         return f"{self.root}/landing/{source.name}"
 
-    def bronze(self, source: Feed) -> Table:
+    def bronze(self, source: Feed) -> AppendTable:
         """Every line ingested from the source's landing folder, as text."""
-        return Table(self.spark, f"{self.root}/bronze/{source.name}/data")
+        return AppendTable(self.spark, f"{self.root}/bronze/{source.name}/data")
 
     def read_bronze(self, source: Source) -> DataFrame:
         """All deliveries of the source: the backlog and what has been ingested since."""
@@ -45,13 +44,15 @@ class Lakehouse:
         backlog = self.backlog.table(source.raw_table)
         return union_all([backlog, ingested.read()]) if ingested.exists() else backlog
 
-    def ingest_history(self, source: Feed) -> Table:
-        """One row for each file written to the source's bronze table."""
-        return Table(self.spark, f"{self.root}/bronze/{source.name}/history")
+    def ingest_history(self, source: Feed) -> AppendTable:
+        """One row for each file appended to the source's bronze table, and for each overwrite."""
+        return AppendTable(self.spark, f"{self.root}/bronze/{source.name}/history")
 
     def silver(self, source: Source) -> KeyedTable:
-        """The source's cleaned rows, one per key."""
-        return KeyedTable(self.spark, f"{self.root}/silver/{source.silver_table}", [source.key])
+        """The source's cleaned rows, one per key. Transactions are partitioned like gold."""
+        path = f"{self.root}/silver/{source.silver_table}"
+        by = _BY_MONTH if source.name == TRANSACTIONS.name else None
+        return KeyedTable(self.spark, path, [source.key], by)
 
     def quarantine(self, source: Source) -> Table:
         """The source's deliveries that failed validation."""
@@ -62,8 +63,9 @@ class Lakehouse:
         return Table(self.spark, f"{self.root}/validated/{source.name}/accepted")
 
     def gold(self) -> KeyedTable:
-        """Every transaction with its account, customer, statistics and high-value flag."""
-        return KeyedTable(self.spark, f"{self.root}/gold/transactions", ["transaction_id"])
+        """Every transaction with its account, customer, statistics and flag, by ``txn_month``."""
+        path = f"{self.root}/gold/transactions"
+        return KeyedTable(self.spark, path, ["transaction_id"], _BY_MONTH)
 
     def profiles(self) -> Table:
         """The account statistics against which arriving transactions are judged."""
@@ -74,20 +76,27 @@ class Lakehouse:
         return Table(self.spark, f"{self.root}/gold/fraud_model")
 
     def predictions(self) -> Table:
-        """The classifier's predictions for held-out examples."""
+        """The classifier's predictions from its last training."""
         return Table(self.spark, f"{self.root}/gold/fraud_predictions")
 
     def scores(self) -> Table:
         """The classifier's score for every transaction."""
         return Table(self.spark, f"{self.root}/gold/fraud_scores")
 
-    def live(self, name: str) -> Table:
+    def evaluations(self) -> AppendTable:
+        """The area under the ROC curve that each trained classifier reached on held-out rows."""
+        return AppendTable(self.spark, f"{self.root}/gold/fraud_evaluations")
+
+    def live(self, name: str) -> AppendTable:
         """A table that a streaming job appends to or consults."""
-        return Table(self.spark, f"{self.root}/live/{name}")
+        return AppendTable(self.spark, f"{self.root}/live/{name}")
 
-    def live_keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """A table that a streaming job keeps up to date, one row per ``key``."""
-        return KeyedTable(self.spark, f"{self.root}/live/{name}", key)
+    def live_keyed(self, name: str, key: Sequence[str], dated_by: str | None = None) -> KeyedTable:
+        """A table that a streaming job keeps up to date by ``key``, in days or else in buckets."""
+        by_day = Partitioning("day", f"to_date({dated_by})")
+        by_bucket = Partitioning("bucket", f"pmod(hash({', '.join(key)}), {self.buckets})")
+        path = f"{self.root}/live/{name}"
+        return KeyedTable(self.spark, path, key, by_day if dated_by else by_bucket)
 
     def create_views(self, sources: Sequence[Source] = SOURCES) -> None:
         """Make the layers' tables, as they are now, available to SQL by name."""
@@ -96,12 +105,14 @@ class Lakehouse:
             "fraud_model": self.model(),
             "fraud_predictions": self.predictions(),
             "fraud_scores": self.scores(),
+            "fraud_evaluations": self.evaluations(),
         }
         tables |= {source.silver_table: self.silver(source) for source in sources}
-        for name in Folder(self.spark, f"{self.root}/bronze").subfolders_with("data"):
+        for name in Folder(self.spark, f"{self.root}/bronze").names():
             tables[f"bronze_{name}"] = self.bronze(Feed(name))
             tables[f"history_{name}"] = self.ingest_history(Feed(name))
-        views = {name: table.read() for name, table in tables.items() if table.exists()}
+        paths = {name: table.path for name, table in tables.items() if table.exists()}
+        views = {name: self.spark.read.parquet(path) for name, path in paths.items()}
         if self.backlog:
             views |= {f"bronze_{source.name}": self.read_bronze(source) for source in sources}
         for name, rows in views.items():

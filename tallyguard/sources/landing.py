@@ -1,7 +1,8 @@
 """Reading the CSV files of a source's landing folder line by line.
 
-A file dropped into the folder is known by its own name and lands at its modification time. One
-restored from an archive lies in a ``delivery=`` subfolder, which records both.
+A file dropped into the folder is known by its own name and lands at its modification time. Files
+restored from an archive lie in ``delivery=<digest of the name>/piece=<time of landing>_...``, and
+the name itself, which may be too long or odd for a path, is on a receipt beside the folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,18 +12,17 @@ from tallyguard.functions.dates import epoch_microsecond, from_epoch_microsecond
 from tallyguard.operators.joins import lookup
 from tallyguard.runtime.files import Folder
 
-# delivery=<part>_<microsecond of landing>_<hash of the header>_<encoded file name>
-_DELIVERY_FOLDER = r"/delivery=\d+_(-?\d+)_-?\d+_([^/]*)/[^/]+\z"
+_RESTORED = r"/delivery=(\w+)/piece=(-?\d+)_[^/]*/[^/]+\z"
+_RECEIPT = "file_name string, landing string"
+# By default Spark silently skips files that are a week older than the newest one it has seen.
+_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the folder's files, headers included, as a stream. Large files are split."""
     Folder(spark, folder).create()
-    # By default Spark silently skips files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema("value string").options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
-    )
-    return _with_origin(reader.text(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_ALL_FILES)
+    return _with_origin(reader.schema("value string").text(folder))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,42 +31,33 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("value").alias("line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_modification_time",
-    )
+def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``folder`` of each restored file name, one per batch, once all its pieces are there."""
+    Folder(spark, receipts_folder(folder)).create()
+    reader = spark.readStream.options(maxFilesPerTrigger=1, **_ALL_FILES).schema(_RECEIPT)
+    path = F.concat(F.lit(f"{folder}/delivery="), delivery_label())
+    return reader.json(receipts_folder(folder)).select(path.alias("folder"))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Add a ``line_number`` that grows in reading order.
-
-    Two scans agree on it if they see the same splits, as those of one stream batch do.
-    """
+    """Add a ``line_number`` that grows in reading order, the same if a split is read again."""
     return lines.withColumn("line_number", F.monotonically_increasing_id())
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, folder: str) -> DataFrame:
     """For each file among `numbered` lines: its ``header``, ``file_name`` and ``landed_at``."""
-    first_lines = (
-        lines.where(F.col("file_block_start") == 0)
-        .groupBy("file_path", "file_modification_time")
-        .agg(F.min(F.struct("line_number", "line")).alias("first"))
-    )
-    recorded_time = F.regexp_extract("file_path", _DELIVERY_FOLDER, 1).try_cast("long")
-    recorded_name = _decode_name(F.regexp_extract("file_path", _DELIVERY_FOLDER, 2))
-    last_segment = F.substring_index("file_path", "/", -1)
-    own_name = F.url_decode(F.replace(last_segment, F.lit("+"), F.lit("%2B")))
-    landed = F.coalesce(recorded_time, F.unix_micros("file_modification_time"))
-    return first_lines.select(
-        "file_path",
-        F.col("first.line_number").alias("header_number"),
-        F.col("first.line").alias("header"),
-        F.when(recorded_time.isNull(), own_name).otherwise(recorded_name).alias("file_name"),
-        from_epoch_microsecond(landed).alias("landed_at"),
-    )
+    return _named(_first_lines(lines), read_receipts(lines.sparkSession, folder))
+
+
+def batch_headers(lines: DataFrame, folder: str) -> DataFrame:
+    """`file_headers`, in memory, for the few files of a batch. Only their receipts are read."""
+    spark, first_lines = lines.sparkSession, _first_lines(lines)
+    found = first_lines.toArrow()
+    deliveries = set(found["delivery"].to_pylist()) - {""}
+    folders = [f"{receipts_folder(folder)}/delivery={delivery}" for delivery in deliveries]
+    receipts = spark.read.schema(_RECEIPT).json(folders, recursiveFileLookup=True).coalesce(1)
+    named = _named(spark.createDataFrame(found, first_lines.schema), receipts)
+    return spark.createDataFrame(named.toArrow(), named.schema)
 
 
 def lines_below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -75,16 +66,57 @@ def lines_below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(lines, headers, ["file_path"], "inner", where=not_the_header)
 
 
+def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and `landing_label` of every file that was restored to a landing folder."""
+    Folder(spark, receipts_folder(folder)).create()
+    return spark.read.schema(_RECEIPT).json(receipts_folder(folder), recursiveFileLookup=True)
+
+
+def receipts_folder(folder: str) -> str:
+    """Where the names of the files that were restored to a landing folder are kept."""
+    return f"{folder}_receipts"
+
+
 def delivery_label() -> Column:
-    """What a ``delivery=`` folder records of a ``file_name``, ``landed_at`` and ``header``."""
-    recorded = epoch_microsecond("landed_at"), F.xxhash64("header"), _encode_name("file_name")
-    return F.concat_ws("_", *recorded)
+    """What stands for a ``file_name`` in a path."""
+    return F.sha2("file_name", 256)
+
 
+def landing_label() -> Column:
+    """What stands in a path for a file's ``landed_at`` and ``header``."""
+    return F.concat_ws("_", epoch_microsecond("landed_at"), F.xxhash64("header"))
 
-def _encode_name(column: str) -> Column:
-    """URL encoding with ``~`` for ``%``, which passes through folder names and URIs unchanged."""
-    return F.translate(F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A")), "%", "~")
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("value").alias("line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "_metadata.file_modification_time",
+    )
 
 
-def _decode_name(encoded: Column) -> Column:
-    return F.url_decode(F.translate(encoded, "~", "%"))
+def _first_lines(lines: DataFrame) -> DataFrame:
+    recorded_time = F.regexp_extract("file_path", _RESTORED, 2).try_cast("long")
+    landed = F.coalesce(recorded_time, F.unix_micros("file_modification_time"))
+    return (
+        lines.where(F.col("file_block_start") == 0)
+        .groupBy("file_path", "file_modification_time")
+        .agg(F.min(F.struct("line_number", "line")).alias("first"))
+        .select(
+            "file_path",
+            F.col("first.line_number").alias("header_number"),
+            F.col("first.line").alias("header"),
+            F.regexp_extract("file_path", _RESTORED, 1).alias("delivery"),
+            from_epoch_microsecond(landed).alias("landed_at"),
+        )
+    )
+
+
+def _named(first_lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    receipts = receipts.select("file_name").distinct()
+    last_segment = F.substring_index("file_path", "/", -1)
+    own_name = F.url_decode(F.replace(last_segment, F.lit("+"), F.lit("%2B")))
+    return first_lines.join(receipts, F.col("delivery") == delivery_label(), "left").withColumn(
+        "file_name", F.coalesce("file_name", own_name)
+    )

@@ -1,12 +1,15 @@
 """Stored history fed to a file stream in order of arrival, to backfill a streaming job."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import functions as F
 
 from tallyguard.runtime.scratch import scratch_folder
 from tallyguard.sources.extract import ARRIVAL_COLUMNS, Extract
 
+WAVE_ROWS = 200_000_000
+
 # History is stored by time, so few tasks write a wave. Small row groups let many tasks read it.
 _WAVE_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024}
 
@@ -23,12 +26,15 @@ class Replay:
         self.stream = extract.spark.readStream.schema(schema).parquet(self._inbox)
 
     def pauses(self, waves: int) -> list[str]:
-        """The moments that cut the pending rows into ``waves`` equal spans of arrival time."""
-        arrival = ARRIVAL_COLUMNS[self._table]
-        first, last = self._pending.table(self._table).agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            return []
-        return [str(first + (last - first) / waves * wave) for wave in range(1, waves)]
+        """The moments that cut the pending rows into ``waves`` of about equal size.
+
+        There are more waves if that is needed to keep each to about `WAVE_ROWS`.
+        """
+        pending = self._pending.table(self._table)
+        waves = max(waves, ceil(pending.count() / WAVE_ROWS))
+        shares = [wave / waves for wave in range(waves)]
+        starts = pending.agg(F.percentile_approx(ARRIVAL_COLUMNS[self._table], shares)).first()[0]
+        return [str(start) for start in sorted(set(starts or []))[1:]]
 
     def release(self, before: str | None = None) -> None:
         """Let the pending rows arrive: those ``before`` a moment or, in the last call, all."""

@@ -1,188 +1,209 @@
-"""Parquet tables, addressed by path, whose writes are all-or-nothing.
+"""Plain Parquet folders whose writes are all-or-nothing and safe to replay.
 
-Every write is an ordinary Spark write into a new subfolder, which counts once a marker file is in
-it. A job that stops halfway leaves the table as it was, a table can be replaced by a query that
-reads it, and a stream batch that Spark replays is recognised by its number. A table has one
-writer at a time. Replaced subfolders are listed by `Table.expired` but never removed here, since
-a running query may still read them.
+A table's path holds its current rows and nothing else, so anything that reads Parquet can read it.
+Rows are written in the folder ``<path>_work`` and then renamed into place. What they replace is
+set aside in ``<path>_work/replaced`` and never removed by the library. A table has one writer at a
+time, and a query that was reading the replaced files has to be run again.
 """
 
 from collections.abc import Sequence
+from threading import Lock
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyguard.operators.joins import lookup
-from tallyguard.operators.ranking import latest_per_key
+from tallyguard.operators.joins import having_keys, lacking_keys
 from tallyguard.operators.unions import union_all
-from tallyguard.runtime.files import Folder, OwnFolder
+from tallyguard.runtime.files import Folder
+from tallyguard.runtime.scratch import materialize, scratch_scope
 
-_MARKER = "_COMMITTED"
-_NO_BATCH = "none"
+_swap_lock = Lock()
 
+# Marks a new version that keeps no partition of the one before.
+_WHOLE = "_WHOLE"
+_NO_VALUE = "none"
 
-class Commit(NamedTuple):
-    """One finished write. ``batch`` is the number of the stream batch that made it, if any."""
 
-    version: int
-    operation: str
-    batch: int | None
-    folder: str
+def sql_name(path: str) -> str:
+    """How SQL names the Parquet table at a path."""
+    return "parquet.`" + path.replace("`", "``") + "`"
 
 
 class Table:
-    """A table that is replaced as a whole or appended to. Writes return their rows as stored."""
+    """A table that is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
-        self._known_schema: tuple[str, StructType] | None = None
-
-    @property
-    def checkpoint(self) -> str:
-        """The checkpoint folder of the one stream that writes to the table."""
-        return f"{self.path}/_checkpoint"
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        commits = []
-        for name in self._folder.subfolders_with(_MARKER):
-            version, operation, batch, _ = name.split("-")
-            number = None if batch == _NO_BATCH else int(batch)
-            commits.append(Commit(int(version), operation, number, f"{self.path}/{name}"))
-        return sorted(commits, key=lambda commit: commit.version)
+        self._work = Folder(spark, f"{self.path}_work")
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been written."""
-        return bool(self.commits())
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether that stream batch has been written."""
-        return any(commit.batch == batch for commit in self.commits())
-
-    def expired(self) -> list[str]:
-        """The subfolders that an overwrite has replaced, for a retention job to remove.
-
-        That of the last stream batch is not among them: it proves that the batch was written.
-        """
-        commits = self.commits()
-        replaced, proof = commits[: _last_overwrite(commits)], _last_batch(commits)
-        return [commit.folder for commit in replaced if commit != proof]
+        self._finish_swap()
+        return self._folder.exists()
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._scan(self._live())
+        """The table's rows, without the columns that only name its subfolders."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self.spark.read.parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """The appended rows, past and future, as a stream.
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the content, with whatever columns ``rows`` has, and return it as stored."""
+        self._swap_in(self._draft(rows), _WHOLE)
+        return self._stored(self._folder, rows.schema)
 
-        An append that failed at its very last step shows here as well as its repetition does, so
-        rows come at least once.
-        """
-        return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/*-append-*")
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows.write.parquet(folder.path)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the content, with whatever columns ``rows`` has."""
-        return self._write(rows, "overwrite")
+    def _draft(self, rows: DataFrame) -> Folder:
+        draft = self._work / f"drafts/{uuid4().hex}"
+        self._write(rows, draft)
+        return draft
+
+    def _stored(self, folder: Folder, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+
+    def _swap_in(self, draft: Folder, *markers: str) -> None:
+        for marker in markers:
+            draft.touch(marker)
+        self._finish_swap()
+        draft.move_to(self._work / "next")
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """A write counts once it is called ``next``. After a crash, any access finishes it."""
+        with _swap_lock:
+            new = self._work / "next"
+            if not new.exists():
+                return
+            old = new / "_old"
+            if self._folder.exists():
+                self._folder.move_to(old)
+            if old.exists():
+                unchanged = set() if (new / _WHOLE).exists() else old.names() - new.names()
+                for partition in filter(lambda name: "=" in name, unchanged):
+                    (old / partition).move_to(new / partition)
+                old.move_to(self._work / f"replaced/{uuid4().hex}")
+            new.move_to(self._folder)
+
+
+class StreamTable(Table):
+    """A table that one stream writes to, and that knows which of its batches it holds."""
+
+    _batch_prefix: str
+
+    def checkpoint(self, name: str) -> str:
+        """A checkpoint folder for the stream."""
+        return f"{self._work.path}/checkpoints/{name}"
+
+    def claim(self, stream_id: str) -> None:
+        """Refuse any stream but the first: another one's batch numbers would mean other rows."""
+        streams = self._work / "streams"
+        if (streams / stream_id).exists():
+            return
+        has_batches = any(name.startswith(self._batch_prefix) for name in self._folder.names())
+        if streams.exists() or has_batches:
+            raise RuntimeError(f"another stream wrote {self.path}; was its checkpoint lost?")
+        streams.touch(stream_id)
+
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether the stream's current ``batch`` was written before, and so is being replayed."""
+        return self.exists() and (self._folder / f"{self._batch_prefix}{batch}").exists()
+
+
+class AppendTable(StreamTable):
+    """A table that grows by one partition, ``_load=...``, for each write."""
+
+    _batch_prefix = "_load=batch-"
+    _FIRST_LOAD = "_load=initial"
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows, unless the stream ``batch`` has been written before."""
-        return self._write(rows, "append", batch)
+        """Add rows, unless the stream ``batch`` has been written, and return them as stored."""
+        name = f"_load=added-{uuid4().hex}" if batch is None else f"{self._batch_prefix}{batch}"
+        if not self.has_batch(batch):
+            (self._draft(rows) / self._FIRST_LOAD).move_to(self._folder / name)
+        return self._stored(self._folder / name, rows.schema)
 
-    def compact(self) -> None:
-        """Rewrite the table as one write, which is cheaper to read than many."""
-        self.overwrite(self.read())
+    def stream(self) -> DataFrame:
+        """The present and future rows as a stream. After an overwrite, all its rows come anew."""
+        reader = self.spark.readStream.schema(self.read().schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[_last_overwrite(commits) :]
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        super()._write(rows, folder / self._FIRST_LOAD)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows written by ``commits``, under the columns of the last of them."""
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        newest = commits[-1].folder
-        if self._known_schema is None or self._known_schema[0] != newest:
-            self._known_schema = (newest, self.spark.read.parquet(newest).schema)
-        reader = self.spark.read.schema(self._known_schema[1])
-        return reader.parquet(*[commit.folder for commit in commits])
-
-    def _write(self, rows: DataFrame, operation: str, batch: int | None = None) -> DataFrame:
-        commits = self.commits()
-        last = _last_batch(commits)
-        if batch is not None and last and batch <= last.batch:
-            if batch < last.batch:
-                raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint reset?")
-            return self._scan([last])
-        version = commits[-1].version + 1 if commits else 0
-        name = f"{version:08d}-{operation}-{_NO_BATCH if batch is None else batch}"
-        folder = OwnFolder(self.spark, self.path, name)
-        rows.write.parquet(folder.path)
-        folder.touch(_MARKER)
-        self._known_schema = (folder.path, rows.schema)
-        return self._scan([Commit(version, operation, batch, folder.path)])
+
+class Partitioning(NamedTuple):
+    """The column that names a table's subfolders, and SQL that gives a row's short, plain value."""
+
+    column: str
+    formula: str
 
 
-class KeyedTable(Table):
-    """A table with one row per key (null is a key), to which only changed rows are written.
+class KeyedTable(StreamTable):
+    """A table whose rows are replaced by ``key`` (null is a key), one partition at a time."""
 
-    An upsert costs in proportion to the change, not to the table. To keep reading cheap, the table
-    is compacted once it consists of ``compact_after`` writes.
-    """
+    _batch_prefix = "_batch-"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], by: Partitioning | None):
         super().__init__(spark, path)
         self.key = list(key)
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live()
-        base = self._scan(live[:1])
-        if len(live) == 1:
-            return base
-        changed_keys = self._scan(live[1:]).select(*self.key)
-        unchanged = lookup(base, changed_keys, self.key, "left_anti", null_matches=True)
-        return union_all([unchanged, self._newest(live[1:])])
-
-    def read_with_superseded(self) -> DataFrame:
-        """The current rows and those that upserts replaced: a plain scan, cheaper than `read`."""
-        return super().read()
+        self._by = by
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` stacked on the current rows of their keys, ready to be aggregated by key."""
-        live = self._live()
-        if not live:
+        if not self.exists():
             return rows
-        return union_all([rows, self._newest(live, rows.select(*self.key).distinct())])
-
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add or replace ``rows``, one per key, unless the stream ``batch`` has been written."""
-        if len(self._live()) >= self.compact_after:
-            self.compact()
-        return self._write(rows, "upsert", batch)
-
-    def _newest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
-        """The last row that ``commits`` wrote for each key, or for each of ``keys``."""
-        reader = self.spark.read.schema(self._scan(commits[-1:]).schema)
-        rows = union_all(
-            reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version))
-            for commit in commits
-        )
-        if keys is not None:
-            rows = lookup(rows, keys, self.key, "left_semi", null_matches=True)
-        if len(commits) > 1:
-            rows = latest_per_key(rows, self.key, ["_version"])
-        return rows.drop("_version")
-
-
-def _last_overwrite(commits: Sequence[Commit]) -> int:
-    overwrites = [at for at, commit in enumerate(commits) if commit.operation == "overwrite"]
-    return max(overwrites, default=0)
-
-
-def _last_batch(commits: Sequence[Commit]) -> Commit | None:
-    return next((commit for commit in reversed(commits) if commit.batch is not None), None)
+        return union_all([rows, having_keys(self.read(), rows, self.key)])
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Let ``rows`` replace those of their keys, unless the stream ``batch`` has been written.
+
+        Only the partitions that lose or gain a row are written anew, and they are not shuffled.
+        """
+        if self.has_batch(batch):
+            return
+        markers = [] if batch is None else [f"{self._batch_prefix}{batch}"]
+        if not self.exists():
+            self._swap_in(self._draft(rows), _WHOLE, *markers)
+            return
+        with scratch_scope(self.spark):
+            rows, stored = materialize(rows), self.read()
+            if rows.isEmpty():
+                return
+            if self._by and set(rows.columns) <= set(stored.columns):
+                self._swap_in(self._draft_of_changed_partitions(stored, rows), *markers)
+            else:
+                self._swap_in(self._draft(self._merged(stored, rows)), _WHOLE, *markers)
+
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return union_all([lacking_keys(stored, rows, self.key), rows])
+
+    def _draft_of_changed_partitions(self, stored: DataFrame, rows: DataFrame) -> Folder:
+        changed = self._partitioned(union_all([rows, having_keys(stored, rows, self.key)]))
+        values = changed.select(self._by.column).distinct().collect()
+        names = {f"{self._by.column}={value}" for (value,) in values}
+        paths = [f"{self.path}/{name}" for name in names & self._folder.names()]
+        affected = self.spark.read.schema(stored.schema).parquet(*paths)
+        draft = self._draft(self._merged(affected, rows))
+        for emptied in names - draft.names():
+            (draft / emptied).create()
+        return draft
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        value = F.expr(f"coalesce(string({self._by.formula}), '{_NO_VALUE}')")
+        return rows.withColumn(self._by.column, value)
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        if not self._by:
+            super()._write(rows, folder)
+            return
+        self._partitioned(rows).write.partitionBy(self._by.column).parquet(folder.path)
+        if not any("=" in name for name in folder.names()):
+            # Without rows Spark writes no file, and the columns would be lost.
+            super()._write(rows.limit(0), folder / f"{self._by.column}={_NO_VALUE}")

@@ -1,8 +1,8 @@
 """Incremental ingest: each CSV file of a landing folder goes into its bronze table exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import broadcast_if_few, lookup
@@ -11,7 +11,7 @@ from tallyguard.plans.bronze import LOAD_COLUMNS, bronze_rows, delivered_columns
 from tallyguard.runtime.scratch import materialize, scratch_scope
 from tallyguard.runtime.session import local_rows, run_side_by_side
 from tallyguard.sources import landing
-from tallyguard.sources.archive import names_in_pieces, restore_files
+from tallyguard.sources.archive import restore_files
 from tallyguard.sources.feeds import Feed
 from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.streaming.jobs import StreamJob
@@ -25,6 +25,7 @@ _HISTORY = {
     "landed_at": "timestamp_ntz",
     "rows_added": "long",
     "rescued_rows": "long",
+    "operation": "string",
     "batch": "long",
     "committed_at": "timestamp",
 }
@@ -39,27 +40,14 @@ def remembered_columns(lake: Lakehouse, source: Feed) -> list[str]:
     if not bronze.exists():
         names = source.columns or _columns_in_headers(lake, source)
         columns = {**dict.fromkeys(names, "string"), **LOAD_COLUMNS}
-        bronze.append(local_rows(lake.spark, columns, []))
+        return delivered_columns(bronze.append(local_rows(lake.spark, columns, [])))
     return delivered_columns(bronze.read())
 
 
 def ingest_job(lake: Lakehouse, source: Feed, files_per_batch: int = 1) -> StreamJob:
     """Append new files to the source's bronze table, and a row per file to its history."""
-    columns = remembered_columns(lake, source)
-    bronze, history = lake.bronze(source), lake.ingest_history(source)
-
-    def write_batch(lines: DataFrame, batch: int) -> None:
-        lines = landing.numbered(lines)
-        # One row per file, so files_per_batch bounds what is cached and broadcast.
-        headers = landing.file_headers(lines).coalesce(1).cache()
-        try:
-            written = bronze.append(bronze_rows(lines, F.broadcast(headers), columns), batch)
-            history.append(_history_entries(headers, written, batch), batch)
-        finally:
-            headers.unpersist()
-
     lines = landing.stream_lines(lake.spark, lake.landing(source), files_per_batch)
-    return StreamJob(lines, bronze, write_batch)
+    return StreamJob(lines, lake.bronze(source), _loader(lake, source))
 
 
 def ingest_sources(lake: Lakehouse, sources: Sequence[Feed], files_per_batch: int = 1) -> int:
@@ -79,14 +67,26 @@ def ingest_sources(lake: Lakehouse, sources: Sequence[Feed], files_per_batch: in
 def ingest_archive(lake: Lakehouse, source: Feed, archive: DataFrame) -> None:
     """Restore and load the source's archived files, in exactly one commit per file name.
 
-    A name that is restored in pieces, being very large or having landed twice, gets its own run.
+    The stream follows the receipts of the restored names, so that a name that lies in several
+    pieces, being very large or having landed twice, is loaded like any other. A bronze table is
+    loaded either this way or by `ingest_job`.
     """
-    lines, name = archive.where(F.col("src") == source.name), F.col("file_name")
-    in_pieces = names_in_pieces(lines)
-    runs = [(~name.isin(*in_pieces), 1), *[(name == key, size) for key, size in in_pieces.items()]]
-    for due, files_per_batch in runs:
-        restore_files(lines.where(due), lake.landing(source))
-        ingest_job(lake, source, files_per_batch).catch_up()
+    folder, load = lake.landing(source), _loader(lake, source)
+    restore_files(archive.where(F.col("src") == source.name), folder)
+
+    def write_batch(delivery: DataFrame, batch: int) -> None:
+        load(landing.read_lines(lake.spark, delivery.first().folder), batch)
+
+    deliveries = landing.stream_deliveries(lake.spark, folder)
+    StreamJob(deliveries, lake.bronze(source), write_batch, reads="receipts").catch_up()
+
+
+def adopt_table(lake: Lakehouse, source: Feed, deliveries: DataFrame) -> None:
+    """Start the source's bronze table with ``deliveries`` that were loaded somewhere else."""
+    if lake.bronze(source).exists():
+        raise FileExistsError(f"{lake.bronze(source).path} has been started already")
+    columns = {**dict.fromkeys(delivered_columns(deliveries), "string"), **LOAD_COLUMNS}
+    _overwrite(lake, source, union_all([local_rows(lake.spark, columns, []), deliveries]))
 
 
 def add_columns(lake: Lakehouse, source: Feed, names: Sequence[str]) -> DataFrame:
@@ -96,20 +96,51 @@ def add_columns(lake: Lakehouse, source: Feed, names: Sequence[str]) -> DataFram
     folder; files that are not loaded yet are left to the next ingest.
     """
     columns = list(dict.fromkeys([*remembered_columns(lake, source), *names]))
-    loaded = _history(lake, source).select(*_FILE).distinct()
+    folder, loaded = lake.landing(source), lake.bronze(source).read().select(*_FILE).distinct()
+    recorded = _history(lake, source).select(*_FILE)
     with scratch_scope(lake.spark):
-        lines = materialize(landing.numbered(landing.read_lines(lake.spark, lake.landing(source))))
-        headers = materialize(lookup(landing.file_headers(lines), loaded, _FILE, "left_semi"))
-        gone = lookup(loaded, headers, _FILE, "left_anti").first()
+        lines = materialize(landing.numbered(landing.read_lines(lake.spark, folder)))
+        present = materialize(landing.file_headers(lines, folder))
+        gone = lookup(loaded, present, _FILE, "left_anti").first()
         if gone:
-            raise FileNotFoundError(f"{gone.file_name} is no longer in {lake.landing(source)}")
-        return lake.bronze(source).overwrite(bronze_rows(lines, broadcast_if_few(headers), columns))
+            raise FileNotFoundError(f"{gone.file_name or 'an adopted file'} is not in {folder}")
+        headers = broadcast_if_few(materialize(lookup(present, recorded, _FILE, "left_semi")))
+        return _overwrite(lake, source, bronze_rows(lines, headers, columns))
+
+
+def write_history(lake: Lakehouse, source: Feed) -> DataFrame:
+    """Every file appended to the source's bronze table and every overwrite, numbered from 0.
+
+    ``total_rows`` and ``total_rescued`` are the table's counts after the write.
+    """
+    order = ("batch", "operation", "committed_at", "file_name")
+    writes = _history(lake, source).groupBy(*order).agg(
+        F.sum("rows_added").alias("rows_written"), F.sum("rescued_rows").alias("rescued_rows")
+    )
+    # The windows hold one row per write.
+    in_order = Window.orderBy(*order)
+    since_overwrite = Window.partitionBy("overwrites").orderBy("version")
+    return writes.withColumns(
+        {
+            "version": (F.row_number().over(in_order) - 1).cast("long"),
+            "overwrites": F.count_if(F.col("operation") == "overwrite").over(in_order),
+        }
+    ).select(
+        "version",
+        "operation",
+        "file_name",
+        "rows_written",
+        "rescued_rows",
+        F.sum("rows_written").over(since_overwrite).alias("total_rows"),
+        F.sum("rescued_rows").over(since_overwrite).alias("total_rescued"),
+        "committed_at",
+    )
 
 
 def loaded_files(lake: Lakehouse, sources: Sequence[Feed]) -> DataFrame:
     """The ingest history by source and file name, numbered in order of loading from 0."""
     entries = union_all(
-        _history(lake, source).withColumn("src", F.lit(source.name)) for source in sources
+        _appends(lake, source).withColumn("src", F.lit(source.name)) for source in sources
     )
     files = entries.groupBy("src", "file_name").agg(
         F.max("batch").alias("batch"),
@@ -129,9 +160,41 @@ def loaded_files(lake: Lakehouse, sources: Sequence[Feed]) -> DataFrame:
     )
 
 
+def _loader(lake: Lakehouse, source: Feed) -> Callable[[DataFrame, int], None]:
+    """What appends a batch of lines to the bronze table, and then its files to the history."""
+    columns = remembered_columns(lake, source)
+    bronze, history = lake.bronze(source), lake.ingest_history(source)
+
+    def load(lines: DataFrame, batch: int) -> None:
+        if history.has_batch(batch):
+            return
+        # The lines are needed for the headers and then for the rows, but the files are read once.
+        lines = landing.numbered(lines).cache()
+        try:
+            headers = landing.batch_headers(lines, lake.landing(source))
+            written = bronze.append(bronze_rows(lines, F.broadcast(headers), columns), batch)
+        finally:
+            lines.unpersist()
+        # The headers bring in the files that had no rows.
+        rows = union_all([headers.select(*_FILE), written.select(*_FILE, *_counted())])
+        history.append(_history_entries(rows, "append", batch), batch)
+
+    return load
+
+
+def _overwrite(lake: Lakehouse, source: Feed, rows: DataFrame) -> DataFrame:
+    """Replace the bronze table, and record that after the last batch in its history."""
+    written = lake.bronze(source).overwrite(rows)
+    last_batch = _history(lake, source).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    no_file = local_rows(lake.spark, {name: _HISTORY[name] for name in _FILE}, [[None, None]])
+    counted = union_all([no_file, written.select(*_counted())])
+    lake.ingest_history(source).append(_history_entries(counted, "overwrite", last_batch))
+    return written
+
+
 def _columns_in_headers(lake: Lakehouse, source: Feed) -> list[str]:
     lines = landing.numbered(landing.read_lines(lake.spark, lake.landing(source)))
-    names = infer_columns(landing.file_headers(lines))
+    names = infer_columns(landing.file_headers(lines, lake.landing(source)))
     if not names:
         raise FileNotFoundError(f"no file in {lake.landing(source)} names the feed's columns")
     return names
@@ -142,17 +205,25 @@ def _history(lake: Lakehouse, source: Feed) -> DataFrame:
     return table.read() if table.exists() else local_rows(lake.spark, _HISTORY, [])
 
 
+def _appends(lake: Lakehouse, source: Feed) -> DataFrame:
+    return _history(lake, source).where(F.col("operation") == "append")
+
+
 def _rows_loaded(lake: Lakehouse, source: Feed) -> int:
-    table = lake.ingest_history(source)
-    return (table.read().agg(F.sum("rows_added")).first()[0] or 0) if table.exists() else 0
+    if not lake.ingest_history(source).exists():
+        return 0
+    return _appends(lake, source).agg(F.sum("rows_added")).first()[0] or 0
+
+
+def _counted() -> list[Column]:
+    return [F.col("rescued"), F.lit(True).alias("is_row")]
 
 
-def _history_entries(headers: DataFrame, written: DataFrame, batch: int) -> DataFrame:
-    """The batch's rows counted by file. The headers bring in the files that had no rows."""
-    rows = written.select(*_FILE, "rescued", F.lit(True).alias("is_row"))
-    return (
-        union_all([headers.select(*_FILE), rows])
-        .groupBy(*_FILE)
-        .agg(F.count("is_row").alias("rows_added"), F.count("rescued").alias("rescued_rows"))
-        .withColumns({"batch": F.lit(batch).cast("long"), "committed_at": F.current_timestamp()})
+def _history_entries(rows: DataFrame, operation: str, batch: int) -> DataFrame:
+    return rows.groupBy(*_FILE).agg(
+        F.count("is_row").alias("rows_added"),
+        F.count("rescued").alias("rescued_rows"),
+        F.lit(operation).alias("operation"),
+        F.lit(batch).cast("long").alias("batch"),
+        F.current_timestamp().alias("committed_at"),
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyguard.functions.dates import instant, seconds
-from tallyguard.operators.joins import lookup
-from tallyguard.runtime.scratch import scratch_scope
-from tallyguard.runtime.tuning import temporary_defaults
+from tallyguard.operators.joins import lookup, sieve
+from tallyguard.runtime.scratch import materialize, scratch_scope
+from tallyguard.runtime.tuning import PARTITIONS, shuffle_partitions, temporary_defaults
 from tallyguard.sources.replay import Replay
-from tallyguard.sources.tables import Table
+from tallyguard.sources.tables import AppendTable, StreamTable
 
 DEFAULT_WAVES = 2
 
@@ -33,18 +33,21 @@ class StreamJob:
     """A stream of ``rows``, and how each numbered batch of them gets into the ``output`` table.
 
     After a stop, Spark offers the last batch again under the same number. ``write_batch`` passes
-    that number to every table it writes, so that no row is lost or written twice.
+    that number to every table it writes, so that no row is lost or written twice. ``reads`` names
+    the checkpoint. A job whose checkpoint is lost fails rather than start over on its old table.
     """
 
     rows: DataFrame
-    output: Table
+    output: StreamTable
     write_batch: Callable[[DataFrame, int], object]
+    reads: str = "rows"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with ``processingTime="1 minute"``."""
         spark = self.rows.sparkSession
 
         def write(rows: DataFrame, batch: int) -> None:
+            self.output.claim(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
             if self.output.has_batch(batch):
                 # The write will be skipped, but stateful steps must still see the whole batch.
                 rows.write.format("noop").mode("append").save()
@@ -52,8 +55,11 @@ class StreamJob:
                 self.write_batch(rows, batch)
 
         writer = self.rows.writeStream.outputMode("update").trigger(**trigger)
-        with temporary_defaults(spark, STREAM_SETTINGS):
-            return writer.foreachBatch(write).start(checkpointLocation=self.output.checkpoint)
+        checkpoint = self.output.checkpoint(self.reads)
+        # The stream takes a copy of the session as it starts, and only that copy keeps these.
+        settings = {**STREAM_SETTINGS, PARTITIONS: str(shuffle_partitions(spark))}
+        with temporary_defaults(spark, settings):
+            return writer.foreachBatch(write).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> None:
         """Resume the job, process all that has arrived, and stop."""
@@ -86,14 +92,21 @@ def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column)
     return seen.where("_is_new").drop("_is_new")
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: int) -> None:
+def append_unseen(
+    table: AppendTable, rows: DataFrame, key: Sequence[str], batch: int, day: str | None = None
+) -> None:
     """Append the ``rows``, one per ``key``, whose key the table lacks.
 
-    It scans the stored keys for every batch, which suits alerts; for a full feed use
-    `first_sightings`.
+    Only stored keys that resemble the batch's are shuffled, and if the key has a ``day``, only the
+    files with the batch's days are read. That suits alerts; for a full feed use `first_sightings`.
     """
     if table.exists():
-        rows = lookup(rows, table.read().select(*key), key, "left_anti", null_matches=True)
+        rows, stored = materialize(rows), table.read().select(*key)
+        if day:
+            days = [value for (value,) in rows.select(day).distinct().collect()]
+            undated = F.col(day).isNull() & F.lit(None in days)
+            stored = stored.where(F.col(day).isin(*filter(None, days)) | undated)
+        rows = lookup(rows, sieve(stored, rows, key), key, "left_anti", null_matches=True)
     table.append(rows, batch)
 
 
@@ -110,7 +123,9 @@ class Stretch(NamedTuple):
         return lookup(rows, self.keys, self.keys.columns, "left_semi")
 
 
-def log_batch(log: Table, rows: DataFrame, batch: int, key: str, time: str, reach: int) -> Stretch:
+def log_batch(
+    log: AppendTable, rows: DataFrame, batch: int, key: str, time: str, reach: int
+) -> Stretch:
     """Append a batch, and return the part of the log within ``reach`` seconds of it.
 
     Each write covers a few days, so Parquet statistics skip the rest of the log. Spark does not use

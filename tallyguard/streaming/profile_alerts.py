@@ -2,7 +2,7 @@
 
 ``deliveries`` is a stream of bronze transactions. A redelivery adds nothing; a correction is
 judged on its own and withdraws no earlier result. Profiles and model are read anew for every
-batch, so they can be replaced while a job runs.
+batch, so they can be replaced between two batches.
 """
 
 from typing import NamedTuple

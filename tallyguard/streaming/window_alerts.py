@@ -33,7 +33,7 @@ def failed_login_job(
     ``logins`` must come in order of receipt. The watermark then frees the state of past days
     without ever dropping a row that counts.
     """
-    days = lake.live_keyed("failed_login_days", ["customer_id", "login_date"])
+    days = lake.live_keyed("failed_login_days", ["customer_id", "login_date"], "login_date")
     attempt = ["attempt_id", "event_time"]
     counts = (
         _timely_failures(logins, lateness)
@@ -57,7 +57,7 @@ def failed_login_job(
 def burst_job(lake: Lakehouse, deliveries: DataFrame, lateness: int = FILE_LATENESS) -> StreamJob:
     """Alert on `bursts` among the transactions that landed within ``lateness`` seconds."""
     log = lake.live("transaction_times")
-    windows = lake.live_keyed("frequency_bursts", ["account_id", "window_start"])
+    windows = lake.live_keyed("frequency_bursts", ["account_id", "window_start"], "window_start")
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         near = log_batch(log, rows, batch, "account_id", "txn_ts", BURST_SECONDS)
@@ -81,7 +81,8 @@ def takeover_job(
     counted again.
     """
     log = lake.live("customer_events")
-    alerts = lake.live_keyed("takeover_alerts", ["transaction_id", "customer_id", "txn_ts"])
+    key = ["transaction_id", "customer_id", "txn_ts"]
+    alerts = lake.live_keyed("takeover_alerts", key, dated_by="txn_ts")
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         near = log_batch(log, rows, batch, "customer_id", "time", FAILURES_COUNT_FOR)

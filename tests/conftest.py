@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyguard.queries.catalog import all_queries
+from tallyguard.queries.catalog import all_queries, plain_sql
 from tallyguard.runtime.session import create_session
+from tallyguard.sources.feeds import SOURCES
 from tallyguard.sources.lakehouse import Lakehouse
 from tests.extracts import odd_tables, write_extract
+from tests.support import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "4g",
+        # Tests end long before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the zone. This one changes its clocks within the test data.
         "spark.sql.session.timeZone": "America/New_York",
@@ -46,6 +50,20 @@ def result(spark: SparkSession, extracts: dict[str, str]) -> Callable[[str, str]
     return cache(lambda name, extract: all_queries()[name](spark, extracts[extract]).toArrow())
 
 
+@pytest.fixture(scope="session")
+def grown(extracts: dict[str, str], tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd extract with its waiting files added to the raw tables by plain SQL."""
+    tables = {}
+    for source in SOURCES:
+        fields = ", ".join(f"fields[list_position(names, '{name}')]" for name in source.columns)
+        rows = f"""
+            SELECT * FROM {source.raw_table} UNION ALL SELECT {fields}, landed_at
+            FROM ({plain_sql("landed_records")}) WHERE src = '{source.name}'"""
+        records = run_sql(extracts["odd"], rows).to_pylist()
+        tables[source.raw_table] = [tuple(record.values()) for record in records]
+    return write_extract(tmp_path_factory.mktemp("grown"), **tables)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))

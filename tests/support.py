@@ -37,6 +37,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files in a folder. A rewritten file has a new name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, with each table of the extract as a view."""
     with duckdb.connect() as database:

@@ -3,8 +3,10 @@
 import gzip
 import os
 from datetime import UTC, datetime
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +14,7 @@ from tallyguard.cli import main
 from tallyguard.queries.catalog import plain_sql
 from tallyguard.queries.drills import interrupt
 from tallyguard.queries.ingest import schema_drift
+from tallyguard.runtime.files import Folder
 from tallyguard.sources.archive import restore_files
 from tallyguard.sources.feeds import ACCOUNTS, BANK_DETAILS, feed_named
 from tallyguard.streaming.ingest import (
@@ -20,7 +23,9 @@ from tallyguard.streaming.ingest import (
     ingest_job,
     ingest_sources,
     loaded_files,
+    write_history,
 )
+from tallyguard.streaming.jobs import StreamJob
 from tests.extracts import as_table, write_extract
 from tests.support import assert_same_rows, from_arrow, run_sql, settings
 
@@ -134,7 +139,7 @@ def test_a_large_archived_file_is_restored_in_parts_and_loads_as_one(lake):
     lines = [(at, "bank_details", "big.csv", LANDED, "client_id", f"K{at:02d}") for at in range(50)]
     archive = from_arrow(lake.spark, as_table("landing_lines", lines))
     restore_files(archive, lake.landing(BANK_DETAILS), lines_per_part=20)
-    assert len(list(Path(lake.landing(BANK_DETAILS)).glob("*/part-*"))) == 3
+    assert len(list(Path(lake.landing(BANK_DETAILS)).glob("*/*/part-*"))) == 3
     ingest_sources(lake, [BANK_DETAILS])
     assert bronze(lake, "client_id", "landed_at") == [(line[-1], LANDED) for line in lines]
     history = loaded_files(lake, [BANK_DETAILS]).select("file_name", "version", "rows_added")
@@ -150,6 +155,84 @@ def test_a_name_that_landed_twice_is_committed_at_once_and_apart_from_others(lak
     assert sorted(row.batch for row in history) == [0, 1, 2]
 
 
+def test_large_files_need_no_more_streams_than_small_ones(lake):
+    lines = [(at, "bank_details", f"{at % 4}.csv", LANDED, "client_id", "K") for at in range(120)]
+    in_parts = partial(restore_files, lines_per_part=10)
+    with (
+        patch("tallyguard.streaming.ingest.restore_files", wraps=in_parts) as restore,
+        patch.object(StreamJob, "start", autospec=True, side_effect=StreamJob.start) as start,
+    ):
+        ingest_archive(lake, BANK_DETAILS, from_arrow(lake.spark, as_table("landing_lines", lines)))
+    assert restore.call_count == start.call_count == 1
+    history = lake.ingest_history(BANK_DETAILS).read().select("batch", "rows_added")
+    assert sorted(history.collect()) == [(batch, 30) for batch in range(4)]
+
+
+def test_archived_files_of_any_name_load_once_however_often_they_are_restored(lake):
+    names = ["выписка_" * 25 + ".csv", "", "../\n*?[a]{b}%20\U0001f600"]
+    lines = [(at, "bank_details", name, LANDED, "client_id", "K") for at, name in enumerate(names)]
+    archive = from_arrow(lake.spark, as_table("landing_lines", lines))
+    for _ in range(2):
+        restore_files(archive, lake.landing(BANK_DETAILS))
+        ingest_sources(lake, [BANK_DETAILS], files_per_batch=2)
+    assert bronze(lake, "file_name") == sorted((name,) for name in names)
+
+
+def test_a_batch_reads_each_line_once_and_lists_no_earlier_write(lake):
+    drop_file(lake, "a.csv", "client_id\nK0")
+    ingest_sources(lake, [BANK_DETAILS])
+    drop_file(lake, "b.csv", "client_id\nK1\nK2")
+    job = ingest_job(lake, BANK_DETAILS)
+    with patch.object(Folder, "names") as names, patch.object(type(job.output), "read") as read:
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert not names.called and not read.called
+
+
+def test_a_batch_replayed_after_an_overwrite_is_not_loaded_again(lake):
+    drop_file(lake, "a.csv", "client_id,tier\nK1,gold")
+    interrupt(ingest_job(lake, BANK_DETAILS))
+    add_columns(lake, BANK_DETAILS, ["tier"])
+    ingest_sources(lake, [BANK_DETAILS])
+    assert bronze(lake, "client_id", "tier") == [("K1", "gold")]
+    history = write_history(lake, BANK_DETAILS).select("operation", "total_rows", "total_rescued")
+    assert sorted(history.collect()) == [("append", 1, 1), ("overwrite", 1, 0)]
+
+
+def test_files_that_seem_to_have_no_headers_are_refused(lake):
+    cards = feed_named("cards")
+    drop_file(lake, "a.csv", "1,2,3,4", source=cards)
+    with patch("tallyguard.plans.bronze.MAX_INFERRED_COLUMNS", 3):
+        with pytest.raises(ValueError, match="headers"):
+            ingest_sources(lake, [cards])
+
+
+@pytest.mark.parametrize("extract", ["small", "odd", "empty"])
+def test_the_write_history_agrees_with_the_table_after_every_write(result, extracts, extract):
+    per_file = f"""
+        SELECT l.file_name, min(l.landed_at) < '2024-04-07' AS early, count(fits) AS size,
+            count(*) FILTER (NOT fits) AS narrow, count(*) FILTER (
+                NOT (is_regular AND list_has_all(expected || ['channel', 'fee_local'], names))
+            ) AS wide
+        FROM landing_lines l LEFT JOIN ({plain_sql("landed_records")}) USING (line_id)
+        WHERE l.src = 'transactions' GROUP BY ALL"""
+    files = {file["file_name"]: file for file in run_sql(extracts[extract], per_file).to_pylist()}
+    writes = result("table_write_history", extract).sort_by("version").to_pylist()
+    assert [write["version"] for write in writes] == list(range(len(files) + 1))
+    loaded, schema = [], "narrow"
+    for write in writes:
+        if write["operation"] == "overwrite":
+            assert not any(file["early"] for file in files.values())
+            assert all(file["early"] for file in loaded) and write["file_name"] is None
+            written, schema = loaded, "wide"
+        else:
+            loaded.append(files.pop(write["file_name"]))
+            written = loaded[-1:]
+        counts = [sum(f[n] for f in part) for part in (written, loaded) for n in ("size", schema)]
+        assert list(write.values())[3:] == counts
+
+
 @pytest.mark.parametrize("extract", ["small", "odd", "empty"])
 def test_history_lists_every_file_with_its_rows(result, extracts, extract):
     history = result("ingest_history", extract)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyguard.cli import main
 from tallyguard.medallion import StageFailed, run_medallion
 from tallyguard.plans.gold import GOLD_SOURCES, rebuild_gold, refresh_gold
+from tallyguard.plans.quality import validate_transactions
 from tallyguard.plans.silver import AS_DELIVERED, merge_into_silver, rebuild_silver
 from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import all_queries, plain_sql
@@ -17,22 +18,9 @@ from tallyguard.queries.layers import gold_preview, silver_clients
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import BANK_DETAILS, CUSTOMERS, SOURCES, TRANSACTIONS
 from tallyguard.sources.lakehouse import Lakehouse
+from tallyguard.sources.tables import KeyedTable
 from tests.extracts import write_extract
-from tests.support import assert_same_rows, frame, run_sql
-
-
-@pytest.fixture(scope="module")
-def grown(extracts, tmp_path_factory):
-    """The odd extract with its waiting files added to the raw tables by plain SQL."""
-    tables = {}
-    for source in SOURCES:
-        fields = ", ".join(f"fields[list_position(names, '{name}')]" for name in source.columns)
-        rows = f"""
-            SELECT * FROM {source.raw_table} UNION ALL SELECT {fields}, landed_at
-            FROM ({plain_sql("landed_records")}) WHERE src = '{source.name}'"""
-        records = run_sql(extracts["odd"], rows).to_pylist()
-        tables[source.raw_table] = [tuple(record.values()) for record in records]
-    return write_extract(tmp_path_factory.mktemp("grown"), **tables)
+from tests.support import assert_same_rows, data_files, frame, run_sql
 
 
 def assert_gold_of(folder, lake):
@@ -44,6 +32,18 @@ def test_the_job_builds_gold_from_backlog_and_new_files(result, grown):
     assert result("medallion_run", "empty").num_rows == 0
 
 
+def test_sql_on_the_paths_finds_the_new_gold_and_all_its_deliveries(result, grown):
+    expected = f"""
+        SELECT g.transaction_id, g.account_id, g.amount, txn_count, is_high_value,
+            count(*) AS deliveries,
+            min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+        FROM ({plain_sql("gold_transactions")}) g
+        JOIN raw_transactions r ON g.transaction_id IS NOT DISTINCT FROM r.transaction_id
+        GROUP BY ALL"""
+    assert_same_rows(result("sql_by_path", "odd"), run_sql(grown, expected))
+    assert result("sql_by_path", "empty").num_rows == 0
+
+
 def test_a_failed_job_leaves_no_gold_and_is_resumed_by_running_it_again(spark, extracts, grown):
     bank = Bank(spark, extracts["odd"])
     lake = bank.lakehouse()
@@ -77,12 +77,13 @@ def test_the_resume_drill_reports_each_stage(result, extracts, grown):
 )
 def test_batches_merge_in_any_order_even_if_they_split_a_tie(lake, extracts, source, rebuilt):
     deliveries = Bank(lake.spark, extracts["odd"]).bronze(source)
+    table = lake.silver(source)
     for batch in (2, 0, 1, 2):
+        files_before = data_files(table.path)
         merge_into_silver(lake, source, deliveries.where(F.pmod(F.hash("*"), 3) == batch))
-    table = lake.silver(source)
     merged = table.read().drop(AS_DELIVERED).toArrow()
     assert_same_rows(merged, run_sql(extracts["odd"], plain_sql(rebuilt)))
-    assert lake.spark.read.parquet(table.commits()[-1].folder).isEmpty()
+    assert data_files(table.path) == files_before
 
 
 def clients(spark, key, day, **further):
@@ -129,10 +130,25 @@ def test_a_refresh_rewrites_only_the_accounts_that_a_correction_touches(spark, t
     lake = bank.before("2024-04-01").lakehouse()
     rebuild_silver(lake, GOLD_SOURCES)
     rebuild_gold(lake)
-    refresh_gold(lake, {source: bank.since("2024-04-01").bronze(source) for source in GOLD_SOURCES})
+    upsert, rewritten = KeyedTable.upsert, {}
+
+    def recording_upsert(table, rows):
+        rewritten[table.path] = rows.collect()
+        upsert(table, rows)
+
+    new = bank.since("2024-04-01")
+    with patch.object(KeyedTable, "upsert", recording_upsert):
+        refresh_gold(lake, {source: new.bronze(source) for source in GOLD_SOURCES})
     assert_gold_of(folder, lake)
-    rewritten = spark.read.parquet(lake.gold().commits()[-1].folder)
-    assert sorted(row.account_id for row in rewritten.collect()) == list("ABBB")
+    assert sorted(row.account_id for row in rewritten[lake.gold().path]) == list("ABBB")
+
+
+def test_accepted_and_quarantined_rows_together_are_the_input(spark, extracts):
+    lake = Bank(spark, extracts["odd"]).lakehouse()
+    validate_transactions(lake)
+    accepted, quarantined = lake.accepted(TRANSACTIONS).read(), lake.quarantine(TRANSACTIONS).read()
+    together = accepted.union(quarantined.drop("reasons")).toArrow()
+    assert_same_rows(together, run_sql(extracts["odd"], "FROM raw_transactions"))
 
 
 def test_the_preview_leaves_all_of_gold_available_to_sql(spark, extracts):

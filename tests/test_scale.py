@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tallyguard.operators.ordered import with_previous
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.plans.silver import merge_into_silver
-from tallyguard.queries import layers, risk, signals
+from tallyguard.queries import layers, risk, signals, streams
+from tallyguard.queries.bank import Bank
 from tallyguard.runtime.tuning import tune
-from tallyguard.sources.feeds import BANK_DETAILS
-from tallyguard.sources.tables import KeyedTable
-from tallyguard.streaming.jobs import log_batch
+from tallyguard.sources.feeds import BANK_DETAILS, TRANSACTIONS
+from tallyguard.sources.tables import KeyedTable, sql_name
+from tallyguard.streaming import live_tables
+from tallyguard.streaming.jobs import STREAM_SETTINGS, append_unseen, log_batch
 from tests.support import frame, settings
 
 NOTHING_IS_SMALL = {
@@ -44,6 +46,23 @@ def rows_scanned(rows):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in of_files)
 
 
+def cost_of(spark, action):
+    """How many rows ``action`` reads from files, and how many it shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    ids = range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+
+def deliveries(spark, first, end, day):
+    """Made-up transactions with consecutive ids that land on one day of January."""
+    texts = [f"string(id) AS {name}" for name in TRANSACTIONS.columns]
+    return spark.range(first, end).selectExpr(*texts, f"timestamp_ntz'2024-01-{day}' AS landed_at")
+
+
 @pytest.fixture
 def skewed(spark):
     """Transactions of which one account has a third."""
@@ -106,6 +125,55 @@ def test_rules_and_time_ranges_are_matched_by_key(spark, extracts, query):
     assert not re.search("Cartesian|Broadcast|Python", plan)
 
 
+def test_a_small_batch_shuffles_none_of_a_long_history(lake):
+    history, batch = deliveries(lake.spark, 0, 20_000, 2), deliveries(lake.spark, -5, 5, 1)
+    alerts = lake.live("alerts")
+    alerts.append(history, batch=0)
+    merge_into_silver(lake, TRANSACTIONS, history)
+    for action in (
+        lambda: append_unseen(alerts, batch, ["transaction_id"], 1),
+        lambda: merge_into_silver(lake, TRANSACTIONS, batch),
+    ):
+        with settings(lake.spark, NOTHING_IS_SMALL):
+            assert cost_of(lake.spark, action)[1] < 200
+    assert alerts.read().count() == lake.silver(TRANSACTIONS).read().count() == 20_005
+
+
+def test_a_batch_of_corrections_reads_only_their_days_of_the_ledger(lake):
+    feed = lake.live("feed")
+    feed.append(deliveries(lake.spark, 0, 20_000, 1))
+    job = live_tables.profile_job(lake, feed.stream())
+    job.catch_up()
+    for day in (2, 3):
+        feed.append(deliveries(lake.spark, -10, 0, day))
+        assert max(cost_of(lake.spark, job.catch_up)) < 200
+
+
+def test_the_state_of_deduplication_holds_digests_and_no_text(lake):
+    feed = lake.live("feed")
+    feed.append(deliveries(lake.spark, 0, 10, 1))
+    job = live_tables.deduplication_job(lake, feed.stream(), TRANSACTIONS)
+    job.catch_up()
+    with settings(lake.spark, STREAM_SETTINGS):
+        state = lake.spark.read.format("statestore").load(job.output.checkpoint(job.reads))
+        assert "string" not in state.schema.simpleString() and state.count() == 10
+
+
+def test_one_month_of_gold_is_read_without_the_others(lake, extracts):
+    gold = lake.gold().overwrite(Bank(lake.spark, extracts["small"]).gold())
+    by_path = lake.spark.sql(f"SELECT * FROM {sql_name(lake.gold().path)}")
+    march = by_path.where("txn_month = '2024-03'")
+    assert rows_scanned(march) == gold.where("month(txn_date) = 3").count() > 0
+
+
+def test_a_query_changes_no_setting_of_its_session(spark, extracts):
+    session = spark.newSession()
+    before = session.conf.getAll
+    for query in (layers.gold_transactions, streams.stream_failed_logins):
+        query(session, extracts["small"]).collect()
+    assert session.conf.getAll == before
+
+
 def test_settings_that_a_session_has_chosen_are_left_alone(spark):
     session = spark.newSession()
     chosen = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"

@@ -2,60 +2,101 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyguard.runtime.files import Folder
 from tallyguard.runtime.scratch import materialize, scratch_folder, scratch_root, scratch_scope
 from tallyguard.runtime.session import run_side_by_side
-from tallyguard.sources.tables import KeyedTable, Table
-from tests.support import frame
+from tallyguard.sources.tables import AppendTable, KeyedTable, Partitioning, Table, sql_name
+from tallyguard.streaming.jobs import StreamJob
+from tests.support import data_files, frame
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+@pytest.fixture
+def path(tmp_path):
+    return str(tmp_path / "table")
+
+
+def by_sql(table, columns):
+    return sorted(table.spark.sql(f"SELECT {columns} FROM {sql_name(table.path)}").collect())
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, path):
+    table = AppendTable(spark, path)
     table.overwrite(spark.range(3))
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "disk full").isNull())
     for write in (table.overwrite, table.append):
         with pytest.raises(Exception, match="disk full"):
             write(failing)
-        assert table.read().count() == 3
+        assert table.read().count() == len(by_sql(table, "id")) == 3
 
 
-def test_a_table_can_be_replaced_by_a_wider_query_on_itself(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+def test_a_table_can_be_replaced_by_a_wider_query_on_itself(spark, path):
+    table = Table(spark, path)
     before = table.overwrite(spark.range(3))
     table.overwrite(before.where("id > 0").withColumn("twice", F.col("id") * 2))
-    assert sorted(Table(spark, str(tmp_path)).read().collect()) == [(1, 2), (2, 4)]
-    assert before.count() == 3
-    assert table.expired() == [table.commits()[0].folder]
+    assert sorted(Table(spark, path).read().collect()) == by_sql(table, "*") == [(1, 2), (2, 4)]
+    assert spark.read.parquet(f"{path}_work/replaced/*").count() == 3
+
 
+def test_sql_the_reader_and_a_new_stream_see_the_same_rows_after_an_overwrite(lake):
+    table, copy = lake.live("table"), lake.live("copy")
+    table.append(lake.spark.range(5), batch=0)
+    table.overwrite(lake.spark.range(10, 12))
+    table.append(lake.spark.range(20, 21), batch=1)
+    table.append(lake.spark.range(99), batch=1)
+    StreamJob(table.stream(), copy, copy.append).catch_up()
+    for rows in (by_sql(table, "id"), table.read().collect(), copy.read().collect()):
+        assert sorted(rows) == [(10,), (11,), (20,)]
 
-def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
+
+def test_reading_a_table_that_was_never_written_fails(spark, path):
     with pytest.raises(FileNotFoundError):
-        KeyedTable(spark, str(tmp_path / "nothing"), ["key"]).read()
+        KeyedTable(spark, path, ["key"], None).read()
 
 
-def test_upserts_replace_by_key_through_replays_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
+@pytest.mark.parametrize("by", [None, Partitioning("part", "value")])
+def test_upserts_replace_by_key_through_replays_and_moves_between_partitions(spark, path, by):
+    table = KeyedTable(spark, path, ["key"], by)
     expected = {}
     for batch, keys in enumerate([["a", None], ["b", None], ["a", "b"], ["", None], ["a"], ["c"]]):
         table.upsert(frame(spark, key=keys, value=[-batch] * len(keys)), batch)
         table.upsert(frame(spark, key=["replayed"], value=[99]), batch)
         expected.update(dict.fromkeys(keys, -batch))
-        stored = table.read().collect()
+        stored = spark.sql(f"SELECT key, value FROM {sql_name(path)}").collect()
         assert dict(stored) == expected and len(stored) == len(expected)
-    assert table.expired()
     stacked = table.with_stored(frame(spark, key=["a", "a", None], value=[7, 8, 9]))
     assert sorted(row.value for row in stacked.collect()) == [-4, -3, 7, 8, 9]
 
 
-def test_a_stream_that_starts_over_is_stopped_instead_of_being_skipped(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for batch in (0, 1):
-        table.append(spark.range(1), batch)
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        table.append(spark.range(1), batch=0)
+@pytest.mark.parametrize("renames", range(5))
+def test_an_upsert_cut_off_at_any_rename_is_all_or_nothing(spark, path, renames):
+    table = KeyedTable(spark, path, ["key"], Partitioning("part", "value"))
+    table.overwrite(frame(spark, key=["moves", "stays"], value=[1, 2]))
+    untouched, move, allowed = data_files(f"{path}/part=2"), Folder.move_to, list(range(renames))
+
+    def move_while_allowed(folder, target):
+        allowed.pop()
+        move(folder, target)
+
+    with patch.object(Folder, "move_to", move_while_allowed), pytest.raises(IndexError):
+        table.upsert(frame(spark, key=["moves"], value=[3]))
+    assert sorted(table.read().collect()) == [("moves", 3 if renames else 1), ("stays", 2)]
+    assert data_files(f"{path}/part=2") == untouched
+
+
+@pytest.mark.parametrize("lost", ["_work/checkpoints", "_work"])
+def test_a_stream_that_lost_its_checkpoint_is_stopped_and_not_skipped(lake, tmp_path, lost):
+    source, copy = lake.live("source"), lake.live("copy")
+    source.append(lake.spark.range(1))
+    job = StreamJob(source.stream(), copy, copy.append)
+    job.catch_up()
+    Path(copy.path + lost).rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="checkpoint lost"):
+        job.catch_up()
 
 
 def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
