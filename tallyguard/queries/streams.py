@@ -3,7 +3,10 @@
 Rows are fed in ``waves`` in order of arrival, and the job is stopped and resumed between waves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyguard.ml.examples import LABEL
 from tallyguard.ml.jobs import train_for_streams
@@ -194,26 +197,45 @@ def stream_login_transaction_alerts(
 
 
 def stream_live_risk_alerts(
-    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, waves: int = DEFAULT_WAVES
+    spark: SparkSession,
+    data_dir: str,
+    refreshes: Sequence[str] | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """One feed of alerts from all four signals, the rules and the model, from ``cutoff`` on.
+    """One feed of alerts from all four signals, the rules and the model, on all rows that arrive.
+
+    Profiles and model are learned anew at each of the ``refreshes``, by default as each month
+    begins, from all that had arrived by then; until the first, only rules and failed logins alert.
+    Accounts and customers arrive along with the transactions. A last refresh takes in the late
+    verdicts and leaves the lakehouse in ``root`` ready for what comes next.
 
-    Before each wave, profiles, rules and model are refreshed from all that had arrived by then.
     ``signal`` is ``high_amount``, ``unusual_country``, ``rule`` or ``model`` for an alert on one
     transaction, and ``frequency_spike`` or ``failed_logins`` for one on a customer's day. Each is
     raised once, with the ``observed`` amount, share, probability or count and its ``threshold``.
     """
     bank = Bank(spark, data_dir)
-    risk = RiskFeed(bank.lakehouse())
-    feed = Replay(bank.since(cutoff), _DELIVERIES, FEED_INPUTS)
-    log = Replay(bank.since(cutoff), LOGINS)
+    risk = RiskFeed(bank.lakehouse(root))
+    feed, log = Replay(bank, _DELIVERIES, FEED_INPUTS), Replay(bank, LOGINS)
     job = risk.job(feed.stream, log.stream)
-    pauses = feed.pauses(waves)
-    for start, pause in zip([cutoff, *pauses], [*pauses, None]):
-        known = bank.before(start)
-        history = known.transactions(*JUDGED_COLUMNS, LABEL)
-        risk.refresh(history, known.account_details(), known.table(RULES))
+    refreshes = _later_months(bank) if refreshes is None else refreshes
+
+    def history(known: Bank) -> DataFrame:
+        return known.transactions(*JUDGED_COLUMNS, LABEL)
+
+    learned = history(bank).limit(0)
+    for pause in [*sorted({*refreshes, *feed.pauses(1), *log.pauses(1)}), None]:
+        arrived = bank.before(pause) if pause else bank
+        risk.refresh(learned, arrived.account_details(), bank.table(RULES))
         feed.release(before=pause)
         log.release(before=pause)
         job.catch_up()
+        if pause in refreshes:
+            learned = history(arrived)
+    risk.refresh(history(bank), bank.account_details(), bank.table(RULES))
     return job.output.read()
+
+
+def _later_months(bank: Bank) -> list[str]:
+    """The start of every month in which transactions landed, but for the first."""
+    months = bank.bronze(TRANSACTIONS).select(F.trunc(F.to_date("landed_at"), "month")).distinct()
+    return sorted(str(month) for (month,) in months.collect())[1:]

@@ -1,5 +1,7 @@
 """One alert feed for all four signals, the rule table and the model."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyguard.operators.unions import union_all
 from tallyguard.plans.gold import TRANSACTION_COLUMNS, with_profile
 from tallyguard.plans.silver import cleaned
 from tallyguard.runtime.scratch import materialize, scratch_scope
-from tallyguard.runtime.session import run_side_by_side
+from tallyguard.runtime.session import local_rows, run_side_by_side
 from tallyguard.signals.countries import RARE_PERCENT
 from tallyguard.signals.customers import amount_statistics
 from tallyguard.signals.frequency import day_limits
@@ -36,46 +38,39 @@ ALERT_COLUMNS = (*ALERT_KEY, "account_id", "amount", "observed", "threshold", "a
 class RiskFeed:
     """Alerts on live transactions and logins, and the stored knowledge that they are judged by.
 
-    The `job` reads that knowledge anew for every batch. `refresh` replaces each table in one step,
-    so it can run on its own schedule while the job keeps going.
+    Each `refresh` writes a new edition of that knowledge and then publishes it in one step. A batch
+    of the `job` uses the latest edition throughout, so the two can run side by side.
     """
 
     def __init__(self, lake: Lakehouse):
         self._lake = lake
-        self._accounts = lake.live("account_details")
-        self._amount_limits = lake.live("customer_amount_limits")
-        self._day_limits = lake.live("customer_day_limits")
-        self._countries = country_profile(lake)
-        self._rules = lake.live("fraud_rules")
+        self._editions = lake.live("risk_editions")
 
     def refresh(self, labelled: DataFrame, details: DataFrame, rules: DataFrame) -> None:
-        """Learn from ``labelled`` silver transactions, and publish ``details`` and ``rules``."""
-        spark = self._lake.spark
-        owners = self._accounts.overwrite(details)
-        with scratch_scope(spark):
-            history = materialize(labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL))
-            steps = [
-                lambda: train_for_streams(self._lake, history),
-                lambda: self._amount_limits.overwrite(amount_statistics(history, owners)),
-                lambda: self._day_limits.overwrite(day_limits(history, owners)),
-                lambda: self._countries.store(history, owners),
-                lambda: self._rules.overwrite(rules),
-            ]
-            run_side_by_side(spark, lambda step: step(), steps)
+        """Learn from ``labelled`` silver transactions, and publish ``details`` and ``rules``.
+
+        Without history the learned signals stay silent, while rules and failed logins alert.
+        """
+        name = uuid4().hex
+        self._edition(name).learn(labelled, details, rules)
+        number = self._editions.read().count() if self._editions.exists() else 0
+        columns = {"number": "long", "name": "string"}
+        self._editions.append(local_rows(self._lake.spark, columns, [(number, name)]))
 
     def job(self, deliveries: DataFrame, logins: DataFrame) -> StreamJob:
         """Append each alert once, with what was ``observed`` and the ``threshold`` it crossed."""
         alerts, log = self._lake.live("risk_alerts"), self._lake.live("risk_occurrences")
 
         def write_batch(events: DataFrame, batch: int) -> None:
-            gold = materialize(self._as_gold(events.dropna(subset="transaction_id")))
+            knowledge = self._edition(self._editions.read().orderBy(F.desc("number")).first().name)
+            gold = materialize(knowledge.as_gold(events.where(F.col("attempt_id").isNull())))
             counted = _occurrences(gold, events.dropna(subset="attempt_id"))
             days = log_batch(log, counted, batch, "customer_id", "day", reach=0)
-            of_days = self._day_alerts(days.touched(days.rows))
-            found = union_all([*self._transaction_alerts(gold), of_days])
+            of_days = knowledge.day_alerts(days.touched(days.rows))
+            found = union_all([*knowledge.transaction_alerts(gold), of_days])
             order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
             earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
-            append_unseen(alerts, earliest.drop("rank"), ALERT_KEY, batch)
+            append_unseen(alerts, earliest.drop("rank"), ALERT_KEY, batch, day="event_date")
 
         transactions = cleaned(deliveries, TRANSACTIONS, FEED_INPUTS).withColumnsRenamed(
             {"txn_date": "event_date", "landed_at": "arrived_at"}
@@ -88,11 +83,44 @@ class RiskFeed:
         )
         return StreamJob(union_all([transactions, failures]), alerts, write_batch)
 
-    def _as_gold(self, transactions: DataFrame) -> DataFrame:
+    def _edition(self, name: str) -> "_Knowledge":
+        return _Knowledge(Lakehouse(self._lake.spark, f"{self._editions.path}_tables/{name}"))
+
+
+class _Knowledge:
+    """One edition of the accounts, limits, profiles, rules and model, which never changes."""
+
+    def __init__(self, lake: Lakehouse):
+        self._lake = lake
+        self._accounts = lake.live("account_details")
+        self._amount_limits = lake.live("customer_amount_limits")
+        self._day_limits = lake.live("customer_day_limits")
+        self._countries = country_profile(lake)
+        self._rules = lake.live("fraud_rules")
+
+    def learn(self, labelled: DataFrame, details: DataFrame, rules: DataFrame) -> None:
+        """Write the edition's tables."""
+        spark = self._lake.spark
+        owners = self._accounts.overwrite(details)
+        with scratch_scope(spark):
+            history = materialize(labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL))
+            steps = [
+                lambda: train_for_streams(self._lake, history),
+                lambda: self._amount_limits.overwrite(amount_statistics(history, owners)),
+                lambda: self._day_limits.overwrite(day_limits(history, owners)),
+                lambda: self._countries.store(history, owners),
+                lambda: self._rules.overwrite(rules),
+            ]
+            run_side_by_side(spark, lambda step: step(), steps)
+
+    def as_gold(self, transactions: DataFrame) -> DataFrame:
+        """Arriving transactions with their account, customer and account profile."""
         owned = lookup(transactions.drop("customer_id"), self._accounts.read(), ["account_id"])
         return with_profile(owned, self._lake.profiles().read()).drop("threshold")
 
-    def _transaction_alerts(self, gold: DataFrame) -> list[DataFrame]:
+    def transaction_alerts(self, gold: DataFrame) -> list[DataFrame]:
+        """The alerts on single transactions, signal by signal."""
+
         def alert(rows: DataFrame, signal: str, observed: Column, threshold: Column) -> DataFrame:
             values = {"signal": F.lit(signal), "observed": observed, "threshold": threshold}
             return rows.withColumns(values)
@@ -109,7 +137,7 @@ class RiskFeed:
             enabled_rule_hits(gold, self._rules.read()).withColumn("signal", F.lit("rule")),
         ]
 
-    def _day_alerts(self, occurrences: DataFrame) -> DataFrame:
+    def day_alerts(self, occurrences: DataFrame) -> DataFrame:
         """The days on which a customer has more different occurrences than the signal allows."""
         days = (
             occurrences.groupBy("signal", "customer_id", F.to_date("day").alias("event_date"))
@@ -127,7 +155,7 @@ class RiskFeed:
 def _occurrences(transactions: DataFrame, failures: DataFrame) -> DataFrame:
     """What counts towards a customer's day, by signal. Repeats and corrections share an ``id``."""
     kinds = {
-        "frequency_spike": transactions.withColumn("id", F.col("transaction_id")),
+        "frequency_spike": transactions.withColumn("id", F.to_json(F.array("transaction_id"))),
         "failed_logins": failures.withColumn("id", F.col("attempt_id").cast("string")),
     }
     day = F.col("event_date").cast("timestamp_ntz").alias("day")

@@ -1,9 +1,11 @@
 """Streaming jobs give the same result however their input is cut, and whenever they are stopped."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from inspect import signature
 from itertools import count
 from pathlib import Path
+from threading import local
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -11,21 +13,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyguard.ml.examples import LABEL
+from tallyguard.ml.model import FraudModel
 from tallyguard.queries import streams
 from tallyguard.queries.bank import CUTOFF, Bank
 from tallyguard.queries.catalog import all_queries, has_sql, plain_sql
-from tallyguard.runtime.files import OwnFolder
+from tallyguard.queries.models import fraud_model_coefficients
+from tallyguard.runtime.files import Folder
+from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.replay import Replay
 from tallyguard.streaming import live_tables, risk_feed, running_alerts, window_alerts
 from tallyguard.streaming.jobs import StreamJob
 from tests.extracts import as_table, write_extract, write_known_before
 from tests.support import assert_same_rows, from_arrow, run_sql, table
 
-STREAMS = [
-    name
-    for name, query in all_queries().items()
-    if query.__module__ == streams.__name__ and has_sql(name)
-]
+STREAMS = [name for name, query in all_queries().items() if query.__module__ == streams.__name__]
 
 
 class Inbox:
@@ -43,29 +44,57 @@ class Inbox:
         hidden_while_written.rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_after_every_single_write_changes_nothing(spark, extracts, name):
-    commit, catch_up, crashes = OwnFolder.touch, StreamJob.catch_up, []
+@pytest.fixture(scope="module")
+def with_crashes(spark, extracts):
+    """Each streaming query's rows and number of crashes, if it is stopped after every rename.
+
+    Every write of a table is published by renaming. The queries run a few at a time.
+    """
+    move, catch_up, crashes = Folder.move_to, StreamJob.catch_up, local()
 
-    def commit_and_crash(folder, marker):
-        commit(folder, marker)
-        crashes.append(folder.path)
-        raise OSError("power cut")
+    def move_and_crash(folder, target):
+        move(folder, target)
+        if spark.sparkContext.getLocalProperty("sql.streaming.queryId"):
+            raise OSError("power cut")
 
     def restart_until_done(job):
-        with patch.object(OwnFolder, "touch", commit_and_crash):
-            while True:
-                try:
-                    return catch_up(job)
-                except StreamingQueryException as failure:
-                    assert "power cut" in str(failure)
+        while True:
+            try:
+                return catch_up(job)
+            except StreamingQueryException as failure:
+                assert "power cut" in str(failure)
+                crashes.count += 1
+
+    def run(name):
+        query, crashes.count = all_queries()[name], 0
+        cuts = {"waves": 3, "refreshes": [CUTOFF]}
+        options = {key: cuts[key] for key in cuts.keys() & signature(query).parameters}
+        return query(spark, extracts["odd"], **options).toArrow(), crashes.count
+
+    with (
+        patch.object(Folder, "move_to", move_and_crash),
+        patch.object(StreamJob, "catch_up", restart_until_done),
+        ThreadPoolExecutor(4) as pool,
+    ):
+        return {name: pool.submit(run, name) for name in STREAMS}
+
 
-    query = all_queries()[name]
-    in_three_waves = {"waves": 3} if "waves" in signature(query).parameters else {}
-    with patch.object(StreamJob, "catch_up", restart_until_done):
-        rows = query(spark, extracts["odd"], **in_three_waves).toArrow()
-    assert len(crashes) >= 2
-    assert_same_rows(rows, run_sql(extracts["odd"], plain_sql(name)))
+@pytest.fixture(scope="module")
+def odd_feed(spark, extracts):
+    """The alert feed on awkward rows, with one refresh."""
+    return streams.stream_live_risk_alerts(spark, extracts["odd"], refreshes=[CUTOFF]).toArrow()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_crash_after_every_single_write_changes_nothing(request, with_crashes, extracts, name):
+    rows, crashes = with_crashes[name].result()
+    assert crashes >= 2
+    if has_sql(name):
+        assert_same_rows(rows, run_sql(extracts["odd"], plain_sql(name)))
+    elif name == "stream_live_risk_alerts":
+        assert_same_rows(rows, request.getfixturevalue("odd_feed"))
+    else:
+        assert_same_rows(rows, request.getfixturevalue("result")(name, "odd"))
 
 
 def test_batches_may_end_in_the_middle_of_a_landing(lake, extracts, tmp_path):
@@ -160,28 +189,35 @@ def test_the_feed_raises_each_kind_of_alert_once_and_takes_up_new_rules(lake, tm
         query.stop()
 
 
-def test_the_feed_agrees_with_the_single_signals_on_an_extract(spark, extracts):
-    feed = streams.stream_live_risk_alerts(spark, extracts["medium"]).toArrow().to_pandas()
+def test_the_feed_agrees_with_the_single_signals_on_all_of_an_extract(lake, extracts):
+    alerts = streams.stream_live_risk_alerts(lake.spark, extracts["medium"], root=lake.root)
+    feed = alerts.toArrow().to_pandas()
     assert not feed.duplicated(list(risk_feed.ALERT_KEY)).any()
     assert feed.signal.nunique() == 6
     crossed = feed[~feed.signal.isin(["rule", "unusual_country"])]
     assert all(crossed.observed > crossed.threshold)
     days = table(extracts["medium"], "failed_login_days")
-    days = days[days.login_date >= date(2024, 3, 1)]
-    alerted = feed[(feed.signal == "failed_logins") & (feed.event_date >= date(2024, 3, 1))]
+    alerted = feed[feed.signal == "failed_logins"]
     expected = set(zip(days.customer_id, days.login_date))
     assert set(zip(alerted.customer_id, alerted.event_date)) == expected
+    assert feed[feed.signal == "rule"].arrived_at.min() < datetime(2024, 1, 3)
+
+    last = lake.live("risk_editions").read().orderBy("number").tail(1)[0].name
+    edition = Lakehouse(lake.spark, f"{lake.root}/live/risk_editions_tables/{last}")
+    on_everything = fraud_model_coefficients(lake.spark, extracts["medium"]).collect()
+    expected = {row.term: pytest.approx(row.coefficient, rel=0.01) for row in on_everything}
+    assert FraudModel.load(edition.model()).coefficients == expected
 
 
-def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(spark, extracts, tmp_path):
+def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(odd_feed, extracts, tmp_path):
     def limits(by_customer, min_count):
         usual = by_customer.agg(["mean", "std", "count"]).query(f"count >= {min_count}")
         return usual["mean"] + 2 * usual["std"] + 1e-9
 
     early = write_known_before(extracts["odd"], CUTOFF, tmp_path)
-    history = table(early, "owned_transactions")
-    owners = table(early, "account_owners")[["account_id", "customer_id"]].dropna()
-    deliveries = table(extracts["odd"], "transaction_deliveries").dropna(subset="transaction_id")
+    owners = table(extracts["odd"], "account_owners")[["account_id", "customer_id"]].dropna()
+    history = table(early, "silver_transactions").merge(owners)
+    deliveries = table(extracts["odd"], "transaction_deliveries").fillna({"transaction_id": "none"})
     new = deliveries[deliveries.landed_at >= CUTOFF].merge(owners)
     transaction, day = ["customer_id", "transaction_id"], ["customer_id", "txn_date"]
 
@@ -199,8 +235,8 @@ def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(spark, extracts,
         "unusual_country": new[rare].query("country > ''")[transaction],
     }
 
-    feed = streams.stream_live_risk_alerts(spark, extracts["odd"], waves=1)
-    alerts = feed.withColumnRenamed("event_date", "txn_date").toArrow().to_pandas()
+    alerts = odd_feed.to_pandas().rename(columns={"event_date": "txn_date"})
+    alerts = alerts.fillna({"transaction_id": "none"})
     for signal, rows in expected.items():
         found = alerts[alerts.signal == signal][rows.columns]
         assert len(rows) and set(map(tuple, found.values)) == set(map(tuple, rows.values)), signal
