@@ -1,6 +1,7 @@
 """Training and scoring jobs that keep their results in a lakehouse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyguard.functions.sampling import in_sample
 from tallyguard.ml.evaluation import report_auc
@@ -18,6 +19,7 @@ from tallyguard.ml.examples import (
 from tallyguard.ml.model import MAX_ITERATIONS, FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.runtime.scratch import materialize, scratch_scope
+from tallyguard.runtime.session import local_rows
 from tallyguard.sources.lakehouse import Lakehouse
 
 
@@ -30,7 +32,7 @@ def train_on_gold(
 ) -> float | None:
     """Fit on the train split of a ``fraction`` of the gold table, and store the model.
 
-    The predictions for the test split are stored too; their area under the ROC curve is returned.
+    The predictions for the test split are stored too; so is the area under their ROC curve.
     """
     sample = lake.gold().read().where(in_sample("transaction_id", fraction, seed))
     labelled = labelled_examples(with_verdict(sample, labels)).select(*EXAMPLE_COLUMNS)
@@ -39,7 +41,36 @@ def train_on_gold(
         model = FraudModel.fit(part_of(examples, "train"), max_iterations=max_iterations)
         model.save(lake.model())
         predictions = lake.predictions().overwrite(model.score(part_of(examples, "test")))
-        return report_auc(predictions, "the test split")
+        return record_auc(lake, predictions, "the test split")
+
+
+def predict_all(lake: Lakehouse, labels: DataFrame) -> DataFrame:
+    """Fit on the train split of the gold table, and store a prediction for each of its rows.
+
+    ``split`` is null for rows that are no examples. ``test_auc`` rates the test split.
+    """
+    with scratch_scope(lake.spark):
+        gold = lake.gold().read().select("transaction_id", "customer_id", *FEATURES)
+        is_example = F.col("amount").isNotNull() & F.col("avg_txn_amount").isNotNull()
+        split = F.when(is_example & F.col(LABEL).isNotNull(), F.col("split"))
+        rows = materialize(with_split(with_verdict(gold, labels)).withColumn("split", split))
+        model = FraudModel.fit(with_features(part_of(rows, "train")))
+        model.save(lake.model())
+
+        scored = model.score(with_features(rows.withColumn("unchanged", F.struct("*"))))
+        auc = record_auc(lake, part_of(scored, "test"), "the test split")
+        test_auc = F.lit(auc).cast("double").alias("test_auc")
+        return lake.predictions().overwrite(
+            scored.select("unchanged.*", "probability", "prediction", test_auc)
+        )
+
+
+def record_auc(lake: Lakehouse, scored: DataFrame, subject: str) -> float | None:
+    """Add the area under the ROC curve of ``scored`` rows to the evaluations, and return it."""
+    auc = report_auc(scored, subject)
+    entry = local_rows(lake.spark, {"subject": "string", "auc": "double"}, [(subject, auc)])
+    lake.evaluations().append(entry.withColumn("evaluated_at", F.current_timestamp()))
+    return auc
 
 
 def train_for_streams(lake: Lakehouse, labelled: DataFrame) -> None:

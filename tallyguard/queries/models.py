@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyguard.medallion import run_medallion
+from tallyguard.ml import jobs
 from tallyguard.ml.evaluation import CURVE_POINTS, areas_under_roc, condensed_roc_curve, report_auc
 from tallyguard.ml.examples import (
     EXAMPLE_COLUMNS,
@@ -18,13 +20,14 @@ from tallyguard.ml.examples import (
     with_feature_vector,
     with_split,
 )
-from tallyguard.ml.jobs import store_scores, train_for_streams, train_on_gold
 from tallyguard.ml.model import FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries.bank import CUTOFF, Bank
 from tallyguard.runtime.scratch import materialize
 from tallyguard.signals.combined import FLAGS, flagged_transactions
+from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LABELS
+from tallyguard.sources.feeds import SOURCES
 
 _SAMPLE_ITERATIONS = 50
 
@@ -79,13 +82,20 @@ def fraud_model_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_model_sample_predictions(
-    spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+    root: str | None = None,
 ) -> DataFrame:
-    """A quick fit on a sample of the stored gold table; its held-out predictions are stored."""
+    """A quick fit on a sample of the stored gold table; its held-out predictions are stored.
+
+    So is the area under their ROC curve, among the evaluations of the lakehouse in ``root``.
+    """
     bank = Bank(spark, data_dir)
-    lake = bank.lakehouse()
+    lake = bank.lakehouse(root)
     lake.gold().overwrite(bank.gold())
-    train_on_gold(lake, bank.table(LABELS), fraction, seed, _SAMPLE_ITERATIONS)
+    jobs.train_on_gold(lake, bank.table(LABELS), fraction, seed, _SAMPLE_ITERATIONS)
     return lake.predictions().read()
 
 
@@ -95,25 +105,44 @@ def fraud_model_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = bank.lakehouse()
     transactions = materialize(bank.labelled_profiles().select(*EXAMPLE_COLUMNS))
     FraudModel.fit(labelled_examples(transactions)).save(lake.model())
-    return store_scores(lake, transactions)
+    return jobs.store_scores(lake, transactions)
 
 
-def fraud_model_time_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def fraud_model_time_split(
+    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, root: str | None = None
+) -> DataFrame:
     """Score the examples from ``cutoff`` on with profiles and a model from the time before.
 
     This estimates live performance better than a random split, which lets the future into training.
+    The area under the ROC curve goes to the evaluations of the lakehouse in ``root``.
     """
     bank = Bank(spark, data_dir)
-    lake = bank.lakehouse()
-    train_for_streams(lake, materialize(bank.before(cutoff).transactions("amount", LABEL)))
+    lake = bank.lakehouse(root)
+    jobs.train_for_streams(lake, materialize(bank.before(cutoff).transactions("amount", LABEL)))
     later = bank.transactions("txn_date", "amount", LABEL).where(F.col("txn_date") >= cutoff)
     examples = labelled_examples(with_profile(later, lake.profiles().read()))
     scored = FraudModel.load(lake.model()).score(examples)
     predictions = lake.predictions().overwrite(scored.select(*EXAMPLE_COLUMNS, "probability"))
-    report_auc(predictions, f"the transactions from {cutoff} on")
+    jobs.record_auc(lake, predictions, f"the transactions from {cutoff} on")
     return predictions
 
 
+def files_to_fraud_predictions(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The whole way from waiting files to a stored fraud prediction for every transaction.
+
+    Bronze, silver and gold are brought up to date, and the classifier is fitted on the train split
+    of the new gold table. A stage that fails stops the rest. Running it again on the same ``root``
+    loads no file twice and replaces the predictions.
+    """
+    bank = Bank(spark, data_dir)
+    lake = bank.lakehouse(root)
+    deliver_files(lake, bank, SOURCES)
+    run_medallion(lake)
+    return jobs.predict_all(lake, bank.table(LABELS))
+
+
 def _evaluated(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     examples = materialize(with_split(examples.select("transaction_id", LABEL, *features)))
     scored = FraudModel.fit(part_of(examples, "train"), features).score(examples)

@@ -11,9 +11,10 @@ from tallyguard.ml.model import FraudModel
 from tallyguard.queries import models
 from tallyguard.queries.bank import CUTOFF
 from tallyguard.signals.combined import FLAGS
+from tallyguard.sources.feeds import TRANSACTIONS
 from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
 from tests.extracts import odd_tables, write_extract, write_known_before
-from tests.support import frame, table
+from tests.support import assert_same_rows, frame, run_sql, table
 
 EXTRACTS = ["medium", "odd"]
 
@@ -166,6 +167,34 @@ def test_arriving_transactions_are_scored_once_each(result, extracts, early_mode
     assert np.abs(scored.probability.values - expected.probability).mean() < 1e-3
 
 
+@pytest.mark.parametrize(
+    "query", [models.fraud_model_time_split, models.fraud_model_sample_predictions]
+)
+def test_the_held_out_area_is_stored(lake, extracts, query):
+    rows = query(lake.spark, extracts["medium"], root=lake.root).toArrow().to_pandas()
+    (evaluation,) = lake.evaluations().read().collect()
+    assert evaluation.auc == pytest.approx(area_by_pairs(rows, rows.probability))
+
+
+def test_waiting_files_end_as_one_prediction_per_transaction_on_every_run(lake, extracts, grown):
+    verdicts = table(extracts["odd"], "latest_verdicts").set_index("transaction_id").fraud_label
+    gold = run_sql(grown, plain_sql("gold_transactions"))
+    unchanged, loaded = ["transaction_id", "customer_id", *FEATURES], []
+    for _ in range(2):
+        stored = models.files_to_fraud_predictions(lake.spark, extracts["odd"], lake.root).toArrow()
+        assert_same_rows(stored.select(unchanged), gold.select(unchanged))
+        loaded.append(lake.bronze(TRANSACTIONS).read().count())
+    assert loaded[0] == loaded[1]
+
+    rows = stored.to_pandas()
+    np.testing.assert_array_equal(rows.fraud_label, rows.transaction_id.map(verdicts))
+    assert rows.probability.isna().equals(rows.amount.isna() | rows.account_id.isna())
+    assert rows.split.isna().equals(rows.probability.isna() | rows.fraud_label.isna())
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert_nearly_best(train, train.probability)
+    assert rows.test_auc.unique() == pytest.approx([area_by_pairs(test, test.probability)])
+
+
 @pytest.mark.parametrize("only_label", [0, 1])
 def test_without_both_classes_nothing_is_predicted(spark, tmp_path, only_label):
     tables = odd_tables()
@@ -179,6 +208,7 @@ def test_without_both_classes_nothing_is_predicted(spark, tmp_path, only_label):
 @pytest.mark.parametrize(
     "name",
     [
+        "files_to_fraud_predictions",
         "fraud_model_sample_predictions",
         "fraud_model_score_all",
         "fraud_model_time_split",
