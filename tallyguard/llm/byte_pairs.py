@@ -1,7 +1,6 @@
 """What one task does for byte-level BPE: encode a stretch of text, and join two encodings."""
 
 import json
-import re
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -12,17 +11,14 @@ import tiktoken
 
 ID = np.dtype("<u4")
 
-# How byte-level tokenizers split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers split a text before merging. Long white space is skipped in strides,
+# which changes no piece but keeps a run of millions from overflowing the regex's stack.
+_STRIDES = r"(?:\s{128}(?=\s\s))*"
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+SPLIT = rf"{_WORDS}|{_STRIDES}\s+(?!\S)|\s+"
 # Whether `SPLIT` cuts at a place depends on four characters to either side at most.
 SPLIT_REACH_BYTES = 16
 
-# Unicode's White_Space. `SPLIT` always cuts where it begins, so words can be encoded one by one.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_WORDS = 300_000
-_CACHED_WORD_CHARS = 32
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -73,8 +69,8 @@ class Decoder:
         return np.concatenate(([0], np.cumsum(self._lengths[ids])))
 
 
-class Encoder(dict):
-    """From text to packed ids. As a mapping, it remembers the ids of the words it has met."""
+class Encoder:
+    """From text to packed ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         special = vocabulary.special
@@ -85,21 +81,11 @@ class Encoder(dict):
             "byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
         self._decoder = Decoder(vocabulary)
-        self._special = set(special)
         self._reach = SPLIT_REACH_BYTES + max((len(name.encode()) for name in special), default=0)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._merges.encode(word, allowed_special=self._special, disallowed_special=())
-        packed = np.array(ids, ID).tobytes()
-        if len(word) <= _CACHED_WORD_CHARS:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` taken on its own."""
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
+        return self._merges.encode_to_numpy(text, allowed_special="all").astype(ID).tobytes()
 
     def concatenate(self, leaves: list[bytes]) -> bytes:
         """The ids of a whole text, from those of its consecutive stretches, joined by halves."""

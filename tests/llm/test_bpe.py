@@ -43,6 +43,12 @@ def test_joins_are_exact_wherever_a_text_is_cut(library):
         assert encoder.concatenate(leaves) == packed(library, text), (text, cuts)
 
 
+def test_a_window_can_grow_over_millions_of_equal_characters():
+    encoder, halves = Encoder(load_vocabulary()), ["\n" * 1_500_001, "\n" * 1_500_001]
+    joined = encoder.concatenate([encoder.encode(half) for half in halves])
+    assert joined == encoder.encode("\n\n") * 1_500_001
+
+
 @pytest.mark.parametrize("leaf_chars", [500, 65_536])
 def test_documents_encode_like_the_library_and_decode_to_themselves(spark, library, leaf_chars):
     random, vocabulary = Random(2), load_vocabulary()
