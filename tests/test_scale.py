@@ -12,7 +12,7 @@ from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.plans.silver import merge_into_silver
 from tallyguard.queries import layers, risk, signals, streams
 from tallyguard.queries.bank import Bank
-from tallyguard.runtime.tuning import tune
+from tallyguard.runtime.tuning import temporary_defaults, tune
 from tallyguard.sources.feeds import BANK_DETAILS, TRANSACTIONS
 from tallyguard.sources.tables import KeyedTable, sql_name
 from tallyguard.streaming import live_tables
@@ -154,7 +154,7 @@ def test_the_state_of_deduplication_holds_digests_and_no_text(lake):
     feed.append(deliveries(lake.spark, 0, 10, 1))
     job = live_tables.deduplication_job(lake, feed.stream(), TRANSACTIONS)
     job.catch_up()
-    with settings(lake.spark, STREAM_SETTINGS):
+    with temporary_defaults(lake.spark, STREAM_SETTINGS):
         state = lake.spark.read.format("statestore").load(job.output.checkpoint(job.reads))
         assert "string" not in state.schema.simpleString() and state.count() == 10
 
