@@ -38,7 +38,7 @@ class FraudModel:
     ) -> Self:
         """The unpenalised maximum-likelihood fit. It scans ``examples`` thrice, so store them."""
         terms = [INTERCEPT, *features]
-        largest = examples.agg(*[F.max(F.abs(name)) for name in features]).first()
+        largest = list(examples.agg(*[F.max(F.abs(name)) for name in features]).first())
         if None in largest:
             return cls(dict.fromkeys(terms))
         # Spark ML squares the features. Powers of two keep that finite without changing a digit.
