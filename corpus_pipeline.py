@@ -14,7 +14,7 @@ from tallyguard.llm.near_duplicates import drop_near_duplicates
 from tallyguard.llm.queries import load_vocabulary, read_table
 from tallyguard.llm.secret_examples import starter_findings
 from tallyguard.llm.secret_scan import scan_secrets, train_filter
-from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.scratch import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -61,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply `STAGES` to ``documents``. Each result is written as Parquet and read by the next.
+
+    Whatever else a stage stored on the way is freed as soon as its result is written.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
