@@ -111,16 +111,18 @@ def append_unseen(
 
 
 class Stretch(NamedTuple):
-    """The ``rows`` of a log that lie near a batch in time, and that batch's keys and time span."""
+    """The ``rows`` of a log that lie near a ``batch`` in time, and that batch's time span."""
 
     rows: DataFrame
-    keys: DataFrame
+    batch: DataFrame
+    key: str
     first: Column
     last: Column
 
-    def touched(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key occurs in the batch."""
-        return lookup(rows, self.keys, self.keys.columns, "left_semi")
+    def touched(self, rows: DataFrame, *further: str) -> DataFrame:
+        """Those of ``rows`` whose key occurs in the batch, with the same ``further`` columns."""
+        on = [self.key, *further]
+        return lookup(rows, self.batch.select(on).distinct(), on, "left_semi")
 
 
 def log_batch(
@@ -136,4 +138,4 @@ def log_batch(
     first, last = map(instant, span)
     ends = first - seconds(reach), last + seconds(reach)
     near = F.col("_day").between(*map(F.to_date, ends)) & F.col(time).between(*ends)
-    return Stretch(log.read().where(near).drop("_day"), new.select(key).distinct(), first, last)
+    return Stretch(log.read().where(near).drop("_day"), new, key, first, last)

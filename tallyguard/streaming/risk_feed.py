@@ -66,7 +66,7 @@ class RiskFeed:
             gold = materialize(knowledge.as_gold(events.where(F.col("attempt_id").isNull())))
             counted = _occurrences(gold, events.dropna(subset="attempt_id"))
             days = log_batch(log, counted, batch, "customer_id", "day", reach=0)
-            of_days = knowledge.day_alerts(days.touched(days.rows))
+            of_days = knowledge.day_alerts(days.touched(days.rows, "signal", "day"))
             found = union_all([*knowledge.transaction_alerts(gold), of_days])
             order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
             earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")

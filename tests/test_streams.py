@@ -223,7 +223,8 @@ def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(odd_feed, extract
 
     amount_limits = limits(history.groupby("customer_id").amount, 2)
     day_limits = limits(history.groupby(day).size().groupby("customer_id"), 5)
-    days = new.groupby(day, as_index=False).transaction_id.nunique()
+    all_days = deliveries.merge(owners).groupby(day, as_index=False).transaction_id.nunique()
+    days = all_days.merge(new[day].drop_duplicates())
     seen = history[history.country > ""].groupby("customer_id").country.apply(list)
     rare = [
         len(earlier := seen.get(customer, [])) >= 20 and earlier.count(country) * 20 < len(earlier)
