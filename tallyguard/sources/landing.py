@@ -31,12 +31,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``folder`` of each restored file name, one per batch, once all its pieces are there."""
+def stream_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_receipts` as a stream, each batch with those of one file name."""
     Folder(spark, receipts_folder(folder)).create()
     reader = spark.readStream.options(maxFilesPerTrigger=1, **_ALL_FILES).schema(_RECEIPT)
-    path = F.concat(F.lit(f"{folder}/delivery="), delivery_label())
-    return reader.json(receipts_folder(folder)).select(path.alias("folder"))
+    return reader.json(receipts_folder(folder))
+
+
+def read_restored(spark: SparkSession, folder: str, receipts: DataFrame) -> DataFrame:
+    """The rows of `read_lines` for all pieces of the files on one batch of ``receipts``."""
+    pieces = receipts.select(F.format_string("delivery=%s/piece=%s_*", delivery_label(), "landing"))
+    paths = [f"{folder}/{pattern}" for (pattern,) in pieces.collect()]
+    return _with_origin(spark.read.text(paths, recursiveFileLookup=True))
 
 
 def numbered(lines: DataFrame) -> DataFrame:

@@ -60,8 +60,11 @@ class Table:
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows.write.parquet(folder.path)
 
+    def _unused_folder(self, kind: str) -> Folder:
+        return self._work / f"{kind}/{uuid4().hex}"
+
     def _draft(self, rows: DataFrame) -> Folder:
-        draft = self._work / f"drafts/{uuid4().hex}"
+        draft = self._unused_folder("drafts")
         self._write(rows, draft)
         return draft
 
@@ -88,7 +91,7 @@ class Table:
                 unchanged = set() if (new / _WHOLE).exists() else old.names() - new.names()
                 for partition in filter(lambda name: "=" in name, unchanged):
                     (old / partition).move_to(new / partition)
-                old.move_to(self._work / f"replaced/{uuid4().hex}")
+                old.move_to(self._unused_folder("replaced"))
             new.move_to(self._folder)
 
 
@@ -120,13 +123,14 @@ class AppendTable(StreamTable):
     """A table that grows by one partition, ``_load=...``, for each write."""
 
     _batch_prefix = "_load=batch-"
-    _FIRST_LOAD = "_load=initial"
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, unless the stream ``batch`` has been written, and return them as stored."""
         name = f"_load=added-{uuid4().hex}" if batch is None else f"{self._batch_prefix}{batch}"
         if not self.has_batch(batch):
-            (self._draft(rows) / self._FIRST_LOAD).move_to(self._folder / name)
+            draft = self._unused_folder("drafts")
+            rows.write.parquet(draft.path)
+            draft.move_to(self._folder / name)
         return self._stored(self._folder / name, rows.schema)
 
     def stream(self) -> DataFrame:
@@ -135,7 +139,7 @@ class AppendTable(StreamTable):
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        super()._write(rows, folder / self._FIRST_LOAD)
+        super()._write(rows, folder / "_load=initial")
 
 
 class Partitioning(NamedTuple):

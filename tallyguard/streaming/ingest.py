@@ -74,11 +74,11 @@ def ingest_archive(lake: Lakehouse, source: Feed, archive: DataFrame) -> None:
     folder, load = lake.landing(source), _loader(lake, source)
     restore_files(archive.where(F.col("src") == source.name), folder)
 
-    def write_batch(delivery: DataFrame, batch: int) -> None:
-        load(landing.read_lines(lake.spark, delivery.first().folder), batch)
+    def write_batch(of_one_name: DataFrame, batch: int) -> None:
+        load(landing.read_restored(lake.spark, folder, of_one_name), batch)
 
-    deliveries = landing.stream_deliveries(lake.spark, folder)
-    StreamJob(deliveries, lake.bronze(source), write_batch, reads="receipts").catch_up()
+    receipts = landing.stream_receipts(lake.spark, folder)
+    StreamJob(receipts, lake.bronze(source), write_batch, reads="receipts").catch_up()
 
 
 def adopt_table(lake: Lakehouse, source: Feed, deliveries: DataFrame) -> None:

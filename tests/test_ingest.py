@@ -154,6 +154,10 @@ def test_a_name_that_landed_twice_is_committed_at_once_and_apart_from_others(lak
     assert [row.rows_added for row in history] == [2, 1, 1]
     assert sorted(row.batch for row in history) == [0, 1, 2]
 
+    lines.append((4, "bank_details", "a.csv", datetime(2024, 5, 1), "client_id", "K2"))
+    ingest_archive(lake, BANK_DETAILS, from_arrow(lake.spark, as_table("landing_lines", lines)))
+    assert len(bronze(lake, "file_name")) == len(lines)
+
 
 def test_large_files_need_no_more_streams_than_small_ones(lake):
     lines = [(at, "bank_details", f"{at % 4}.csv", LANDED, "client_id", "K") for at in range(120)]
