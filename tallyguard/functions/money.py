@@ -1,9 +1,10 @@
 """Reading amounts, and adding them up without floating-point drift.
 
-Amounts are stored as doubles. For arithmetic each is split into a whole number of *units*
+Amounts are stored as doubles. For totals each is split into a whole number of *units*
 (ten-thousandths, the finest subdivision of any currency) and a floating-point *rest*. The rest is
 zero for every amount below 100 billion with at most four decimals, so sums of real money are exact
 and do not depend on partitioning. Stranger amounts still count, at floating-point accuracy.
+Deviations need more than that; see `tallyguard.operators.moments`.
 """
 
 from pyspark.sql import Column

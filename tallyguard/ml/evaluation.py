@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators.ordered import with_sums_before
 from tallyguard.operators.unions import union_all
-from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.scratch import materialize, scratch_scope
 from tallyguard.runtime.session import local_rows
 
 CURVE_POINTS = 1000
@@ -39,7 +39,8 @@ def areas_under_roc(examples: DataFrame, scores: Sequence[str]) -> DataFrame:
 
 def report_auc(scored: DataFrame, subject: str) -> float | None:
     """Log and return the area under the ROC curve of a model's ``probability``."""
-    auc = areas_under_roc(scored, ["probability"]).first().auc
+    with scratch_scope(scored.sparkSession):
+        auc = areas_under_roc(scored, ["probability"]).first().auc
     _log.info("area under the ROC curve on %s: %s", subject, auc)
     return auc
 

@@ -1,6 +1,6 @@
 """Training, testing and applying the fraud classifier on an extract."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from tallyguard.ml.examples import (
 from tallyguard.ml.model import FraudModel
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.queries.bank import CUTOFF, Bank
-from tallyguard.runtime.scratch import materialize
+from tallyguard.runtime.scratch import materialize, materialize_result
 from tallyguard.signals.combined import FLAGS, flagged_transactions
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.extract import LABELS
@@ -71,14 +71,18 @@ def fraud_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the train split and score all examples; ``test_auc`` rates the held-out ones."""
-    return _evaluated(Bank(spark, data_dir).examples(), FEATURES)
+    return _evaluated(spark, Bank(spark, data_dir).examples, FEATURES)
 
 
 def fraud_model_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """`fraud_model_evaluate` with the four fraud signals as further features."""
-    activity = Bank(spark, data_dir).activity(LABEL)
-    profiled = with_profile(flagged_transactions(activity), account_profiles(activity.transactions))
-    return _evaluated(labelled_examples(profiled), [*FEATURES, *FLAGS])
+
+    def examples() -> DataFrame:
+        activity = Bank(spark, data_dir).activity(LABEL)
+        profiles = account_profiles(activity.transactions)
+        return labelled_examples(with_profile(flagged_transactions(activity), profiles))
+
+    return _evaluated(spark, examples, [*FEATURES, *FLAGS])
 
 
 def fraud_model_sample_predictions(
@@ -143,8 +147,11 @@ def files_to_fraud_predictions(
     return jobs.predict_all(lake, bank.table(LABELS))
 
 
-def _evaluated(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    examples = materialize(with_split(examples.select("transaction_id", LABEL, *features)))
+def _evaluated(
+    spark: SparkSession, build: Callable[[], DataFrame], features: Sequence[str]
+) -> DataFrame:
+    columns = ["transaction_id", LABEL, *features]
+    examples = materialize_result(spark, lambda: with_split(build().select(columns)))
     scored = FraudModel.fit(part_of(examples, "train"), features).score(examples)
     auc = report_auc(part_of(scored, "test"), "the test split")
     return scored.select(

@@ -26,15 +26,18 @@ def rule_results(labelled_gold: DataFrame, rules: DataFrame) -> DataFrame:
     # A rule without id or conditions is hit by every fraud, which gives their total in this pass.
     catch_all = local_rows(rules.sparkSession, {"rule_id": "long"}, [[None]])
     is_real = F.col("rule_id").isNotNull()
+    # Frauds are kept one by one; all other hits are only counted.
+    fraud = F.when(_labelled(1), F.col("transaction_id")).alias("transaction_id")
     hits = materialize(
         matching_rules(labelled_gold, union_all([rules, catch_all]))
         .where(is_real | _labelled(1))
-        .select("rule_id", "enabled", "transaction_id", "fraud_label")
+        .groupBy("rule_id", "enabled", fraud, "fraud_label")
+        .count()
     )
     counts = hits.groupBy("rule_id").agg(
-        F.count("*").alias("hit_count"),
+        F.sum("count").alias("hit_count"),
         F.count_if(_labelled(1)).alias("fraud_hits"),
-        F.count_if(_labelled(0)).alias("normal_hits"),
+        F.sum(F.when(_labelled(0), F.col("count"))).alias("normal_hits"),
     )
     live_finders = F.count_if("enabled").over(Window.partitionBy("transaction_id"))
     unique = (

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.dates import HOUR
 from tallyguard.functions.once import computed_once
-from tallyguard.operators.joins import lookup
 from tallyguard.operators.ordered import with_previous
 from tallyguard.signals.customers import with_customer
 

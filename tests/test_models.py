@@ -1,6 +1,8 @@
 """The classifier against an exact fit by Newton's method, and its area against all pairs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,6 +20,24 @@ from tests.extracts import odd_tables, write_extract, write_known_before
 from tests.support import assert_same_rows, frame, run_sql, table
 
 EXTRACTS = ["medium", "odd"]
+FITS = [
+    "fraud_model_coefficients",
+    "fraud_model_evaluate",
+    "fraud_model_sample_predictions",
+    "fraud_model_score_all",
+    "fraud_model_time_split",
+    "fraud_model_with_signals",
+    "stream_fraud_scoring",
+]
+
+
+@pytest.fixture(scope="module")
+def result(result):
+    """Small fits mostly wait for Spark to plan, so they are run ahead, a few at a time."""
+    with ThreadPoolExecutor(4) as pool:
+        for name, extract in product(FITS, [*EXTRACTS, "empty"]):
+            pool.submit(result, name, extract)
+    return result
 
 
 def design(rows, features=FEATURES):
@@ -187,7 +207,7 @@ def test_waiting_files_end_as_one_prediction_per_transaction_on_every_run(lake,
         loaded.append(lake.bronze(TRANSACTIONS).read().count())
     assert loaded[0] == loaded[1]
 
-    rows = stored.to_pandas()
+    rows = stored.to_pandas().merge(gold.select(["transaction_id", "account_id"]).to_pandas())
     np.testing.assert_array_equal(rows.fraud_label, rows.transaction_id.map(verdicts))
     assert rows.probability.isna().equals(rows.amount.isna() | rows.account_id.isna())
     assert rows.split.isna().equals(rows.probability.isna() | rows.fraud_label.isna())
