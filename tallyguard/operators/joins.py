@@ -28,16 +28,14 @@ def lookup(
     on, which rules out the everyday "aggregate by account, join back". Joining on a hash of the
     key as well gives this join a partitioning of its own, so that it can always be cut.
     """
-    route = F.hash(*on)
+    route, equals = f"hash({', '.join(on)})", "<=>" if null_matches else "="
     renamed = {name: f"_table_{name}" for name in on}
-    conditions = [F.col("_route") == F.col("_table_route")]
-    for name, other in renamed.items():
-        mine, theirs = F.col(name), F.col(other)
-        conditions.append(mine.eqNullSafe(theirs) if null_matches else mine == theirs)
-    if where is not None:
-        conditions.append(where)
-    routed_table = table.withColumn("_table_route", route).withColumnsRenamed(renamed)
-    joined = rows.withColumn("_route", route).join(routed_table, conditions, how)
+    same_key = [f"{name} {equals} {other}" for name, other in renamed.items()]
+    matches = F.expr(" AND ".join(["_route = _table_route", *same_key]))
+    routed_table = table.selectExpr("*", f"{route} AS _table_route").withColumnsRenamed(renamed)
+    joined = rows.selectExpr("*", f"{route} AS _route").join(
+        routed_table, matches if where is None else matches & where, how
+    )
     return joined.drop("_route", "_table_route", *renamed.values())
 
 
