@@ -15,7 +15,8 @@ from tests.llm.support import as_frame, assert_rows, given_folder, given_rows, s
 # Pieces at whose borders the split or the merges are easily upset.
 PIECES = [
     *("'s", "'ll", "'re", "'", "it", " the", "l", "a", "aaaaaaa", "0", "000", "!", "...", "=" * 9),
-    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\u2028", "\u3000", "\u180e", "\ufeff"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85"),
+    *("\u2028", "\u3000", "\u180e", "\ufeff"),
     *("é", "e\u0301", "語", "\U0001f600", "\ufffd", "<|endoftext|>", "<|endof", "\x00"),
 ]
 

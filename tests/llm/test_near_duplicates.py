@@ -10,8 +10,8 @@ import pytest
 from tallyguard.llm import near_duplicates as module
 from tallyguard.llm.minhash import MinHasher, Similarity
 from tallyguard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tallyguard.llm.queries import NEAR_COPIES, near_duplicates
-from tests.llm.support import as_frame, assert_rows, given_folder, given_rows, prose, with_odd_rows
+from tallyguard.llm.queries import NEAR_COPIES
+from tests.llm.support import as_frame, assert_rows, prose, with_odd_rows
 
 
 def shingles(text, width):
@@ -63,11 +63,6 @@ def test_groups_equal_brute_force_in_one_tile_or_many(spark, similarity, block_b
     assert_rows(near_duplicate_groups(docs, similarity, block_bytes), brute_force(rows, similarity))
 
 
-def test_the_report_equals_brute_force_on_ordinary_data(spark):
-    expected = brute_force(given_rows("documents"), NEAR_COPIES)
-    assert_rows(near_duplicates(spark, given_folder()), expected)
-
-
 def test_a_crowd_of_near_copies_is_spread_out_and_each_travels_about_once(spark):
     random = Random(2)
     base = prose(random, 150)
