@@ -77,7 +77,7 @@ TAGGED_TURNS = ChatFormat(
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat = TAGGED_TURNS, part_turns: int = 256
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` from rows of turns.
+    """``conv_id``, ``part``, ``n_parts``, ``formatted`` and ``loss_spans`` from rows of turns.
 
     ``turns`` have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. They are
     ordered by turn, null last, and ties by role and text. Null roles and texts are empty, repeated
@@ -105,7 +105,8 @@ def format_conversations(
     schema = "formatted string, loss_spans array<struct<start: int, end: int>>"
     parts = _parts(turns, part_turns)
     formatted = with_computed(parts, lambda: format_part, ["part", "n_turns", "rows"], schema)
-    return formatted.select("conv_id", "part", "formatted", "loss_spans")
+    n_parts = F.ceil(F.col("n_turns") / part_turns).alias("n_parts")
+    return formatted.select("conv_id", "part", n_parts, "formatted", "loss_spans")
 
 
 def read_back(formatted: DataFrame, chat_format: ChatFormat = TAGGED_TURNS) -> DataFrame:

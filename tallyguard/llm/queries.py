@@ -102,18 +102,19 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format the conversations, and count and digest what can be read back from the output.
 
-    A digest is sequential by nature: the parts of a conversation stream through it in order.
+    A conversation of one part is digested on the spot. A digest is sequential by nature, so the
+    parts of a longer one travel to one task and stream through it in order.
     """
     parts = chat.read_back(chat.format_conversations(turns))
     lines = F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
+    texts, is_whole = (F.array_join(lines, ""), F.col("loss_text")), F.col("n_parts") == 1
     in_order = (
         parts.select(
             "conv_id",
             "part",
-            F.size("turns").alias("n_turns"),
-            F.length("formatted").alias("formatted_chars"),
-            F.array_join(lines, "").alias("transcript"),
-            "loss_text",
+            F.array(F.size("turns"), F.length("loss_text"), F.length("formatted")).alias("counts"),
+            F.when(is_whole, F.array(*[F.sha2(text, 256) for text in texts])).alias("digests"),
+            F.when(~is_whole, F.array(*texts)).alias("texts"),
         )
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
@@ -170,12 +171,11 @@ def _listed(spans: Column, label: str) -> Column:
 
 def _digest_conversations(parts: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, own in groupby(parts, lambda part: part[0]):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, _, part_turns, part_chars, transcript, loss_text in own:
-            turns.update(transcript.encode())
-            loss.update(loss_text.encode())
-            n_turns += part_turns
-            loss_chars += len(loss_text)
-            formatted_chars += part_chars
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        totals, running = [0, 0, 0], [hashlib.sha256(), hashlib.sha256()]
+        for _, _, counts, digests, texts in own:
+            totals = [total + count for total, count in zip(totals, counts)]
+            for digest, text in zip(running, texts or ()):
+                digest.update(text.encode())
+        n_turns, loss_chars, formatted_chars = totals
+        of_turns, of_loss = digests or [digest.hexdigest() for digest in running]
+        yield conv_id, n_turns, of_turns, loss_chars, of_loss, formatted_chars
