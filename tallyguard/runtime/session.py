@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A task that writes only a few months need not sort its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # These two let the batches and restarts of a stream reuse its compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
