@@ -8,6 +8,7 @@ from pathlib import Path
 from threading import local
 from unittest.mock import patch
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -223,7 +224,10 @@ def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(odd_feed, extract
 
     amount_limits = limits(history.groupby("customer_id").amount, 2)
     day_limits = limits(history.groupby(day).size().groupby("customer_id"), 5)
-    all_days = deliveries.merge(owners).groupby(day, as_index=False).transaction_id.nunique()
+    # A transaction counts for whoever owned its account when it was streamed.
+    early_owners = table(early, "account_owners")[owners.columns].dropna()
+    old = deliveries[deliveries.landed_at < CUTOFF].merge(early_owners)
+    all_days = pd.concat([old, new]).groupby(day, as_index=False).transaction_id.nunique()
     days = all_days.merge(new[day].drop_duplicates())
     seen = history[history.country > ""].groupby("customer_id").country.apply(list)
     rare = [
