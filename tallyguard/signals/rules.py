@@ -15,27 +15,29 @@ from tallyguard.operators.joins import broadcast_if_few, lookup
 CATEGORY_CONDITIONS = ("txn_type", "account_type", "status", "risk_category")
 CONDITIONS = (*CATEGORY_CONDITIONS, "min_amount", "max_txn_count", "high_value_only")
 
-_KEYS_PER_CATEGORY = 4096
+_BUCKETS_PER_CATEGORY = 4
+_STRIDES = {name: _BUCKETS_PER_CATEGORY**at for at, name in enumerate(CATEGORY_CONDITIONS)}
+_CELLS = _BUCKETS_PER_CATEGORY ** len(CATEGORY_CONDITIONS)
 
 
 def matching_rules(gold: DataFrame, rules: DataFrame) -> DataFrame:
     """Each gold row once per rule it meets, with ``rule_id``, ``rule_name`` and ``enabled``.
 
-    Rules are indexed by the first category value they ask for. A transaction is only tried against
-    the rules under its own four values, and against those that ask for none.
+    The four categories are hashed into a grid of 256 cells. A transaction lies in one cell, and a
+    rule is filed in every cell that it can apply to. So only the rules are multiplied, and a
+    transaction is looked up once and tried against the rules of its cell.
     """
     wanted = rules.withColumns({name: category(name) for name in CATEGORY_CONDITIONS})
     index = wanted.select(
-        F.coalesce(*_index_keys()).alias("_index_key"),
+        F.explode(_cells_of_rule()).alias("_cell"),
         "rule_id",
         "rule_name",
         F.coalesce("enabled", F.lit(False)).alias("enabled"),
         F.struct(*CONDITIONS).alias("_rule"),
     )
-    searches = gold.withColumn("_index_key", F.explode(F.array(*_index_keys())))
-    met = _meets(F.col("_rule"))
-    hits = lookup(searches, broadcast_if_few(index), ["_index_key"], "inner", where=met)
-    return hits.drop("_index_key", "_rule")
+    placed, met = gold.withColumn("_cell", _cell_of_transaction()), _meets(F.col("_rule"))
+    hits = lookup(placed, broadcast_if_few(index), ["_cell"], "inner", where=met)
+    return hits.drop("_cell", "_rule")
 
 
 def enabled_rule_hits(gold: DataFrame, rules: DataFrame) -> DataFrame:
@@ -43,13 +45,20 @@ def enabled_rule_hits(gold: DataFrame, rules: DataFrame) -> DataFrame:
     return matching_rules(gold, rules.where("enabled")).drop("enabled")
 
 
-def _index_keys() -> list[Column]:
-    """A number for each category value that is set, then 0 for none. Those of a row all differ."""
-    kinds = len(CATEGORY_CONDITIONS) + 1
-    return [
-        F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _KEYS_PER_CATEGORY) * kinds + kind)
-        for kind, name in enumerate(CATEGORY_CONDITIONS, start=1)
-    ] + [F.lit(0)]
+def _bucket(name: str) -> str:
+    return f"pmod(hash({name}), {_BUCKETS_PER_CATEGORY})"
+
+
+def _cell_of_transaction() -> Column:
+    return F.expr(" + ".join(f"{_bucket(name)} * {stride}" for name, stride in _STRIDES.items()))
+
+
+def _cells_of_rule() -> Column:
+    fits = " AND ".join(
+        f"({name} IS NULL OR {_bucket(name)} = cell DIV {stride} % {_BUCKETS_PER_CATEGORY})"
+        for name, stride in _STRIDES.items()
+    )
+    return F.expr(f"filter(sequence(0, {_CELLS - 1}), cell -> {fits})")
 
 
 def _meets(rule: Column) -> Column:
