@@ -34,5 +34,13 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.select(*others, F.inline(F.array(record)).alias(*names))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The lower-case ``name``, with as many underscores before it as keep it from clashing."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

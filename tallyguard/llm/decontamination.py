@@ -8,16 +8,19 @@ many patterns there are. Matches are mapped back to offsets in the original text
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.llm.columns import or_empty
+from tallyguard.llm.columns import let, or_empty, unused_name
 from tallyguard.llm.tasks import with_computed
+from tallyguard.operators.joins import lookup, sieve
+from tallyguard.operators.unions import union_all
 from tallyguard.runtime.scratch import materialize
 
 # ASCII letters and digits, and everything outside ASCII.
@@ -26,6 +29,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = re.compile(WORD)
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _PASSAGES = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+_HITS = f"array<struct<passages: {_PASSAGES}, item_ids: array<string>>>"
 
 
 def find_contamination(
@@ -45,28 +49,79 @@ def find_contamination(
     Null texts have no words on either side. An item without id marks words but is not listed.
     Every row is returned, repeated ones too.
 
-    Patterns of more than about ``automaton_bytes`` in all are dealt out to several automata and
-    scanned in turn, with the same result. That bounds what is collected and broadcast.
+    Windows of more than about ``automaton_bytes`` in all are dealt out to several automata, with
+    the same result. That bounds what is collected and broadcast, however long or often repeated an
+    item is. Each further automaton reads the texts once more, but only its hits are stored.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    pattern_bytes = window_words * (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    shares = max(1, math.ceil(pattern_bytes / automaton_bytes))
+    windows = materialize(_windows(benchmark, window_words))
+    total = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "window")))).first()[0]
+    count = math.ceil((total or 1) / automaton_bytes)
+    share = F.pmod(F.xxhash64("item_id", "window"), F.lit(count))
+    *others, last = [windows.where(share == number) for number in range(count)]
+
+    earlier = unused_name(docs, "earlier")
+    if others:
+        informed = _with_hits(docs, union_all(_stored_hits(docs, own) for own in others), earlier)
+    else:
+        informed = docs.withColumn(earlier, F.lit(None).cast(_HITS))
+    found = _scanned(informed, _shared_automaton(last), earlier).drop(earlier)
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The distinct pairs of ``item_id`` and normalised ``window``."""
+    lower = F.translate(or_empty("text"), ascii_uppercase, ascii_lowercase)
+    windows = let(
+        F.regexp_extract_all(lower, F.lit(WORD), 0),
+        lambda words: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1))),
+            lambda at: F.array_join(F.slice(words, at, width), " "),
+        ),
+    )
+    pairs = benchmark.select(F.col("item_id").cast("string"), F.explode(windows).alias("window"))
+    return pairs.where(F.col("window") != "").distinct()
+
+
+def _shared_automaton(windows: DataFrame) -> Broadcast:
+    """Maps each window, a character per byte, to its number of words and the items that have it."""
+    owners = defaultdict(set)
+    for item_id, window in windows.collect():
+        owners[window].add(item_id)
+
+    automaton = ahocorasick.Automaton()
+    for window, item_ids in owners.items():
+        words = window.encode().split()
+        found = len(words), frozenset(item_ids - {None})
+        automaton.add_word(_spaced(words).decode("latin-1"), found)
+    automaton.make_automaton()
+    return windows.sparkSession.sparkContext.broadcast(automaton)
+
 
-    earlier = [F.array().cast(_PASSAGES), F.array().cast("array<string>")]
-    for share in range(shares):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
-        automaton = _automaton(own.collect(), window_words)
-        docs = _scanned(materialize(docs) if share else docs, automaton, earlier)
-        earlier = [F.col("passages"), F.col("item_ids")]
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+def _stored_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``digest`` and the ``hit`` of each distinct text that holds one of the ``windows``."""
+    automaton = _shared_automaton(windows)
+    texts = docs.select("text", F.lit(None).cast(_HITS).alias("earlier"))
+    found = _scanned(texts, automaton, "earlier").where(F.col("n_hit") > 0)
+    hit = F.struct("passages", "item_ids").alias("hit")
+    hits = materialize(found.select(F.sha2("text", 256).alias("digest"), hit).distinct())
+    automaton.destroy()
+    return hits
 
 
-def _scanned(docs: DataFrame, automaton: ahocorasick.Automaton, earlier: list[Column]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def _with_hits(docs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a list of their hits, one per automaton at most. Few others are shuffled."""
+    per_text = materialize(hits.groupBy("digest").agg(F.collect_list("hit").alias(name)))
+    rows = docs.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    suspects = lookup(sieve(rows, per_text, ["digest"]), per_text, ["digest"])
+    clean = sieve(rows, per_text, ["digest"], matching=False)
+    return union_all([suspects, clean]).select("row.*", name)
+
+
+def _scanned(docs: DataFrame, automaton: Broadcast, earlier: str) -> DataFrame:
     return with_computed(
         docs,
-        lambda: partial(_scan, shared.value),
-        [or_empty("text").cast("binary"), *earlier],
+        lambda: partial(_scan, automaton.value),
+        [or_empty("text").cast("binary"), earlier],
         f"n_words long, n_hit long, passages {_PASSAGES}, item_ids array<string>",
     )
 
@@ -80,26 +135,10 @@ def _spaced(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 
 
-def _automaton(items: Iterable[tuple[str | None, str]], width: int) -> ahocorasick.Automaton:
-    """Maps each window, a character per byte, to its number of words and the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = _words(text.encode())
-        size = min(width, len(words))
-        for at in range(len(words) - size + 1 if words else 0):
-            owners[_spaced(words[at : at + size]), size].add(item_id)
-
-    automaton = ahocorasick.Automaton()
-    for (window, size), item_ids in owners.items():
-        automaton.add_word(window.decode("latin-1"), (size, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(
-    automaton: ahocorasick.Automaton, text: bytes, passages: list[dict], item_ids: list[str]
-) -> tuple:
-    """Add this automaton's matches to the ``passages`` and ``item_ids`` of earlier ones."""
+def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict] | None) -> tuple:
+    """Add this automaton's matches to the hits of ``earlier`` ones."""
+    passages = [passage for hit in earlier or () for passage in hit["passages"]]
+    item_ids = {item_id for hit in earlier or () for item_id in hit["item_ids"]}
     words = _words(text)
     normal = _spaced(words)
     matches = list(automaton.iter(normal.decode("latin-1"))) if len(automaton) else []
@@ -117,7 +156,7 @@ def _scan(
         len(words),
         sum(end - first for first, end in runs),
         [(first, end, offsets[first][0], offsets[end - 1][1]) for first, end in runs],
-        sorted(set(item_ids).union(*{owners for _, (_, owners) in matches})),
+        sorted(item_ids.union(*{owners for _, (_, owners) in matches})),
     )
 
 

@@ -5,9 +5,19 @@ from random import Random
 
 import pytest
 
+from tallyguard.llm import decontamination
 from tallyguard.llm.decontamination import find_contamination
 from tallyguard.llm.queries import benchmark_overlap
-from tests.llm.support import as_frame, assert_rows, given_folder, given_rows, sha256, with_odd_rows
+from tallyguard.runtime.scratch import materialize
+from tests.llm.support import (
+    as_frame,
+    assert_rows,
+    given_folder,
+    given_rows,
+    prose,
+    sha256,
+    with_odd_rows,
+)
 
 
 def words_of(text):
@@ -43,7 +53,7 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     items = [*[(at % 30, text(9)) for at in range(40)], (None, "one"), (50, None), (51, "?!")]
     docs = with_odd_rows([*[text(40) for _ in range(200)], text(100_000)])
     found = find_contamination(
-        as_frame(spark, "documents", docs, "n_hit", "passages", "contaminated"),
+        as_frame(spark, "documents", docs, "n_hit", "passages", "contaminated", "earlier", "row"),
         as_frame(spark, "benchmark", items, "n_words"),
         window_words=4,
         automaton_bytes=automaton_bytes,
@@ -52,6 +62,34 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     assert_rows(shown, list(brute_force(docs, items, 4)))
 
 
+def test_one_long_and_much_repeated_item_is_dealt_out_and_no_text_is_stored(spark, monkeypatch):
+    random = Random(2)
+    item = prose(random, 300)
+    quoting = f"{prose(random, 20)} {' '.join(item.split()[100:160])} {prose(random, 20)}"
+    rows = with_odd_rows([*[quoting] * 50, *[prose(random, 100) for _ in range(100)]])
+    items = [(1, item)] * 200
+    stored, patterns = [], []
+
+    def recording_materialize(frame):
+        stored.extend(frame.columns)
+        return materialize(frame)
+
+    def recording_automaton(windows, build=decontamination._shared_automaton):
+        shared = build(windows)
+        patterns.append(sum(map(len, shared.value.keys())))
+        return shared
+
+    monkeypatch.setattr(decontamination, "materialize", recording_materialize)
+    monkeypatch.setattr(decontamination, "_shared_automaton", recording_automaton)
+    docs = as_frame(spark, "documents", rows, "earlier", "digest")
+    found = find_contamination(docs, as_frame(spark, "benchmark", items), automaton_bytes=8000)
+
+    assert len(patterns) == 3 and max(patterns) < 10_000
+    assert {"text", "row"}.isdisjoint(stored)
+    shown = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated", "earlier")
+    assert_rows(shown, [(*row, "clash") for row in brute_force(rows, items, 10)])
+
+
 def test_passages_point_into_the_original_text(spark):
     text = "\U0001f600 Quiz:  WHAT is\n two+two? Nobody knows what is twofold."
     docs = as_frame(spark, "documents", [(1, text)])
