@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from html import unescape
+from itertools import filterfalse
 
 # Elements by what they mean for the text.
 RAW_TEXT = "script style title textarea noscript iframe xmp noembed noframes".split()
@@ -19,12 +20,18 @@ FURNITURE_TAGS = set(
 )
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    """
+    ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog
+    disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo recommended related replies reply respond search share sharing sidebar signup social
+    sponsor sponsored subscribe widget
+    """.split()
 )
-CONTENT_WORDS = set("article content entry main post story".split())
+STORY_WORDS = set("article entry post story".split())
+CONTENT_WORDS = STORY_WORDS | {"content", "main"}
+# Furniture that also lends its name to the frame of a whole page, as in "content-sidebar-wrap".
+FRAME_WORDS = set("menu nav navbar navigation sidebar widget".split())
 # For a start tag, the elements that it ends if they were left open.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -37,6 +44,8 @@ IMPLIED_ENDS = {
 
 # How much of a container's focus the container around it gets.
 _FADING = 0.6
+# A frame holds more than this share of its page's text.
+_FRAME_SHARE = 2 / 3
 _NAMELESS = ("div", "table", "td")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -50,8 +59,11 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The letters of "ad-300" and "sidebar2", but none of those in a hash such as "3ad9f".
+_NAME_LETTERS = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]++(?=[0-9]?(?![A-Za-z0-9]))")
 # Classes that describe one page or its state rather than the site's layout.
-_PASSING_CLASS = re.compile(r"^(?:has|no|with|is|tag|category)[-_]|\d")
+_PASSING_CLASS = re.compile(r"(?:has|no|with|is|tag|category)[-_]")
+_DIGIT = re.compile(r"\d")
 
 
 class Element:
@@ -62,25 +74,46 @@ class Element:
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent = tag, parent
-        self.step, self.words, hidden = _describe(tag, attributes)
-        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        classes, self.words, role, hidden = _describe(tag, attributes)
+        self.literal_step = ".".join([tag, *classes])
+        self.step = ".".join([tag, *filterfalse(_DIGIT.search, classes)])
+        self.is_main = "main" in (tag, role)
+        self.article = self if tag == "article" else parent and parent.article
+        self.in_article = self.is_main or bool(self.article or (parent and parent.in_article))
+        is_story = tag not in ("html", "body") and not STORY_WORDS.isdisjoint(self.words)
+        self.in_story = is_story or self.in_article or bool(parent and parent.in_story)
         self.in_link = tag == "a" or bool(parent and parent.in_link and tag in INLINE)
         self.unwanted = hidden or tag in FURNITURE_TAGS
-        is_header = (tag == "header" or "header" in self.words) and not self.in_article
-        self.suspect = tag not in ("html", "body", "main") and (
-            tag == "form"
-            or (is_header and CONTENT_WORDS.isdisjoint(self.words))
-            or not FURNITURE_WORDS.isdisjoint(self.words)
-        )
+        self.suspect = bool(parent) and tag not in ("html", "body") and self._looks_like_furniture()
         self.mass = self.linked = self.links = self.focus = 0
-        self.has_title = False
+        self.has_title = self.has_heading = self.in_closed_link = False
+        if tag in HEADINGS and self.article:
+            self.article.has_heading = True
+
+    def _looks_like_furniture(self) -> bool:
+        """An article below the heading of another one is a comment on it or a teaser."""
+        if self.tag == "article" and self.parent.article and self.parent.article.has_heading:
+            return True
+        if self.tag == "header" or "header" in self.words:
+            of_story = self.in_story or not CONTENT_WORDS.isdisjoint(self.words)
+            if "site" in self.words or not of_story:
+                return True
+        return self.tag == "form" or not FURNITURE_WORDS.isdisjoint(self.words)
+
+    def may_be_frame(self) -> bool:
+        """Whether some sites put their whole page into furniture of this kind."""
+        named = self.words & FURNITURE_WORDS
+        return named <= FRAME_WORDS and (self.tag == "form" or bool(named and self.words - named))
+
+    def path(self, literal: bool = False) -> list[str]:
+        """The tag-class steps of the containers from the top down to this one.
 
-    def path(self) -> list[str]:
-        """The generalised tag-class steps of the containers from the top down to this one."""
+        Classes with digits often number the page, and are left out unless ``literal``.
+        """
         steps, element = [], self
         while element:
             if element.tag in CONTAINERS:
-                steps.append(element.step)
+                steps.append(element.literal_step if literal else element.step)
             element = element.parent
         return steps[::-1]
 
@@ -124,12 +157,13 @@ class Layout:
             steps = matched.get(element.parent, len(path))
             if steps < len(path) and element.tag not in CONTAINERS:
                 matched[element] = steps
-            elif steps < len(path) and element.step == path[steps]:
+            elif steps < len(path) and path[steps] in (element.step, element.literal_step):
                 matched[element] = steps + 1
                 if steps + 1 == len(path):
                     found.append(element)
         found = [element for element in found if element.mass]
-        return [max(found, key=Element.score)] if found and found[0].step in _NAMELESS else found
+        is_nameless = found and path and path[-1] in _NAMELESS
+        return [max(found, key=Element.score)] if is_nameless else found
 
     def text(self, containers: Iterable[Element]) -> str:
         """The wanted text in the containers, with single spaces within and between blocks."""
@@ -163,6 +197,8 @@ class Layout:
             if tag not in INLINE:
                 self._pieces.append(gap)
             if slash:
+                if tag == stack[-1].tag == "a":
+                    stack[-1].in_closed_link = True
                 if tag not in INLINE or stack[-1].tag in INLINE:
                     close(tag)
             elif tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
@@ -176,14 +212,35 @@ class Layout:
 
     def _mark_furniture(self) -> None:
         """Whatever wraps the main part or the article's title is layout, whatever it is called."""
-        wrappers = {e for e in self.elements if e.tag == "main" or (e.tag == "h1" and e.in_article)}
+        wrappers = {e for e in self.elements if e.is_main or (e.tag == "h1" and e.in_article)}
+        wrappers.update(self._frames())
         for element in reversed(self.elements):
             if element in wrappers:
                 wrappers.add(element.parent)
             elif element.suspect:
                 element.unwanted = True
 
+    def _frames(self) -> list[Element]:
+        """What `Element.may_be_frame` and holds a title or an article, and most of the text."""
+        doubtful = [e for e in self.elements if e.suspect and e.may_be_frame()]
+        if not doubtful:
+            return []
+        sizes, headed = Counter(), {e for e in self.elements if e.tag in ("h1", "article")}
+        for element, piece in self._pieces:
+            sizes[element] += len(piece.strip())
+        for element in self.elements[:0:-1]:
+            if not element.unwanted:
+                sizes[element.parent] += sizes[element]
+                if element in headed:
+                    headed.add(element.parent)
+        most = _FRAME_SHARE * sizes[self.elements[0]]
+        return [element for element in doubtful if element in headed and sizes[element] > most]
+
     def _weigh(self) -> None:
+        """A link takes in the blocks below it only if it was closed, as a teaser's is."""
+        for element in self.elements[1:]:
+            if element.parent.in_closed_link:
+                element.in_link = element.in_closed_link = True
         for element, piece in self._pieces:
             size = len(piece.strip())
             element.mass += size
@@ -203,14 +260,13 @@ class Layout:
                 element.unwanted, element.mass, element.focus = True, 0, 0
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's step in a path, the words of its names, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[list[str], frozenset[str], str, bool]:
+    """An element's lasting classes, the words of its names, its role and whether it is hidden."""
     if not attributes:
-        return tag, frozenset(), False
+        return [], frozenset(), "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = sorted(c for c in values.get("class", "").split() if not _PASSING_CLASS.search(c))
-    own_id = "" if tag in HEADINGS else values.get("id", "")
-    names = " ".join([*classes, own_id, values.get("role", "")])
+    classes = sorted(filterfalse(_PASSING_CLASS.match, values.get("class", "").split()))
+    own_id, role = "" if tag in HEADINGS else values.get("id", ""), values.get("role", "")
+    names = " ".join(_NAME_LETTERS.findall(" ".join([*classes, own_id, role])))
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
-    return ".".join([tag, *classes]), words, hidden
+    return classes, frozenset(word.lower() for word in _NAME_WORD.findall(names)), role, hidden

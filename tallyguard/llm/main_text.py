@@ -19,22 +19,29 @@ def host_paths(pages: DataFrame, min_votes: int = 3, min_share: float = 0.2) ->
     """``host`` and its winning ``paths``, most votes first and ties in the order of their text.
 
     A path wins with ``min_votes`` and ``min_share`` of its host's votes, so a host has only a few.
-    Pages without host or text do not vote; repeated rows vote once each.
+    It leaves out classes with digits. If most of its voters agree on those too, as on "col-8" but
+    not on "post-17", that literal path goes before it. Pages without host or text do not vote;
+    repeated rows vote once each.
     """
     located = pages.select(host_of("url").alias("host"), "html").dropna()
+    ballot = "path array<string>, literal array<string>"
     votes = materialize(
-        with_computed(located, lambda: _vote, ["html"], "path array<string>")
+        with_computed(located, lambda: _vote, ["html"], ballot)
         .where(F.col("path").isNotNull())
+        .groupBy("host", "path", "literal")
+        .count()
         .groupBy("host", "path")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.sum("count").alias("votes"), F.max(F.struct("count", "literal")).alias("usual"))
     )
     totals = votes.groupBy("host").agg(F.sum("votes").alias("total"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+    agreed = F.when(2 * F.col("usual.count") > F.col("votes"), F.col("usual.literal"))
+    forms = F.array_compact(F.array(agreed, "path")).alias("forms")
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path", forms)))
     return (
         lookup(votes, totals, ["host"], "inner")
         .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("total")))
         .groupBy("host")
-        .agg(ranked["path"].alias("paths"))
+        .agg(F.array_distinct(F.flatten(ranked["forms"])).alias("paths"))
     )
 
 
@@ -56,9 +63,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     return extracted.select("page_id", "url", "text", "by_consensus")
 
 
-def _vote(html: str) -> tuple[list[str] | None]:
+def _vote(html: str) -> tuple[list[str] | None, list[str] | None]:
     best = Layout(html).best_container()
-    return (best.path() if best.mass else None,)
+    return (best.path(), best.path(literal=True)) if best.mass else (None, None)
 
 
 def _extract(html: str, paths: list[list[str]] | None) -> tuple[str, bool]:

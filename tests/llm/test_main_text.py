@@ -49,6 +49,41 @@ def test_a_page_on_its_own(html, text):
     assert layout.text(layout.at_path(layout.best_container().path())) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<form id=page><div class=menu>Home</div><div><h1>Title</h1>{story}</div></form>",
+        "<div class='layout sidebar-right'><div><h1>Title</h1>{story}</div><div class=sidebar>x",
+        "<div class=content-sidebar-wrap><article><h2>Title</h2>{story}</article>",
+        "<div class='page sidebar-left'><div role=main><h2>Title</h2>{story}</div></div>",
+        "<div class=post><h2>Title</h2>{story}</div><div class=sidebar><article>{other}</article>",
+        "<article><h1>Title</h1><div class=ad-300x250>x</div>{story}<div class=comment-17>{other}",
+        "<article><h1>Title</h1><div class=css-3ad9f id=b7ad0>{story}</div></article>",
+        "<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header>{story}",
+        "<main><header class=site-header>Site</header><div><h1>Title</h1>{story}</div></main>",
+        "<div><h1>Title</h1>{story}</div><div>" + "<a href=/x><h3>More</h3>{other}</a>" * 3,
+        "<article><h1>Title</h1>{story}<div role=search>x</div><div id=disqus_thread>{other}",
+        "<article><h1>Title</h1>{story}<section><article>{other}</article></section></article>",
+        "<article><article><h2>Title</h2>{story}</article></article>",
+        "<a name=top><div><h1>Title</h1>{story}</div>",
+    ],
+)
+def test_common_layouts_give_the_title_and_the_story_alone(html):
+    story, other = prose(Random(1), 20), prose(Random(2), 80)
+    layout = Layout(html.format(story=f"<p>{story}</p>", other=f"<p>{other}</p>"))
+    assert layout.text([layout.best_container()]) == f"Title {story}"
+
+
+def test_a_host_may_tell_its_columns_apart_by_numbers_alone(spark):
+    random = Random(2)
+    sizes = [(200, 5)] * 5 + [(5, 200)]
+    texts = [(prose(random, own), prose(random, other)) for own, other in sizes]
+    page = "<div class=col-8>{}</div><div class=col-4>{}</div>".format
+    rows = [(at, f"http://a.test/{at}", page(*pair)) for at, pair in enumerate(texts)]
+    found = extract_main_text(as_frame(spark, "pages", rows)).select("page_id", "text")
+    assert_rows(found, [(at, own) for at, (own, _) in enumerate(texts)])
+
+
 def test_the_hosts_vote_overrules_a_page_whose_teasers_outweigh_its_article(spark):
     def page(number, body, teasers):
         return f"<div class='wrap'><div class='body p-{number}'>{body}</div><div>{teasers}"
