@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     prefixes = materialize(_prefix_postings(linkable, similarity.min_collisions()))
     places = materialize(_neighbourhoods(prefixes))
-    wanted = sieve(texts, places, ["doc_id"]).distinct()
+    has_words = F.col("text").cast("string").rlike(r"\S")
+    wanted = sieve(texts, places, ["doc_id"]).distinct().where(has_words)
     weight = F.length("text") + 8 * similarity.coordinates
     members = materialize(lookup(wanted, places, ["doc_id"], "inner").withColumn("weight", weight))
 

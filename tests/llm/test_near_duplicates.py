@@ -75,6 +75,14 @@ def test_a_crowd_of_near_copies_is_spread_out_and_each_travels_about_once(spark)
     assert sum(sizes) < 2 * 2000 and max(sizes) < 2000 / 10
 
 
+def test_an_id_is_linked_by_its_text_even_if_it_also_has_rows_without_words(spark):
+    random = Random(6)
+    text = prose(random, 200)
+    rows = [(1, text), (1, None), (2, edited(random, text, 1)), (2, " \t\x0b\n"), (3, "")]
+    found = near_duplicate_groups(as_frame(spark, "documents", rows))
+    assert_rows(found, brute_force(rows, Similarity()))
+
+
 def test_a_pair_exactly_at_the_limit_is_linked_and_one_below_is_not():
     random, hasher = Random(3), MinHasher(NEAR_COPIES)
     for _ in range(300):
