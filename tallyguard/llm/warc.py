@@ -44,10 +44,10 @@ def write_archive(
         F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload")
     ).withColumn("digest", F.when(F.length(payload) >= min_revisit_bytes, F.sha2(payload, 256)))
     originals = materialize(
-        rows.where(F.col("page_id").isNotNull() & (F.length(payload) >= min_revisit_bytes))
+        rows.where(F.length(payload) >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .where((F.col("copies") > 1) & F.col("original.page_id").isNotNull())
     )
     is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
     planned = lookup(rows, broadcast_if_few(originals), ["digest"]).select(

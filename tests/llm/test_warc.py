@@ -45,6 +45,14 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path):
     assert_rows(archive_round_trip(spark, write_corpus(tmp_path, pages=PAGES)), expected)
 
 
+def test_a_page_without_id_revisits_a_single_equal_page_but_never_its_like(spark, tmp_path):
+    lone, nameless = "a" * 1000, "b" * 1000
+    pages = [(1, "a.test", lone), (None, "b.test", lone), *[(None, "c.test", nameless)] * 2]
+    found = archive_round_trip(spark, write_corpus(tmp_path, pages=pages))
+    expected = [(1, "response", None), (None, "revisit", 1), *[(None, "response", None)] * 2]
+    assert_rows(found.select("page_id", "record_type", "refers_to"), expected)
+
+
 def test_a_look_up_finds_all_captures_of_its_urls_and_no_others(spark, archive):
     urls = ["HTTP://www.hot.test:80/?a=2&b=1#top", "site3.test/10", "site3.test/1", "a", "zz.zz"]
     found = read_captures(as_frame(spark, "pages", [(0, url) for url in urls * 2]), str(archive))
