@@ -85,7 +85,9 @@ def judge(measured: DataFrame, limits: Limits = Limits(), origin: str = "source"
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("rule")).alias("host_failed_rules"))
     )
-    judged = lookup(rows, broadcast_if_few(materialize(rejected)), ["host"])
+    packed = rows.select("host", F.struct("*").alias("row"))
+    joined = lookup(packed, broadcast_if_few(materialize(rejected)), ["host"])
+    judged = joined.select("row.*", "host_failed_rules")
     return judged.withColumn(
         "host_failed_rules", F.coalesce("host_failed_rules", F.array().cast("array<string>"))
     ).withColumn("kept", F.size("failed_rules") + F.size("host_failed_rules") == 0)

@@ -41,7 +41,8 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_or_unknown_one_does_not(spa
     rows = [row for at in range(30) for row in site(random, f"site{at}.test", 20, at % 4)]
     rows += site(random, "https://www.Spam.test:80/a", 3, 60) + site(random, "spam.test", 2, 20)
     rows += site(random, "unlucky.test", 1, 2) + site(random, None, 1, 50)
-    judged = judge(measure(as_frame(spark, "documents", rows, "host", "kept", "host_failed_rules")))
+    clashing = "host", "kept", "host_failed_rules", "row", "_route", "_table_host"
+    judged = judge(measure(as_frame(spark, "documents", rows, *clashing)))
     kept = Counter(row.host for row in judged.where("kept").collect())
     assert kept == {**{f"site{at}.test": 20 for at in range(30)}, "unlucky.test": 1, None: 1}
 
