@@ -23,8 +23,9 @@ _ORDER = ("unnumbered", "turn", "role", "text")
 class ChatFormat:
     """A template, the strings that only it may write, and a regex for role and text of a turn.
 
-    The template sees the ``constants`` and ``messages``, each with ``role``, ``text``, ``index``,
-    ``first`` and ``last``. Control strings have two or more characters and no backslash.
+    The template sees the ``constants`` and ``n_messages``, and loops once over ``messages``, each
+    with ``role``, ``text``, ``index``, ``first`` and ``last``. Control strings have two or more
+    characters and no backslash.
     """
 
     template: str
@@ -87,7 +88,7 @@ def format_conversations(
     from 0 whose texts add up to the whole. ``loss_spans`` (``start``, ``end``) are the template's
     generation blocks, in code points of the part.
     """
-    render = compile_template(chat_format.template, chat_format.constants)
+    render = compile_template(chat_format.template, chat_format.constants, divided="messages")
 
     def format_part(part: int, n_turns: int, rows: list[dict]) -> tuple:
         messages = [
@@ -100,7 +101,8 @@ def format_conversations(
             }
             for index, row in enumerate(rows, part * part_turns)
         ]
-        return render(messages=messages)
+        ends = {"is_first_part": messages[0]["first"], "is_last_part": messages[-1]["last"]}
+        return render(messages=messages, n_messages=n_turns, **ends)
 
     schema = "formatted string, loss_spans array<struct<start: int, end: int>>"
     parts = _parts(turns, part_turns)

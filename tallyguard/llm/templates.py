@@ -70,10 +70,14 @@ Closure = Callable[[Mapping[str, object], Output], object]
 
 
 def compile_template(
-    source: str, constants: Mapping[str, object] | None = None
+    source: str, constants: Mapping[str, object] | None = None, divided: str | None = None
 ) -> Callable[..., tuple[str, list[tuple[int, int]]]]:
-    """A function from variables to the text and its generation spans, in code points."""
-    run = _generate(fold(parse(source), constants or {}))
+    """A function from variables to the text and its generation spans, in code points.
+
+    ``divided`` names a list that is rendered a part at a time; see `for_parts`.
+    """
+    tree = fold(parse(source), constants or {})
+    run = _generate(for_parts(tree, divided) if divided else tree)
 
     def render(**variables: object) -> tuple[str, list[tuple[int, int]]]:
         output = Output()
@@ -108,6 +112,31 @@ def fold(node: Node, constants: Mapping[str, object]) -> Node:
     return _flattened(children) if node.kind == "block" else node._replace(children=children)
 
 
+def for_parts(tree: Node, divided: str) -> Node:
+    """The tree whose texts for the parts of the list ``divided`` add up to that for the whole.
+
+    What stands before the loop over the list is written only if the variable ``is_first_part`` is
+    true, and what follows it only if ``is_last_part`` is. No part holds the whole list, so nothing
+    but that one outermost loop may read it.
+    """
+    statements = tree.children if tree.kind == "block" else (tree,)
+    items = Node("variable", divided)
+
+    def readings(node: Node) -> int:
+        return (node == items) + sum(map(readings, node.children))
+
+    def only_if(variable: str, body: tuple[Node, ...]) -> Node:
+        branches = Node("block", children=body), Node("block")
+        return Node("if", children=(Node("variable", variable), *branches))
+
+    for at, statement in enumerate(statements):
+        if statement.kind == "for" and statement.children[0] == items and readings(tree) == 1:
+            opening = only_if("is_first_part", statements[:at])
+            closing = only_if("is_last_part", statements[at + 1 :])
+            return Node("block", children=(opening, statement, closing))
+    raise TemplateError(f"{divided} must be read by one outermost loop, and nowhere else")
+
+
 def _flattened(statements: tuple[Node, ...]) -> Node:
     """One block without inner blocks, in which neighbouring texts are joined."""
     joined = []

@@ -92,3 +92,26 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     texts = [part.formatted for part in parts.orderBy("part").collect()]
     whole = "".join(f"<turn>user<says>{at}</turn>\n" for at in range(10))
     assert len(texts) == 4 and "".join(texts) == whole + "<turn>assistant<says>"
+
+
+def test_what_surrounds_the_loop_is_written_once_however_many_parts_there_are(spark):
+    template = "<s>{{ n_messages }}:{% for m in messages %}{{ m.text }}{% endfor %}</s>"
+    rows = [(1, at, "user", letter) for at, letter in enumerate("abcdefg")] + [(2, 0, "user", "z")]
+    turns = as_frame(spark, "conversations", rows)
+    parts = format_conversations(turns, replace(TAGGED_TURNS, template=template), part_turns=3)
+    expected = [(1, 0, "<s>7:abc"), (1, 1, "def"), (1, 2, "g</s>"), (2, 0, "<s>1:z</s>")]
+    assert_rows(parts.select("conv_id", "part", "formatted"), expected)
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "{{ length(items) }}{% for item in items %}{% endfor %}",
+        "{% for item in items %}{{ items[0] }}{% endfor %}",
+        "{% for item in items %}{% endfor %}" * 2,
+        "{% if x %}{% for item in items %}{% endfor %}{% endif %}",
+    ],
+)
+def test_a_template_that_needs_the_whole_of_a_divided_list_does_not_compile(source):
+    with pytest.raises(TemplateError):
+        compile_template(source, divided="items")
