@@ -57,6 +57,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits. Eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The letters of "ad-300" and "sidebar2", but none of those in a hash such as "3ad9f".
@@ -134,7 +136,7 @@ class Layout:
     def __init__(self, html: str):
         self.elements = [Element("", "", None)]
         self._pieces: list[tuple[Element, str]] = []
-        self._parse(html)
+        self._parse(_LONG_REFERENCE.sub(r"&#0\1", html.removeprefix("\N{BYTE ORDER MARK}")))
         self._mark_furniture()
         self._weigh()
 
@@ -172,8 +174,9 @@ class Layout:
             if element.parent in inside:
                 inside.add(element)
         pieces = (
-            unescape(piece) if element in inside and not element.unwanted else " "
+            unescape(piece)
             for element, piece in self._pieces
+            if piece.isspace() or (element in inside and not element.unwanted)
         )
         return " ".join("".join(pieces).split())
 

@@ -39,6 +39,9 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p > b {}</sty
         ("<p>cut<script>var a = '<p>never closed", "cut"),
         ("<p>cut<!-- never closed <p>x", "cut"),
         ("<p>cut <a href='x", "cut"),
+        ("\ufeff<p>after a byte order mark", "after a byte order mark"),
+        ("<p>un<span hidden>x</span>broken<div hidden>x</div>apart", "unbroken apart"),
+        pytest.param(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A", id="long references"),
         pytest.param("<div>" * 50_000 + "deep", "deep", id="deep"),
         pytest.param("<p>" + "<b>x</i> " * 50_000, " ".join("x" * 50_000), id="unbalanced"),
     ],
