@@ -10,7 +10,7 @@ from typing import NamedTuple
 CONTEXT_CHARS = 60
 
 # Words that announce a credential, and words that announce a harmless random-looking string.
-SECRET_WORDS = "token secret password passwd pwd key auth bearer credential".split()
+SECRET_WORDS = "token secret password passphrase passwd pwd key auth bearer credential".split()
 HARMLESS_WORDS = "sha md5 hash digest checksum commit uuid etag public".split()
 PLACEHOLDER_WORDS = "example sample dummy fake your changeme todo xxxx".split()
 
@@ -32,9 +32,20 @@ DICTIONARY = """
 """.split()
 
 _DICTIONARY = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
-_KEY_FILE = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]+-----)"
-_SECRET_NAME = rf"(?i:{'|'.join(SECRET_WORDS)})\w{{0,24}}+"
-_ASSIGNED_VALUE = r"""["']? ?(?::=|=>|[:=]) ?["'`]?([^\s"'`,;]{8,})"""
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
+_KEY_FILE = rf"(-----BEGIN {_KEY_LABEL}-----(?:[^-]|-(?!----))*+-----END [A-Z ]+-----)"
+# A secret word counts where a word of a name ends: in "apiKeyId", not in "keyboard" or "AUTHOR".
+_WORD_END = r"(?![a-z])(?!(?<=[A-Z])[A-Z])"
+_SECRET_WORD = re.compile(rf"(?i:(?:{'|'.join(SECRET_WORDS)})(?:s|ori[sz]ation)?){_WORD_END}")
+_SECRET_NAME = rf"{_SECRET_WORD.pattern}\w{{0,24}}+"
+_ASSIGNS = r"""["']?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+# A quoted value ends at its quote. A bare one ends before a separator, before the next parameter
+# of a URL, and before a last bracket that it did not open. A URL is no value, but is searched.
+_QUOTED = r"""(?<=")[^\s"]{8,}+(?=")|(?<=')[^\s']{8,}+(?=')"""
+_BARE = r"""(?:[^\s"'`,;&()]|&(?!\w++=)|\([\w.]*+\)?|\)(?=[^\s"'`,;:.)])){8,}+"""
+_VALUE = rf"""["'`]?(?![\w+]{{1,24}}://)({_QUOTED}|{_BARE})"""
+_URL_USER = r"://[^\s:/@]*+:"
+_ENDS_IN_URL_USER = re.compile(rf"{_URL_USER}\Z")
 _LONG_TOKEN = r"(?a)(?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{16,}+)*+={0,2})"
 
 
@@ -47,24 +58,30 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("private_key", ("PRIVATE KEY-----",), re.compile(_KEY_FILE)),
-    Rule("url_password", ("://",), re.compile(r"://[^\s:/@]++:([^\s@/]{4,}+)@")),
-    Rule("assignment", ("=", ":"), re.compile(_SECRET_NAME + _ASSIGNED_VALUE)),
+    Rule("private_key", ("PRIVATE KEY",), re.compile(_KEY_FILE)),
+    Rule("url_password", ("://",), re.compile(rf"{_URL_USER}([^\s@/]{{4,}}+)@")),
+    Rule("assignment", ("=", ":"), re.compile(_SECRET_NAME + _ASSIGNS + _VALUE)),
+    Rule("option", ("--",), re.compile(rf"--[a-z-]{{0,24}}{_SECRET_NAME}[ \t]++(?!-){_VALUE}")),
+    Rule("element", ("</",), re.compile(rf"<[\w:.-]{{0,24}}{_SECRET_NAME}>([^\s<]{{8,}}+)</")),
     Rule("long_token", ("",), re.compile(_LONG_TOKEN)),
 )
 # The published prefixes of cloud, code hosting, chat, payment and web tokens, and of key files.
 _KNOWN_PREFIX = re.compile(r"AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abp]-|[sr]k_live_|eyJ|-----BEGIN")
+# How file paths, dates and version numbers begin.
+_KNOWN_SHAPE = re.compile(r"[~.]{0,2}(?:/[a-z0-9_.-]{2,}+){2}|\d{4}-\d\d-\d\d|[v^~]?\d++\.\d++\.\d")
 
 FEATURES = (
     "log_length",
     "entropy",
     "digit_share",
     "symbol_share",
+    "rarer_case_share",
     "class_changes",
     "sequential_steps",
     "vowel_alternation",
     "dictionary_coverage",
     "known_prefix",
+    "known_shape",
     "is_reference",
     "is_placeholder",
     "settings_path",
@@ -72,6 +89,7 @@ FEATURES = (
     "secret_word_before",
     "harmless_word_before",
     "assigned",
+    "follows_url_user",
     "secret_word_after",
 )
 
@@ -104,28 +122,31 @@ def features(value: str, before: str, after: str, path: str) -> list[float]:
     lower, steps = value.lower(), max(1, len(value) - 1)
     classes = [_character_class(character) for character in value]
     vowels = [character in "aeiou" if character.isalpha() else None for character in lower]
-    line = before[-CONTEXT_CHARS:].rpartition("\n")[2].lower()
+    line = before[-CONTEXT_CHARS:].rpartition("\n")[2]
     words_before = " ".join(line.split()[-4:])
-    words_after = " ".join(after[:CONTEXT_CHARS].partition("\n")[0].lower().split()[:4])
+    words_after = " ".join(after[:CONTEXT_CHARS].partition("\n")[0].split()[:4])
     shares = [count / len(value) for count in Counter(value).values()]
     measured = (
         math.log2(len(value)),
         -sum(share * math.log2(share) for share in shares),
         classes.count("digit") / len(value),
         classes.count("symbol") / len(value),
+        min(classes.count("upper"), classes.count("lower")) / len(value),
         sum(a != b for a, b in pairwise(classes)) / steps,
         sum(ord(b) - ord(a) in (0, 1) for a, b in pairwise(value)) / steps,
         sum({a, b} == {True, False} for a, b in pairwise(vowels)) / steps,
         sum(map(len, _DICTIONARY.findall(lower))) / len(value),
         bool(_KNOWN_PREFIX.match(value)),
+        bool(_KNOWN_SHAPE.match(lower)),
         value.startswith(("${", "{{", "<", "%(")) or value.endswith((")", "(", "[", "]")),
         _mentions(lower, PLACEHOLDER_WORDS),
         bool(SETTINGS_PATH.search(path.lower())),
         bool(HARMLESS_PATH.search(path.lower())),
-        _mentions(words_before, SECRET_WORDS),
-        _mentions(words_before, HARMLESS_WORDS),
-        line.rstrip(" \"'`>").endswith(("=", ":")),
-        _mentions(words_after, SECRET_WORDS),
+        bool(_SECRET_WORD.search(words_before)),
+        _mentions(words_before.lower(), HARMLESS_WORDS),
+        line.rstrip(" \t\"'`>").endswith(("=", ":")),
+        bool(_ENDS_IN_URL_USER.search(line)),
+        bool(_SECRET_WORD.search(words_after)),
     )
     return [float(number) for number in measured]
 

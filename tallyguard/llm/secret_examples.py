@@ -4,6 +4,7 @@ All values are made up: random characters in the published formats of credential
 shapes that scanners commonly mistake for them.
 """
 
+from datetime import UTC, datetime
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -36,7 +37,10 @@ _SECRET_LEADS = (
     "Authorization: Bearer ",
     "export DB_PASSWORD='",
     "my access key is ",
+    "client --password ",
+    "<apiKey>",
 )
+_URL_LEADS = ("postgres://app:", "https://build:")
 _HARMLESS_LEADS = ("commit ", 'sha256 = "', "checksum: ", '"etag": "', "uuid=", 'public_key = "')
 _NEUTRAL_LEADS = ("", "as shown in ", "order number ", "see also the ", 'name = "', "id: ")
 _PATHS = ("", "", "", "src/main.py", ".env", "deploy/config.yaml", "docs/usage.md", "tests/data.py")
@@ -62,13 +66,15 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 
 def _secret(random: Random) -> tuple[str, tuple[str, ...]]:
     prefix, alphabet, length = random.choice(_PREFIXED_FORMATS)
-    password = _drawn(random, _ALPHANUMERIC + "!#%*_", random.randint(10, 24))
+    others = random.choice(("", digits, digits + "!#%*_", digits + "!#%&*+,-.;=?_"))
+    password = _drawn(random, ascii_letters + others, random.randint(10, 24))
     return random.choice(
         (
             (prefix + _drawn(random, alphabet, length), _SECRET_LEADS + _NEUTRAL_LEADS),
             (_drawn(random, _HEX, random.choice((24, 32, 40, 64))), _SECRET_LEADS),
             (_drawn(random, _BASE64, random.randint(20, 64)), _SECRET_LEADS),
-            (password, (*_SECRET_LEADS, "postgres://app:", "https://build:")),
+            (password, _SECRET_LEADS),
+            (random.choice((password, _drawn(random, _HEX, 32))), _URL_LEADS),
         )
     )
 
@@ -92,10 +98,22 @@ def _false_alarm(random: Random) -> tuple[str, tuple[str, ...]]:
             (_pronounceable(random, random.randint(4, 12)), anywhere),
             (reference % "_".join(words).upper(), anywhere),
             (prefix + filler[: random.randint(8, 32)], anywhere),
+            *[(setting, anywhere) for setting in _settings(random, words)],
         )
     )
 
 
+def _settings(random: Random, words: list[str]) -> tuple[str, ...]:
+    """What is often kept beside a credential: its file, its expiry and a version."""
+    folders = [random.choice((word, _drawn(random, ascii_lowercase + "_", 4))) for word in words]
+    version = ".".join(str(random.randrange(30)) for _ in range(3))
+    return (
+        random.choice(("/", "./", "~/.")) + "/".join(folders) + random.choice((".pem", ".p12")),
+        datetime.fromtimestamp(random.randrange(2**31), UTC).isoformat(),
+        version + random.choice(("-rc1", "-alpha.2", "+build7")),
+    )
+
+
 def _drawn(random: Random, alphabet: str, length: int) -> str:
     return "".join(random.choices(alphabet, k=length))
 

@@ -1,13 +1,14 @@
 """The scan on held-out findings. Every credential here is random text made up for the test."""
 
 import re
+import time
 from random import Random
 from string import ascii_letters, digits
 
 import pytest
 
 from tallyguard.llm.queries import read_table
-from tallyguard.llm.secret_candidates import FEATURES, features
+from tallyguard.llm.secret_candidates import FEATURES, candidates, features
 from tallyguard.llm.secret_examples import starter_findings
 from tallyguard.llm.secret_scan import REDACTION, scan_secrets, train_filter
 from tests.llm.support import as_frame, assert_rows, given_folder, with_odd_rows
@@ -31,13 +32,23 @@ def test_held_out_findings_are_classified_well(spark, starter):
 
 def test_secrets_are_redacted_and_look_alikes_are_left_alone(spark, starter):
     hexadecimal = noise(40, "0123456789abcdef")
-    pem = "-----{0} RSA PRIVATE KEY-----"
+    pem, pgp = "-----{0} RSA PRIVATE KEY-----", "-----{0} PGP PRIVATE KEY BLOCK-----"
     secrets = {
         '\U0001f600 auth_token = "%s" and so on': hexadecimal,
         "pasted %s by mistake": "ghp_" + noise(36),
         "mysql://root:%s@db.test/app": noise(16),
         "{'apiKey': '%s'}": noise(32),
         "the file:\n%s\nends": "\n".join([pem.format("BEGIN"), noise(640), pem.format("END")]),
+        "exported:\n%s": "\n".join([pgp.format("BEGIN"), noise(900), pgp.format("END")]),
+        'password      = "%s"': noise(14),
+        "secret:\t%s": noise(15),
+        'settings["db_password"] = "%s"': f"{noise(6)},{noise(5)};{noise(4)}",
+        "redis://:%s@cache.test:6379": noise(17),
+        "https://api.test/items?token=%s&page=2": noise(18),
+        "auth_url = https://ci:%s@login.test/v2": noise(21),
+        "connect(password=%s)": noise(13),
+        "backup --db-password %s --quiet": noise(12),
+        "<server><password>%s</password></server>": noise(19),
     }
     harmless = [
         f"fixed in commit {hexadecimal} last week",
@@ -45,6 +56,12 @@ def test_secrets_are_redacted_and_look_alikes_are_left_alone(spark, starter):
         'password = "your_password_here"',
         "api_key: ${SERVICE_API_KEY}",
         "token = request.get_access_token()",
+        "token = load_token(self.config)",
+        "key_path: /etc/ssl/id_rsa.pem",
+        "token_expiry: 2024-03-01T10:00:00Z",
+        "auth_version = 24.3.1-beta2",
+        "<password>${env.SERVER_PASSWORD}</password>",
+        "<key>ApplicationName</key>",
         'secret = "xxxxxxxxxxxxxxxxxxxxxxxx"',
         "see AbstractConnectionFactoryProvider in src/main/java/server/handlers",
         "Donaudampfschifffahrtsgesellschaft",
@@ -59,6 +76,26 @@ def test_secrets_are_redacted_and_look_alikes_are_left_alone(spark, starter):
     assert all(row.n_candidates for row in scanned.collect() if row.text in harmless)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "keyboard = Mechanical2000",
+        "AUTHOR: J.R.Montgomery",
+        "auth_url = https://login.test/v2.0",
+        "backup --ask-password --skip-checks",
+    ],
+)
+def test_longer_words_urls_and_further_options_are_no_candidates(text):
+    assert not list(candidates(text))
+
+
+@pytest.mark.parametrize("piece", ["-", "key", "key ", 'key="', "key=(", "<key>", "://:", "&a"])
+def test_long_runs_of_near_misses_take_linear_time(piece):
+    started = time.process_time()
+    list(candidates(piece * 100_000 + "</"))
+    assert time.process_time() - started < 2
+
+
 def test_own_findings_teach_the_forest_that_a_path_is_harmless(spark):
     paths = {"deploy/.env": True, "tests/fixtures.py": False}
     rows = [(noise(20 + at), "key=", None, *path) for at in range(40) for path in paths.items()]
