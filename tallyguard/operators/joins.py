@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEW_ROWS = 10_000
+FEW_BYTES = 2**24
 # The bitmap of `sieve` has at most so many 64-bit words.
 SIEVE_WORDS = 2**20
 
@@ -40,8 +41,13 @@ def lookup(
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it has `FEW_ROWS` at most; else leave it to Spark."""
-    return F.broadcast(table) if len(table.select().take(FEW_ROWS + 1)) <= FEW_ROWS else table
+    """Mark a stored table for broadcast if it is measured to be small; else leave it to Spark.
+
+    Small is `FEW_ROWS` at most which, written out as JSON, take `FEW_BYTES` at most.
+    """
+    sizes = table.selectExpr("octet_length(to_json(struct(*)))").take(FEW_ROWS + 1)
+    is_small = len(sizes) <= FEW_ROWS and sum(size for (size,) in sizes) <= FEW_BYTES
+    return F.broadcast(table) if is_small else table
 
 
 def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str], matching: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from tallyguard.operators.joins import FEW_BYTES, FEW_ROWS, broadcast_if_few
 from tallyguard.operators.ordered import with_previous
 from tallyguard.plans.gold import account_profiles, with_profile
 from tallyguard.plans.silver import merge_into_silver
@@ -125,6 +126,17 @@ def test_rules_and_time_ranges_are_matched_by_key(spark, extracts, query):
     assert not re.search("Cartesian|Broadcast|Python", plan)
 
 
+@pytest.mark.parametrize(
+    ("rows", "width", "is_broadcast"),
+    [(0, 1, True), (FEW_ROWS, 1, True), (FEW_ROWS + 1, 1, False), (4, FEW_BYTES // 4, False)],
+)
+def test_a_table_is_broadcast_only_if_its_rows_and_bytes_are_few(spark, rows, width, is_broadcast):
+    table = spark.range(rows).selectExpr("id", f"repeat(string(id % 10), {width}) AS text")
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(spark.range(9).join(broadcast_if_few(table), "id"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_a_small_batch_shuffles_none_of_a_long_history(lake):
     history, batch = deliveries(lake.spark, 0, 20_000, 2), deliveries(lake.spark, -5, 5, 1)
     alerts = lake.live("alerts")
