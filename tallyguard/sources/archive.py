@@ -1,17 +1,18 @@
 """Turning an archive of landed lines back into CSV files, so that they can be loaded."""
 
 from collections.abc import Sequence
+from secrets import randbits
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyguard.operators.joins import broadcast_if_few, lookup
 from tallyguard.runtime.scratch import materialize
 from tallyguard.runtime.session import run_side_by_side
+from tallyguard.sources import landing
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import Source
 from tallyguard.sources.lakehouse import Lakehouse
-from tallyguard.sources.landing import delivery_label, landing_label, read_receipts, receipts_folder
 
 LINES_PER_PART = 2_000_000
 
@@ -36,29 +37,39 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     no task writes a huge file alone. A record is one line, so line breaks in it become spaces.
 
     Each file gets a receipt once all are written, and one that has a receipt is not written again.
-    So restore files while the folder's ingest is stopped.
+    So restore files while the folder's ingest is stopped. A restore that died is completed by
+    running it again: the parts that it had put in place are kept.
     """
     parts = F.ceil(F.count("*") / lines_per_part).alias("parts")
-    labels = {"delivery": delivery_label(), "landing": landing_label()}
+    labels = {"delivery": landing.delivery_label(), "landing": landing.landing_label()}
     archived = archive.groupBy(*_FILE).agg(parts).withColumns(labels)
-    restored = read_receipts(archive.sparkSession, folder)
-    files = materialize(lookup(archived, restored, restored.columns, "left_anti"))
+    restored = landing.read_receipts(archive.sparkSession, folder)
+    wanted = lookup(archived, restored, restored.columns, "left_anti")
+    in_place = landing.parts_in_place(archive.sparkSession, folder)
+    files = materialize(lookup(wanted, in_place, list(labels)))
 
     piece = F.concat_ws("_", "landing", "part").alias("piece")
-    headers = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "delivery", piece, F.col("header").alias("line")
+    is_missing = "array_contains(in_place, part) IS NOT TRUE"
+    headers = (
+        files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(is_missing)
+        .select("delivery", piece, F.col("header").alias("line"))
     )
-    (
+    lines = (
         lookup(archive, broadcast_if_few(files), _FILE, "inner")
         .withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
+        .where(is_missing)
         .select("delivery", piece, "line", "line_id")
         .unionByName(headers, allowMissingColumns=True)
         .repartition("delivery", "piece")
         .sortWithinPartitions("delivery", "piece", F.asc_nulls_first("line_id"))
         .select("delivery", "piece", F.regexp_replace("line", r"[\r\n]", " ").alias("line"))
-        .write.mode("append")
-        .partitionBy("delivery", "piece")
-        .text(folder)
     )
+    _appending(lines).partitionBy("delivery", "piece").text(folder)
     receipts = files.select("delivery", *restored.columns).repartition("delivery")
-    receipts.write.mode("append").partitionBy("delivery").json(receipts_folder(folder))
+    _appending(receipts).partitionBy("delivery").json(landing.receipts_folder(folder))
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    """With a number of its own, a write does not commit the files that a dead one left pending."""
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", randbits(31))

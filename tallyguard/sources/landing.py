@@ -13,6 +13,7 @@ from tallyguard.operators.joins import lookup
 from tallyguard.runtime.files import Folder
 
 _RESTORED = r"/delivery=(\w+)/piece=(-?\d+)_[^/]*/[^/]+\z"
+_PART = r"/delivery=(\w+)/piece=([^/]+)_(\d+)/[^/]+\z"
 _RECEIPT = "file_name string, landing string"
 # By default Spark silently skips files that are a week older than the newest one it has seen.
 _ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -78,6 +79,18 @@ def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_RECEIPT).json(receipts_folder(folder), recursiveFileLookup=True)
 
 
+def parts_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """By ``delivery`` and ``landing`` label, the numbers of the parts that are ``in_place``."""
+    Folder(spark, folder).create()
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    labels = files.select([F.regexp_extract("path", _PART, group) for group in (1, 2, 3)])
+    return (
+        labels.toDF("delivery", "landing", "part")
+        .groupBy("delivery", "landing")
+        .agg(F.collect_set(F.col("part").try_cast("long")).alias("in_place"))
+    )
+
+
 def receipts_folder(folder: str) -> str:
     """Where the names of the files that were restored to a landing folder are kept."""
     return f"{folder}_receipts"

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import shutil
 from datetime import UTC, datetime
 from functools import partial
 from itertools import accumulate
@@ -146,6 +147,20 @@ def test_a_large_archived_file_is_restored_in_parts_and_loads_as_one(lake):
     assert history.collect() == [("big.csv", 0, 50)]
 
 
+def test_a_restore_that_died_while_committing_is_completed_without_repeats(lake, tmp_path):
+    lines = [(at, "bank_details", "big.csv", LANDED, "client_id", f"K{at:02d}") for at in range(50)]
+    archive = from_arrow(lake.spark, as_table("landing_lines", lines))
+    whole, folder = tmp_path / "whole", Path(lake.landing(BANK_DETAILS))
+    restore_files(archive, str(whole), lines_per_part=20)
+    committed, pending, _ = whole.glob("*/piece=*")
+    shutil.copytree(committed, folder / committed.relative_to(whole))
+    shutil.copytree(pending, folder / "_temporary/0/task_1" / pending.relative_to(whole))
+
+    restore_files(archive, str(folder), lines_per_part=20)
+    ingest_sources(lake, [BANK_DETAILS], files_per_batch=9)
+    assert bronze(lake, "client_id", "file_name") == [(line[-1], "big.csv") for line in lines]
+
+
 def test_a_name_that_landed_twice_is_committed_at_once_and_apart_from_others(lake):
     files = [("a.csv", "client_id"), ("b.csv", "client_id"), ("a.csv", "Client ID"), ("c.csv", "x")]
     lines = [(at, "bank_details", name, LANDED, top, "K1") for at, (name, top) in enumerate(files)]
