@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyguard.llm.columns import or_empty
@@ -45,14 +45,12 @@ _LOG_SCALE = 5
 class Training:
     """How the classifier is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, drawn by a hash of their id, and
-    from the ``max_words`` words that tell most about the label. Both bound what is broadcast and
-    collected. A word needs a G statistic of ``min_significance``, by default that of p = 0.001.
-    ``fairness`` weighs the counterfactual penalty.
+    It learns from at most ``max_examples`` labelled documents, drawn by a hash of their id. Every
+    word with a G statistic of ``min_significance``, by default that of p = 0.001, gets a weight of
+    its own. ``fairness`` weighs the counterfactual penalty.
     """
 
     max_examples: int = 100_000
-    max_words: int = 2_000
     min_significance: float = 10.83
     fairness: float = 1.0
 
@@ -77,9 +75,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """Fit on the ``text`` of those ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Null labels and ids are passed over; an id with both labels is toxic; of several texts with one
-    id, one is used. Without any example the model calls nothing toxic.
+    id, one is used. Copies of a text are one example, which is toxic if at least half of them are.
+    Without any example the model calls nothing toxic.
     """
-    examples = materialize(_examples(docs, labels, training.max_examples))
+    examples = _examples(docs, labels, training.max_examples)
     vocabulary = _word_evidence(examples, training)
     position = {word: at for at, word in enumerate(vocabulary)}
 
@@ -130,6 +129,10 @@ def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(or_empty("text"), 256))
+
+
 def _length_feature(distinct_words: int) -> float:
     return math.log1p(distinct_words) / _LOG_SCALE - 1
 
@@ -150,11 +153,20 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     schema = "words string, swaps array<struct<removed: string, added: string>>"
-    described = with_computed(texts, lambda: describe, ["text"], schema)
-    one_per_id = described.groupBy("doc_id").agg(
-        F.max(F.struct(F.xxhash64("text").alias("digest"), "toxic", "words", "swaps")).alias("row")
+    described = materialize(
+        with_computed(texts, lambda: describe, ["text"], schema)
+        .withColumns({"digest": _digest(), "row": F.monotonically_increasing_id()})
+        .drop("text")
+    )
+    one_per_text = (
+        described.groupBy("doc_id")
+        .agg(F.max(F.struct("digest", "toxic", "row")).alias("one"))
+        .groupBy("one.digest")
+        .agg(F.min("one.row").alias("row"), (F.avg("one.toxic") >= 0.5).cast("int").alias("toxic"))
     )
-    return one_per_id.select("row.*").withColumn("words", F.array_remove(F.split("words", " "), ""))
+    chosen = F.broadcast(materialize(one_per_text.select("row", "toxic")))
+    words = F.array_remove(F.split("words", " "), "").alias("words")
+    return described.drop("toxic").join(chosen, "row").select("digest", "toxic", words, "swaps")
 
 
 def _word_evidence(examples: DataFrame, training: Training) -> dict[str, float]:
@@ -170,10 +182,8 @@ def _word_evidence(examples: DataFrame, training: Training) -> dict[str, float]:
         .groupBy("word")
         .agg((for_toxic - against).alias("evidence"), significance.alias("significance"))
         .where(F.col("significance") >= training.min_significance)
-        .orderBy(F.desc("significance"), "word")
-        .limit(training.max_words)
     )
-    evidence = {row.word: row.evidence for row in telling.collect()}
+    evidence = {row.word: row.evidence for row in sorted(telling.collect())}
     return evidence | dict.fromkeys(_SUBSTITUTES, 0.0)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tallyguard.llm.queries import toxicity_scores
 from tallyguard.llm.toxicity import Training, counterfactuals, score, train
-from tests.llm.support import as_frame, given_folder, given_rows, with_odd_rows, write_corpus
+from tests.llm.support import as_frame, given_folder, given_rows, prose, with_odd_rows, write_corpus
 
 
 def biased_corpus():
@@ -36,6 +36,30 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     assert swapped[0] == pytest.approx(swapped[1], abs=0.02)
 
 
+def trained_on(spark, examples):
+    texts, labels = zip(*examples)
+    docs = as_frame(spark, "documents", list(enumerate(texts)))
+    return train(docs, as_frame(spark, "labels", list(enumerate(labels))))
+
+
+def test_thousands_of_more_telling_words_crowd_out_no_insult(spark):
+    rant = prose(Random(1), 2500)
+    examples = [(f"{rant} r{at}", 1) for at in range(30)]
+    examples += [(f"so vile v{at}", 1) for at in range(10)]
+    examples += [(f"so calm c{at}", 0) for at in range(300)]
+    model = trained_on(spark, examples)
+    assert {"vile", *rant.split()} <= model.weights.keys()
+    assert model.probability("so calm today") < 0.5 < model.probability("so vile today")
+
+
+def test_copies_of_a_text_are_one_example(spark):
+    examples = [(f"so {'calm' if at % 4 else 'vile'} n{at}", int(at % 4 == 0)) for at in range(80)]
+    rant = prose(Random(1), 50)
+    once = trained_on(spark, [*examples, (rant, 1)])
+    often = trained_on(spark, [*examples, *[(rant, 1)] * 30, (rant, 0)])
+    assert (often.weights, often.bias) == (once.weights, once.bias)
+
+
 def test_swaps_stay_within_a_sentence_and_a_kind_of_term():
     swaps = set(counterfactuals("A Deaf and blind cat. No term here. Elderly?"))
     assert {("deaf", None), ("deaf", "elderly"), ("elderly", "deaf")} <= swaps
