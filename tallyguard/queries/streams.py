@@ -4,6 +4,7 @@ Rows are fed in ``waves`` in order of arrival, and the job is stopped and resume
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,7 +207,8 @@ def stream_live_risk_alerts(
 
     Profiles and model are learned anew at each of the ``refreshes``, by default as each month
     begins, from all that had arrived by then; until the first, only rules and failed logins alert.
-    Accounts and customers arrive along with the transactions. A last refresh takes in the late
+    All that lands between two refreshes is judged by the accounts and customers as they stand at
+    the end of that span, in however many waves it arrives. A last refresh takes in the late
     verdicts and leaves the lakehouse in ``root`` ready for what comes next.
 
     ``signal`` is ``high_amount``, ``unusual_country``, ``rule`` or ``model`` for an alert on one
@@ -223,15 +225,16 @@ def stream_live_risk_alerts(
         return known.transactions(*JUDGED_COLUMNS, LABEL)
 
     learned = history(bank).limit(0)
-    for pause in [*sorted({*refreshes, *feed.pauses(1), *log.pauses(1)}), None]:
-        arrived = bank.before(pause) if pause else bank
+    cuts = sorted({*feed.pauses(1), *log.pauses(1)})
+    for start, end in pairwise(["", *sorted(set(refreshes)), None]):
+        arrived = bank.before(end) if end else bank
         risk.refresh(learned, arrived.account_details(), bank.table(RULES))
-        feed.release(before=pause)
-        log.release(before=pause)
-        job.catch_up()
-        if pause in refreshes:
-            learned = history(arrived)
-    risk.refresh(history(bank), bank.account_details(), bank.table(RULES))
+        for pause in [*(cut for cut in cuts if start < cut and (not end or cut < end)), end]:
+            feed.release(before=pause)
+            log.release(before=pause)
+            job.catch_up()
+        learned = history(arrived)
+    risk.refresh(learned, bank.account_details(), bank.table(RULES))
     return job.output.read()
 
 

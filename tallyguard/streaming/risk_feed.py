@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.ml.examples import LABEL, with_features
@@ -66,7 +66,7 @@ class RiskFeed:
             gold = materialize(knowledge.as_gold(events.where(F.col("attempt_id").isNull())))
             counted = _occurrences(gold, events.dropna(subset="attempt_id"))
             days = log_batch(log, counted, batch, "customer_id", "day", reach=0)
-            of_days = knowledge.day_alerts(days.touched(days.rows, "signal", "day"))
+            of_days = knowledge.day_alerts(days.touched(days.rows, "signal", "day"), days.batch)
             found = union_all([*knowledge.transaction_alerts(gold), of_days])
             order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
             earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
@@ -137,12 +137,29 @@ class _Knowledge:
             enabled_rule_hits(gold, self._rules.read()).withColumn("signal", F.lit("rule")),
         ]
 
-    def day_alerts(self, occurrences: DataFrame) -> DataFrame:
-        """The days on which a customer has more different occurrences than the signal allows."""
+    def day_alerts(self, occurrences: DataFrame, batch: DataFrame) -> DataFrame:
+        """The days on which a customer has more different occurrences than the signal allows.
+
+        A day is counted as of each arrival from its first in the ``batch`` on, so its earliest
+        alert is the same wherever the batch ends.
+        """
+        day = ["signal", "customer_id", "day"]
+        firsts = occurrences.groupBy(*day, "id").agg(F.min("arrived_at").alias("arrived_at"))
+        starts = batch.groupBy(day).agg(F.min("arrived_at").alias("arrived_at"))
+        so_far = Window.partitionBy(day).orderBy("arrived_at")
         days = (
-            occurrences.groupBy("signal", "customer_id", F.to_date("day").alias("event_date"))
-            .agg(F.count_distinct("id").alias("observed"), F.max("arrived_at").alias("arrived_at"))
-            .where(F.col("observed") > 1)
+            union_all([firsts, starts])
+            .groupBy(*day, "arrived_at")
+            .agg(F.count("id").alias("new"), F.bool_or(F.isnull("id")).alias("starts"))
+            .select(
+                "signal",
+                "customer_id",
+                F.to_date("day").alias("event_date"),
+                "arrived_at",
+                F.sum("new").over(so_far).alias("observed"),
+                F.bool_or("starts").over(so_far).alias("started"),
+            )
+            .where(F.col("started") & (F.col("observed") > 1))
         )
         fixed_limit = F.when(F.col("signal") == "failed_logins", MIN_FAILURES - 1)
         return (

@@ -247,5 +247,13 @@ def test_the_feed_finds_what_brute_force_finds_in_awkward_rows(odd_feed, extract
         assert len(rows) and set(map(tuple, found.values)) == set(map(tuple, rows.values)), signal
 
 
+def test_the_feed_raises_the_same_alerts_whatever_the_wave_size(spark, odd_feed, extracts):
+    bank = Bank(spark, extracts["odd"])
+    most = max(bank.table(name).count() for name in ("raw_transactions", "login_attempts"))
+    with patch("tallyguard.sources.replay.WAVE_ROWS", most - 1):
+        alerts = streams.stream_live_risk_alerts(spark, extracts["odd"], refreshes=[CUTOFF])
+    assert_same_rows(alerts.toArrow(), odd_feed)
+
+
 def test_the_feed_is_silent_without_rows(result):
     assert result("stream_live_risk_alerts", "empty").num_rows == 0
