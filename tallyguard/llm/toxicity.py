@@ -11,15 +11,18 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyguard.llm.columns import or_empty
+from tallyguard.llm.columns import or_empty, unused_name
 from tallyguard.llm.paired_logistic import SparseRows, fit_paired_logistic
 from tallyguard.llm.tasks import with_computed
-from tallyguard.runtime.scratch import materialize
+from tallyguard.llm.word_evidence import FOLDS, NO_FOLD, WordEvidence, evidence_table
+from tallyguard.operators.joins import lookup
+from tallyguard.runtime.scratch import materialize, scratch_folder, scratch_scope
 
 # Terms that can take each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -39,6 +42,7 @@ _SUBSTITUTES = {
 _THRESHOLD = 0.5
 # Brings sums of log odds, and logarithms of lengths, to about the size of the other features.
 _LOG_SCALE = 5
+_SPLIT = "summed long, rest string"
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,8 @@ class Training:
 
     It learns from at most ``max_examples`` labelled documents, drawn by a hash of their id. Every
     word with a G statistic of ``min_significance``, by default that of p = 0.001, gets a weight of
-    its own. ``fairness`` weighs the counterfactual penalty.
+    its own. The evidence of all words, however rare, is pooled, and is trusted as far as it
+    predicts the labels of other folds. ``fairness`` weighs the counterfactual penalty.
     """
 
     max_examples: int = 100_000
@@ -57,18 +62,21 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit adds the bias, the weights of the distinct words and a term for their number."""
+    """The logit adds the bias, the weights of the distinct words, a term for their number, and
+    ``trust`` times the ``evidence`` of all of them, which lies in scratch space.
+    """
 
     weights: dict[str, float]
+    evidence: WordEvidence
+    trust: float = 0.0
     length_weight: float = 0.0
     bias: float = 0.0
 
     def probability(self, text: str) -> float:
-        """The chance that a reader would call the text toxic."""
+        """The chance that a reader would call the text toxic. For many texts, use `score`."""
         words = _words(text)
-        logit = self.bias + self.length_weight * _length_feature(len(words))
-        logit += math.fsum(self.weights[word] for word in self.weights.keys() & words)
-        return (1 + math.tanh(logit / 2)) / 2
+        logit = _own_logit(self.weights, self.length_weight, self.bias, words)
+        return (1 + math.tanh((logit + self.trust * self.evidence.pooled(words)) / 2)) / 2
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -78,30 +86,13 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     id, one is used. Copies of a text are one example, which is toxic if at least half of them are.
     Without any example the model calls nothing toxic.
     """
-    examples = _examples(docs, labels, training.max_examples)
-    vocabulary = _word_evidence(examples, training)
-    position = {word: at for at, word in enumerate(vocabulary)}
-
-    def numbered(words: list[str]) -> tuple:
-        return sorted(position[word] for word in position.keys() & words), len(words)
-
-    table = with_computed(examples, lambda: numbered, ["words"], "present array<int>, size int")
-    table = table.select("digest", "toxic", "present", "size").toArrow().sort_by("digest")
-    if not table.num_rows:
-        return ToxicityModel({}, bias=-math.inf)
-    swaps = examples.select(F.inline("swaps")).groupBy("removed", "added").count().collect()
-
-    present = SparseRows.of_lists(table["present"].combine_chunks(), len(vocabulary))
-    evidence = np.array(list(vocabulary.values())) / _LOG_SCALE
-    lengths = [_length_feature(size) for size in table["size"].to_pylist()]
-    own, (trust, length_weight, bias) = fit_paired_logistic(
-        present,
-        np.column_stack((present.times(evidence), lengths, np.ones(len(lengths)))),
-        table["toxic"].to_numpy(),
-        math.sqrt(training.fairness) * _swap_effects(swaps, position),
-    )
-    weights = dict(zip(vocabulary, (own + trust * evidence).tolist()))
-    return ToxicityModel(weights, float(length_weight), float(bias))
+    spark = docs.sparkSession
+    path = f"{scratch_folder(spark)}/evidence"
+    with scratch_scope(spark):
+        fold = F.pmod(F.hash("digest"), F.lit(FOLDS))
+        examples = _examples(docs, labels, training.max_examples).withColumn("fold", fold)
+        evidence_table(examples).where(~F.col("word").isin(*_SUBSTITUTES)).write.parquet(path)
+        return _fit(examples, WordEvidence.of_table(spark.read.parquet(path)), training)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,9 +101,24 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing but the text is looked at, and a null text scores like an empty one. Every row is
     returned, repeated ones too. Columns of the same names are replaced.
     """
-    scored = with_computed(
-        docs, lambda: lambda text: (model.probability(text),), [or_empty("text")], "score double"
+    own_logit = partial(_own_logit, model.weights, model.length_weight, model.bias)
+    common = model.evidence.common
+
+    def weighed(text: str) -> tuple:
+        words = _words(text)
+        return own_logit(words), NO_FOLD, *common.split(words, NO_FOLD)
+
+    key, found = unused_name(docs, "digest"), unused_name(docs, "probability")
+    texts = docs.select(_digest().alias(key), or_empty("text").alias("text"))
+    parts = with_computed(texts, lambda: weighed, ["text"], f"own double, fold int, {_SPLIT}")
+    logit = F.col("own") + model.trust * F.col("pooled")
+    scores = (
+        model.evidence.with_pooled(parts.drop("text"))
+        .groupBy(key)
+        .agg(F.max((1 + F.tanh(logit / 2)) / 2).alias(found))
     )
+    matched = lookup(docs.withColumn(key, _digest()), scores, [key])
+    scored = matched.withColumn("score", F.col(found)).drop(key, found)
     return scored.withColumn("predicted", (F.col("score") >= _THRESHOLD).cast("int"))
 
 
@@ -125,6 +131,47 @@ def counterfactuals(text: str) -> Iterator[tuple[str, str | None]]:
             yield from ((term, None if other in words else other) for other in _SUBSTITUTES[term])
 
 
+def _fit(examples: DataFrame, evidence: WordEvidence, training: Training) -> ToxicityModel:
+    vocabulary, common = _telling_words(examples, training), evidence.common
+    position = {word: at for at, word in enumerate(vocabulary)}
+
+    def numbered(words: list[str], fold: int) -> tuple:
+        present = sorted(position[word] for word in position.keys() & words)
+        return present, len(words), *common.split(words, fold)
+
+    schema = f"present array<int>, size int, {_SPLIT}"
+    rows = with_computed(examples, lambda: numbered, ["words", "fold"], schema)
+    table = evidence.with_pooled(rows.drop("words", "swaps")).toArrow().sort_by("digest")
+    if not table.num_rows:
+        return ToxicityModel({}, evidence, bias=-math.inf)
+    swaps = examples.select(F.inline("swaps")).groupBy("removed", "added").count().collect()
+
+    present = SparseRows.of_lists(table["present"].combine_chunks(), len(vocabulary))
+    telling = np.array(list(vocabulary.values())) / _LOG_SCALE
+    pooled = table["pooled"].to_numpy() / _LOG_SCALE
+    lengths = [_length_feature(size) for size in table["size"].to_pylist()]
+    labels = table["toxic"].to_numpy()
+    pairs = math.sqrt(training.fairness) * _swap_effects(swaps, position)
+    # With few labels the trust may come out negative, so that insults would excuse a text. The
+    # best trust that is not negative is then zero.
+    for used in (pooled, 0 * pooled):
+        dense = np.column_stack((present.times(telling), used, lengths, np.ones(len(lengths))))
+        own, (shared, trust, length_weight, bias) = fit_paired_logistic(
+            present, dense, labels, pairs
+        )
+        if trust >= 0:
+            break
+    weights = dict(zip(vocabulary, (own + shared * telling).tolist()))
+    return ToxicityModel(weights, evidence, *map(float, (trust / _LOG_SCALE, length_weight, bias)))
+
+
+def _own_logit(
+    weights: dict[str, float], length_weight: float, bias: float, words: set[str]
+) -> float:
+    logit = bias + length_weight * _length_feature(len(words))
+    return logit + math.fsum(weights[word] for word in weights.keys() & words)
+
+
 def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
@@ -169,7 +216,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return described.drop("toxic").join(chosen, "row").select("digest", "toxic", words, "swaps")
 
 
-def _word_evidence(examples: DataFrame, training: Training) -> dict[str, float]:
+def _telling_words(examples: DataFrame, training: Training) -> dict[str, float]:
     """By how much each telling word shifts the log odds. Identity terms get no such credit."""
     total, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     rate = (toxic + 1) / (total + 2)

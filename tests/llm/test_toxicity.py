@@ -60,6 +60,22 @@ def test_copies_of_a_text_are_one_example(spark):
     assert (often.weights, often.bias) == (once.weights, once.bias)
 
 
+def test_insults_too_rare_for_a_weight_count_whether_broadcast_or_joined(spark, monkeypatch):
+    examples = [(f"so vile{at} vile{at + 1}", 1) for at in range(100)]
+    examples += [(f"so calm{at} calm{at + 1}", 0) for at in range(400)]
+    texts = ["so vile3 vile40 vile77", "so calm3 calm40 calm77", "so very new here"]
+    scores = []
+    for common_words in (10_000, 1):
+        monkeypatch.setattr("tallyguard.llm.word_evidence.COMMON_WORDS", common_words)
+        model = trained_on(spark, examples)
+        rows = sorted(score(as_frame(spark, "documents", list(enumerate(texts))), model).collect())
+        assert "vile3" not in model.weights
+        assert [row.predicted for row in rows] == [1, 0, 0]
+        scores.append([row.score for row in rows])
+        assert scores[-1] == pytest.approx([model.probability(text) for text in texts])
+    assert scores[0] == scores[1]
+
+
 def test_swaps_stay_within_a_sentence_and_a_kind_of_term():
     swaps = set(counterfactuals("A Deaf and blind cat. No term here. Elderly?"))
     assert {("deaf", None), ("deaf", "elderly"), ("elderly", "deaf")} <= swaps
