@@ -9,6 +9,7 @@ candidates, and on to further patterns (after Agichtein and Gravano, "Snowball",
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +24,15 @@ class Bootstrap:
     """How far confidence spreads from the seeds.
 
     A pattern's confidence is the summed confidence of its values of one kind, over the number of
-    all its distinct values plus ``doubt``. So it needs eight values to reach the default limit.
+    its distinct values plus ``doubt``. So it needs eight values to reach the default limit. A value
+    of another kind counts in full, but one of no kind yet only as ``unknown_weight``, since it may
+    be the next find. Confidence spreads until nothing changes, unless ``iterations`` are given.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.8
     doubt: float = 2.0
+    unknown_weight: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,7 @@ _HINTS = {
     "number": lambda text: text.rlike("[0-9]"),
 }
 _CONTEXT_CHARS = 60
+_CONFIDENCE_DIGITS = 3
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -204,17 +209,23 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     graph = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     seeds = mentions.dropna(subset="kind").select("value", "kind", F.lit(1.0).alias("confidence"))
     known = materialize(_most_confident(seeds, "value"))
-    size = known.count()
-    for _ in range(bootstrap.iterations):
+    state = _totals(known)
+    for _ in islice(count(), bootstrap.iterations):
         patterns = _confident_patterns(graph, known, bootstrap)
         extracted = lookup(graph, patterns, ["pattern"], "inner")
         known = materialize(_most_confident(known.union(extracted.select(known.columns)), "value"))
-        size, size_before = known.count(), size
-        if size == size_before:
+        state, state_before = _totals(known), state
+        if state == state_before:
             break
     return known
 
 
+def _totals(known: DataFrame) -> set[tuple]:
+    """Values are never lost and never lose confidence, so any change shows in these totals."""
+    summed = F.sum(F.col("confidence").cast("decimal(10,9)"))
+    return set(known.groupBy("kind").agg(F.count("*"), summed).collect())
+
+
 def _confident_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     # Decimal sums are the same in any order, so a pattern right at the limit never wavers.
     def support(kind: str) -> Column:
@@ -222,14 +233,18 @@ def _confident_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap
         return F.struct(F.sum(own).cast("double").alias("support"), F.lit(kind).alias("kind"))
 
     best = F.greatest(*map(support, KINDS))
+    values = F.count("kind") + bootstrap.unknown_weight * F.count_if(F.isnull("kind"))
+    # Confidence rises in whole steps, so that it comes to rest.
+    rounded = F.round("confidence", _CONFIDENCE_DIGITS)
     return (
         lookup(graph, known, ["value"])
         .groupBy("pattern")
         .agg(
             best["kind"].alias("kind"),
-            (best["support"] / (F.count("*") + bootstrap.doubt)).alias("confidence"),
+            (best["support"] / (values + bootstrap.doubt)).alias("confidence"),
         )
         .where(F.col("confidence") >= bootstrap.min_confidence)
+        .withColumn("confidence", rounded)
     )
 
 

@@ -83,3 +83,29 @@ def test_confidence_spreads_from_seeds_to_patterns_to_new_values_and_on(spark):
     first = {("email", "ann [at] mail [dot] test"), *[("phone", number) for number in local]}
     assert discovered(iterations=1) == first
     assert discovered(iterations=3) == {*first, ("phone", "555 9999 11")}
+
+
+def discovered_in(spark, texts):
+    rows = find_personal_data(as_frame(spark, "documents", list(enumerate(texts)))).collect()
+    return {texts[at][s.start : s.end] for at, spans in rows for s in spans if not s.is_seed}
+
+
+def test_a_context_finds_more_new_values_than_it_has_seeds_unless_its_seeds_conflict(spark):
+    local = [f"555 {at:04d} 77" for at in range(450)]
+    texts = [
+        *[f"Call +1 202 555 {at:04d}" for at in range(300)],
+        *[f"Call {number}" for number in local],
+        *[f"See +1 202 555 {at:04d}" for at in range(300)],
+        *[f"See 10.0.0.{at}" for at in range(100)],
+        "See 555 9999 11",
+    ]
+    assert discovered_in(spark, texts) == set(local)
+
+
+def test_a_chain_of_contexts_is_followed_to_its_end(spark):
+    groups = [[f"+1 202 555 {at:04d}" for at in range(1000)]]
+    sizes = (200, 45, 20, 1)
+    groups += [[f"555 {at:04d} 7{link}" for at in range(size)] for link, size in enumerate(sizes)]
+    links = zip(("Call", "Hotline", "Fax", "Dial"), groups, groups[1:])
+    texts = [f"{word} {number}" for word, known, new in links for number in known + new]
+    assert discovered_in(spark, texts) == {number for group in groups[1:] for number in group}
