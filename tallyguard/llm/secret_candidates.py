@@ -31,6 +31,13 @@ DICTIONARY = """
     undefined update url user value variable version view with word write your
 """.split()
 
+# Words that messages and labels about credentials are commonly made of.
+MESSAGE_WORDS = """
+    a again an are at be been by can cannot characters confirm could denied do does enter expired
+    failed for forgot has have if in incorrect invalid is it least match missing must no not of on
+    or please provide required should that the this to try unknown use valid was with wrong you your
+""".split()
+
 _DICTIONARY = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
 _KEY_FILE = rf"(-----BEGIN {_KEY_LABEL}-----(?:[^-]|-(?!----))*+-----END [A-Z ]+-----)"
@@ -41,16 +48,20 @@ _SECRET_NAME = rf"{_SECRET_WORD.pattern}\w{{0,24}}+"
 _ASSIGNS = r"""["']?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
 # A quoted value ends at its quote. A bare one ends before a separator, before the next parameter
 # of a URL, and before a last bracket that it did not open. A URL is no value, but is searched.
-_QUOTED = r"""(?<=")[^\s"]{8,}+(?=")|(?<=')[^\s']{8,}+(?=')"""
-_BARE = r"""(?:[^\s"'`,;&()]|&(?!\w++=)|\([\w.]*+\)?|\)(?=[^\s"'`,;:.)])){8,}+"""
-_VALUE = rf"""["'`]?(?![\w+]{{1,24}}://)({_QUOTED}|{_BARE})"""
+_QUOTED = "|".join(rf"(?<={q})(?:\\.|[^\n{q}])++(?={q})|(?<={q})[^\n{q}]++(?={q})" for q in "\"'`")
+_QUOTED_WORD = r"""(?<=")[^\s"]++(?=")|(?<=')[^\s']++(?=')"""
+_BARE = r"""(?:[^\s"'`,;&()]|&(?!\w++=)|\([\w.]*+\)?|\)(?=[^\s"'`,;:.)]))++"""
+# Only the first word of a quoted phrase is consumed, so the rest of it is searched as well.
+_VALUE = rf"""["'`]?(?![\w+]{{1,24}}://)(?=({_QUOTED}|{_BARE}))({_QUOTED_WORD}|{_BARE})?"""
+_CONTENT = r"[ \t]*+([^\s<]++(?:[ \t]++[^\s<]++)*+)[ \t]*+"
 _URL_USER = r"://[^\s:/@]*+:"
 _ENDS_IN_URL_USER = re.compile(rf"{_URL_USER}\Z")
+_ENDS_IN_PASSWORD = re.compile(r"(?i)(?:password|passphrase|passwd|pwd|secret)\W*+\Z")
 _LONG_TOKEN = r"(?a)(?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{16,}+)*+={0,2})"
 
 
 class Rule(NamedTuple):
-    """A regex whose group 1 is the candidate. It is tried only on texts that have a ``hint``."""
+    """A regex whose groups are candidates. It is tried only on texts that have a ``hint``."""
 
     name: str
     hints: tuple[str, ...]
@@ -62,7 +73,7 @@ RULES = (
     Rule("url_password", ("://",), re.compile(rf"{_URL_USER}([^\s@/]{{4,}}+)@")),
     Rule("assignment", ("=", ":"), re.compile(_SECRET_NAME + _ASSIGNS + _VALUE)),
     Rule("option", ("--",), re.compile(rf"--[a-z-]{{0,24}}{_SECRET_NAME}[ \t]++(?!-){_VALUE}")),
-    Rule("element", ("</",), re.compile(rf"<[\w:.-]{{0,24}}{_SECRET_NAME}>([^\s<]{{8,}}+)</")),
+    Rule("element", ("</",), re.compile(rf"<[\w:.-]{{0,24}}{_SECRET_NAME}>{_CONTENT}</")),
     Rule("long_token", ("",), re.compile(_LONG_TOKEN)),
 )
 # The published prefixes of cloud, code hosting, chat, payment and web tokens, and of key files.
@@ -91,6 +102,9 @@ FEATURES = (
     "assigned",
     "follows_url_user",
     "secret_word_after",
+    "words",
+    "message_word_share",
+    "follows_password",
 )
 
 
@@ -103,17 +117,24 @@ class Candidate(NamedTuple):
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """In the order of the text. Of overlapping ones the first stays, then the longest."""
+    """In the order of the text. Of overlapping ones the first stays, then the longest.
+
+    A phrase is followed by the candidates within it, since a harmless one may quote a credential.
+    """
     found = [
-        Candidate(*match.span(1), rule.name)
+        Candidate(start, end, rule.name)
         for rule in RULES
         if any(hint in text for hint in rule.hints)
         for match in rule.regex.finditer(text)
+        for start, end in map(match.span, range(1, rule.regex.groups + 1))
+        if start < end
     ]
     reached = 0
     for candidate in sorted(found, key=lambda candidate: (candidate.start, -candidate.end)):
         if candidate.start >= reached:
-            reached = candidate.end
+            start, end, rule = candidate
+            is_phrase = rule != "private_key" and any(map(str.isspace, text[start:end]))
+            reached = start if is_phrase else end
             yield candidate
 
 
@@ -126,6 +147,7 @@ def features(value: str, before: str, after: str, path: str) -> list[float]:
     words_before = " ".join(line.split()[-4:])
     words_after = " ".join(after[:CONTEXT_CHARS].partition("\n")[0].split()[:4])
     shares = [count / len(value) for count in Counter(value).values()]
+    words = [word.strip(".,:!?") for word in lower.split()]
     measured = (
         math.log2(len(value)),
         -sum(share * math.log2(share) for share in shares),
@@ -147,6 +169,9 @@ def features(value: str, before: str, after: str, path: str) -> list[float]:
         line.rstrip(" \t\"'`>").endswith(("=", ":")),
         bool(_ENDS_IN_URL_USER.search(line)),
         bool(_SECRET_WORD.search(words_after)),
+        len(words),
+        sum(word in MESSAGE_WORDS for word in words) / max(1, len(words)),
+        bool(_ENDS_IN_PASSWORD.search(line)),
     )
     return [float(number) for number in measured]
 

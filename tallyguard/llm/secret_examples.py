@@ -11,7 +11,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyguard.llm.secret_candidates import DICTIONARY
+from tallyguard.llm.secret_candidates import DICTIONARY, MESSAGE_WORDS
 
 _HEX, _ALPHANUMERIC = "0123456789abcdef", ascii_letters + digits
 _BASE64 = _ALPHANUMERIC + "+/"
@@ -40,9 +40,12 @@ _SECRET_LEADS = (
     "client --password ",
     "<apiKey>",
 )
+_PASSWORD_LEADS = ('password = "', 'passphrase: "', "DB_PWD=", "client --password '", "<secret>")
 _URL_LEADS = ("postgres://app:", "https://build:")
 _HARMLESS_LEADS = ("commit ", 'sha256 = "', "checksum: ", '"etag": "', "uuid=", 'public_key = "')
 _NEUTRAL_LEADS = ("", "as shown in ", "order number ", "see also the ", 'name = "', "id: ")
+# Short values that programs and settings give to a secret name, and that are no credentials.
+_LITERALS = "true false null None nil yes no str string int Bearer Basic RS256 = { [ | ...".split()
 _PATHS = ("", "", "", "src/main.py", ".env", "deploy/config.yaml", "docs/usage.md", "tests/data.py")
 
 
@@ -68,6 +71,7 @@ def _secret(random: Random) -> tuple[str, tuple[str, ...]]:
     prefix, alphabet, length = random.choice(_PREFIXED_FORMATS)
     others = random.choice(("", digits, digits + "!#%*_", digits + "!#%&*+,-.;=?_"))
     password = _drawn(random, ascii_letters + others, random.randint(10, 24))
+    short = _drawn(random, _ALPHANUMERIC + others, random.randint(4, 9))
     return random.choice(
         (
             (prefix + _drawn(random, alphabet, length), _SECRET_LEADS + _NEUTRAL_LEADS),
@@ -75,15 +79,33 @@ def _secret(random: Random) -> tuple[str, tuple[str, ...]]:
             (_drawn(random, _BASE64, random.randint(20, 64)), _SECRET_LEADS),
             (password, _SECRET_LEADS),
             (random.choice((password, _drawn(random, _HEX, 32))), _URL_LEADS),
+            (short, _PASSWORD_LEADS + _SECRET_LEADS),
+            (_passphrase(random), _PASSWORD_LEADS),
         )
     )
 
 
+def _passphrase(random: Random) -> str:
+    words = [_pronounceable(random, random.randint(1, 3)) for _ in range(random.randint(2, 6))]
+    disguised = words[0].title().translate(str.maketrans("aeio", "4310"))
+    numbered = [*words, str(random.randrange(100))]
+    return " ".join(random.choice((words, numbered, [disguised, *words[1:]])))
+
+
 def _false_alarm(random: Random) -> tuple[str, tuple[str, ...]]:
     words = random.choices(DICTIONARY, k=random.randint(2, 5))
     filler = random.choice(("x" * 32, "0" * 32, "*" * 32, digits * 4, ascii_lowercase))
     prefix = random.choice(("", random.choice(_PREFIXED_FORMATS)[0]))
     reference = random.choice(("${%s}", "{{%s}}", "<%s>", "os.environ[%s]", "self.%s()"))
+    message = [*random.choices(MESSAGE_WORDS, k=random.randint(1, 5)), words[0]]
+    message += [_pronounceable(random, 2) for _ in range(random.randrange(len(message) - 1))]
+    random.shuffle(message)
+    # The token within such a sentence is a candidate of its own.
+    quoting = random.choices(MESSAGE_WORDS, k=random.randint(5, 10))
+    quoting.insert(random.randint(1, 5), _drawn(random, _ALPHANUMERIC, random.randint(20, 44)))
+    sentence = " ".join(random.choice((message, message, quoting))).capitalize()
+    short = random.choice((random.choice(_LITERALS), words[0], str(random.randrange(4000))))
+    word = random.choice((_pronounceable(random, random.randint(1, 2)), quoting[0]))
     unannounced = _HARMLESS_LEADS + _NEUTRAL_LEADS
     anywhere = _SECRET_LEADS + _NEUTRAL_LEADS
     return random.choice(
@@ -98,6 +120,10 @@ def _false_alarm(random: Random) -> tuple[str, tuple[str, ...]]:
             (_pronounceable(random, random.randint(4, 12)), anywhere),
             (reference % "_".join(words).upper(), anywhere),
             (prefix + filler[: random.randint(8, 32)], anywhere),
+            (sentence, _PASSWORD_LEADS + _SECRET_LEADS),
+            (short, _PASSWORD_LEADS + _SECRET_LEADS),
+            (random.choice((word, word.title())), _SECRET_LEADS),
+            ("{{ %s }}" % "_".join(words), _PASSWORD_LEADS + _SECRET_LEADS),
             *[(setting, anywhere) for setting in _settings(random, words)],
         )
     )

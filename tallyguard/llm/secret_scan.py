@@ -101,6 +101,8 @@ def _scan(secret_filter: SecretFilter, threshold: float, text: str, path: str) -
     found = list(candidates(text))
     secrets, between, reached = [], [], 0
     for start, end, rule in found:
+        if start < reached:
+            continue
         before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
         probability = secret_filter.probability(features(text[start:end], before, after, path))
         if probability >= threshold:

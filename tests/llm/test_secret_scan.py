@@ -76,6 +76,35 @@ def test_secrets_are_redacted_and_look_alikes_are_left_alone(spark, starter):
     assert all(row.n_candidates for row in scanned.collect() if row.text in harmless)
 
 
+def test_short_values_and_quoted_phrases_are_judged_whole(spark, starter):
+    # These passwords and tokens are made up for the test.
+    secrets = [
+        ('password = "%s"', "xK9#p2q"),
+        ("DB_PASSWORD=%s", "q7#Zp"),
+        ('passphrase = "%s"', "blue horse battery 77"),
+        ('passphrase = "%s" and so on', "Tr0ub4dor horse staple"),
+        ("backup --password '%s' --quiet", "green zebra lantern 12"),
+        ("<password>%s</password>", "purple walrus teapot 9"),
+        ('password = "%s"', r"xK9p2qLm\"w7Zt"),
+        ('token_help = "Please do not use %s if it is expired"', "ghp_" + noise(36)),
+        ('auth_help = "You must use password=%s if it is required"', noise(14)),
+    ]
+    harmless = [
+        'password_prompt = "Please enter your password"',
+        'token_error: "The token has expired"',
+        'password: "{{ vault_password }}"',
+        "use_auth = true",
+        "password = None",
+        "token_ttl: 3600",
+        'sort_key = "name"',
+    ]
+    redacted = {form % secret: form % REDACTION for form, secret in secrets}
+    rows = list(enumerate([*redacted, *harmless]))
+    scanned = scan_secrets(as_frame(spark, "documents", rows), starter).collect()
+    assert {row.text: row.redacted for row in scanned} == redacted | dict(zip(harmless, harmless))
+    assert all(row.n_candidates for row in scanned)
+
+
 @pytest.mark.parametrize(
     "text",
     [
