@@ -47,6 +47,8 @@ _FADING = 0.6
 # A frame holds more than this share of its page's text.
 _FRAME_SHARE = 2 / 3
 _NAMELESS = ("div", "table", "td")
+# A nameless box with this share of its best sibling's score is a part of the same article.
+_PART_SHARE = 0.5
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -152,7 +154,7 @@ class Layout:
         return best
 
     def at_path(self, path: Sequence[str]) -> list[Element]:
-        """The containers with text at this `Element.path`; of nameless boxes, only the best."""
+        """The containers with text at this `Element.path`; of nameless boxes, the article's."""
         root = self.elements[0]
         matched, found = {root: 0}, [] if path else [root]
         for element in self.elements[1:]:
@@ -165,14 +167,11 @@ class Layout:
                     found.append(element)
         found = [element for element in found if element.mass]
         is_nameless = found and path and path[-1] in _NAMELESS
-        return [max(found, key=Element.score)] if is_nameless else found
+        return self._article_parts(found) if is_nameless else found
 
     def text(self, containers: Iterable[Element]) -> str:
         """The wanted text in the containers, with single spaces within and between blocks."""
-        inside = set(containers)
-        for element in self.elements:
-            if element.parent in inside:
-                inside.add(element)
+        inside = self._within(containers)
         pieces = (
             unescape(piece)
             for element, piece in self._pieces
@@ -180,6 +179,29 @@ class Layout:
         )
         return " ".join("".join(pieces).split())
 
+    def _within(self, containers: Iterable[Element]) -> set[Element]:
+        inside = set(containers)
+        for element in self.elements:
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def _article_parts(self, boxes: list[Element]) -> list[Element]:
+        """The best of the boxes, those that share the page's own best container with it, its
+        siblings of a comparable score, and all that lie between these.
+        """
+        top, own = max(boxes, key=Element.score), self._within([self.best_container()])
+        around = top.parent
+        while around.parent and around.tag not in CONTAINERS:
+            around = around.parent
+        siblings, enough = self._within([around]), _PART_SHARE * top.score()
+        parts = [
+            at
+            for at, box in enumerate(boxes)
+            if (top in own and box in own) or (box in siblings and box.score() >= enough)
+        ]
+        return boxes[parts[0] : parts[-1] + 1]
+
     def _parse(self, html: str) -> None:
         root = self.elements[0]
         stack, open_tags, gap = [root], Counter(), (root, " ")

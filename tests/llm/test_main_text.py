@@ -110,6 +110,17 @@ def test_the_hosts_vote_overrules_a_page_whose_teasers_outweigh_its_article(spar
     assert_rows(extract_main_text(pages), expected)
 
 
+def test_an_article_in_several_nameless_boxes_is_read_whole(spark):
+    random = Random(3)
+    sizes = [[100]] * 20 + [[100, 100], [10, 100, 90, 10], [100, 3, 55]]
+    articles = [[prose(random, size) for size in parts] for parts in sizes]
+    page = "<div><div>{}</div></div><div><div>Teaser</div></div>".format
+    pages = [page("</div><div>".join(parts)) for parts in articles]
+    rows = [(at, f"http://a.test/{at}", html) for at, html in enumerate(pages)]
+    found = extract_main_text(as_frame(spark, "pages", rows)).drop("url")
+    assert_rows(found, [(at, " ".join(parts), True) for at, parts in enumerate(articles)])
+
+
 def test_ordinary_pages_give_the_text_of_their_article(spark):
     expected = []
     for page_id, url, html in given_rows("pages"):
