@@ -54,11 +54,16 @@ def float_sum_of_last(column: str, seconds: int, key: str) -> Measure:
 
 
 def with_trailing(
-    ticks: DataFrame, key: str, reach: int, measures: Mapping[str, Measure]
+    ticks: DataFrame,
+    key: str,
+    reach: int,
+    measures: Mapping[str, Measure],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``measures`` over the key's ticks of the last ``reach`` seconds.
 
-    They also see the ``second`` of the tick directly before, however old it is.
+    They also see the ``second`` of the tick directly before, however old it is. The blocks are
+    dealt to so many ``tasks``, or else to as many as Spark sees fit.
     """
     own_block = _block_of(F.col("second"))
     blocks_reached = F.sequence(own_block, _block_of(F.col("second") + reach))
@@ -66,11 +71,15 @@ def with_trailing(
     next_block = F.lead("_block").over(Window.partitionBy(key).orderBy("_block"))
     handed_on = ends.withColumn("_block", next_block).dropna(subset="_block")
     by_time = _in_block(key).orderBy("second")
-    return (
+    blocks = (
         ticks.withColumn("_block", F.explode(blocks_reached))
         .unionByName(handed_on, allowMissingColumns=True)
         .withColumn("_key_hash", F.hash(key))
-        .withColumns({name: measure(by_time) for name, measure in measures.items()})
+    )
+    if tasks:
+        blocks = blocks.repartition(tasks, "_key_hash", key, "_block")
+    return (
+        blocks.withColumns({name: measure(by_time) for name, measure in measures.items()})
         .where(F.col("_block") == own_block)
         .drop("_block", "_key_hash")
     )

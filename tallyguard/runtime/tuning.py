@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
+# How many rows a task gets in a step that widens them and sorts them more than once.
+TASK_ROWS = 400_000
+
 _settings_lock = Lock()
 
 
@@ -60,6 +64,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS))
 
 
+def tasks_for(stored: DataFrame) -> int | None:
+    """How many tasks keep ``stored`` rows to `TASK_ROWS` each; None if one task could take all.
+
+    Spark sizes tasks by compressed shuffle bytes, which may be a twentieth of what they then hold.
+    """
+    needed = ceil(stored.count() / TASK_ROWS)
+    return max(needed, stored.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def _skew_settings(spark: SparkSession) -> dict[str, str]:
     """Cut a join's partition at twice the median, into pieces that suit one machine or a cluster.
 

@@ -15,6 +15,7 @@ from tallyguard.operators.moments import (
     with_statistics,
 )
 from tallyguard.operators.trailing import float_sum_of_last, sum_of_last, with_trailing
+from tallyguard.runtime.tuning import tasks_for
 from tallyguard.signals.customers import with_customer
 
 MIN_PRIOR_DAYS = 5
@@ -80,7 +81,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
         "previous": lambda by_time: F.lag("second").over(by_time),
     }
     money = from_units(F.col("units_24h"), F.col("rest_24h"))
-    activity = with_trailing(ticks, "account_id", DAY, measures).select(
+    activity = with_trailing(ticks, "account_id", DAY, measures, tasks_for(transactions)).select(
         *tick,
         "count_1h",
         "count_24h",
