@@ -117,8 +117,30 @@ def refresh_gold(lake: Lakehouse, deliveries: Mapping[Source, DataFrame]) -> Non
     with scratch_scope(lake.spark):
         touched = materialize(_touched_accounts(lake, deliveries))
         silver = lake.silver(TRANSACTIONS).read().select("transaction_id", *TRANSACTION_COLUMNS)
-        redone = having_keys(silver, touched, ["account_id"])
-        lake.gold().upsert(gold_rows(materialize(redone), stored_account_details(lake)))
+        # The sieve lets whole accounts through, so the few untouched ones come out as they were.
+        redone = materialize(sieve(silver, touched, ["account_id"]))
+        lake.gold().upsert(gold_rows(redone, stored_account_details(lake)), group=["account_id"])
+
+
+def flags_before(gold: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What `with_former_flag` needs to know of ``gold`` before transactions are delivered to it.
+
+    That is the flagged ids and, with ``is_new``, the delivered ids that it lacks.
+    """
+    key = [TRANSACTIONS.key]
+    delivered = deliveries.select(key).distinct()
+    new = lookup(delivered, sieve(gold, deliveries, key), key, "left_anti", null_matches=True)
+    flagged = gold.where("is_high_value = 1").select(*key, F.lit(False).alias("is_new"))
+    return flagged.unionByName(new.withColumn("is_new", F.lit(True)))
+
+
+def with_former_flag(gold: DataFrame, flags: DataFrame) -> DataFrame:
+    """Add ``was_high_value`` from `flags_before`. Rows that those do not name are not shuffled."""
+    key = [TRANSACTIONS.key]
+    named = lookup(sieve(gold, flags, key), flags, key, null_matches=True)
+    rows = union_all([named, sieve(gold, flags, key, matching=False)])
+    former = F.when(F.isnull("is_new"), 0).when(~F.col("is_new"), 1)
+    return rows.withColumn("was_high_value", former).drop("is_new")
 
 
 def _touched_accounts(lake: Lakehouse, deliveries: Mapping[Source, DataFrame]) -> DataFrame:

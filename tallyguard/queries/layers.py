@@ -163,11 +163,10 @@ def gold_incremental_refresh(
     bank = Bank(spark, data_dir)
     lake = bank.before(cutoff).lakehouse()
     silver.rebuild_silver(lake, gold.GOLD_SOURCES)
-    old_flag = F.col("is_high_value").alias("was_high_value")
-    old_flags = materialize(gold.rebuild_gold(lake).select("transaction_id", old_flag))
     new = bank.since(cutoff)
+    old_flags = materialize(gold.flags_before(gold.rebuild_gold(lake), new.bronze(TRANSACTIONS)))
     gold.refresh_gold(lake, {source: new.bronze(source) for source in gold.GOLD_SOURCES})
-    return lookup(lake.gold().read(), old_flags, ["transaction_id"], null_matches=True)
+    return gold.with_former_flag(lake.gold().read(), old_flags)
 
 
 def gold_fact(spark: SparkSession, data_dir: str) -> DataFrame:

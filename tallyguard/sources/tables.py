@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyguard.operators.joins import having_keys, lacking_keys
+from tallyguard.operators.joins import having_keys, lacking_keys, lookup, sieve
 from tallyguard.operators.unions import union_all
 from tallyguard.runtime.files import Folder
 from tallyguard.runtime.scratch import materialize, scratch_scope
@@ -165,10 +165,12 @@ class KeyedTable(StreamTable):
             return rows
         return union_all([rows, having_keys(self.read(), rows, self.key)])
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, group: Sequence[str] = ()) -> None:
         """Let ``rows`` replace those of their keys, unless the stream ``batch`` has been written.
 
         Only the partitions that lose or gain a row are written anew, and they are not shuffled.
+        If ``rows`` are many because they redo whole groups, such as accounts, name the columns of
+        the ``group``. The outcome is the same, but of the replaced rows only keys are shuffled.
         """
         if self.has_batch(batch):
             return
@@ -181,20 +183,42 @@ class KeyedTable(StreamTable):
             if rows.isEmpty():
                 return
             if self._by and set(rows.columns) <= set(stored.columns):
-                self._swap_in(self._draft_of_changed_partitions(stored, rows), *markers)
+                self._swap_in(self._draft_of_changed_partitions(stored, rows, group), *markers)
             else:
                 self._swap_in(self._draft(self._merged(stored, rows)), _WHOLE, *markers)
 
     def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return union_all([lacking_keys(stored, rows, self.key), rows])
 
-    def _draft_of_changed_partitions(self, stored: DataFrame, rows: DataFrame) -> Folder:
-        changed = self._partitioned(union_all([rows, having_keys(stored, rows, self.key)]))
+    def _unpaired_keys(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of ``rows`` that are new to their partition, and ``stored`` keys that stay."""
+        place = [*self.key, self._by.column]
+        sides = union_all(
+            self._partitioned(side).select(*place, F.lit(is_new).alias("_new"))
+            for side, is_new in ((stored, False), (rows, True))
+        )
+        seen = sides.groupBy(place).agg(F.min("_new").alias("_new"), F.max("_new").alias("_any"))
+        unpaired = materialize(seen.where("_new = _any"))
+        arriving, left = (unpaired.where(side).select(self.key) for side in ("_new", "NOT _new"))
+        return arriving, lookup(left, arriving, self.key, "left_anti", null_matches=True)
+
+    def _draft_of_changed_partitions(
+        self, stored: DataFrame, rows: DataFrame, group: Sequence[str]
+    ) -> Folder:
+        arriving = rows
+        if group:
+            arriving, staying = self._unpaired_keys(sieve(stored, rows, group), rows)
+        changed = self._partitioned(union_all([rows, having_keys(stored, arriving, self.key)]))
         values = changed.select(self._by.column).distinct().collect()
         names = {f"{self._by.column}={value}" for (value,) in values}
         paths = [f"{self.path}/{name}" for name in names & self._folder.names()]
         affected = self.spark.read.schema(stored.schema).parquet(*paths)
-        draft = self._draft(self._merged(affected, rows))
+        if group:
+            others = sieve(affected, rows, group, matching=False)
+            kept = lacking_keys(others, arriving, self.key)
+            draft = self._draft(union_all([kept, having_keys(affected, staying, self.key), rows]))
+        else:
+            draft = self._draft(self._merged(affected, rows))
         for emptied in names - draft.names():
             (draft / emptied).create()
         return draft
