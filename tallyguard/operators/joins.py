@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.runtime import tuning
+
 FEW_ROWS = 10_000
 FEW_BYTES = 2**24
 # The bitmap of `sieve` has at most so many 64-bit words.
 SIEVE_WORDS = 2**20
+# Pieces of hot keys are dealt to tasks by a hash, so they are small enough for several to meet.
+_PIECES_PER_TASK = 8
 
 
 def lookup(
@@ -40,6 +44,31 @@ def lookup(
     return joined.drop("_route", "_table_route", *renamed.values())
 
 
+def even_lookup(stored: DataFrame, table: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+    """A left `lookup` in tasks of about `TASK_ROWS` rows, whatever the keys and the settings.
+
+    Spark cuts a hot key only once its compressed rows pass a limit, by default 256 MB, which is
+    late for a task that goes on to sort the joined rows. Here the keys of the ``stored`` rows are
+    counted first. A hot key is cut into pieces by ``row_id``, and each gets the key's table rows.
+    """
+    tasks = tuning.tasks_for(stored)
+    if not tasks:
+        return lookup(stored, table, on)
+    digest, piece = F.xxhash64(*on), [*on, "_piece"]
+    needed = F.ceil(F.count("*") * _PIECES_PER_TASK / tuning.TASK_ROWS).alias("_pieces")
+    hot = stored.groupBy(digest.alias("_digest")).agg(needed).where("_pieces > 1")
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def dealt(rows: DataFrame, number: Column) -> DataFrame:
+        counted = rows.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
+        cut = counted.withColumn("_piece", number).drop("_digest", "_pieces")
+        return cut.repartition(tasks, *piece)
+
+    copies = dealt(table, F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    joined = dealt(stored, F.pmod(F.xxhash64(row_id), pieces)).join(copies, piece, "left")
+    return joined.select(*stored.columns, *table.drop(*on).columns)
+
+
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to be small; else leave it to Spark.
 

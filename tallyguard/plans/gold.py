@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.operators.joins import having_keys, lookup, sieve
+from tallyguard.operators.joins import even_lookup, having_keys, lookup, sieve
 from tallyguard.operators.moments import exceeds, gathered, merged, with_moments, with_statistics
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import merge_into_silver, silver_rows
@@ -69,17 +69,24 @@ def account_profiles(transactions: DataFrame) -> DataFrame:
 
 def with_profile(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the account's profile and ``is_high_value``: 1 if the amount is above its threshold."""
-    profiled = lookup(transactions, profiles, ["account_id"])
-    return profiled.withColumn("is_high_value", exceeds("amount").cast("int"))
+    return _flagged(lookup(transactions, profiles, ["account_id"]))
 
 
 def gold_rows(
-    transactions: DataFrame, details: DataFrame, further: Sequence[str] = ()
+    transactions: DataFrame, details: DataFrame, further: Sequence[str] = (), *, lazy: bool = False
 ) -> DataFrame:
-    """The `GOLD_COLUMNS`, and ``further`` ones, of all silver ``transactions`` of some accounts."""
+    """The `GOLD_COLUMNS`, and ``further`` ones, of all silver ``transactions`` of some accounts.
+
+    They are counted at once to size the join's tasks, so store them. With ``lazy``, as for a view,
+    nothing runs yet and the sizing is left to Spark.
+    """
     per_account = lookup(account_profiles(transactions), details, ["account_id"])
     own_columns = transactions.select("transaction_id", *TRANSACTION_COLUMNS, *further)
-    return with_profile(own_columns, per_account).select(*GOLD_COLUMNS, *further)
+    if lazy:
+        rows = with_profile(own_columns, per_account)
+    else:
+        rows = _flagged(even_lookup(own_columns, per_account, ["account_id"], "transaction_id"))
+    return rows.select(*GOLD_COLUMNS, *further)
 
 
 def first_gold_rows(deliveries: DataFrame, details: DataFrame, count: int) -> DataFrame:
@@ -143,6 +150,10 @@ def with_former_flag(gold: DataFrame, flags: DataFrame) -> DataFrame:
     return rows.withColumn("was_high_value", former).drop("is_new")
 
 
+def _flagged(profiled: DataFrame) -> DataFrame:
+    return profiled.withColumn("is_high_value", exceeds("amount").cast("int"))
+
+
 def _touched_accounts(lake: Lakehouse, deliveries: Mapping[Source, DataFrame]) -> DataFrame:
     def named_by(source: Source, rows: DataFrame) -> DataFrame:
         return having_keys(rows, deliveries[source], [source.key])

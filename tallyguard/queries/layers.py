@@ -185,7 +185,7 @@ def gold_preview(
     """Make gold available to SQL as ``view``, and return its first ``rows`` by transaction id."""
     bank = Bank(spark, data_dir)
     transactions, details = bank.transactions(*gold.TRANSACTION_COLUMNS), bank.account_details()
-    gold.gold_rows(transactions, details).createOrReplaceTempView(view)
+    gold.gold_rows(transactions, details, lazy=True).createOrReplaceTempView(view)
     return gold.first_gold_rows(bank.bronze(TRANSACTIONS), details, rows)
 
 

@@ -3,8 +3,11 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyguard.queries import signals
+from tallyguard.plans.gold import gold_rows
+from tallyguard.queries import layers, signals
+from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import plain_sql
 from tests.support import assert_same_rows, run_sql, settings
 from tests.test_scale import plan_of
@@ -30,3 +33,23 @@ def test_trailing_windows_are_dealt_to_tasks_that_spark_does_not_merge(spark, ex
     (exchange,) = [line for line in plan_of(rows).splitlines() if "partitioning(_key_hash" in line]
     assert "REPARTITION_BY_NUM" in exchange
     assert_same_rows(rows.toArrow(), run_sql(extracts["odd"], plain_sql("transaction_velocity")))
+
+
+@pytest.mark.parametrize("hot", ["'settlement'", "NULL"])
+def test_the_gold_rows_of_a_hot_account_are_spread_over_tasks(spark, extracts, hot):
+    transactions = spark.range(30 * TASK_ROWS).selectExpr(
+        "string(id) AS transaction_id",
+        f"if(id % 2 = 0, {hot}, string(id % 997)) AS account_id",
+        "date'2024-01-01' AS txn_date",
+        "double(id % 100) AS amount",
+        "'transfer' AS txn_type",
+    )
+    gold = gold_rows(transactions, Bank(spark, extracts["odd"]).account_details())
+    rows = gold.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(rows) == rows.transaction_id.nunique() == 30 * TASK_ROWS
+    assert rows.task.value_counts().max() < 3 * TASK_ROWS
+
+
+def test_gold_is_the_same_when_accounts_are_cut_into_pieces(spark, extracts):
+    rows = layers.gold_transactions(spark, extracts["odd"]).toArrow()
+    assert_same_rows(rows, run_sql(extracts["odd"], plain_sql("gold_transactions")))
