@@ -1,10 +1,10 @@
 """A streaming job whose account baselines learn from the very stream that they judge."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.operators import moments
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import lookup, sieve
 from tallyguard.operators.ordered import with_sums_before
 from tallyguard.plans.silver import cleaned
 from tallyguard.runtime.scratch import materialize
@@ -14,6 +14,8 @@ from tallyguard.streaming.jobs import StreamJob, first_sightings
 from tallyguard.streaming.profile_alerts import AMOUNT_EVENT
 
 MIN_PRIOR_EVENTS = 5
+# One task scans at most so many landings of an account in a row. Longer series are cut into slices.
+SHORT_SERIES = 10_000
 
 _LANDING = ("account_id", "landed_at")
 
@@ -32,8 +34,8 @@ def running_anomaly_job(
 
     def write_batch(sightings: DataFrame, batch: int) -> None:
         events = materialize(sightings)
-        landings = _with_overview(baselines.with_stored(moments.with_moments(events)))
-        earlier = _moments_before(landings).where(F.col("amount_count") >= min_prior)
+        landings, before = _histories(baselines.with_stored(moments.with_moments(events)))
+        earlier = before.where(F.col("amount_count") >= min_prior)
         limits = moments.with_statistics(earlier).select(
             *_LANDING, F.col("amount_count").alias("prior_count"), "threshold"
         )
@@ -48,9 +50,34 @@ def running_anomaly_job(
     return StreamJob(sightings, alerts, write_batch)
 
 
-def _with_overview(rows: DataFrame) -> DataFrame:
-    """The moments of each landing, with the account's ``latest`` landing and ``all_bands``."""
-    landings = materialize(moments.merged(rows, _LANDING))
+def _histories(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each landing's moments with its account's ``latest`` landing, and the `_moments_before` it.
+
+    A short series within one band needs a single window. Only the other accounts are sliced.
+    """
+    landings, account = materialize(moments.merged(rows, _LANDING)), ["account_id"]
+    in_one_band = F.expr(" AND ".join(f"min({name}) = max({name})" for name in moments.BAND))
+    is_plain = (in_one_band & (F.count("*") <= SHORT_SERIES)).alias("is_plain")
+    others = materialize(landings.groupBy(account).agg(is_plain).where("NOT is_plain"))
+    if others.isEmpty():
+        return _short_histories(landings)
+    short, before = _short_histories(sieve(landings, others, account, matching=False))
+    sliced = _with_overview(materialize(sieve(landings, others, account)))
+    return short.unionByName(sliced.drop("all_bands")), before.unionByName(_moments_before(sliced))
+
+
+def _short_histories(landings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    of_account = Window.partitionBy("account_id")
+    earlier = of_account.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = moments.as_only_band(landings.withColumns(moments.moments_over(earlier)))
+    return (
+        landings.withColumn("latest", F.max("landed_at").over(of_account)),
+        before.select(*_LANDING, "bands", "amount_count"),
+    )
+
+
+def _with_overview(landings: DataFrame) -> DataFrame:
+    """Add the account's ``latest`` landing and ``all_bands``."""
     accounts = landings.groupBy("account_id").agg(
         F.max("landed_at").alias("latest"), moments.band_set().alias("all_bands")
     )
