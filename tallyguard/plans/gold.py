@@ -126,7 +126,7 @@ def refresh_gold(lake: Lakehouse, deliveries: Mapping[Source, DataFrame]) -> Non
         silver = lake.silver(TRANSACTIONS).read().select("transaction_id", *TRANSACTION_COLUMNS)
         # The sieve lets whole accounts through, so the few untouched ones come out as they were.
         redone = materialize(sieve(silver, touched, ["account_id"]))
-        lake.gold().upsert(gold_rows(redone, stored_account_details(lake)), group=["account_id"])
+        lake.gold().upsert(gold_rows(redone, stored_account_details(lake)))
 
 
 def flags_before(gold: DataFrame, deliveries: DataFrame) -> DataFrame:

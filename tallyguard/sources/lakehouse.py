@@ -65,7 +65,7 @@ class Lakehouse:
     def gold(self) -> KeyedTable:
         """Every transaction with its account, customer, statistics and flag, by ``txn_month``."""
         path = f"{self.root}/gold/transactions"
-        return KeyedTable(self.spark, path, ["transaction_id"], _BY_MONTH)
+        return KeyedTable(self.spark, path, ["transaction_id"], _BY_MONTH, group=["account_id"])
 
     def profiles(self) -> Table:
         """The account statistics against which arriving transactions are judged."""

@@ -150,14 +150,26 @@ class Partitioning(NamedTuple):
 
 
 class KeyedTable(StreamTable):
-    """A table whose rows are replaced by ``key`` (null is a key), one partition at a time."""
+    """A table whose rows are replaced by ``key`` (null is a key), one partition at a time.
+
+    If upserts are large because they redo whole groups, such as accounts, name the columns of the
+    ``group``. The outcome is the same, but of the replaced rows only the keys are shuffled.
+    """
 
     _batch_prefix = "_batch-"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], by: Partitioning | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        by: Partitioning | None,
+        group: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self._by = by
+        self._group = group
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` stacked on the current rows of their keys, ready to be aggregated by key."""
@@ -165,12 +177,10 @@ class KeyedTable(StreamTable):
             return rows
         return union_all([rows, having_keys(self.read(), rows, self.key)])
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, group: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Let ``rows`` replace those of their keys, unless the stream ``batch`` has been written.
 
         Only the partitions that lose or gain a row are written anew, and they are not shuffled.
-        If ``rows`` are many because they redo whole groups, such as accounts, name the columns of
-        the ``group``. The outcome is the same, but of the replaced rows only keys are shuffled.
         """
         if self.has_batch(batch):
             return
@@ -183,7 +193,7 @@ class KeyedTable(StreamTable):
             if rows.isEmpty():
                 return
             if self._by and set(rows.columns) <= set(stored.columns):
-                self._swap_in(self._draft_of_changed_partitions(stored, rows, group), *markers)
+                self._swap_in(self._draft_of_changed_partitions(stored, rows), *markers)
             else:
                 self._swap_in(self._draft(self._merged(stored, rows)), _WHOLE, *markers)
 
@@ -202,10 +212,8 @@ class KeyedTable(StreamTable):
         arriving, left = (unpaired.where(side).select(self.key) for side in ("_new", "NOT _new"))
         return arriving, lookup(left, arriving, self.key, "left_anti", null_matches=True)
 
-    def _draft_of_changed_partitions(
-        self, stored: DataFrame, rows: DataFrame, group: Sequence[str]
-    ) -> Folder:
-        arriving = rows
+    def _draft_of_changed_partitions(self, stored: DataFrame, rows: DataFrame) -> Folder:
+        arriving, group = rows, self._group
         if group:
             arriving, staying = self._unpaired_keys(sieve(stored, rows, group), rows)
         changed = self._partitioned(union_all([rows, having_keys(stored, arriving, self.key)]))

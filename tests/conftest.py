@@ -24,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tests end long before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        # Cost tests look up every stage they ran, and by default Spark forgets some after 1,000.
+        "spark.ui.retainedStages": "100000",
         # No result may depend on the zone. This one changes its clocks within the test data.
         "spark.sql.session.timeZone": "America/New_York",
     }

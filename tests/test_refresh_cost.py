@@ -17,10 +17,11 @@ def test_an_upsert_of_whole_groups_still_replaces_by_key(spark, tmp_path):
     kept = [("stays", "a", 1), ("apart", "z", 5), ("beside", "b", 3)]
     replaced = [("same", "a", 1), ("moves", "a", 2), ("joins", "b", 3), (None, None, 4)]
     new = [("same", "a", 1), ("moves", "a", 1), ("joins", "a", 1), (None, None, 4), ("new", "c", 6)]
-    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], Partitioning("part", "value"))
+    by_value = Partitioning("part", "value")
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], by_value, group=["owner"])
     table.overwrite(rows(kept + replaced))
     untouched = data_files(f"{table.path}/part=5")
-    table.upsert(rows(new), group=["owner"])
+    table.upsert(rows(new))
     assert sorted(map(tuple, table.read().collect()), key=str) == sorted(kept + new, key=str)
     assert data_files(f"{table.path}/part=5") == untouched
 
