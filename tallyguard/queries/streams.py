@@ -4,6 +4,7 @@ Rows are fed in ``waves`` in order of arrival, and the job is stopped and resume
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,21 +221,24 @@ def stream_live_risk_alerts(
     feed, log = Replay(bank, _DELIVERIES, FEED_INPUTS), Replay(bank, LOGINS)
     job = risk.job(feed.stream, log.stream)
     refreshes = _later_months(bank) if refreshes is None else refreshes
+    cuts = sorted({*feed.pauses(1), *log.pauses(1)})
 
     def history(known: Bank) -> DataFrame:
         return known.transactions(*JUDGED_COLUMNS, LABEL)
 
-    learned = history(bank).limit(0)
-    cuts = sorted({*feed.pauses(1), *log.pauses(1)})
-    for start, end in pairwise(["", *sorted(set(refreshes)), None]):
-        arrived = bank.before(end) if end else bank
-        risk.refresh(learned, arrived.account_details(), bank.table(RULES))
+    def stream_span(start: str, end: str | None) -> None:
         for pause in [*(cut for cut in cuts if start < cut and (not end or cut < end)), end]:
             feed.release(before=pause)
             log.release(before=pause)
             job.catch_up()
-        learned = history(arrived)
-    risk.refresh(learned, bank.account_details(), bank.table(RULES))
+
+    # Each span is streamed while the edition for the next one is being learned.
+    learned, meanwhile = history(bank).limit(0), lambda: None
+    for start, end in pairwise(["", *sorted(set(refreshes)), None]):
+        arrived = bank.before(end) if end else bank
+        risk.refresh(learned, arrived.account_details(), bank.table(RULES), meanwhile)
+        learned, meanwhile = history(arrived), partial(stream_span, start, end)
+    risk.refresh(learned, bank.account_details(), bank.table(RULES), meanwhile)
     return job.output.read()
 
 

@@ -40,14 +40,21 @@ def create_session(
 
 
 def run_side_by_side(
-    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    task: Callable[[Item], Result],
+    items: Iterable[Item],
+    meanwhile: Callable[[], object] = lambda: None,
 ) -> list[Result]:
-    """Run ``task`` for all items at once, wait for every one, then raise the first failure."""
+    """Run ``task`` for all items at once, wait for every one, then raise the first failure.
+
+    Before it waits, the calling thread runs ``meanwhile``.
+    """
     with ThreadPoolExecutor() as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(task), item)
             for item in items
         ]
+        meanwhile()
     return [future.result() for future in futures]
 
 

@@ -32,6 +32,8 @@ class Replay:
         """
         pending = self._pending.table(self._table)
         waves = max(waves, ceil(pending.count() / WAVE_ROWS))
+        if waves == 1:
+            return []
         shares = [wave / waves for wave in range(waves)]
         starts = pending.agg(F.percentile_approx(ARRIVAL_COLUMNS[self._table], shares)).first()[0]
         return [str(start) for start in sorted(set(starts or []))[1:]]

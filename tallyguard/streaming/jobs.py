@@ -119,9 +119,9 @@ class Stretch(NamedTuple):
     first: Column
     last: Column
 
-    def touched(self, rows: DataFrame, *further: str) -> DataFrame:
-        """Those of ``rows`` whose key occurs in the batch, with the same ``further`` columns."""
-        on = [self.key, *further]
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key occurs in the batch."""
+        on = [self.key]
         return lookup(rows, self.batch.select(on).distinct(), on, "left_semi")
 
 

@@ -1,5 +1,6 @@
 """One alert feed for all four signals, the rule table and the model."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyguard.ml.examples import LABEL, with_features
 from tallyguard.ml.jobs import train_for_streams
 from tallyguard.ml.model import DECISION_THRESHOLD, FraudModel
-from tallyguard.operators.joins import lookup
+from tallyguard.operators.joins import lookup, sieve
 from tallyguard.operators.moments import exceeds
 from tallyguard.operators.ranking import top_per_key
 from tallyguard.operators.unions import union_all
@@ -34,6 +35,8 @@ FEED_INPUTS = ("transaction_id", *JUDGED_COLUMNS, "landed_at")
 ALERT_KEY = ("signal", "rule_id", "customer_id", "event_date", "transaction_id")
 ALERT_COLUMNS = (*ALERT_KEY, "account_id", "amount", "observed", "threshold", "arrived_at")
 
+_DAY = ("signal", "customer_id", "day")
+
 
 class RiskFeed:
     """Alerts on live transactions and logins, and the stored knowledge that they are judged by.
@@ -46,13 +49,24 @@ class RiskFeed:
         self._lake = lake
         self._editions = lake.live("risk_editions")
 
-    def refresh(self, labelled: DataFrame, details: DataFrame, rules: DataFrame) -> None:
+    def refresh(
+        self,
+        labelled: DataFrame,
+        details: DataFrame,
+        rules: DataFrame,
+        meanwhile: Callable[[], object] = lambda: None,
+    ) -> None:
         """Learn from ``labelled`` silver transactions, and publish ``details`` and ``rules``.
 
         Without history the learned signals stay silent, while rules and failed logins alert.
+        ``meanwhile`` runs beside the learning, and the new edition is published only after both.
         """
+
+        def learn(edition: _Knowledge) -> None:
+            edition.learn(labelled, details, rules)
+
         name = uuid4().hex
-        self._edition(name).learn(labelled, details, rules)
+        run_side_by_side(self._lake.spark, learn, [self._edition(name)], meanwhile)
         number = self._editions.read().count() if self._editions.exists() else 0
         columns = {"number": "long", "name": "string"}
         self._editions.append(local_rows(self._lake.spark, columns, [(number, name)]))
@@ -63,10 +77,13 @@ class RiskFeed:
 
         def write_batch(events: DataFrame, batch: int) -> None:
             knowledge = self._edition(self._editions.read().orderBy(F.desc("number")).first().name)
-            gold = materialize(knowledge.as_gold(events.where(F.col("attempt_id").isNull())))
-            counted = _occurrences(gold, events.dropna(subset="attempt_id"))
+            # Each scan of a batch would read and clean both streams again.
+            stored = materialize(knowledge.as_gold(events))
+            gold = stored.where(F.col("attempt_id").isNull())
+            failed = stored.where(F.col("attempt_id").isNotNull())
+            counted = _occurrences(gold, failed.withColumn("customer_id", F.col("attempted_by")))
             days = log_batch(log, counted, batch, "customer_id", "day", reach=0)
-            of_days = knowledge.day_alerts(days.touched(days.rows, "signal", "day"), days.batch)
+            of_days = knowledge.day_alerts(sieve(days.rows, days.batch, _DAY), days.batch)
             found = union_all([*knowledge.transaction_alerts(gold), of_days])
             order = [F.asc(name) for name in ("arrived_at", "account_id", "amount", "observed")]
             earliest = top_per_key(found.select(*ALERT_COLUMNS), ALERT_KEY, order, 1, "rank")
@@ -77,7 +94,7 @@ class RiskFeed:
         )
         failures = logins.where(is_failure()).select(
             "attempt_id",
-            "customer_id",
+            F.col("customer_id").alias("attempted_by"),
             F.to_date("attempted_at").alias("event_date"),
             F.col("received_at").alias("arrived_at"),
         )
@@ -102,8 +119,10 @@ class _Knowledge:
         """Write the edition's tables."""
         spark = self._lake.spark
         owners = self._accounts.overwrite(details)
+        # Profiles only ask whether a transaction has an id, the costliest of the columns to store.
+        any_id = F.when(F.col("transaction_id").isNotNull(), "").alias("transaction_id")
         with scratch_scope(spark):
-            history = materialize(labelled.select("transaction_id", *JUDGED_COLUMNS, LABEL))
+            history = materialize(labelled.select(any_id, *JUDGED_COLUMNS, LABEL))
             steps = [
                 lambda: train_for_streams(self._lake, history),
                 lambda: self._amount_limits.overwrite(amount_statistics(history, owners)),
@@ -115,7 +134,7 @@ class _Knowledge:
 
     def as_gold(self, transactions: DataFrame) -> DataFrame:
         """Arriving transactions with their account, customer and account profile."""
-        owned = lookup(transactions.drop("customer_id"), self._accounts.read(), ["account_id"])
+        owned = lookup(transactions, self._accounts.read(), ["account_id"])
         return with_profile(owned, self._lake.profiles().read()).drop("threshold")
 
     def transaction_alerts(self, gold: DataFrame) -> list[DataFrame]:
@@ -141,15 +160,18 @@ class _Knowledge:
         """The days on which a customer has more different occurrences than the signal allows.
 
         A day is counted as of each arrival from its first in the ``batch`` on, so its earliest
-        alert is the same wherever the batch ends.
+        alert is the same wherever the batch ends. A day that keeps its limit even with all of its
+        repeats cannot alert, and is not counted in this way.
         """
-        day = ["signal", "customer_id", "day"]
-        firsts = occurrences.groupBy(*day, "id").agg(F.min("arrived_at").alias("arrived_at"))
-        starts = batch.groupBy(day).agg(F.min("arrived_at").alias("arrived_at"))
-        so_far = Window.partitionBy(day).orderBy("arrived_at")
+        at_most = occurrences.groupBy(*_DAY).agg(F.count("*").alias("observed"))
+        # Without their ids, the rows of the batch mark where it starts on each day.
+        marked = union_all([occurrences, batch.select(*_DAY, "arrived_at")])
+        so_far = Window.partitionBy(*_DAY).orderBy("arrived_at")
         days = (
-            union_all([firsts, starts])
-            .groupBy(*day, "arrived_at")
+            sieve(marked, self._above_day_limit(at_most), _DAY)
+            .groupBy(*_DAY, "id")
+            .agg(F.min("arrived_at").alias("arrived_at"))
+            .groupBy(*_DAY, "arrived_at")
             .agg(F.count("id").alias("new"), F.bool_or(F.isnull("id")).alias("starts"))
             .select(
                 "signal",
@@ -159,11 +181,13 @@ class _Knowledge:
                 F.sum("new").over(so_far).alias("observed"),
                 F.bool_or("starts").over(so_far).alias("started"),
             )
-            .where(F.col("started") & (F.col("observed") > 1))
         )
+        return self._above_day_limit(days.where("started"))
+
+    def _above_day_limit(self, days: DataFrame) -> DataFrame:
         fixed_limit = F.when(F.col("signal") == "failed_logins", MIN_FAILURES - 1)
         return (
-            lookup(days, self._day_limits.read(), ["customer_id"])
+            lookup(days.where(F.col("observed") > 1), self._day_limits.read(), ["customer_id"])
             .withColumn("threshold", F.coalesce(fixed_limit, "threshold"))
             .where(exceeds("observed"))
         )
