@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyguard.operators.reducing import reduce_evenly
+
 
 def hash_name(key: Sequence[str]) -> str:
     """The name of the column that `with_hash` adds."""
@@ -39,3 +41,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """Each key's greatest row by the ``order`` values, null being lowest."""
     descending = [F.desc_nulls_last(value) for value in order]
     return top_per_key(rows, key, descending, 1, "_rank").drop("_rank")
+
+
+def even_latest_per_key(
+    stored: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """`latest_per_key` in tasks of bounded size. The ``stored`` rows are counted at once."""
+    return reduce_evenly(stored, key, lambda rows: latest_per_key(rows, key, order))

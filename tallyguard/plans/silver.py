@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.text import column_named
 from tallyguard.operators.joins import lookup, sieve
-from tallyguard.operators.ranking import latest_per_key, with_hash
+from tallyguard.operators.ranking import even_latest_per_key, latest_per_key, with_hash
 from tallyguard.operators.unions import union_all, with_same_columns
 from tallyguard.plans.bronze import delivered_columns
 from tallyguard.runtime.session import run_side_by_side
@@ -128,7 +128,7 @@ def silver_report(lake: Lakehouse, sources: Sequence[Source]) -> DataFrame:
 
 def _storable_winners(deliveries: DataFrame, source: Source) -> DataFrame:
     order = precedence(source, [*source.columns, *_gained_columns(deliveries, source)])
-    return storable(latest_per_key(deliveries, [source.key], order), source)
+    return storable(even_latest_per_key(deliveries, [source.key], order), source)
 
 
 def _gained_columns(deliveries: DataFrame, source: Source) -> list[str]:
