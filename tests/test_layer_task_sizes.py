@@ -59,3 +59,10 @@ def test_a_resumed_job_builds_silver_in_small_tasks(lake, run):
     resumed = [row for row in run("medallion_resume").to_pylist() if row["attempt"] == 2]
     assert [row["status"] for row in resumed] == ["succeeded"] * 3
     assert_silver_was_built_in_small_tasks(lake)
+
+
+def test_backlog_and_ingested_rows_share_small_tasks(lake, run):
+    gold = run("medallion_run")["transaction_id"].to_pylist()
+    delivered = lake.bronze(TRANSACTIONS).read().toArrow()["transaction_id"].to_pylist()
+    assert len(gold) == len(set(gold)) and set(delivered) < set(gold)
+    assert_silver_was_built_in_small_tasks(lake)
