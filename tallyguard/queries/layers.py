@@ -14,6 +14,7 @@ from tallyguard.plans import gold, risk_history, silver
 from tallyguard.queries.bank import CUTOFF, Bank
 from tallyguard.runtime.scratch import materialize, scratch_folder
 from tallyguard.runtime.session import run_side_by_side
+from tallyguard.runtime.tuning import tasks_for
 from tallyguard.sources.archive import deliver_files
 from tallyguard.sources.feeds import (
     ACCOUNTS,
@@ -27,16 +28,32 @@ from tallyguard.sources.lakehouse import Lakehouse
 from tallyguard.sources.tables import sql_name
 from tallyguard.streaming.ingest import adopt_table
 
+# The hints bound the rows of a task. Deliveries are first added up in pieces, so that the copies of
+# one transaction do not meet in one task. In ``id``, null is a value like any other.
 _DELIVERIES_OF_GOLD = """
-    SELECT g.transaction_id, account_id, amount, txn_count, is_high_value,
+    WITH dealt AS (
+        SELECT /*+ REPARTITION({tasks}, id, piece) */
+            coalesce('=' || transaction_id, '') AS id, landed_at,
+            _metadata.row_index % {tasks} AS piece
+        FROM {bronze}
+    ), pieces AS (
+        SELECT /*+ REPARTITION({tasks}, id) */
+            id, count(*) AS deliveries, min(landed_at) AS earliest, max(landed_at) AS latest
+        FROM dealt
+        GROUP BY id, piece
+    )
+    SELECT transaction_id, account_id, amount, txn_count, is_high_value,
         deliveries, first_landed_at, last_landed_at
-    FROM {gold} g
+    FROM (
+        SELECT /*+ REPARTITION({tasks}, id) */ *, coalesce('=' || transaction_id, '') AS id
+        FROM {gold}
+    )
     LEFT JOIN (
-        SELECT transaction_id, count(*) AS deliveries,
-            min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
-        FROM {bronze}
-        GROUP BY transaction_id
-    ) b ON g.transaction_id <=> b.transaction_id
+        SELECT id, sum(deliveries) AS deliveries,
+            min(earliest) AS first_landed_at, max(latest) AS last_landed_at
+        FROM pieces
+        GROUP BY id
+    ) USING (id)
 """
 
 
@@ -68,7 +85,9 @@ def sql_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver_files(lake, bank, SOURCES)
     run_medallion(lake)
     tables = {"gold": lake.gold(), "bronze": lake.bronze(TRANSACTIONS)}
-    return spark.sql(_DELIVERIES_OF_GOLD.format(**{k: sql_name(t.path) for k, t in tables.items()}))
+    tasks = tasks_for(tables["bronze"].read()) or spark.sparkContext.defaultParallelism
+    paths = {name: sql_name(table.path) for name, table in tables.items()}
+    return spark.sql(_DELIVERIES_OF_GOLD.format(tasks=tasks, **paths))
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

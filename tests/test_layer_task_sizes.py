@@ -11,8 +11,8 @@ from tallyguard.plans.silver import rebuild_table
 from tallyguard.queries.bank import Bank
 from tallyguard.queries.catalog import all_queries
 from tallyguard.sources.feeds import TRANSACTIONS
-from tests.support import data_files, settings
-from tests.test_scale import cost_of, deliveries
+from tests.support import assert_same_rows, data_files, run_sql, settings
+from tests.test_scale import cost_of, deliveries, plan_of
 from tests.test_task_sizes import UNTUNED
 
 TASK_ROWS = 200
@@ -66,3 +66,15 @@ def test_backlog_and_ingested_rows_share_small_tasks(lake, run):
     delivered = lake.bronze(TRANSACTIONS).read().toArrow()["transaction_id"].to_pylist()
     assert len(gold) == len(set(gold)) and set(delivered) < set(gold)
     assert_silver_was_built_in_small_tasks(lake)
+
+
+def test_deliveries_are_traced_in_tasks_that_spark_does_not_merge(spark, extracts, grown):
+    traced = all_queries()["sql_by_path"](spark, extracts["odd"])
+    exchanges = [line for line in plan_of(traced).splitlines() if "Exchange" in line]
+    assert ["REPARTITION_BY_NUM" in line for line in exchanges] == [True] * 3
+    counted = """
+        SELECT transaction_id, count(*) AS deliveries,
+            min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+        FROM raw_transactions GROUP BY transaction_id"""
+    expected = run_sql(grown, counted)
+    assert_same_rows(traced.toArrow().select(expected.column_names), expected)
