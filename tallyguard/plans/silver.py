@@ -47,10 +47,16 @@ def deciding_columns(source: Source, columns: Sequence[str]) -> tuple[str, ...]:
     return source.columns[: last + 1]
 
 
-def silver_rows(deliveries: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
-    """The key and the silver ``columns``, or the key's hash, of each key's winning delivery."""
+def silver_rows(
+    deliveries: DataFrame, source: Source, columns: Sequence[str], *, even: bool = False
+) -> DataFrame:
+    """The key and the silver ``columns``, or the key's hash, of each key's winning delivery.
+
+    With ``even``, the deliveries are counted at once, so that each task gets a bounded number.
+    """
     key, order = [source.key], precedence(source, deciding_columns(source, columns))
-    return cleaned(latest_per_key(with_hash(deliveries, key), key, order), source, [*key, *columns])
+    latest = even_latest_per_key if even else latest_per_key
+    return cleaned(latest(with_hash(deliveries, key), key, order), source, [*key, *columns])
 
 
 def storable(winners: DataFrame, source: Source) -> DataFrame:

@@ -31,15 +31,18 @@ class Bank(Extract):
         """The source's deliveries."""
         return self.table(source.raw_table)
 
-    def silver(self, source: Source, *columns: str) -> DataFrame:
-        """The key and some ``columns`` of the source's silver rows."""
-        return silver_rows(self.bronze(source), source, columns)
+    def silver(self, source: Source, *columns: str, even: bool = False) -> DataFrame:
+        """The key and some ``columns`` of the source's `silver_rows`."""
+        return silver_rows(self.bronze(source), source, columns, even=even)
 
-    def transactions(self, *columns: str) -> DataFrame:
-        """Transactions with their id, their account, and silver ``columns`` or the `LABEL`."""
+    def transactions(self, *columns: str, even: bool = False) -> DataFrame:
+        """Transactions with their id, their account, and silver ``columns`` or the `LABEL`.
+
+        Labelled ones share the partitions of their verdicts, so ``even`` applies only to others.
+        """
         wanted = [name for name in columns if name not in ("account_id", LABEL)]
         if LABEL not in columns:
-            return self.silver(TRANSACTIONS, "account_id", *wanted)
+            return self.silver(TRANSACTIONS, "account_id", *wanted, even=even)
         rows = self.silver(TRANSACTIONS, "account_id", *wanted, hash_name([TRANSACTIONS.key]))
         return with_verdict(rows, self.table(LABELS))
 
@@ -61,8 +64,8 @@ class Bank(Extract):
 
     def gold(self, *columns: str) -> DataFrame:
         """The rows of the gold table, with further ``columns`` of the `transactions`."""
-        transactions = materialize(self.transactions(*gold.TRANSACTION_COLUMNS, *columns))
-        return gold.gold_rows(transactions, self.account_details(), columns)
+        transactions = self.transactions(*gold.TRANSACTION_COLUMNS, *columns, even=True)
+        return gold.gold_rows(materialize(transactions), self.account_details(), columns)
 
     def labelled_profiles(self) -> DataFrame:
         """Each transaction's amount and label with its account's profile."""

@@ -9,7 +9,7 @@ import pytest
 
 from tallyguard.plans.silver import rebuild_table
 from tallyguard.queries.bank import Bank
-from tallyguard.queries.catalog import all_queries
+from tallyguard.queries.catalog import all_queries, plain_sql
 from tallyguard.sources.feeds import TRANSACTIONS
 from tests.support import assert_same_rows, data_files, run_sql, settings
 from tests.test_scale import cost_of, deliveries, plan_of
@@ -78,3 +78,10 @@ def test_deliveries_are_traced_in_tasks_that_spark_does_not_merge(spark, extract
         FROM raw_transactions GROUP BY transaction_id"""
     expected = run_sql(grown, counted)
     assert_same_rows(traced.toArrow().select(expected.column_names), expected)
+
+
+def test_gold_straight_from_deliveries_cleans_them_in_small_tasks(spark, extracts):
+    gold = Bank(spark, extracts["small"]).gold()
+    cleaned = [file for file in gold.inputFiles() if "/rows/part-" in file]
+    assert most_rows_of_a_task(cleaned) < 2 * TASK_ROWS
+    assert_same_rows(gold.toArrow(), run_sql(extracts["small"], plain_sql("gold_transactions")))
