@@ -85,3 +85,9 @@ def test_gold_straight_from_deliveries_cleans_them_in_small_tasks(spark, extract
     cleaned = [file for file in gold.inputFiles() if "/rows/part-" in file]
     assert most_rows_of_a_task(cleaned) < 2 * TASK_ROWS
     assert_same_rows(gold.toArrow(), run_sql(extracts["small"], plain_sql("gold_transactions")))
+
+
+def test_gold_is_the_same_from_silver_that_was_built_in_small_tasks(lake, run, extracts):
+    name = "gold_transactions"
+    assert_same_rows(run(name), run_sql(extracts["small"], plain_sql(name)))
+    assert_silver_was_built_in_small_tasks(lake)
