@@ -9,6 +9,7 @@ from tallyguard.functions import dates
 from tallyguard.functions.money import total_amount
 from tallyguard.functions.text import is_blank
 from tallyguard.operators.joins import lookup
+from tallyguard.operators.reducing import reduce_evenly
 from tallyguard.operators.unions import union_all
 from tallyguard.plans.silver import cleaned, deciding_columns, precedence
 from tallyguard.runtime.scratch import materialize
@@ -152,12 +153,18 @@ def delay_distribution(deliveries: DataFrame) -> DataFrame:
 def key_counts(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """For each table, named by layer and source: its rows, and the keys in its first column."""
     return union_all(
-        rows.select(F.col(rows.columns[0]).alias("key")).agg(
+        _rows_per_key(rows).agg(
             F.lit(layer).alias("layer"),
             F.lit(src).alias("src"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("key").alias("distinct_keys"),
-            F.count_if(F.col("key").isNull()).alias("null_key_rows"),
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
+            F.count("key").alias("distinct_keys"),
+            F.zeroifnull(F.sum(F.when(F.isnull("key"), F.col("rows")))).alias("null_key_rows"),
         )
         for (layer, src), rows in tables.items()
     )
+
+
+def _rows_per_key(stored: DataFrame) -> DataFrame:
+    keys = stored.select(F.col(stored.columns[0]).alias("key"), F.lit(1).alias("rows"))
+    total = F.sum("rows").alias("rows")
+    return reduce_evenly(keys, ["key"], lambda rows: rows.groupBy("key").agg(total))

@@ -91,3 +91,10 @@ def test_gold_is_the_same_from_silver_that_was_built_in_small_tasks(lake, run, e
     name = "gold_transactions"
     assert_same_rows(run(name), run_sql(extracts["small"], plain_sql(name)))
     assert_silver_was_built_in_small_tasks(lake)
+
+
+def test_keys_are_counted_in_tasks_that_spark_does_not_merge(spark, extracts):
+    counts = all_queries()["layer_row_counts"](spark, extracts["odd"])
+    dealt = re.findall(r"Exchange hashpartitioning\(key.*REPARTITION_BY_NUM", plan_of(counts))
+    assert len(dealt) >= 3
+    assert_same_rows(counts.toArrow(), run_sql(extracts["odd"], plain_sql("layer_row_counts")))
