@@ -98,3 +98,9 @@ def test_keys_are_counted_in_tasks_that_spark_does_not_merge(spark, extracts):
     dealt = re.findall(r"Exchange hashpartitioning\(key.*REPARTITION_BY_NUM", plan_of(counts))
     assert len(dealt) >= 3
     assert_same_rows(counts.toArrow(), run_sql(extracts["odd"], plain_sql("layer_row_counts")))
+
+
+def test_layers_that_were_built_in_small_tasks_reconcile(lake, run, extracts):
+    name = "daily_reconciliation"
+    assert_same_rows(run(name), run_sql(extracts["small"], plain_sql(name)))
+    assert_silver_was_built_in_small_tasks(lake)
