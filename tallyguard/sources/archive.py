@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyguard.operators.joins import broadcast_if_few, lookup
 from tallyguard.runtime.scratch import materialize
 from tallyguard.runtime.session import run_side_by_side
+from tallyguard.runtime.tuning import tasks_for
 from tallyguard.sources import landing
 from tallyguard.sources.extract import LANDING_ARCHIVE, Extract
 from tallyguard.sources.feeds import Source
@@ -61,7 +62,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .where(is_missing)
         .select("delivery", piece, "line", "line_id")
         .unionByName(headers, allowMissingColumns=True)
-        .repartition("delivery", "piece")
+        .transform(_in_whole_parts, tasks_for(archive))
         .sortWithinPartitions("delivery", "piece", F.asc_nulls_first("line_id"))
         .select("delivery", "piece", F.regexp_replace("line", r"[\r\n]", " ").alias("line"))
     )
@@ -70,6 +71,15 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     _appending(receipts).partitionBy("delivery").json(landing.receipts_folder(folder))
 
 
+def _in_whole_parts(lines: DataFrame, tasks: int | None) -> DataFrame:
+    """Bring the lines of each part together, in a task with an even share and at most a part more.
+
+    By a hash, large parts would meet in one task, and Spark merges tasks by their compressed size.
+    """
+    part = ("delivery", "piece")
+    return lines.repartitionByRange(tasks, *part) if tasks else lines.repartition(*part)
+
+
 def _appending(rows: DataFrame) -> DataFrameWriter:
     """With a number of its own, a write does not commit the files that a dead one left pending."""
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", randbits(31))

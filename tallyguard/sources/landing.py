@@ -118,10 +118,13 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def _first_lines(lines: DataFrame) -> DataFrame:
     recorded_time = F.regexp_extract("file_path", _RESTORED, 2).try_cast("long")
     landed = F.coalesce(recorded_time, F.unix_micros("file_modification_time"))
+    # A file has one time. Taking it by `mode` makes Spark keep one row per file while it reads;
+    # for the least line alone it would first sort all lines of the split.
+    modified = F.mode("file_modification_time").alias("file_modification_time")
     return (
         lines.where(F.col("file_block_start") == 0)
-        .groupBy("file_path", "file_modification_time")
-        .agg(F.min(F.struct("line_number", "line")).alias("first"))
+        .groupBy("file_path")
+        .agg(F.min(F.struct("line_number", "line")).alias("first"), modified)
         .select(
             "file_path",
             F.col("first.line_number").alias("header_number"),
